@@ -72,9 +72,11 @@ def seasonal_kpis(flights: DataFrame) -> DataFrame:
 
 def state_delay_rollup(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The airport KPIs rolled up to cities, states and the whole country."""
-    origins = join_labels(
-        totals_by(flights, "origin_airport"), airports, "origin_airport", {"state": "state", "city": "city"}
-    ).select("state", "city", F.lit(1).alias("airport_count"), *TOTALS)
+    origins = (
+        totals_by(flights, "origin_airport")
+        .transform(join_labels, airports, "origin_airport", {"state": "state", "city": "city"})
+        .select("state", "city", F.lit(1).alias("airport_count"), *TOTALS)
+    )
     levels = origins.groupingSets([["state", "city"], ["state"]], "state", "city").agg(
         F.when(F.grouping("city") == 0, "city").otherwise("state").alias("grain"),
         *add_up("airport_count", *TOTALS),
@@ -86,18 +88,15 @@ def state_delay_rollup(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def hourly_departure_profile(flights: DataFrame) -> DataFrame:
     """Departures per airport and scheduled hour, split by how late they left."""
-    delay = F.col("departure_delay")
+    bands = measures.delay_bands("departure_delay")
     hour = (F.floor(clock_minutes(F.col("scheduled_departure")) / 60) % 24).cast("int")
     return (
         operated(flights, "departure_delay")
         .groupBy("origin_airport", hour.alias("departure_hour"))
         .agg(
             F.count("*").alias("flights"),
-            F.count_if(delay <= 0).alias("on_time"),
-            F.count_if(delay.between(1, 14)).alias("late_1_14"),
-            F.count_if(delay.between(15, 59)).alias("late_15_59"),
-            F.count_if(delay >= 60).alias("late_60_plus"),
-            rounded_ratio(F.sum(delay), F.count("*")).alias("avg_departure_delay_min"),
+            *(F.count_if(in_band).alias(band) for band, in_band in bands.items()),
+            rounded_ratio(F.sum("departure_delay"), F.count("*")).alias("avg_departure_delay_min"),
         )
     )
 
@@ -130,7 +129,7 @@ def cancellation_reason_breakdown(flights: DataFrame) -> DataFrame:
     """Per month, the cancelled flights by named reason and each reason's share."""
     names = F.create_map(*(F.lit(text) for pair in CANCELLATION_REASONS.items() for text in pair))
     reason = F.coalesce(F.try_element_at(names, F.upper("cancellation_reason")), F.lit("Unknown"))
-    cancelled = flights.where(measures.is_cancelled())
+    cancelled = measures.cancelled(flights)
     counts = group_count(cancelled, ["month", reason.alias("reason_name")], "cancelled_flights")
     in_month = F.sum("cancelled_flights").over(Window.partitionBy("month"))
     return counts.withColumn("share_pct", rounded_percent("cancelled_flights", in_month))

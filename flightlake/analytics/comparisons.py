@@ -1,16 +1,17 @@
 """Comparing airlines fairly, given that they fly different routes from different airports."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.aggregates import add_up, total
+from flightlake.functions.aggregates import total
 from flightlake.functions.numbers import rounded_ratio
-from flightlake.operators.linear import element_of, solve, sum_into_vector
+from flightlake.functions.text import POSSIBLE_AIRPORT_CODES
+from flightlake.operators.linear import Unknowns, solve
 from flightlake.operators.ranking import top_per_group
 from flightlake.plans.measures import operated
 from flightlake.schemas import ROUTE
-from flightlake.sources.workspace import cut_lineage, small_table
+from flightlake.sources.workspace import cut_lineage
 
 
 def _delay_totals(flights: DataFrame, delay: str, *keys: str) -> DataFrame:
@@ -65,53 +66,41 @@ def airline_airport_effects(flights: DataFrame, penalty: float = 10.0) -> DataFr
     of rarely seen codes towards zero. Given the airport effects, each airline's effect has a
     closed form, so only the former are solved for: at most 26**3 unknowns, one per code.
     """
-    spark = flights.sparkSession
-    cells = cut_lineage(_delay_totals(flights, "departure_delay", "airline", "origin_airport"))
-    airports = sorted(cells.groupBy("origin_airport").agg(*add_up("flights", "minutes")).collect())
-    counts = np.array([row.flights for row in airports], dtype=float)
-    minutes = np.array([row.minutes for row in airports], dtype=float)
-    mean = float(minutes.sum() / max(counts.sum(), 1))
-
-    numbers = [(row.origin_airport, n) for n, row in enumerate(airports)]
-    numbered = cells.join(
-        F.broadcast(small_table(spark, numbers, "origin_airport string, airport int")),
-        "origin_airport",
-    )
-    numbered = cut_lineage(numbered)
-    weight, excess = F.col("flights"), F.col("minutes") - mean * F.col("flights")
-    by_airline = Window.partitionBy("airline")
-
-    def through_airlines(amount) -> np.ndarray:
+    origin = "origin_airport"
+    cells = cut_lineage(_delay_totals(flights, "departure_delay", "airline", origin))
+    airports = Unknowns(cells.select(origin), POSSIBLE_AIRPORT_CODES)
+    weight, minutes, effect = F.col("flights"), F.col("minutes"), F.col("effect")
+    counts, delays = (airports.sums(cells, origin, value) for value in (weight, minutes))
+    mean = float(delays.sum() / max(counts.sum(), 1))
+    excess = minutes - mean * weight
+
+    def through_airlines(rows: DataFrame, amount: Column) -> np.ndarray:
         """Per airport, the flight-weighted sum of the airline effects that ``amount`` implies."""
-        effect = F.sum(amount).over(by_airline) / (F.sum(weight).over(by_airline) + penalty)
-        effects = numbered.withColumn("effect", effect)
-        return sum_into_vector(effects, "airport", weight * F.col("effect"), len(airports))
-
-    diagonal = counts + penalty
-    airport_effects = solve(
-        lambda guess: guess - through_airlines(weight * element_of(guess, "airport")) / diagonal,
-        (minutes - mean * counts - through_airlines(excess)) / diagonal,
-    )
-
-    unexplained = excess - weight * element_of(airport_effects, "airport")
-    airlines = numbered.groupBy(F.col("airline").alias("code")).agg(
-        *add_up("flights", "minutes"), (F.sum(unexplained) / (F.sum(weight) + penalty)).alias("effect")
-    )
+        airline = Window.partitionBy("airline")
+        implied = F.sum(amount).over(airline) / (F.sum(weight).over(airline) + penalty)
+        return airports.sums(rows.withColumn("effect", implied), origin, weight * effect)
+
+    def multiply(guess: np.ndarray) -> np.ndarray:
+        rows = airports.attach(cells, origin, "effect", guess)
+        return guess - through_airlines(rows, weight * effect) / (counts + penalty)
+
+    target = (delays - mean * counts - through_airlines(cells, excess)) / (counts + penalty)
+    airport_effects = solve(multiply, target)
+    solved = airports.attach(cells, origin, "effect", airport_effects)
+
+    def factor(name: str, code: str, own_effect: Column) -> DataFrame:
+        return solved.groupBy(F.lit(name).alias("factor"), F.col(code).alias("code")).agg(
+            F.sum(weight).alias("flights"),
+            (F.sum(minutes) / F.sum(weight)).alias("raw_delay_min"),
+            own_effect.alias("effect"),
+        )
+
+    unexplained = F.sum(excess - weight * effect)
+    airlines = factor("airline", "airline", unexplained / (F.sum(weight) + penalty))
     # With many flights the penalty is all that fixes a shift from one factor to the other, and
-    # rounding error drowns it. At the optimum both factors have the same sum, which restores it.
-    airline_count, airline_sum = airlines.agg(F.count("*"), total("effect")).first()
+    # floating-point error drowns it. At the optimum both have the same sum, which restores it.
+    airline_count, airline_sum = airlines.agg(F.count("*"), total(effect)).first()
     shift = float(airport_effects.sum() - airline_sum) / max(airline_count + len(airports), 1)
-    airport_rows = [
-        ("airport", *row, float(effect) - shift)
-        for row, effect in zip(airports, airport_effects, strict=True)
-    ]
-    effects = small_table(
-        spark, airport_rows, "factor string, code string, flights long, minutes long, effect double"
-    ).unionByName(airlines.withColumns({"factor": F.lit("airline"), "effect": F.col("effect") + shift}))
-    return effects.select(
-        "factor",
-        "code",
-        "flights",
-        (F.col("minutes") / F.col("flights")).alias("raw_delay_min"),
-        (F.col("effect") + mean).alias("adjusted_delay_min"),
-    )
+    shifted = effect + F.when(F.col("factor") == "airline", shift).otherwise(-shift)
+    both = airlines.unionByName(factor("airport", origin, F.first(effect)))
+    return both.withColumn("adjusted_delay_min", mean + shifted).drop("effect")

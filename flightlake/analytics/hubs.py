@@ -1,14 +1,17 @@
 """How flights at the same airport affect each other. No two flights are ever joined."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up, sum_and_count
+from flightlake.functions.dates import MINUTES_PER_DAY
 from flightlake.operators.pairs import count_pairs_in_range
+from flightlake.operators.sequences import with_nearby_sum
 from flightlake.plans.cleaning import with_due_minute
 from flightlake.plans.measures import is_cancelled, is_operated, mean_of
 
 NEARBY_MINUTES = 30
+MINUTES_PER_BLOCK = 7 * MINUTES_PER_DAY
 
 # A connection is planned with a gap in this range, and needs this much of it on the day.
 SHORTEST_PLANNED_GAP, LONGEST_PLANNED_GAP = 45, 180
@@ -18,7 +21,8 @@ SHORTEST_ACTUAL_GAP = 30
 def departure_congestion(flights: DataFrame) -> DataFrame:
     """Taxi time and departure delay per airport, by the number of other departures due nearby.
 
-    Flights are totalled per minute, so an airport's window is bounded by the calendar.
+    Flights are totalled per minute and compared week by week, so the busiest hub puts about ten
+    thousand rows into a window.
     """
     minutes = (
         with_due_minute(flights)
@@ -29,16 +33,12 @@ def departure_congestion(flights: DataFrame) -> DataFrame:
             *sum_and_count("departure_delay", is_operated()),
         )
     )
-    timeline = Window.partitionBy("origin_airport").orderBy("due")
-
-    def due_by(offset: int) -> Column:
-        so_far = timeline.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("flights").over(so_far), F.lit(0))
-
-    nearby = due_by(NEARBY_MINUTES) - due_by(-NEARBY_MINUTES - 1) - 1
     keys = ["origin_airport", "nearby_departures"]
+    counted = with_nearby_sum(
+        minutes, ["origin_airport"], "due", "flights", "nearby", NEARBY_MINUTES, MINUTES_PER_BLOCK
+    )
     return (
-        minutes.withColumn("nearby_departures", nearby)
+        counted.withColumn("nearby_departures", F.col("nearby") - 1)
         .groupBy(*keys)
         .agg(*add_up(*minutes.columns[2:]))
         .select(

@@ -1,4 +1,4 @@
-"""The flight network as a graph. Cleaned codes are three letters, so it has at most 26**3 nodes."""
+"""The flight network as a graph of airports."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up
 from flightlake.functions.dates import clock_minutes
-from flightlake.operators.columns import spread_rows
+from flightlake.functions.text import POSSIBLE_AIRPORT_CODES
+from flightlake.operators.columns import evaluate_once, spread_rows
 from flightlake.operators.counts import group_count
-from flightlake.operators.linear import element_of, solve, sum_into_vector
+from flightlake.operators.linear import Unknowns, solve
 from flightlake.plans.measures import operated
 from flightlake.schemas import ROUTE
-from flightlake.sources.workspace import cut_lineage, materialize, small_table
+from flightlake.sources.workspace import cut_lineage, materialize
 
 CHANGE_MINUTES = 45
 
@@ -28,32 +29,23 @@ def airport_network_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame
     The scores are proportional to the solution of x = 1 + damping * (what flows in from x),
     which also covers airports without departures.
     """
-    spark = flights.sparkSession
     routes = cut_lineage(group_count(_between_airports(operated(flights)), ROUTE, "flights"))
     count, none = F.col("flights"), F.lit(0)
     ends = [
         {"airport": F.col("origin_airport"), "departures": count, "arrivals": none},
         {"airport": F.col("destination_airport"), "departures": none, "arrivals": count},
     ]
-    traffic = spread_rows(routes, [], ends).groupBy("airport").agg(*add_up("departures", "arrivals"))
-    airports = sorted(traffic.collect())
-    numbers = [(row.airport, n) for n, row in enumerate(airports)]
-    origins = small_table(spark, numbers, "origin_airport string, source int")
-    destinations = origins.toDF("destination_airport", "target")
-    edges = cut_lineage(
-        routes.join(F.broadcast(origins), "origin_airport")
-        .join(F.broadcast(destinations), "destination_airport")
-        .select("source", "target", "flights")
-    )
-    departures = np.array([max(row.departures, 1) for row in airports], dtype=float)
+    movements = spread_rows(routes, [], ends)
+    airports = Unknowns(movements.select("airport"), POSSIBLE_AIRPORT_CODES)
+    departures = np.maximum(airports.sums(routes, "origin_airport", count), 1)
 
     def inflow(scores: np.ndarray) -> np.ndarray:
-        per_flight = element_of(scores / departures, "source")
-        return sum_into_vector(edges, "target", count * per_flight, len(airports))
+        carried = airports.attach(routes, "origin_airport", "per_flight", scores / departures)
+        return airports.sums(carried, "destination_airport", count * F.col("per_flight"))
 
     scores = solve(lambda guess: guess - damping * inflow(guess), np.ones(len(airports)))
-    rows = [(*row, float(score / scores.sum())) for row, score in zip(airports, scores, strict=True)]
-    return small_table(spark, rows, "airport string, departures long, arrivals long, score double")
+    traffic = movements.groupBy("airport").agg(*add_up("departures", "arrivals"))
+    return airports.attach(traffic, "airport", "score", scores / scores.sum())
 
 
 def _search(
@@ -61,19 +53,24 @@ def _search(
 ) -> DataFrame:
     """Extend journeys leg by leg until no ``minutes`` of any key improves (Bellman-Ford).
 
-    Only journeys that improved in a step are extended in the next. The result has the least
-    ``minutes`` per key, the fewest ``legs`` that achieve it, and the ``fewest_legs`` of any journey.
+    The result has the least ``minutes`` per key, the fewest ``legs`` that achieve it, and the
+    ``fewest_legs`` of any journey. Only journeys that improved in a step are extended in the next.
+    Each step is stored, so Spark knows its size and broadcasts it if it is small enough.
     """
     one = F.lit(1)
     first = start.groupBy(*keys).agg(F.min("minutes").alias("minutes"))
-    best = cut_lineage(first.withColumns({"legs": one, "fewest_legs": one}))
+    best = materialize(first.withColumns({"legs": one, "fewest_legs": one}))
+    least = [F.min(name).alias(name) for name in ("minutes", "legs", "fewest_legs", "longer")]
+    wins = F.col("minutes").isNull() | (F.col("longer") < F.col("minutes"))
     legs = 1
     while not (improved := best.where(F.col("legs") == legs)).isEmpty():
         legs += 1
-        longer = extend(improved).groupBy(*keys).agg(F.min("minutes").alias("longer"))
-        wins = F.col("minutes").isNull() | (F.col("longer") < F.col("minutes"))
-        best = cut_lineage(
-            best.join(longer, list(keys), "full").select(
+        longer = extend(improved).select(*keys, F.col("minutes").alias("longer"))
+        best = materialize(
+            best.unionByName(longer, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*least)
+            .select(
                 *keys,
                 F.least("minutes", "longer").alias("minutes"),
                 F.when(wins, legs).otherwise(F.col("legs")).alias("legs"),
@@ -119,9 +116,10 @@ def same_day_reachability(flights: DataFrame, hub: str | None = None) -> DataFra
     timetable = materialize(
         operated(flights, "flight_date")
         .where(usable & (F.col("destination_airport") != hub))
-        .groupBy("flight_date", *ROUTE, leaves.alias("leaves"))
-        .agg(F.min("elapsed_time").alias("elapsed"))
+        .transform(evaluate_once, "leaves", leaves)
         .where(F.col("leaves").isNotNull())
+        .groupBy("flight_date", *ROUTE, "leaves")
+        .agg(F.min("elapsed_time").alias("elapsed"))
         .select(
             "flight_date",
             F.col("origin_airport").alias("via"),

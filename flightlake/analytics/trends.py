@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.aggregates import add_up
 from flightlake.functions.numbers import rounded_percent, rounded_ratio
 from flightlake.operators.filters import drop_incomplete
-from flightlake.operators.sequences import number_runs
+from flightlake.operators.sequences import month_before, number_runs
 from flightlake.plans import measures
 from flightlake.plans.measures import kpis, operated, totals_by
 from flightlake.schemas import ROUTE
@@ -41,10 +41,8 @@ def monthly_airline_ranking(flights: DataFrame) -> DataFrame:
         *keys, *kpis(["operated_flights", "on_time_rate_pct"])
     )
     best_first = Window.partitionBy("year", "month").orderBy(F.desc("on_time_rate_pct"))
-    month_number = F.col("year") * 12 + F.col("month")
-    month_before = Window.partitionBy("airline").orderBy(month_number).rangeBetween(-1, -1)
     ranked = months.withColumn("month_rank", F.rank().over(best_first))
-    return ranked.withColumn("previous_rank", F.max("month_rank").over(month_before))
+    return ranked.withColumn("previous_rank", F.max("month_rank").over(month_before(["airline"])))
 
 
 def chronically_late_flights(flights: DataFrame, min_days: int = 10) -> DataFrame:

@@ -38,3 +38,9 @@ def epoch_minute(date: Column, hhmm: Column) -> Column:
 def minute_timestamp(minute: Column) -> Column:
     """The zoneless timestamp of an ``epoch_minute``."""
     return F.timestamp_add("MINUTE", minute, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def timestamp_minute(timestamp: Column) -> Column:
+    """The ``epoch_minute`` in which a zoneless timestamp falls."""
+    day = F.unix_date(timestamp.cast("date")).cast("long")
+    return day * MINUTES_PER_DAY + F.hour(timestamp) * 60 + F.minute(timestamp)

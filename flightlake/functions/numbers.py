@@ -4,21 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone would accept tabs, 'NaN' and '1d', and they pay for an exception on every
-# value they refuse. Screening the characters first is both stricter and faster.
-NOT_IN_INTEGER = "[^-+0-9 ]"
-NOT_IN_DECIMAL = "[^-+0-9 .eE]"
+# value they refuse. Matching the text first is both stricter and faster.
+INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+DECIMAL = r"\A *+[+-]?[0-9.]++(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def parse_int(text: Column) -> Column:
-    """An optional sign and ASCII digits within 32 bits, outer spaces aside; else null."""
-    return F.when((text != "") & ~text.rlike(NOT_IN_INTEGER), text.try_cast("int"))
+    """An optional sign and ASCII digits within 32 bits, outer spaces aside; else null.
+
+    Keep this short. Spark parses all columns of a row in one generated method, and the JVM does
+    not compile a method of more than 8,000 bytes.
+    """
+    return F.when(text.rlike(INTEGER), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent; else null."""
     number = text.try_cast("double")
-    screened = (text != "") & ~text.rlike(NOT_IN_DECIMAL)
-    return F.when(screened & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -34,3 +37,8 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``. Scaling comes first so that halves stay exact."""
     return rounded_ratio(F.try_multiply(part, F.lit(100)), whole)
+
+
+def clip(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds. Null gives ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # An airport code. Unlike $, \z does not match before a final line break.
 AIRPORT_CODE = r"\A[A-Z]{3}\z"
+POSSIBLE_AIRPORT_CODES = 26**3
 
 
 def is_blank(text: Column | str) -> Column:

@@ -1,19 +1,18 @@
-"""The batch flow: CSV files to raw, cleaned and gold tables, each built from the stored one before."""
+"""The batch flow: CSV files to raw, cleaned and gold, each built from the stored layer before."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightlake.operators.counts import row_counts
 from flightlake.plans import cleaning, gold, reports
 from flightlake.quality import contract, rejects
 from flightlake.schemas import AIRLINES, AIRPORTS, DATASETS, FLIGHTS, Dataset
 from flightlake.session import run_together
 from flightlake.sources import csv
+from flightlake.sources.catalog import table_inventory
 from flightlake.sources.tables import Lake
 
 log = logging.getLogger(__name__)
@@ -38,59 +37,56 @@ class BatchJob:
     def run(self, sources: Mapping[str, str]) -> DataFrame:
         """Refresh all layers from the CSV ``sources``, by dataset name, and list what is stored."""
         self.load_raw(sources)
-        self.build_cleaned()
-        self.build_gold()
+        self.build_cleaned(*self.stored("raw"))
+        self.store_gold(gold.gold_tables(*self.stored("cleaned")))
         self.report()
-        return table_inventory(self.lake)
+        return table_inventory(self.lake, LAYERS)
+
+    def stored(self, layer: str) -> list[DataFrame]:
+        """The flights, airlines and airports of the raw or the cleaned layer."""
+        return [self.lake.read(layer, dataset.name) for dataset in DATASETS]
 
     def load_raw(self, sources: Mapping[str, str]) -> None:
         """Replace the raw tables. A missing source stops the job before any is touched."""
-        lines = {d: csv.read_lines(self.lake.spark, sources[d.name]) for d in DATASETS}
-        quarantine = [partial(self._quarantine_lines, d, lines[d]) for d in DATASETS]
-        load = [
-            partial(self._replace, "raw", d.name, partial(csv.load_by_position, lines[d], d))
-            for d in DATASETS
-        ]
+        if all(map(self._has_loaded, DATASETS)):
+            log.info("Keeping the raw layer, which run %s has finished", self.run_id)
+            return
+        lines = csv.read_sources(self.lake.spark, sources)
+        quarantine = [partial(self._quarantine_lines, *source) for source in lines.items()]
+        load = [partial(self._load, *source) for source in lines.items()]
         for steps in [quarantine, load] if self.strict else [load + quarantine]:
             run_together(self.lake.spark, steps)
-        self.log_row_counts("raw")
 
-    def build_cleaned(self, raw: Callable[[Dataset], DataFrame] | None = None) -> None:
-        """Replace the cleaned tables from the stored raw ones, or from what ``raw`` returns."""
-        raw = raw or (lambda dataset: self.lake.read("raw", dataset.name))
+    def build_cleaned(self, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> None:
+        """Replace the three cleaned tables from the raw ones."""
         steps = [
-            partial(self.clean_flights, raw(FLIGHTS)),
-            partial(self.clean_airlines, raw(AIRLINES)),
-            partial(self.clean_airports, raw(AIRPORTS)),
+            partial(self.clean_flights, flights),
+            partial(self.clean_airlines, airlines),
+            partial(self.clean_airports, airports),
         ]
         run_together(self.lake.spark, steps)
-        self.log_row_counts("cleaned")
-
-    def build_gold(self) -> None:
-        flights, airlines, airports = (self.lake.read("cleaned", d.name) for d in DATASETS)
-        self.store_gold(gold.gold_tables(flights, airlines, airports))
 
     def clean_flights(self, raw: DataFrame) -> DataFrame:
         """Cleaned flights are split by month, so that one month can be read or reloaded alone."""
         if self.strict:
             rejects.stop_on(rejects.flight_cast_errors(raw), "Flights hold unreadable values")
-        cleaned = partial(cleaning.clean_flights, raw)
-        return self._replace("cleaned", FLIGHTS.name, cleaned, partition_by=("year", "month"))
+        cleaned = cleaning.clean_flights(raw)
+        return self._store_and_count("cleaned", FLIGHTS, cleaned, partition_by=("year", "month"))
 
     def clean_airlines(self, raw: DataFrame) -> DataFrame:
         self._check_key(AIRLINES, rejects.airline_key_violations(raw))
-        return self._replace("cleaned", AIRLINES.name, partial(cleaning.clean_airlines, raw))
+        return self._store_and_count("cleaned", AIRLINES, cleaning.clean_airlines(raw))
 
     def clean_airports(self, raw: DataFrame) -> DataFrame:
         self._check_key(AIRPORTS, rejects.airport_key_violations(raw))
         if self.strict:
-            rejects.stop_on(rejects.airport_cast_errors(raw), "Airports hold unreadable coordinates")
-        return self._replace("cleaned", AIRPORTS.name, partial(cleaning.clean_airports, raw))
+            rejects.stop_on(rejects.airport_cast_errors(raw), "Airports hold unreadable values")
+        return self._store_and_count("cleaned", AIRPORTS, cleaning.clean_airports(raw))
 
     def store_gold(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the named gold tables, and return them as stored."""
         steps = [
-            partial(self._replace, "gold", name, partial(gold.as_stored, table))
+            partial(self._store, "gold", name, gold.as_stored(table))
             for name, table in tables.items()
         ]
         return dict(zip(tables, run_together(self.lake.spark, steps), strict=True))
@@ -100,9 +96,8 @@ class BatchJob:
 
         A failed metric is reported but stops nothing.
         """
-        flights = self.lake.read("cleaned", FLIGHTS.name)
+        raw, flights = (self.lake.read(layer, FLIGHTS.name) for layer in ("raw", "cleaned"))
         airlines = self.lake.read("gold", gold.AIRLINE_PERFORMANCE)
-        raw = self.lake.read("raw", FLIGHTS.name)
         findings = {
             "sanity_checks": contract.sanity_checks(flights),
             "contract_report": contract.contract_report(raw, flights, airlines, self.thresholds),
@@ -110,45 +105,48 @@ class BatchJob:
         }
         run_together(self.lake.spark, [partial(self._report, *item) for item in findings.items()])
 
-    def log_row_counts(self, layer: str) -> None:
-        if log.isEnabledFor(logging.INFO):
-            for row in table_inventory(self.lake, [layer]).collect():
-                log.info("%s.%s holds %d rows", *row)
+    def _has_finished(self, layer: str, name: str) -> bool:
+        return self.run_id is not None and self.lake.table(layer, name).label() == self.run_id
 
-    def _replace(
-        self, layer: str, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()
+    def _has_loaded(self, dataset: Dataset) -> bool:
+        tables = [("raw", dataset.name), ("quarantine", f"{dataset.name}_lines")]
+        return all(self._has_finished(*table) for table in tables)
+
+    def _store(
+        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        table = self.lake.table(layer, name)
-        if self.run_id is not None and table.label() == self.run_id:
+        if self._has_finished(layer, name):
             log.info("Keeping %s.%s, which run %s has finished", layer, name, self.run_id)
-            return table.read()
-        return table.replace(build(), partition_by, self.run_id)
+            return self.lake.read(layer, name)
+        return self.lake.table(layer, name).replace(rows, partition_by, self.run_id)
+
+    def _store_and_count(
+        self, layer: str, dataset: Dataset, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        stored = self._store(layer, dataset.name, rows, partition_by)
+        log.info("%s.%s holds %d rows", layer, dataset.name, stored.count())
+        return stored
+
+    def _load(self, dataset: Dataset, lines: DataFrame) -> None:
+        self._store_and_count("raw", dataset, csv.load_by_position(lines, dataset))
 
     def _quarantine_lines(self, dataset: Dataset, lines: DataFrame) -> None:
-        malformed = partial(csv.malformed_by_position, lines, dataset)
-        stored = self._replace("quarantine", f"{dataset.name}_lines", malformed)
-        if self.strict:
-            rejects.stop_on(stored, f"The {dataset.name} source has malformed lines")
+        malformed = csv.malformed_by_position(lines, dataset)
+        problem = f"The {dataset.name} source has malformed lines"
+        self._record_faults("quarantine", f"{dataset.name}_lines", malformed, problem)
 
     def _check_key(self, dataset: Dataset, violations: DataFrame) -> None:
-        stored = self._replace("reports", f"{dataset.name}_key_violations", lambda: violations)
+        problem = f"Codes of {dataset.name} are repeated"
+        self._record_faults("reports", f"{dataset.name}_key_violations", violations, problem)
+
+    def _record_faults(self, layer: str, name: str, faults: DataFrame, problem: str) -> None:
+        stored = self._store(layer, name, faults)
         if self.strict:
-            rejects.stop_on(stored, f"Codes of {dataset.name} are repeated")
+            rejects.stop_on(stored, problem)
+        elif not stored.isEmpty():
+            log.warning("%s; see %s.%s", problem, layer, name)
 
     def _report(self, name: str, findings: DataFrame) -> None:
-        stored = self._replace("reports", name, lambda: findings)
-        if log.isEnabledFor(logging.INFO):
-            for row in stored.collect():
-                log.info("%s: %s", name, row.asDict())
-
-
-def table_inventory(lake: Lake, layers=LAYERS) -> DataFrame:
-    """The exact row count of every finished table in the ``layers``, sorted by name."""
-    tables = {
-        f"{layer}.{name}": lake.read(layer, name) for layer in layers for name in lake.table_names(layer)
-    }
-    parts = F.split("table_name", r"\.")
-    counts = row_counts(tables).select(
-        parts[0].alias("schemaname"), parts[1].alias("tablename"), "row_count"
-    )
-    return counts.coalesce(1).sortWithinPartitions("schemaname", "tablename")
+        """No report has more than ten rows."""
+        for row in self._store("reports", name, findings).collect():
+            log.info("%s: %s", name, row.asDict())

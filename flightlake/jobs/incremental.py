@@ -2,32 +2,64 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.errors import IncompleteTableError
 from flightlake.functions.aggregates import total
+from flightlake.operators.columns import spread_rows
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans import gold
 from flightlake.plans.cleaning import clean_flights
-from flightlake.plans.measures import is_cancelled, merge_totals, totals_by
+from flightlake.plans.measures import TOTALS, is_cancelled, kpis, merge_totals, totals_by
 from flightlake.schemas import FLIGHTS
 from flightlake.sources import csv
 from flightlake.sources.tables import Lake, RunningTable
 from flightlake.sources.workspace import materialize
 
+STATES = ("before", "after")
+COMPARED_KPIS = ("total_flights", "avg_arrival_delay_min", "cancellation_rate_pct")
+
 
 def _cleaned(lines: DataFrame) -> DataFrame:
     return clean_flights(csv.load_by_position(lines, FLIGHTS))
 
 
+def _in_month(year: int, month: int) -> Column:
+    return F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
+
+
 def backfill_month(lake: Lake, lines: DataFrame, year: int, month: int) -> DataFrame:
     """Replace one month of the stored cleaned flights with that month's rows in the CSV ``lines``.
 
     No other month is read or rewritten. If the lines have no such rows, the month ends up empty.
     """
-    rows = _cleaned(lines).where((F.col("year") == year) & (F.col("month") == month))
-    return lake.table("cleaned", FLIGHTS.name).replace_partition(rows, {"year": year, "month": month})
+    rows = _cleaned(lines).where(_in_month(year, month))
+    table = lake.table("cleaned", FLIGHTS.name)
+    return table.replace_partition(rows, {"year": year, "month": month})
+
+
+def backfill_impact(flights: DataFrame, lines: DataFrame, year: int, month: int) -> DataFrame:
+    """Each airline's main KPIs before and after ``backfill_month``, without changing anything.
+
+    This shows an incomplete delivery for what it is while the stored month still exists.
+    """
+    in_month = _in_month(year, month)
+    stored = totals_by(flights, "airline", F.lit(True).alias("before"), (~in_month).alias("after"))
+    delivered = totals_by(_cleaned(lines).where(in_month), "airline", F.lit(True).alias("after"))
+    parts = stored.unionByName(delivered, allowMissingColumns=True)
+    states = [
+        {"state": F.lit(state)} | {name: F.when(F.col(state), F.col(name)) for name in TOTALS}
+        for state in STATES
+    ]
+    totals = merge_totals(spread_rows(parts, ["airline"], states), "airline", "state")
+    side_by_side = [
+        F.max(F.when(F.col("state") == state, F.col(kpi))).alias(f"{kpi}_{state}")
+        for kpi in COMPARED_KPIS
+        for state in STATES
+    ]
+    measured = totals.select("airline", "state", *kpis(COMPARED_KPIS))
+    return measured.groupBy("airline").agg(*side_by_side)
 
 
 def monthly_summary(flights: DataFrame) -> DataFrame:

@@ -34,23 +34,24 @@ def publish_sources(sources: Mapping[str, str], topics: Topics, lake: Lake) -> d
     Files are read by their own headers. A missing source stops the job before anything is sent,
     and lines that cannot be sent go to the lake's quarantine.
     """
-    lines = {dataset: csv.read_lines(lake.spark, sources[dataset.name]) for dataset in DATASETS}
+    lines = csv.read_sources(lake.spark, sources)
 
     def publish(dataset: Dataset) -> int:
-        return topics.publish(dataset, encode_records(csv.load_records(lines[dataset]), dataset))
+        reader = csv.HeaderReader(lines[dataset], dataset)
+        send = partial(topics.publish, dataset, encode_records(reader.records(), dataset))
+        sent, _ = run_together(lake.spark, [send, partial(quarantine_unread_lines, lake, reader)])
+        return sent
 
-    steps = [partial(publish, dataset) for dataset in DATASETS]
-    steps += [partial(quarantine_unread_lines, lake, *source) for source in lines.items()]
-    results = run_together(lake.spark, steps)
-    counts = {dataset.name: count for dataset, count in zip(DATASETS, results, strict=False)}
+    sent = run_together(lake.spark, [partial(publish, dataset) for dataset in DATASETS])
+    counts = {dataset.name: count for dataset, count in zip(DATASETS, sent, strict=True)}
     log.info("Published %d messages: %s", sum(counts.values()), counts)
     return counts
 
 
-def quarantine_unread_lines(lake: Lake, dataset: Dataset, lines: DataFrame) -> DataFrame:
+def quarantine_unread_lines(lake: Lake, reader: csv.HeaderReader) -> DataFrame:
     """Replace ``quarantine.<dataset>_unread_lines`` with what reading by header loses."""
-    unread = csv.malformed_by_header(lines)
-    return lake.table("quarantine", f"{dataset.name}_unread_lines").replace(unread)
+    table = lake.table("quarantine", f"{reader.dataset.name}_unread_lines")
+    return table.replace(reader.unread_lines())
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,10 +20,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.errors import MissingSourceError
 from flightlake.functions.dates import clock_minutes
+from flightlake.functions.numbers import clip
 from flightlake.operators.counts import group_count
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.measures import is_late, operated
+from flightlake.sources import files
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import materialize, small_table
 
@@ -59,8 +62,7 @@ class Classifier:
         label = F.col(self.outcome).cast("double").alias("label")
         cells = group_count(self.labelled(flights), [*_named(features), label], "weight")
         # One featureless flight of each kind keeps the model defined without both outcomes.
-        prior = small_table(flights.sparkSession, [(0.0, 1), (1.0, 1)], "label double, weight long")
-        return _fit(LogisticRegression, cells, prior, list(features), self.penalty)
+        return _fit(LogisticRegression, cells, [0.0, 1.0], list(features), self.penalty)
 
     def predict(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         scored = model.transform(flights.withColumns(_schedule_features()))
@@ -76,8 +78,9 @@ class Classifier:
         actual, predicted = tested.agg(F.avg(label), F.avg(self.probability)).first()
         area = None
         if actual not in (None, 0, 1):
-            bins = group_count(tested, [F.round(self.probability, 4).alias("score"), label], "weight")
-            area = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight").evaluate(bins)
+            score = F.round(self.probability, 4).alias("score")
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight")
+            area = evaluator.evaluate(group_count(tested, [score, label], "weight"))
         return {"area_under_roc": area, "actual_rate": actual, "mean_probability": predicted}
 
 
@@ -113,13 +116,12 @@ class ArrivalDelayRegression:
             operated(flights, "departure_delay", "arrival_delay")
             .groupBy(*_named(features))
             .agg(
-                F.avg(_clip(lost, -MAX_MINUTES_ALOFT, MAX_MINUTES_ALOFT)).alias("label"),
+                F.avg(clip(lost, -MAX_MINUTES_ALOFT, MAX_MINUTES_ALOFT)).alias("label"),
                 F.count("*").alias("weight"),
             )
         )
         # Two featureless flights keep the model defined when all others are alike or absent.
-        prior = small_table(flights.sparkSession, [(-1.0, 1), (1.0, 1)], "label double, weight long")
-        return _fit(LinearRegression, cells, prior, list(features), self.penalty)
+        return _fit(LinearRegression, cells, [-1.0, 1.0], list(features), self.penalty)
 
     def predict(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         scored = model.transform(flights.withColumns(_take_off_features()))
@@ -143,6 +145,7 @@ class ArrivalDelayRegression:
 ARRIVAL_DELAY = ArrivalDelayRegression()
 
 FlightModel = Classifier | ArrivalDelayRegression
+MODELS = {kind.name: kind for kind in (LATE_ARRIVAL, CANCELLATION, ARRIVAL_DELAY)}
 
 
 def train_and_test(
@@ -150,20 +153,31 @@ def train_and_test(
 ) -> DataFrame:
     """Train on the cleaned flights before ``first_test_day``, and return the rest as predicted.
 
-    The model is tested as stored. It is kept in the lake's ``models`` layer, beside its
-    predictions and their quality.
+    The model is tested as stored. It is kept in the lake's ``models`` layer, beside its earlier
+    versions, its predictions and their quality.
     """
     is_earlier = F.col("flight_date") < F.lit(first_test_day)
-    kind.train(flights.where(is_earlier)).write().overwrite().save(lake.path("models", kind.name))
+    _save_model(kind, kind.train(flights.where(is_earlier)), lake)
     tested = kind.test(load_model(kind, lake), flights.where(~is_earlier))
     tested = lake.table("models", f"{kind.name}_predictions").replace(tested)
     report_quality(lake, kind.name, kind.quality(tested))
     return tested
 
 
+def _save_model(kind: FlightModel, model: PipelineModel, lake: Lake) -> None:
+    """The version before stays in use until this one is whole."""
+    folder, version = lake.path("models", kind.name), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    model.save(f"{folder}/{version}")
+    files.write_text(lake.spark, f"{folder}/current", version)
+
+
 def load_model(kind: FlightModel, lake: Lake) -> PipelineModel:
-    """The model that ``train_and_test`` stored, ready for ``kind.predict``."""
-    return PipelineModel.load(lake.path("models", kind.name))
+    """The model that ``train_and_test`` stored last, ready for ``kind.predict``."""
+    folder = lake.path("models", kind.name)
+    version = files.read_text(lake.spark, f"{folder}/current")
+    if not version:
+        raise MissingSourceError(f"No trained model lies at {folder}")
+    return PipelineModel.load(f"{folder}/{version}")
 
 
 def report_quality(lake: Lake, name: str, metrics: dict[str, float | None]) -> None:
@@ -190,27 +204,32 @@ def _take_off_features() -> dict[str, Column]:
     return {
         "carrier": F.col("airline"),
         "origin": F.col("origin_airport"),
-        "taxi": F.when(taxi.isNotNull(), (_clip(taxi, 0, MAX_TAXI_MINUTES) - 15) / 5),
+        "taxi": F.when(taxi.isNotNull(), (clip(taxi, 0, MAX_TAXI_MINUTES) - 15) / 5),
     }
 
 
-def _clip(value: Column, lowest: int, highest: int) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
-
-
 def _named(features: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in features.items()]
 
 
 def _fit(
-    learner: type[Estimator], cells: DataFrame, prior: DataFrame, features: list[str], penalty: float
+    learner: type[Estimator],
+    cells: DataFrame,
+    prior_labels: list[float],
+    features: list[str],
+    penalty: float,
 ) -> PipelineModel:
+    prior_rows = [(label, 1) for label in prior_labels]
+    prior = small_table(cells.sparkSession, prior_rows, "label double, weight long")
     rows = materialize(cells.unionByName(prior.coalesce(1), allowMissingColumns=True))
     flights = rows.agg(F.sum("weight")).first()[0]
     stages = [
         FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASH_BUCKETS),
         learner(
-            weightCol="weight", regParam=penalty / flights, standardization=False, maxIter=MAX_ITERATIONS
+            weightCol="weight",
+            regParam=penalty / flights,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
         ),
     ]
     return Pipeline(stages=stages).fit(rows)

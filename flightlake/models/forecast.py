@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up
+from flightlake.functions.numbers import clip
 from flightlake.models.flights import FIRST_TEST_DAY, report_quality
 from flightlake.plans.measures import is_late, operated
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import materialize
 
+NAME = "daily_delay"
+
 # The share assumed before any flight has been seen.
 FIRST_GUESS = 0.2
 
@@ -48,7 +51,7 @@ def daily_delay_forecast(
         learner = LinearRegression(weightCol="flights", fitIntercept=False, regParam=1e-4)
         excess = F.col("late_share") - F.col("network_usual")
         corrected = learner.fit(earlier.withColumn("label", excess)).transform(later)
-    share = F.least(F.greatest(F.col("network_usual") + F.col("prediction"), F.lit(0.0)), F.lit(1.0))
+    share = clip(F.col("network_usual") + F.col("prediction"), 0.0, 1.0)
     forecast = corrected.select(
         "origin_airport", "flight_date", "flights", "late_share", share.alias("forecast_share")
     )
@@ -61,7 +64,7 @@ def daily_delay_forecast(
         error(F.col("forecast_share")).alias("squared_error"),
         error(F.lit(constant).cast("double")).alias("error_of_constant"),
     )
-    report_quality(lake, "daily_delay", errors.first().asDict())
+    report_quality(lake, NAME, errors.first().asDict())
     return forecast
 
 

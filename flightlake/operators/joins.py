@@ -1,12 +1,13 @@
 """Joins of a large table with one that is expected, but not promised, to be small."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import total
 from flightlake.operators.columns import project_rename
+from flightlake.operators.filters import all_of
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -31,3 +32,13 @@ def join_labels(
     """
     labelled = df.join(project_rename(lookup, {"iata_code": code, **labels}), code, "left")
     return labelled.select(*df.columns, *labels.values())
+
+
+def join_nulls_alike(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` the way ``groupBy`` compares them: a null matches a null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    right = right.toDF(*(renamed.get(name, name) for name in right.columns))
+    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right, same, how).drop(*renamed.values())

@@ -1,28 +1,43 @@
 """Linear systems whose matrix is a DataFrame and whose unknowns fit in a short vector.
 
 As in MLlib's solvers, the data stays distributed and each step is one Spark aggregation; only
-the vector travels. Callers must have a bound on its length.
+the vector travels.
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.sources.workspace import small_table
 
-def element_of(vector: np.ndarray, index: str) -> Column:
-    """The element of ``vector`` at each row's ``index``, as a constant that tasks share."""
-    return F.get(F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>"), index)
 
+class Unknowns:
+    """One unknown per distinct text in the only column of ``keys``, and at most ``bound``."""
 
-def sum_into_vector(df: DataFrame, index: str, value: Column, length: int) -> np.ndarray:
-    """The vector of the sums of ``value`` per ``index``."""
-    vector = np.zeros(length)
-    for position, amount in df.groupBy(index).agg(F.sum(value)).collect():
-        vector[position] = amount
-    return vector
+    def __init__(self, keys: DataFrame, bound: int):
+        found = sorted(key for (key,) in keys.distinct().limit(bound + 1).collect())
+        if len(found) > bound:
+            raise ValueError(f"{keys.columns[0]} has more than {bound} different values")
+        self._spark = keys.sparkSession
+        self._positions = {key: position for position, key in enumerate(found)}
+
+    def __len__(self) -> int:
+        return len(self._positions)
+
+    def attach(self, df: DataFrame, key: str, name: str, vector: np.ndarray) -> DataFrame:
+        """Add, as ``name``, the element of ``vector`` that belongs to each row's ``key``."""
+        rows = list(zip(self._positions, vector.tolist(), strict=True))
+        elements = small_table(self._spark, rows, f"{key} string, {name} double")
+        return df.join(F.broadcast(elements), key)
+
+    def sums(self, df: DataFrame, key: str, value: Column) -> np.ndarray:
+        """The vector of the sums of ``value`` per ``key``."""
+        vector = np.zeros(len(self))
+        for found, amount in df.groupBy(key).agg(F.sum(value)).collect():
+            vector[self._positions[found]] = amount
+        return vector
 
 
 def solve(

@@ -82,8 +82,9 @@ def _count_events(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame
 
     weight = F.coalesce(event, F.lit(0))
     whole_block = by_offset.rowsBetween(LOWEST, HIGHEST)
+    digits = {"coarse": F.floor(F.col("offset") / base), "fine": F.col("offset") % base}
     return (
-        rows.withColumns({"coarse": F.floor(F.col("offset") / base), "fine": F.col("offset") % base})
+        rows.withColumns(digits)
         .withColumns(
             {"before": F.sum(weight).over(by_offset), "in_block": F.sum(weight).over(whole_block)}
         )

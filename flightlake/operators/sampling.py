@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import floor_div
 from flightlake.operators.counts import group_count
-from flightlake.operators.filters import all_of
-from flightlake.operators.joins import broadcast_if_small
+from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
 from flightlake.operators.sequences import rows_so_far
 from flightlake.sources.workspace import materialize
 
@@ -31,14 +30,7 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], one_in: int, seed: i
         .withColumn("_band", _band(ticket - 1 / one_in))
     )
     bands = broadcast_if_small(materialize(_band_quotas(tickets, strata, one_in)))
-    same_band = all_of(
-        F.col(f"ticket.{name}").eqNullSafe(F.col(f"band.{name}")) for name in [*strata, "_band"]
-    )
-    candidates = (
-        tickets.alias("ticket")
-        .join(bands.alias("band"), same_band)
-        .select("ticket.*", "_rows", "_quota", "stratum_rows", "weight")
-    )
+    candidates = join_nulls_alike(tickets, bands, [*strata, "_band"])
     whole_band = F.col("_quota") >= F.col("_rows")
     position = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, *df.columns))
     at_cut_off = candidates.where(~whole_band).withColumn("_position", position)

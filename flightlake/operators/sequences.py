@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightlake.functions.numbers import floor_div
+
 
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
@@ -50,6 +52,30 @@ def with_earlier_max(
     )
 
 
+def with_nearby_sum(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, name: str, reach: int, block: int
+) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` over the key's rows within ``reach`` of ``time``.
+
+    A row near the edge of its block of ``block`` time units is lent to the neighbouring one. The
+    sum is the difference of two running sums, so its cost does not depend on ``reach``.
+    """
+    moment = F.col(time)
+    blocks = F.sequence(floor_div(moment - reach, block), floor_div(moment + reach, block))
+    timeline = Window.partitionBy(*keys, "_block").orderBy(time)
+
+    def until(offset: int) -> Column:
+        so_far = timeline.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(value).over(so_far), F.lit(0))
+
+    return (
+        df.withColumn("_block", F.explode(blocks))
+        .withColumn(name, until(reach) - until(-reach - 1))
+        .where(F.col("_block") == floor_div(moment, block))
+        .drop("_block")
+    )
+
+
 def rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -58,6 +84,12 @@ def rows_so_far(keys: Sequence[Column | str], order: Sequence[Column | str]) ->
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def month_before(keys: Sequence[str]) -> WindowSpec:
+    """The key's rows of the calendar month before, going by the columns ``year`` and ``month``."""
+    month_number = F.col("year") * 12 + F.col("month")
+    return Window.partitionBy(*keys).orderBy(month_number).rangeBetween(-1, -1)
+
+
 def number_runs(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], continues: Column
 ) -> DataFrame:

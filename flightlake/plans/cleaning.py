@@ -13,6 +13,7 @@ from flightlake.operators.columns import (
     blank_to_null,
     cast_columns,
     derive_date,
+    evaluate_once,
     flags_to_boolean,
     normalize_text,
 )
@@ -39,11 +40,12 @@ def usable_flights(raw: DataFrame) -> DataFrame:
 
 
 def type_flights(raw: DataFrame) -> DataFrame:
-    """Give raw flights their types and a ``flight_date``, without dropping any."""
+    """Type whichever flight columns ``raw`` has and add ``flight_date``; no row is dropped."""
+    present = set(raw.columns).intersection
     return (
-        raw.transform(blank_to_null, TEXT_COLUMNS)
-        .transform(cast_columns, dict.fromkeys(INTEGER_COLUMNS, "int"))
-        .transform(flags_to_boolean, FLAG_COLUMNS)
+        raw.transform(blank_to_null, present(TEXT_COLUMNS))
+        .transform(cast_columns, dict.fromkeys(present(INTEGER_COLUMNS), "int"))
+        .transform(flags_to_boolean, present(FLAG_COLUMNS))
         .transform(derive_date, "flight_date", "year", "month", "day")
     )
 
@@ -56,7 +58,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
 def with_due_minute(flights: DataFrame) -> DataFrame:
     """The cleaned flights with a valid scheduled departure, as ``due`` in minutes since 1970."""
     due = epoch_minute(F.col("flight_date"), F.col("scheduled_departure"))
-    return flights.withColumn("due", due).where(F.col("due").isNotNull())
+    return evaluate_once(flights, "due", due).where(F.col("due").isNotNull())
 
 
 def airline_candidates(raw: DataFrame) -> DataFrame:
@@ -75,9 +77,10 @@ def located_airports(raw: DataFrame) -> DataFrame:
 
 def airport_candidates(raw: DataFrame) -> DataFrame:
     """The located airports, normalised and typed; a code may still repeat."""
+    codes = ["iata_code", "state", "country"]
     return (
         located_airports(raw)
-        .transform(normalize_text, trim=["airport", "city"], codes=["iata_code", "state", "country"])
+        .transform(normalize_text, trim=["airport", "city"], codes=codes)
         .transform(cast_columns, AIRPORTS.bronze_types)
     )
 

@@ -48,7 +48,9 @@ def delay_by_month_weekday(flights: DataFrame) -> DataFrame:
     return cells.select("month", "day_of_week", day_name, *kpis(CALENDAR_KPIS))
 
 
-def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+def gold_tables(
+    flights: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> dict[str, DataFrame]:
     """All three tables by name, from the cleaned layer."""
     return {
         AIRLINE_PERFORMANCE: airline_performance(flights, airlines),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up, sum_and_count
 from flightlake.functions.numbers import rounded_percent, rounded_ratio
+from flightlake.operators.filters import drop_incomplete
 
 # A departure or arrival this many minutes behind its schedule counts as late.
 LATE_MINUTES = 15
@@ -67,12 +68,24 @@ def is_disrupted() -> Column:
     return is_cancelled() | is_late("departure_delay")
 
 
+def delay_bands(delay: str) -> dict[str, Column]:
+    """Conditions that sort every known delay into exactly one band."""
+    minutes = F.col(delay)
+    return {
+        "on_time": minutes <= 0,
+        "late_1_14": minutes.between(1, 14),
+        "late_15_59": minutes.between(15, 59),
+        "late_60_plus": minutes >= 60,
+    }
+
+
+def cancelled(flights: DataFrame) -> DataFrame:
+    return flights.where(is_cancelled())
+
+
 def operated(flights: DataFrame, *known: str) -> DataFrame:
     """The operated flights that have a value in each of the ``known`` columns."""
-    condition = is_operated()
-    for name in known:
-        condition &= F.col(name).isNotNull()
-    return flights.where(condition)
+    return drop_incomplete(flights.where(is_operated()), known)
 
 
 def totals() -> list[Column]:

@@ -11,11 +11,12 @@ def airlines_by_delay(airline_performance: DataFrame, nulls_first: bool = False)
 
 
 def airports_by_delay(airport_delay_summary: DataFrame, nulls_first: bool = False) -> DataFrame:
-    return sort_by_metric(airport_delay_summary, "avg_departure_delay_min", "iata_code", nulls_first)
+    metric = "avg_departure_delay_min"
+    return sort_by_metric(airport_delay_summary, metric, "iata_code", nulls_first)
 
 
 def in_calendar_order(delay_by_month_weekday: DataFrame) -> DataFrame:
-    return delay_by_month_weekday.orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("day_of_week"))
+    return delay_by_month_weekday.orderBy(*map(F.asc_nulls_last, ["month", "day_of_week"]))
 
 
 def top_airlines(airline_performance: DataFrame, k: int = 10) -> DataFrame:
@@ -31,6 +32,14 @@ def top_airlines(airline_performance: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def most_punctual_airlines(airline_performance: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` airlines with the best on-time rate, which leaves out cancelled flights."""
+    best = sort_by_metric(airline_performance, "on_time_rate_pct", "iata_code").limit(k)
+    return best.select(
+        "airline_name", "iata_code", "operated_flights", "on_time_rate_pct", "cancellation_rate_pct"
+    )
+
+
 def airline_delay_report(airline_performance: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most delayed airlines, led by any that has no mean because it never flew."""
     worst = airlines_by_delay(airline_performance, nulls_first=True).limit(k)

@@ -36,7 +36,7 @@ def join_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def enrich_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Label each flight with its carrier and origin: once per matching lookup row, or with nulls."""
+    """Label flights with their carrier and origin: once per matching lookup row, or with nulls."""
     return join_origin(join_airline(flights, airlines), airports)
 
 

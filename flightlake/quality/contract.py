@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import eq, gt, lt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from flightlake.operators.filters import all_of
 from flightlake.plans import gold
 from flightlake.plans.measures import is_operated
 
+COMPARATORS = {">": gt, "<": lt, "=": eq}
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -24,8 +27,7 @@ class Threshold:
 
     def is_met(self, measured: Column) -> Column:
         """A metric that could not be measured fails."""
-        outcomes = {">": measured > self.value, "<": measured < self.value, "=": measured == self.value}
-        return F.coalesce(outcomes[self.comparator], F.lit(False))
+        return F.coalesce(COMPARATORS[self.comparator](measured, self.value), F.lit(False))
 
 
 # The promised metrics and their thresholds.
@@ -110,6 +112,7 @@ def contract_report(
     ``thresholds`` may override some or all of the defaults.
     """
     limits = THRESHOLDS | dict(thresholds)
+    uniqueness = rounded_percent(F.count_distinct("iata_code"), F.count("*"))
     measured = [
         raw_flights.agg(rate_pct(has_invalid_code()).alias("rejection_rate_pct")),
         flights.agg(
@@ -117,9 +120,7 @@ def contract_report(
             date_completeness().alias("flight_date_completeness_pct"),
             delay_completeness().alias("departure_delay_completeness_pct"),
         ),
-        airline_performance.agg(
-            rounded_percent(F.count_distinct("iata_code"), F.count("*")).alias("iata_uniqueness_pct")
-        ),
+        airline_performance.agg(uniqueness.alias("iata_uniqueness_pct")),
     ]
 
     def verdict(metric: str) -> dict[str, Column]:
@@ -152,7 +153,7 @@ def contract_conformance(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _conformance(name: str, table: DataFrame) -> DataFrame:
     shape = GOLD_SHAPES[name]
     actual = {field.name: field.dataType for field in table.schema}
-    unfit = [column for column, kind in shape.kinds.items() if not isinstance(actual.get(column), kind)]
+    unfit = [n for n, kind in shape.kinds.items() if not isinstance(actual.get(n), kind)]
     surplus = actual.keys() - shape.kinds.keys()
 
     in_range = all_of(

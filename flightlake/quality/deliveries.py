@@ -1,15 +1,15 @@
-"""Audits of what arrives: CSV files before they are loaded, and topics for lost messages."""
+"""Audits of what is delivered: CSV files before they are loaded, and sources side by side."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.numbers import floor_div
-from flightlake.operators.sequences import with_previous
-from flightlake.schemas import Dataset
+from flightlake.operators.counts import union_all
+from flightlake.operators.filters import drop_incomplete
+from flightlake.schemas import FLIGHT_KEY, Dataset
 from flightlake.sources import csv
 
-OFFSETS_PER_BLOCK = 100_000
-
 
 def csv_file_audit(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file: whether its header is the expected one, and its other lines by fault.
@@ -27,21 +27,27 @@ def csv_file_audit(lines: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    """The stretches of offsets that are missing inside each partition of a topic."""
-    offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
-    neighbours = with_previous(
-        messages.select("msg_partition", "msg_offset", "published_at"),
-        keys=["msg_partition"],
-        order=["msg_offset"],
-        block=floor_div(offset, OFFSETS_PER_BLOCK),
-        carry=["msg_offset"],
+def reconcile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per month, which flights each of several cleaned ``sources`` knows, and where they differ.
+
+    A flight is shared if more than one source has it, and conflicting if its reports then give
+    more than one arrival delay. The sources are stacked and grouped, so repeats are never paired.
+    """
+    reports = union_all(
+        drop_incomplete(flights, FLIGHT_KEY).select(
+            *FLIGHT_KEY, "arrival_delay", F.lit(1 << bit).alias("sources")
+        )
+        for bit, flights in enumerate(sources.values())
+    )
+    flights = reports.groupBy(*FLIGHT_KEY).agg(
+        F.bit_or("sources").alias("sources"),
+        (F.min("arrival_delay") < F.max("arrival_delay")).alias("differs"),
     )
-    return neighbours.where(offset - before > 1).select(
-        F.lit(dataset.name).alias("topic"),
-        "msg_partition",
-        (before + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - before - 1).alias("missing_count"),
-        F.col("published_at").alias("resumed_at"),
+    shared = F.bit_count("sources") > 1
+    month = [F.year("flight_date").alias("year"), F.month("flight_date").alias("month")]
+    return flights.groupBy(*month).agg(
+        F.count("*").alias("flights"),
+        *(F.sum(F.bit_get("sources", F.lit(n))).alias(f"in_{s}") for n, s in enumerate(sources)),
+        F.count_if(shared).alias("shared_flights"),
+        F.count_if(shared & F.col("differs")).alias("conflicting_flights"),
     )

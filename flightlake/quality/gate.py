@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import rate_pct
 from flightlake.operators.filters import all_of
-from flightlake.operators.joins import broadcast_if_small
+from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
 from flightlake.plans.cleaning import type_flights
 from flightlake.quality import contract
 from flightlake.quality.rejects import reject_reason
@@ -43,6 +43,8 @@ def monthly_verdicts(
 
 def split_by_verdict(flights: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cleaned flights of the months that passed, and those of all other months."""
-    passed = broadcast_if_small(verdicts.where("published").select(*MONTH)).alias("passed")
-    same_month = all_of(flights[name].eqNullSafe(F.col(f"passed.{name}")) for name in MONTH)
-    return flights.join(passed, same_month, "left_semi"), flights.join(passed, same_month, "left_anti")
+    passed = broadcast_if_small(verdicts.where("published").select(*MONTH))
+    return (
+        join_nulls_alike(flights, passed, MONTH, "left_semi"),
+        join_nulls_alike(flights, passed, MONTH, "left_anti"),
+    )

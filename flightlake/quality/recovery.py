@@ -28,7 +28,8 @@ def recover_numeric_airport_codes(raw_flights: DataFrame) -> DataFrame:
     )
     voters = group_count(numeric, ["numeric_code", *SERVICE, "end"], "uses")
     known = drop_incomplete(ends(clean_flights(raw_flights), "iata_code"), SERVICE).distinct()
-    tally = group_count(voters.join(known, [*SERVICE, "end"]), ["numeric_code", "iata_code"], "votes")
+    votes = voters.join(known, [*SERVICE, "end"])
+    tally = group_count(votes, ["numeric_code", "iata_code"], "votes")
     winners = tally.groupBy("numeric_code").agg(
         F.min_by("iata_code", F.struct(-F.col("votes"), "iata_code")).alias("iata_code"),
         F.max("votes").alias("votes"),

@@ -1,4 +1,4 @@
-"""Ready-made runs over a data folder, each a function of (spark, data_dir) that returns a DataFrame.
+"""Ready-made runs over a data folder, each a function from (spark, data_dir) to a DataFrame.
 
 They need no lake: whatever they store goes to a new one in the session's shared folder. See
 ``flightlake.sources.inputs.DataFolder`` for what the folder holds. Where a result can be stated

@@ -30,7 +30,7 @@ def batch_elt_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, sources = Lake.scratch(spark), DataFolder(spark, data_dir).csv_paths
     stopped = BatchJob(lake, run_id="refresh")
     stopped.load_raw(sources)
-    stopped.build_cleaned()
+    stopped.build_cleaned(*stopped.stored("raw"))
     BatchJob(lake, run_id="refresh").run(sources)
     return decimals_to_double(lake.read("gold", gold.AIRLINE_PERFORMANCE))
 
@@ -60,8 +60,8 @@ def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned layer, and count the rows of each table before and after."""
     lake, folder = Lake.scratch(spark), DataFolder(spark, data_dir)
-    BatchJob(lake).build_cleaned(folder.raw)
     raw = {f"raw.{d.name}": folder.raw(d) for d in DATASETS}
+    BatchJob(lake).build_cleaned(*raw.values())
     cleaned = {f"cleaned.{d.name}": lake.read("cleaned", d.name) for d in DATASETS}
     return row_counts(raw | cleaned)
 
@@ -95,6 +95,12 @@ def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_airlines(table)
 
 
+def most_punctual_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten airlines with the best on-time rate."""
+    table = gold.airline_performance(flights(spark, data_dir), airlines(spark, data_dir))
+    return reports.most_punctual_airlines(table)
+
+
 def airline_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most delayed airlines, led by those that never flew."""
     table = gold.airline_performance(flights(spark, data_dir), airlines(spark, data_dir))
@@ -124,3 +130,9 @@ def backfill_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
     BatchJob(lake).clean_flights(folder.raw(FLIGHTS))
     stored = incremental.backfill_month(lake, folder.lines(FLIGHTS), year=2015, month=3)
     return incremental.monthly_summary(stored)
+
+
+def backfill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading March 2015 from the CSV source would do to each airline's KPIs."""
+    lines = DataFolder(spark, data_dir).lines(FLIGHTS)
+    return incremental.backfill_impact(flights(spark, data_dir), lines, year=2015, month=3)

@@ -5,8 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.jobs import marts
 from flightlake.jobs.batch import BatchJob
 from flightlake.operators.counts import union_all
-from flightlake.plans import gold
-from flightlake.quality import consistency, contract, deliveries, profiling, recovery, rejects
+from flightlake.plans import cleaning, gold
+from flightlake.quality import (
+    consistency,
+    contract,
+    deliveries,
+    drift,
+    feeds,
+    profiling,
+    recovery,
+    rejects,
+)
 from flightlake.queries._tables import (
     airlines,
     airports,
@@ -15,9 +24,11 @@ from flightlake.queries._tables import (
     raw_airports,
     raw_flights,
 )
-from flightlake.schemas import DATASETS
+from flightlake.schemas import DATASETS, FLIGHTS
+from flightlake.sources.csv import HeaderReader
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.tables import Lake
+from flightlake.streaming.reports import flight_reports
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +96,45 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of messages that each topic has lost."""
     topics = DataFolder(spark, data_dir).topics
-    return union_all(deliveries.offset_gaps(topics.read(d), d) for d in DATASETS)
+    return union_all(feeds.offset_gaps(topics.read(d), d) for d in DATASETS)
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic is spread over its partitions."""
+    topics = DataFolder(spark, data_dir).topics
+    return union_all(feeds.partition_load(topics.read(d), d) for d in DATASETS)
+
+
+def message_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that each topic carries, known or not."""
+    topics = DataFolder(spark, data_dir).topics
+    return union_all(feeds.field_usage(topics.read(d), d) for d in DATASETS)
+
+
+def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their scheduled departure each airline's flights are reported."""
+    return feeds.report_latency(DataFolder(spark, data_dir).topics.read(FLIGHTS))
+
+
+def flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that changed a flight's delays or its cancellation."""
+    return feeds.flight_revisions(DataFolder(spark, data_dir).topics.read(FLIGHTS))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how far the flights table, the CSV files and the topic overlap and agree."""
+    folder = DataFolder(spark, data_dir)
+    sources = {
+        "table": flights(spark, data_dir),
+        "csv": cleaning.clean_flights(HeaderReader(folder.lines(FLIGHTS), FLIGHTS).rows()),
+        "topic": flight_reports(folder.topics.read(FLIGHTS), ["flight_number", "arrival_delay"]),
+    }
+    return deliveries.reconcile_sources(sources)
+
+
+def monthly_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each airline's arrival delays shift from month to month."""
+    return drift.monthly_delay_drift(flights(spark, data_dir))
 
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:

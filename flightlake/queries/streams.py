@@ -15,7 +15,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that carry no record, and list them."""
-    letters = dead_letters.collect_dead_letters(DataFolder(spark, data_dir).topics, Lake.scratch(spark))
+    topics = DataFolder(spark, data_dir).topics
+    letters = dead_letters.collect_dead_letters(topics, Lake.scratch(spark))
     return letters.select(
         "topic", "msg_partition", "msg_offset", "published_at", "reason", "value_bytes"
     )

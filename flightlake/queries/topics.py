@@ -25,7 +25,7 @@ from flightlake.sources.jdbc import Database
 from flightlake.sources.messages import encode_rows
 from flightlake.sources.tables import Lake
 from flightlake.sources.topics import FolderTopics, KafkaTopics
-from flightlake.sources.workspace import scratch_path, small_table
+from flightlake.sources.workspace import small_table
 
 # Session settings with which a caller points these queries at real services.
 KAFKA_SERVERS_SETTING = "spark.flightlake.kafka.servers"
@@ -34,9 +34,9 @@ JDBC_URL_SETTING = "spark.flightlake.jdbc.url"
 
 def read_flights_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the flight CSV files by their own headers, and quarantine unreadable lines."""
-    lines = DataFolder(spark, data_dir).lines(FLIGHTS)
-    quarantine_unread_lines(Lake.scratch(spark), FLIGHTS, lines)
-    return csv.load_by_header(lines, FLIGHTS)
+    reader = csv.HeaderReader(DataFolder(spark, data_dir).lines(FLIGHTS), FLIGHTS)
+    quarantine_unread_lines(Lake.scratch(spark), reader)
+    return reader.rows()
 
 
 def encode_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def encode_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV sources to new topic folders, and count the messages."""
-    topics = FolderTopics.under(spark, scratch_path(spark))
+    topics = FolderTopics.scratch(spark)
     counts = publish_sources(DataFolder(spark, data_dir).csv_paths, topics, Lake.scratch(spark))
     rows = [*counts.items(), ("total", sum(counts.values()))]
     return small_table(spark, rows, "topic string, message_count long")
@@ -67,7 +67,7 @@ def broker_topic_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     topic folders stand in for it; the column ``transport`` tells which it was.
     """
     servers = spark.conf.get(KAFKA_SERVERS_SETTING, None)
-    topics = KafkaTopics(spark, servers) if servers else FolderTopics.under(spark, scratch_path(spark))
+    topics = KafkaTopics(spark, servers) if servers else FolderTopics.scratch(spark)
     job = TopicJob(Lake.scratch(spark))
     published = publish_sources(DataFolder(spark, data_dir).csv_paths, topics, job.lake)
     job.bronze.ingest(topics)
@@ -160,7 +160,7 @@ def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole topic flow from the CSV sources, and count the rows at every stage."""
-    job, topics = TopicJob(Lake.scratch(spark)), FolderTopics.under(spark, scratch_path(spark))
+    job, topics = TopicJob(Lake.scratch(spark)), FolderTopics.scratch(spark)
     run_topic_flow(DataFolder(spark, data_dir).csv_paths, topics, job)
     stages = {
         "topic": {dataset.name: topics.read(dataset) for dataset in DATASETS},

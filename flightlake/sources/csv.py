@@ -5,13 +5,17 @@ header to all files. Here a field is either free of double quotes or wholly encl
 with inner quotes doubled, and any other line is malformed.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.columns import evaluate_once
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.operators.sequences import rows_before
-from flightlake.schemas import LINE_SCHEMA, Dataset
+from flightlake.schemas import DATASETS, LINE_SCHEMA, Dataset
+from flightlake.session import run_together
 from flightlake.sources import files
 from flightlake.sources.workspace import materialize
 
@@ -22,6 +26,14 @@ WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
 LINE_FAULTS = ("empty", "bad_quote", "short", "long")
 
 
+def read_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[Dataset, DataFrame]:
+    """The lines of all three sources, from their paths by name. None is read if one is missing."""
+    for dataset in DATASETS:
+        files.require(spark, paths[dataset.name])
+    lines = run_together(spark, [partial(read_lines, spark, paths[d.name]) for d in DATASETS])
+    return dict(zip(DATASETS, lines, strict=True))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV source as (file_name, line_no, line_text).
 
@@ -35,12 +47,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from the line counts of its splits, without moving them."""
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line_text"),
+    """Number the lines of each file from the line counts of its splits, without a shuffle.
+
+    The text is read once and kept as Parquet. How files are split depends on the number of
+    executors at that moment, so a second scan might not agree with the first.
+    """
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        )
     )
     earlier = F.coalesce(F.sum("lines").over(rows_before(["file_name"], ["split"])), F.lit(0))
     splits = (
@@ -48,42 +66,48 @@ def _number_lines(text: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
         .select("file_name", "split", (earlier + 1 - F.col("first_id")).alias("shift"))
     )
-    numbered = lines.join(broadcast_if_small(materialize(splits)), ["file_name", "split"])
-    return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
+    return (
+        lines.join(broadcast_if_small(materialize(splits)), ["file_name", "split"])
+        .withColumn("line_no", F.col("id") + F.col("shift"))
+        .select(*LINE_SCHEMA.names)
+    )
 
 
 def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def is_readable() -> Column:
+def _has_quotes() -> Column:
+    return F.col("line_text").contains('"')
+
+
+def _is_readable() -> Column:
     """Whether the line is neither empty nor wrongly quoted."""
     text = F.col("line_text")
-    return (text != "") & (~text.contains('"') | text.rlike(WELL_QUOTED))
+    return (text != "") & (~_has_quotes() | text.rlike(WELL_QUOTED))
 
 
 def _has_fields(count: int) -> Column:
     return F.col("line_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{count - 1}}}+\z")
 
 
-def _quoted_fields() -> Column:
-    text = F.col("line_text")
-    extracted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(text.contains('"'), extracted).otherwise(F.split(text, ","))
-
+def _fields(bare_empty: str | None = "") -> Column:
+    """The values of a readable line. Most lines have no quotes and are simply split.
 
-def fields(unquoted_empty: str | None = "") -> Column:
-    """The values of a readable line. A quoted empty field is always ''."""
+    In a line with quotes, an empty field that is not quoted gives ``bare_empty``.
+    """
 
     def value(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         return (
-            F.when(field == "", F.lit(unquoted_empty))
+            F.when(field == "", F.lit(bare_empty))
             .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
             .otherwise(field)
         )
 
-    return F.transform(_quoted_fields(), value)
+    text = F.col("line_text")
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(_has_quotes(), F.transform(as_written, value)).otherwise(F.split(text, ","))
 
 
 def line_fault(dataset: Dataset) -> Column:
@@ -92,8 +116,8 @@ def line_fault(dataset: Dataset) -> Column:
     return (
         F.when(_has_fields(expected), F.lit(None))
         .when(F.col("line_text") == "", "empty")
-        .when(~is_readable(), "bad_quote")
-        .when(F.size(_quoted_fields()) < expected, "short")
+        .when(~_is_readable(), "bad_quote")
+        .when(F.size(_fields()) < expected, "short")
         .otherwise("long")
     )
 
@@ -101,11 +125,17 @@ def line_fault(dataset: Dataset) -> Column:
 def load_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Bind fields to the dataset's text columns in order, whatever the headers say.
 
-    An unquoted empty field is null. Lines with a ``line_fault`` are left out.
+    An empty field is '' if quoted, else null. Lines with a ``line_fault`` are left out.
     """
-    loadable = lines.where(~is_header() & _has_fields(len(dataset.columns)))
-    return evaluate_once(loadable, "fields", fields(unquoted_empty=None)).selectExpr(
-        *(f"fields[{position}] AS {name}" for position, name in enumerate(dataset.columns))
+    values = [
+        f"CASE WHEN quoted OR fields[{n}] != '' THEN fields[{n}] END AS {name}"
+        for n, name in enumerate(dataset.columns)
+    ]
+    return (
+        lines.where(~is_header() & _has_fields(len(dataset.columns)))
+        .withColumn("quoted", _has_quotes())
+        .transform(evaluate_once, "fields", _fields(bare_empty=None))
+        .selectExpr(*values)
     )
 
 
@@ -115,52 +145,59 @@ def malformed_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return malformed.withColumn("reason", line_fault(dataset))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(is_header() & is_readable()).select("file_name", fields().alias("header"))
-
-
-def _last_position(name: Column) -> Column:
-    """Where a name last stands in ``header``, counted from 0; null if it is not there."""
-    from_end = F.array_position(F.reverse("header"), name)
-    return F.when(from_end > 0, F.size("header") - from_end).cast("int")
-
-
-def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The fields of each readable data line, beside what its file's header says about them."""
-    data = lines.where(~is_header() & is_readable())
-    return evaluate_once(data.join(broadcast_if_small(layouts), "file_name"), "fields", fields())
+class HeaderReader:
+    """Reads each file by the upper-case names in its own header.
 
+    An empty field is ''; a name that the header lacks or the line does not reach is null. Of a
+    name that stands twice, the last counts. Empty and wrongly quoted lines are left out, as are
+    files without a readable header.
+    """
 
-def load_by_header(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Bind fields to the dataset's text columns by the upper-case names in each file's header.
+    def __init__(self, lines: DataFrame, dataset: Dataset):
+        names = F.array_distinct("header")
+        layouts = (
+            lines.where(is_header() & _is_readable())
+            .withColumn("header", _fields())
+            .select(
+                "file_name",
+                F.transform(F.lit(dataset.field_names), _last_position).alias("column_positions"),
+                names.alias("names"),
+                F.transform(names, _last_position).alias("name_positions"),
+                (F.size(names) == F.size("header")).alias("names_differ"),
+            )
+        )
+        self.dataset = dataset
+        self._lines = lines.join(broadcast_if_small(materialize(layouts)), "file_name", "left")
+
+    def rows(self) -> DataFrame:
+        """The dataset's text columns."""
+        columns = enumerate(self.dataset.columns)
+        return self._split_lines().selectExpr(
+            *(f"get(fields, column_positions[{n}]) AS {name}" for n, name in columns)
+        )
 
-    An empty field is ''; a column that the header lacks or the line does not reach is null.
-    Empty and wrongly quoted lines are left out, as are files without a readable header.
-    """
-    positions = F.transform(F.lit(dataset.field_names), _last_position)
-    layouts = _headers(lines).select("file_name", positions.alias("positions"))
-    return _with_layout(lines, layouts).selectExpr(
-        *(f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(dataset.columns))
-    )
+    def records(self) -> DataFrame:
+        """The same rows as one map, ``record``, with every name in the header, known or not."""
+        aligned = F.col("names_differ") & (F.size("fields") == F.size("names"))
+        looked_up = F.transform("name_positions", lambda position: F.get("fields", position))
+        values = F.when(aligned, F.col("fields")).otherwise(looked_up)
+        return self._split_lines().select(F.map_from_arrays("names", values).alias("record"))
 
+    def unread_lines(self) -> DataFrame:
+        """The lines that are left out, empty ones aside, with a ``reason``."""
+        reason = F.when(~_is_readable(), "bad_quote").when(F.col("names").isNull(), "no_header")
+        return (
+            self._lines.where(F.col("line_text") != "")
+            .select(*LINE_SCHEMA.names, reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+        )
 
-def load_records(lines: DataFrame) -> DataFrame:
-    """The rows of ``load_by_header`` as one map, ``record``, with every name in the header."""
-    names = F.array_distinct("header")
-    layouts = _headers(lines).select(
-        "file_name", names.alias("names"), F.transform(names, _last_position).alias("positions")
-    )
-    values = F.transform("positions", lambda position: F.get("fields", position))
-    return _with_layout(lines, layouts).select(F.map_from_arrays("names", values).alias("record"))
+    def _split_lines(self) -> DataFrame:
+        data = self._lines.where(~is_header() & _is_readable() & F.col("names_differ").isNotNull())
+        return evaluate_once(data, "fields", _fields())
 
 
-def malformed_by_header(lines: DataFrame) -> DataFrame:
-    """The lines that reading by header loses, empty ones aside, with a ``reason``."""
-    headed = _headers(lines).select("file_name", F.lit(True).alias("headed"))
-    reason = F.when(~is_readable(), "bad_quote").when(F.col("headed").isNull(), "no_header")
-    return (
-        lines.where(F.col("line_text") != "")
-        .join(broadcast_if_small(headed), "file_name", "left")
-        .select(*LINE_SCHEMA.names, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+def _last_position(name: Column) -> Column:
+    """Where a name last stands in ``header``, counted from 0; null if it is not there."""
+    from_end = F.array_position(F.reverse("header"), name)
+    return F.when(from_end > 0, F.size("header") - from_end).cast("int")

@@ -27,11 +27,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path``; none if it is absent."""
     system, location = _locate(spark, path)

@@ -1,5 +1,8 @@
 """Rows as keyed JSON messages, and back."""
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -9,6 +12,9 @@ from flightlake.schemas import Dataset, text_schema
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no sender can know.
+END_MARK = f"end_{uuid4().hex[:12]}"
+
 
 def encode_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One message per raw row: every column as a JSON string, with '' for null."""
@@ -28,29 +34,40 @@ def _message(key: Column, value: Column) -> list[Column]:
     return [key.cast("binary").alias("msg_key"), F.to_json(value).cast("binary").alias("msg_value")]
 
 
-def decode_text(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the dataset's raw text columns, and ``is_object``, to each message.
+def decode_text(
+    messages: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the dataset's raw text ``columns``, by default all, and ``is_object`` to each message.
 
     Keys are the upper-case column names, and bare numbers count as their text. A value that is
     not one whole UTF-8 JSON object has ``is_object`` false and only nulls.
     """
-    # from_json ignores whatever follows the first value. Parsing the text as the first of two
-    # array elements makes it check that the object ends where the message ends.
+    columns = dataset.columns if columns is None else columns
+    # from_json ignores whatever follows the first value. Parsing the text as an array element
+    # with a mark right behind it shows whether the object ends where the message ends.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        ArrayType(text_schema(dataset.field_names)),
+        F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]')),
+        ArrayType(text_schema([*map(str.upper, columns), END_MARK])),
         STRICT_JSON,
     )
-    parsed = evaluate_once(messages, "_pair", pair)
-    record = parsed.withColumn("_record", F.when(F.size("_pair") == 2, F.get("_pair", 0)))
-    return record.selectExpr(
-        *messages.columns,
-        "_record IS NOT NULL AS is_object",
-        *(f"_record.{name.upper()} AS {name}" for name in dataset.columns),
+    record = F.when(F.get("_pair", 1)[END_MARK].isNotNull(), F.get("_pair", 0))
+    return (
+        evaluate_once(messages, "_pair", pair)
+        .withColumn("_record", record)
+        .selectExpr(
+            *messages.columns,
+            "_record IS NOT NULL AS is_object",
+            *(f"_record.{name.upper()} AS {name}" for name in columns),
+        )
     )
 
 
+def field_names() -> Column:
+    """The keys of a message that is a JSON object. This parses the message anew."""
+    return F.json_object_keys(F.col("msg_value").cast("string"))
+
+
 def to_bronze_types(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Read the dataset's numeric columns; text stays exactly as it came."""
     return cast_columns(raw.select(*dataset.columns), dataset.bronze_types)

@@ -2,13 +2,13 @@
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlake.errors import IncompleteTableError
+from flightlake.errors import ForeignFolderError, IncompleteTableError
 from flightlake.sources import files
 from flightlake.sources.workspace import scratch_path
 
@@ -19,8 +19,9 @@ NAME = re.compile(r"[a-z][a-z0-9_]*")
 class Table:
     """One table of a ``Lake``.
 
-    Every write ends by storing a manifest with the schema and a label that names the run or
-    batch. A folder without a finished manifest is never read.
+    A manifest beside the folder holds the schema and a label that names the run or batch. It is
+    marked unfinished before the data changes, and an unfinished table is never read. A folder
+    without a manifest belongs to someone else and is never overwritten.
     """
 
     spark: SparkSession
@@ -35,70 +36,84 @@ class Table:
         return manifest["label"] if manifest.get("complete") else None
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        if not manifest.get("complete"):
-            raise IncompleteTableError(f"No finished table lies at {self.path}")
-        return self._scan(StructType.fromJson(manifest["schema"]))
+        return self._scan(self._finished_manifest())
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
     ) -> DataFrame:
         """Put ``df`` in the place of the whole table, and return it as stored."""
-        return self._write(df, "overwrite", "static", partition_by, label)
+        return self._overwrite(df, "static", partition_by, label)
 
     def replace_touched(
         self, df: DataFrame, partition_by: Sequence[str], label: str | None = None
     ) -> DataFrame:
         """Replace just the partitions for which ``df`` has rows."""
-        return self._write(df, "overwrite", "dynamic", partition_by, label)
-
-    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return self._write(df, "append", "static", partition_by, None)
+        return self._overwrite(df, "dynamic", partition_by, label)
 
     def replace_partition(self, df: DataFrame, partition: Mapping[str, int]) -> DataFrame:
         """Replace one partition, with nothing if ``df`` is empty. After a stop, run it again."""
         manifest = self._manifest()
-        if manifest.get("partition_by") != list(partition):
-            raise IncompleteTableError(f"No table at {self.path} is split by {list(partition)}")
         folder = "/".join(f"{name}={value:d}" for name, value in partition.items())
-        if manifest.get("replacing", folder) != folder:
-            raise IncompleteTableError(f"First finish {manifest['replacing']} of {self.path}")
+        if not manifest.get("complete") and manifest.pop("replacing", None) != folder:
+            raise IncompleteTableError(f"First finish the last write to {self.path}")
+        if manifest["partition_by"] != list(partition):
+            raise ValueError(f"{self.path} is not split by {list(partition)}")
         self._save_manifest(manifest | {"complete": False, "replacing": folder})
         df.drop(*partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        schema = StructType.fromJson(manifest["schema"])
-        return self._finish(schema, list(partition), None)
+        return self._finish(manifest | {"label": None})
 
-    def _write(
-        self, df: DataFrame, mode: str, scope: str, partition_by: Sequence[str], label: str | None
+    def append(self, df: DataFrame) -> None:
+        """Add rows to a finished table. After a stop, some of them may have been added."""
+        partition_by = self._finished_manifest()["partition_by"]
+        df.write.mode("append").parquet(self.path, partitionBy=partition_by or None)
+
+    def _overwrite(
+        self, df: DataFrame, scope: str, partition_by: Sequence[str], label: str | None
     ) -> DataFrame:
-        writer = df.write.mode(mode).option("partitionOverwriteMode", scope)
+        is_ours = files.exists(self.spark, self._manifest_path)
+        if not is_ours and files.exists(self.spark, self.path):
+            raise ForeignFolderError(f"{self.path} exists but is no table of this lake")
+        manifest = {
+            "complete": False,
+            "label": label,
+            "partition_by": list(partition_by),
+            "schema": df.schema.jsonValue(),
+        }
+        self._save_manifest(manifest)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path, partitionBy=list(partition_by) or None)
-        return self._finish(df.schema, partition_by, label)
+        return self._finish(manifest)
 
-    def _finish(
-        self, schema: StructType, partition_by: Sequence[str], label: str | None
-    ) -> DataFrame:
-        self._save_manifest(
-            {
-                "complete": True,
-                "label": label,
-                "partition_by": list(partition_by),
-                "schema": schema.jsonValue(),
-            }
-        )
-        return self._scan(schema)
-
-    def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+    def _finish(self, manifest: dict) -> DataFrame:
+        self._save_manifest(manifest | {"complete": True})
+        return self._scan(manifest)
+
+    def _scan(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored.select(*schema.names) if manifest["partition_by"] else stored
+
+    @property
+    def _manifest_path(self) -> str:
+        return f"{self.path}.manifest.json"
 
     def _manifest(self) -> dict:
+        """Empty if the folder is gone, or the manifest is absent or was cut short by a stop."""
+        if not files.exists(self.spark, self.path):
+            return {}
         try:
-            return json.loads(files.read_text(self.spark, f"{self.path}/_manifest.json") or "{}")
+            return json.loads(files.read_text(self.spark, self._manifest_path) or "{}")
         except json.JSONDecodeError:
             return {}
 
+    def _finished_manifest(self) -> dict:
+        manifest = self._manifest()
+        if not manifest.get("complete"):
+            raise IncompleteTableError(f"No finished table lies at {self.path}")
+        return manifest
+
     def _save_manifest(self, manifest: dict) -> None:
-        files.write_text(self.spark, f"{self.path}/_manifest.json", json.dumps(manifest))
+        files.write_text(self.spark, self._manifest_path, json.dumps(manifest))
 
 
 @dataclass(frozen=True)
@@ -166,10 +181,14 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
-    def layers(self) -> list[str]:
-        return [name for name in files.list_folders(self.spark, self.root) if NAME.fullmatch(name)]
-
-    def table_names(self, layer: str) -> list[str]:
-        """The finished tables of a layer."""
-        names = files.list_folders(self.spark, f"{self.root}/{layer}")
-        return [n for n in names if NAME.fullmatch(n) and self.table(layer, n).is_complete()]
+    def tables(self, layers: Iterable[str] | None = None) -> dict[str, Table]:
+        """The finished tables of the ``layers``, by default of all, as ``layer.name``."""
+        found = {
+            f"{layer}.{name}": self.table(layer, name)
+            for layer in layers or self._folders(self.root)
+            for name in self._folders(f"{self.root}/{layer}")
+        }
+        return {name: table for name, table in found.items() if table.is_complete()}
+
+    def _folders(self, path: str) -> list[str]:
+        return [name for name in files.list_folders(self.spark, path) if NAME.fullmatch(name)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
 from flightlake.sources import files
+from flightlake.sources.workspace import scratch_path
 
 
 class Topics(Protocol):
@@ -77,14 +78,24 @@ class FolderTopics:
 
     A topic takes one publisher at a time. The offsets it hands out rise but, as in a compacted
     topic, are not consecutive; that lets any number of tasks write without a shuffle.
+    ``options`` go to Spark's file stream, for example ``maxBytesPerTrigger``.
     """
 
     spark: SparkSession
     paths: Mapping[str, str]
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def under(
+        cls, spark: SparkSession, root: str, options: Mapping[str, str] | None = None
+    ) -> "FolderTopics":
+        paths = {dataset.name: f"{root}/{dataset.name}" for dataset in DATASETS}
+        return cls(spark, paths, options or {})
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "FolderTopics":
-        return cls(spark, {dataset.name: f"{root}/{dataset.name}" for dataset in DATASETS})
+    def scratch(cls, spark: SparkSession) -> "FolderTopics":
+        """Empty topics in the session's shared folder."""
+        return cls.under(spark, scratch_path(spark))
 
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
         partition = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), dataset.topic_partitions)
@@ -107,7 +118,7 @@ class FolderTopics:
             # A file stream takes folders and patterns only; this pattern matches just the file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
 
     def read(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._existing(dataset))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flightlake.errors import SetupError
 from flightlake.session import is_local
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        raise SetupError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flightlake-"))
     return context.getCheckpointDir()
 

@@ -7,12 +7,13 @@ from flightlake.functions.aggregates import add_up, sum_and_count
 from flightlake.functions.dates import minute_timestamp, month_start
 from flightlake.functions.numbers import floor_div
 from flightlake.operators.sequences import number_runs, rows_before
-from flightlake.plans.cleaning import with_due_minute
 from flightlake.plans.measures import is_cancelled, is_disrupted, is_late, is_operated
 from flightlake.sources.tables import Lake
-from flightlake.streaming.reports import flight_reports
+from flightlake.streaming.reports import timed_reports
 from flightlake.streaming.runs import fold, live_table
 
+DEPARTURE_COLUMNS = ["cancelled", "departure_delay"]
+
 WINDOW_HOURS = 3
 WINDOW_KEY = ["origin_airport", "window_start"]
 WINDOW_COUNTS = ["flights", "cancelled_flights", "late_departures"]
@@ -22,7 +23,7 @@ INCIDENT_GAP_MINUTES = 120
 
 def keep_airport_windows(messages: DataFrame, lake: Lake) -> DataFrame:
     """Keep ``live.airport_windows``: departures in three-hour windows that start every hour."""
-    flights = with_due_minute(flight_reports(messages))
+    flights = timed_reports(messages, DEPARTURE_COLUMNS)
     table = live_table(lake, "airport_windows")
     windows = fold(flights, table, WINDOW_KEY, _windows, _merge_windows, partition="month")
     return windows.select(*WINDOW_KEY, *WINDOW_COUNTS, "avg_departure_delay_min")
@@ -55,7 +56,7 @@ def keep_disruption_incidents(messages: DataFrame, lake: Lake) -> DataFrame:
     A departure due within two hours of the one before belongs to the same incident, so a late
     report can join two stored incidents into one.
     """
-    disrupted = with_due_minute(flight_reports(messages)).where(is_disrupted())
+    disrupted = timed_reports(messages, DEPARTURE_COLUMNS).where(is_disrupted())
     table = live_table(lake, "disruption_incidents")
     incidents = fold(disrupted, table, ["origin_airport"], _incidents, _merge_incidents)
     return incidents.drop("first_due", "last_due")

@@ -11,7 +11,7 @@ from flightlake.sources import files
 from flightlake.sources.messages import decode_typed
 from flightlake.sources.tables import Lake
 from flightlake.sources.topics import Topics
-from flightlake.streaming.runs import drain, start
+from flightlake.streaming.runs import drain, start_appending
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,7 @@ class Bronze:
     def _land(self, topics: Topics, generation: int) -> None:
         folder = self._folder(generation)
         streams = {d.name: decode_typed(topics.stream(d), d) for d in DATASETS}
-        drain(
-            start(
-                stream.writeStream.format("parquet").option("path", f"{folder}/{name}"),
-                f"{folder}/{name}.progress",
-            )
-            for name, stream in streams.items()
-        )
+        drain(start_appending(stream, f"{folder}/{name}") for name, stream in streams.items())
         files.write_text(self.lake.spark, f"{folder}/_DRAINED", "")
 
 

@@ -12,12 +12,11 @@ from flightlake.functions.dates import MINUTES_PER_DAY
 from flightlake.functions.numbers import floor_div
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.operators.sequences import with_earlier_max
-from flightlake.plans.cleaning import with_due_minute
 from flightlake.plans.measures import is_cancelled, is_operated
 from flightlake.sources.tables import Lake, RunningTable
 from flightlake.sources.workspace import materialize
-from flightlake.streaming.reports import flight_reports
-from flightlake.streaming.runs import LAYER, for_each_batch, live_table
+from flightlake.streaming.reports import timed_reports
+from flightlake.streaming.runs import for_each_batch, live_table
 
 OFFSETS_PER_BLOCK = 100_000
 COUNTS = ["accepted_reports", "late_reports", "cancelled_flights"]
@@ -25,26 +24,25 @@ DELAY = ["arrival_delay_sum", "arrival_delay_count"]
 
 
 def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER_DAY) -> DataFrame:
-    """Keep ``live.daily_figures``, and append the late reports to ``live/late_reports``.
+    """Keep ``live.daily_figures``, and append the late reports to ``live.late_reports``.
 
     A report is late if it is due more than ``grace_minutes`` before an earlier report of its
     partition. The table has a row per partition and day, and so also holds how far each
     partition has come; the result adds up the partitions.
     """
-    table = live_table(lake, "daily_figures")
-    late_folder = lake.path(LAYER, "late_reports")
+    table, side_table = live_table(lake, "daily_figures"), live_table(lake, "late_reports")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def totalled(stored: DataFrame | None) -> DataFrame:
             judged = _mark_late(materialize(batch), stored, grace_minutes)
             late = judged.where("is_late").drop("is_late")
-            late.write.mode("overwrite").parquet(f"{late_folder}/batch_id={batch_id}")
+            side_table.replace_touched(late.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
             days = _daily_totals(judged)
             return days if stored is None else _merge(days.unionByName(stored))
 
         RunningTable(table).apply(f"batch {batch_id}", totalled)
 
-    stored = for_each_batch(with_due_minute(flight_reports(messages)), table, store)
+    stored = for_each_batch(timed_reports(messages), table, store)
     return (
         stored.groupBy("flight_date")
         .agg(*add_up(*COUNTS, *DELAY))
@@ -52,11 +50,6 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
     )
 
 
-def late_reports(lake: Lake) -> DataFrame:
-    """The reports that came too late to count, with the batch that brought them."""
-    return lake.spark.read.parquet(lake.path(LAYER, "late_reports"))
-
-
 def _mark_late(reports: DataFrame, stored: DataFrame | None, grace_minutes: int) -> DataFrame:
     block = floor_div(F.col("msg_offset"), OFFSETS_PER_BLOCK)
     judged = with_earlier_max(reports, ["msg_partition"], "msg_offset", block, "due", "horizon")

@@ -9,7 +9,7 @@ from flightlake.functions.numbers import rounded_percent
 from flightlake.plans.gold import label_airline_totals
 from flightlake.plans.measures import totals_by
 from flightlake.quality.rejects import reject_reason
-from flightlake.schemas import FLIGHTS
+from flightlake.schemas import FLIGHTS, MANDATORY_COLUMNS
 from flightlake.session import setting
 from flightlake.sources.messages import decode_text
 from flightlake.sources.tables import Lake, Table
@@ -22,8 +22,9 @@ STATE_PARTITIONS = 2
 
 def keep_airline_kpis(messages: DataFrame, airlines: DataFrame, lake: Lake) -> DataFrame:
     """Keep ``live.airline_kpis`` current. Every report counts, republished or revised."""
+    reports = flight_reports(messages, ["cancelled", "departure_delay", "arrival_delay"])
     return _keep_totals(
-        totals_by(flight_reports(messages), "airline"),
+        totals_by(reports, "airline"),
         live_table(lake, "airline_kpis"),
         lambda totals: label_airline_totals(totals, airlines),
     )
@@ -33,7 +34,7 @@ def monitor_feed(messages: DataFrame, lake: Lake, alert_pct: float = 1.0) -> Dat
     """Keep ``live.feed_monitor``: unusable messages per day of publishing, with an alert."""
     is_object = F.col("is_object")
     days = (
-        decode_text(messages, FLIGHTS)
+        decode_text(messages, FLIGHTS, MANDATORY_COLUMNS)
         .groupBy(F.col("published_at").cast("date").alias("publish_date"))
         .agg(
             F.count("*").alias("messages"),
@@ -42,11 +43,9 @@ def monitor_feed(messages: DataFrame, lake: Lake, alert_pct: float = 1.0) -> Dat
         )
     )
     unusable = rounded_percent(F.col("unreadable") + F.col("rejected"), "messages")
-    return _keep_totals(
-        days,
-        live_table(lake, "feed_monitor"),
-        lambda totals: totals.withColumns({"unusable_pct": unusable, "alert": unusable >= alert_pct}),
-    )
+    verdict = {"unusable_pct": unusable, "alert": unusable >= alert_pct}
+    table = live_table(lake, "feed_monitor")
+    return _keep_totals(days, table, lambda totals: totals.withColumns(verdict))
 
 
 def _keep_totals(

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import union_all
 from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
-from flightlake.sources.messages import decode_text
+from flightlake.sources.messages import decode_text, field_names
 from flightlake.sources.tables import Lake
 from flightlake.sources.topics import Topics
-from flightlake.streaming.runs import drain, start
+from flightlake.streaming.runs import drain, start_appending
 
 
 def dead_letters(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """The unusable messages of a topic, unchanged, with a ``reason``."""
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
-    keys = F.json_object_keys(F.col("msg_value").cast("string"))
+    has_known_key = F.arrays_overlap(field_names(), F.lit(dataset.field_names))
     # Only an object without any value is parsed a second time, to look at its keys.
-    unknown = F.coalesce(*dataset.columns).isNull() & ~F.arrays_overlap(
-        keys, F.lit(dataset.field_names)
-    )
+    unknown = F.coalesce(*dataset.columns).isNull() & ~has_known_key
     reason = (
         F.when(size == 0, "no_value")
         .when(~F.col("is_object"), "not_object")
@@ -37,5 +35,5 @@ def collect_dead_letters(topics: Topics, lake: Lake) -> DataFrame:
     """Append the new dead letters of all topics to the quarantine, and return all it holds."""
     folder = lake.path("quarantine", "dead_letters")
     letters = union_all(dead_letters(topics.stream(dataset), dataset) for dataset in DATASETS)
-    drain([start(letters.writeStream.format("parquet").option("path", folder), f"{folder}.progress")])
+    drain([start_appending(letters, folder)])
     return lake.spark.read.schema(letters.schema).parquet(folder)

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flightlake.functions.dates import month_start
-from flightlake.operators.filters import all_of
+from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
 from flightlake.plans.cleaning import CLEANED_COLUMNS
 from flightlake.sources.tables import Lake
+from flightlake.sources.workspace import materialize
 from flightlake.streaming.reports import flight_reports
 from flightlake.streaming.runs import for_each_batch, in_partitions_of, live_table
 
@@ -24,16 +26,22 @@ def keep_distinct_flights(
     table = live_table(lake, "distinct_flights")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.distinct()
-        if not table.is_complete():
-            table.replace(arrived, ["period"])
-            return
-        try:
-            stored = in_partitions_of(table.read(), arrived.persist(), "period")
-            is_copy = all_of(arrived[name].eqNullSafe(stored[name]) for name in CLEANED_COLUMNS)
-            table.append(arrived.join(stored, is_copy, "left_anti"), ["period"])
-        finally:
-            arrived.unpersist()
-
-    reports = flight_reports(messages).select(*CLEANED_COLUMNS, period("flight_date").alias("period"))
-    return for_each_batch(reports, table, store).drop("period")
+        if table.is_complete():
+            table.append(_unseen(materialize(batch.distinct()), table.read()))
+        else:
+            table.replace(batch.distinct(), ["period"])
+
+    reports = flight_reports(messages).select(*CLEANED_COLUMNS)
+    stored = for_each_batch(reports.withColumn("period", period("flight_date")), table, store)
+    return stored.drop("period")
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hashes pick the few stored rows that may be copies; only those are shuffled and compared."""
+    fingerprint = F.xxhash64(*CLEANED_COLUMNS).alias("fingerprint")
+    suspects = (
+        in_partitions_of(stored, arrived, "period")
+        .select(*CLEANED_COLUMNS, fingerprint)
+        .join(broadcast_if_small(arrived.select(fingerprint)), "fingerprint", "left_semi")
+    )
+    return join_nulls_alike(arrived, suspects, CLEANED_COLUMNS, "left_anti")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.dates import minute_timestamp, month_start
 from flightlake.operators.filters import drop_incomplete
-from flightlake.plans.cleaning import with_due_minute
 from flightlake.plans.measures import operated
 from flightlake.schemas import FLIGHT_KEY, MESSAGE_ORDER
 from flightlake.sources.tables import Lake, RunningTable
-from flightlake.streaming.reports import flight_reports
+from flightlake.streaming.reports import flight_reports, timed_reports
 from flightlake.streaming.runs import fold, live_table
 
 # In the order that picks the starting row of a flight that has several.
@@ -21,7 +20,8 @@ FLIGHT_STATE = ("arrival_delay", "departure_delay", "cancelled", "destination_ai
 def keep_aircraft_status(messages: DataFrame, lake: Lake) -> DataFrame:
     """Keep ``live.aircraft_status``: where each aircraft last flew to, and how late it was."""
     status = ["last_due_at", *MESSAGE_ORDER, "airline", "last_airport", "arrival_delay"]
-    reports = with_due_minute(operated(flight_reports(messages), "tail_number")).withColumns(
+    flights = timed_reports(messages, ["cancelled", "tail_number", "arrival_delay"])
+    reports = operated(flights, "tail_number").withColumns(
         {
             "reports": F.lit(1),
             "last_due_at": minute_timestamp(F.col("due")),
@@ -70,13 +70,18 @@ def upsert_flight_reports(
             period("flight_date").alias("period"),
         )
 
-    reports = drop_incomplete(flight_reports(messages), FLIGHT_KEY)
+    reports = drop_incomplete(flight_reports(messages, FLIGHT_KEY + FLIGHT_STATE), FLIGHT_KEY)
     table = live_table(lake, "current_flights")
     if RunningTable(table, ("period",)).current() is None:
         unsent = {name: F.lit(None).cast(reports.schema[name].dataType) for name in MESSAGE_ORDER}
-        start = drop_incomplete(flights, FLIGHT_KEY).withColumns(unsent | {"from_start": F.lit(True)})
-        table.replace(newest(start), ["period"], label="start")
+        start = drop_incomplete(flights, FLIGHT_KEY).withColumns(unsent)
+        table.replace(newest(start.withColumn("from_start", F.lit(True))), ["period"], "start")
     reports = reports.withColumn("from_start", F.lit(False))
     return fold(reports, table, FLIGHT_KEY, newest, newest, partition="period").select(
-        *FLIGHT_KEY, "destination_airport", "departure_delay", "arrival_delay", "cancelled", "last_change"
+        *FLIGHT_KEY,
+        "destination_airport",
+        "departure_delay",
+        "arrival_delay",
+        "cancelled",
+        "last_change",
     )

@@ -1,12 +1,25 @@
 """Flight messages as cleaned flights."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from flightlake.plans.cleaning import clean_flights
-from flightlake.schemas import FLIGHTS
+from flightlake.plans.cleaning import clean_flights, with_due_minute
+from flightlake.schemas import FLIGHTS, MANDATORY_COLUMNS
 from flightlake.sources.messages import decode_text
 
 
-def flight_reports(messages: DataFrame) -> DataFrame:
-    """The messages that hold a usable flight, cleaned, with their place and time in the topic."""
-    return clean_flights(decode_text(messages, FLIGHTS)).drop("msg_key", "msg_value", "is_object")
+def flight_reports(messages: DataFrame, columns: Iterable[str] = FLIGHTS.columns) -> DataFrame:
+    """The messages that hold a usable flight, cleaned, with their place and time in the topic.
+
+    Only ``columns`` and the mandatory ones are decoded. Spark cannot leave out the others by
+    itself, since it does not see what a job does with each batch.
+    """
+    wanted = {*columns, *MANDATORY_COLUMNS}
+    decoded = decode_text(messages, FLIGHTS, [name for name in FLIGHTS.columns if name in wanted])
+    return clean_flights(decoded).drop("msg_key", "msg_value", "is_object")
+
+
+def timed_reports(messages: DataFrame, columns: Iterable[str] = FLIGHTS.columns) -> DataFrame:
+    """The ``flight_reports`` that have a valid scheduled departure, with its minute as ``due``."""
+    return with_due_minute(flight_reports(messages, [*columns, "scheduled_departure"]))

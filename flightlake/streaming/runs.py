@@ -18,6 +18,11 @@ def start(writer: DataStreamWriter, progress: str) -> StreamingQuery:
     return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
 
 
+def start_appending(stream: DataFrame, folder: str) -> StreamingQuery:
+    """Start appending ``stream`` to a Parquet folder, each row exactly once."""
+    return start(stream.writeStream.format("parquet").option("path", folder), f"{folder}.progress")
+
+
 def drain(queries: Iterable[StreamingQuery]) -> None:
     """Start all queries and wait for them. If one fails, none is left running."""
     running = []
