@@ -14,6 +14,7 @@ from flightlake.session import run_together
 from flightlake.sources import csv
 from flightlake.sources.catalog import table_inventory
 from flightlake.sources.tables import Lake
+from flightlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class BatchJob:
         """Refresh all layers from the CSV ``sources``, by dataset name, and list what is stored."""
         self.load_raw(sources)
         self.build_cleaned(*self.stored("raw"))
-        self.store_gold(gold.gold_tables(*self.stored("cleaned")))
+        self.build_gold(*self.stored("cleaned"))
         self.report()
         return table_inventory(self.lake, LAYERS)
 
@@ -83,14 +84,17 @@ class BatchJob:
             rejects.stop_on(rejects.airport_cast_errors(raw), "Airports hold unreadable values")
         return self._store_and_count("cleaned", AIRPORTS, cleaning.clean_airports(raw))
 
-    def store_gold(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace the named gold tables, and return them as stored."""
-        steps = [
-            partial(self._store, "gold", name, gold.as_stored(table))
-            for name, table in tables.items()
-        ]
+    def build_gold(
+        self, flights: DataFrame, airlines: DataFrame, airports: DataFrame
+    ) -> dict[str, DataFrame]:
+        """Replace the three gold tables from the cleaned ones, and return them as stored."""
+        tables = gold.gold_tables(materialize(gold.gold_totals(flights)), airlines, airports)
+        steps = [partial(self.store_gold, *table) for table in tables.items()]
         return dict(zip(tables, run_together(self.lake.spark, steps), strict=True))
 
+    def store_gold(self, name: str, table: DataFrame) -> DataFrame:
+        return self._store("gold", name, gold.as_stored(table))
+
     def report(self) -> None:
         """Store and log the sanity checks, the contract's metrics and the most delayed airlines.
 

@@ -38,7 +38,6 @@ def join_nulls_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` compares them: a null matches a null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    right = right.toDF(*(renamed.get(name, name) for name in right.columns))
-    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right, same, how).drop(*renamed.values())
+    same = all_of(F.col(f"left.{key}").eqNullSafe(F.col(f"right.{key}")) for key in keys)
+    joined = left.alias("left").join(right.alias("right"), same, how)
+    return joined.drop(*(F.col(f"right.{key}") for key in keys))

@@ -16,18 +16,25 @@ from flightlake.functions.numbers import floor_div
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
 ) -> DataFrame:
-    """Each row that has a predecessor, with that row's ``carry`` columns in ``previous``."""
-    carried = F.struct(*carry)
+    """Each row that has a predecessor, with that row's ``carry`` columns as ``previous_<name>``."""
+
+    def predecessor(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in [*carry, "_block"]}
+
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
+    closes_block = F.lead("_block").over(inside).isNull()
     marked = df.withColumn("_block", block).withColumns(
-        {"previous": F.lag(carried).over(inside), "_last": F.lead("_block").over(inside).isNull()}
+        predecessor(inside) | {"_last": closes_block}
     )
-    opens_block = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(*order)
-    bridged = marked.where(opens_block | F.col("_last")).withColumn(
-        "previous", F.when(opens_block, F.lag(carried).over(across))
+    previous_block = F.col("previous__block")
+    within_blocks = marked.where(previous_block.isNotNull())
+    between_blocks = (
+        marked.where(previous_block.isNull() | F.col("_last"))
+        .withColumns(predecessor(across))
+        .where(previous_block < F.col("_block"))
     )
-    return marked.unionByName(bridged).where(F.col("previous").isNotNull()).drop("_block", "_last")
+    return within_blocks.unionByName(between_blocks).drop("_block", "_last", "previous__block")
 
 
 def with_earlier_max(

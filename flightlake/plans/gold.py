@@ -4,11 +4,14 @@ Flights are aggregated before any label is joined. Cleaned lookups have one row
 the result is the same, and the join sees one row per airline or airport instead of per flight.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.dates import weekday_name
 from flightlake.operators.joins import join_labels
+from flightlake.plans import measures
 from flightlake.plans.measures import AIRLINE_KPIS, AIRPORT_KPIS, CALENDAR_KPIS, kpis, totals_by
 
 AIRLINE_PERFORMANCE = "airline_performance"
@@ -43,19 +46,37 @@ def label_airport_totals(totals: DataFrame, airports: DataFrame) -> DataFrame:
 
 def delay_by_month_weekday(flights: DataFrame) -> DataFrame:
     """Delays and cancellations per month and reported weekday, with the years pooled."""
+    return label_calendar_totals(totals_by(flights, "month", "day_of_week"))
+
+
+def label_calendar_totals(totals: DataFrame) -> DataFrame:
     day_name = weekday_name(F.col("day_of_week")).alias("day_name")
-    cells = totals_by(flights, "month", "day_of_week")
-    return cells.select("month", "day_of_week", day_name, *kpis(CALENDAR_KPIS))
+    return totals.select("month", "day_of_week", day_name, *kpis(CALENDAR_KPIS))
+
+
+def gold_totals(flights: DataFrame) -> DataFrame:
+    """The totals behind all three tables from one scan, each row with its ``table_name``."""
+    table_name = (
+        F.when(F.grouping("airline") == 0, AIRLINE_PERFORMANCE)
+        .when(F.grouping("origin_airport") == 0, AIRPORT_DELAY_SUMMARY)
+        .otherwise(DELAY_BY_MONTH_WEEKDAY)
+    )
+    grains = [["airline"], ["origin_airport"], ["month", "day_of_week"]]
+    grouped = flights.groupingSets(grains, *(key for grain in grains for key in grain))
+    return grouped.agg(table_name.alias("table_name"), *measures.totals())
 
 
 def gold_tables(
-    flights: DataFrame, airlines: DataFrame, airports: DataFrame
+    totals: DataFrame, airlines: DataFrame, airports: DataFrame
 ) -> dict[str, DataFrame]:
-    """All three tables by name, from the cleaned layer."""
+    """All three tables by name, from stored ``gold_totals`` and the cleaned lookups."""
+    labellers = {
+        AIRLINE_PERFORMANCE: partial(label_airline_totals, airlines=airlines),
+        AIRPORT_DELAY_SUMMARY: partial(label_airport_totals, airports=airports),
+        DELAY_BY_MONTH_WEEKDAY: label_calendar_totals,
+    }
     return {
-        AIRLINE_PERFORMANCE: airline_performance(flights, airlines),
-        AIRPORT_DELAY_SUMMARY: airport_delay_summary(flights, airports),
-        DELAY_BY_MONTH_WEEKDAY: delay_by_month_weekday(flights),
+        name: label(totals.where(F.col("table_name") == name)) for name, label in labellers.items()
     }
 
 

@@ -21,7 +21,7 @@ OUTCOME = ("departure_delay", "arrival_delay", "cancelled")
 
 def offset_gaps(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """The stretches of offsets that are missing inside each partition of a topic."""
-    offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
+    offset, before = F.col("msg_offset"), F.col("previous_msg_offset")
     neighbours = with_previous(
         messages.select("msg_partition", "msg_offset", "published_at"),
         keys=["msg_partition"],
@@ -109,11 +109,7 @@ def flight_revisions(messages: DataFrame) -> DataFrame:
         block=floor_div(timestamp_minute(F.col("published_at")), 60),
         carry=OUTCOME,
     )
-    before = {name: F.col(f"previous.{name}") for name in OUTCOME}
-    unchanged = all_of(F.col(name).eqNullSafe(value) for name, value in before.items())
-    return pairs.where(~unchanged).select(
-        *FLIGHT_KEY,
-        F.col("published_at").alias("revised_at"),
-        *OUTCOME,
-        *(value.alias(f"previous_{name}") for name, value in before.items()),
-    )
+    earlier = [f"previous_{name}" for name in OUTCOME]
+    unchanged = all_of(F.equal_null(*both) for both in zip(OUTCOME, earlier, strict=True))
+    revised_at = F.col("published_at").alias("revised_at")
+    return pairs.where(~unchanged).select(*FLIGHT_KEY, revised_at, *OUTCOME, *earlier)

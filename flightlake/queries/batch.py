@@ -67,8 +67,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_gold(name: str, table: DataFrame) -> DataFrame:
-    stored = BatchJob(Lake.scratch(table.sparkSession)).store_gold({name: table})
-    return decimals_to_double(stored[name])
+    return decimals_to_double(BatchJob(Lake.scratch(table.sparkSession)).store_gold(name, table))
 
 
 def airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:

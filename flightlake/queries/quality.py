@@ -41,8 +41,8 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold tables and check their columns, grain and numeric range."""
     lookups = airlines(spark, data_dir), airports(spark, data_dir)
-    tables = gold.gold_tables(flights(spark, data_dir), *lookups)
-    return contract.contract_conformance(BatchJob(Lake.scratch(spark)).store_gold(tables))
+    stored = BatchJob(Lake.scratch(spark)).build_gold(flights(spark, data_dir), *lookups)
+    return contract.contract_conformance(stored)
 
 
 def cleaned_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def build_session(
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.ui.enabled": "false",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(local_cores),
             # Lets files of a few megabytes be split over the cores.

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
@@ -25,11 +25,6 @@ class Topics(Protocol):
         """All messages that the topic holds now."""
 
 
-def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return messages.observe(observation, F.count("*").alias("messages")), observation
-
-
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs the spark-sql-kafka package and existing topics.
@@ -44,10 +39,9 @@ class KafkaTopics:
 
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records, observation = _counted(records)
         options = self._options({"topic": dataset.name, "kafka.acks": "all", "kafka.retries": "3"})
         records.write.format("kafka").options(**options).mode("append").save()
-        return observation.get["messages"]
+        return messages.count()
 
     def stream(self, dataset: Dataset) -> DataFrame:
         return self._subscribe(self.spark.readStream, dataset)
@@ -99,18 +93,16 @@ class FolderTopics:
 
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
         partition = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), dataset.topic_partitions)
-        offset = F.monotonically_increasing_id() + self._next_offset(dataset)
-        records, observation = _counted(
-            messages.select(
-                offset.alias("msg_offset"),
-                partition.cast("long").alias("msg_partition"),
-                F.localtimestamp().alias("published_at"),
-                "msg_key",
-                "msg_value",
-            )
+        first_offset = self._next_offset(dataset)
+        records = messages.select(
+            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
+            partition.cast("long").alias("msg_partition"),
+            F.localtimestamp().alias("published_at"),
+            "msg_key",
+            "msg_value",
         )
         records.write.mode("append").parquet(self.paths[dataset.name])
-        return observation.get["messages"]
+        return self.read(dataset).where(F.col("msg_offset") >= first_offset).count()
 
     def stream(self, dataset: Dataset) -> DataFrame:
         path = self._existing(dataset)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.dates import month_start
-from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import materialize
@@ -38,10 +38,14 @@ def keep_distinct_flights(
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Hashes pick the few stored rows that may be copies; only those are shuffled and compared."""
-    fingerprint = F.xxhash64(*CLEANED_COLUMNS).alias("fingerprint")
+    report = F.struct(*CLEANED_COLUMNS).alias("report")
+    fingerprint = F.xxhash64("report").alias("fingerprint")
+    arrived = arrived.select(report, "period")
     suspects = (
         in_partitions_of(stored, arrived, "period")
-        .select(*CLEANED_COLUMNS, fingerprint)
+        .select(report)
+        .select("report", fingerprint)
         .join(broadcast_if_small(arrived.select(fingerprint)), "fingerprint", "left_semi")
     )
-    return join_nulls_alike(arrived, suspects, CLEANED_COLUMNS, "left_anti")
+    # Inside a struct, a null equals a null.
+    return arrived.join(suspects, "report", "left_anti").select("report.*", "period")

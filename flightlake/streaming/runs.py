@@ -59,9 +59,9 @@ def in_partitions_of(stored: DataFrame, changes: DataFrame, partition: str) -> D
 
     Partitions are days or months, so the list of them is bounded by the calendar.
     """
-    touched = [row[0] for row in changes.select(partition).distinct().collect()]
-    known = F.col(partition).isin([value for value in touched if value is not None])
-    return stored.where(known | F.col(partition).isNull() if None in touched else known)
+    name = F.coalesce(F.col(partition).cast("string"), F.lit(""))
+    touched = [value for (value,) in changes.select(name).distinct().collect()]
+    return stored.where(name.isin(touched))
 
 
 def fold(

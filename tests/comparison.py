@@ -21,7 +21,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Both must have the same columns and the same rows, as often and in any order."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert_same_rows(actual.toArrow(), expected)
+    try:
+        assert_same_rows(actual.toArrow(), expected)
+    except AssertionError as error:
+        error.add_note(f"Over the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
