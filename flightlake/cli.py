@@ -69,9 +69,14 @@ def backfill(lake: Lake, args: Namespace) -> DataFrame:
 
 def deliver(lake: Lake, args: Namespace) -> DataFrame:
     """Add new CSV files to the gold airport table, without reading earlier flights again."""
-    table = incremental.IncrementalAirportGold(lake, lake.read("cleaned", "airports"))
-    table.start(lake.read("cleaned", "flights"))
-    return table.deliver(csv.read_lines(lake.spark, args.flights))
+    return incremental.deliver_to_lake(lake, csv.read_lines(lake.spark, args.flights))
+
+
+def gold(lake: Lake, _args: Namespace) -> DataFrame:
+    """Rebuild the gold tables from the stored cleaned layer, for example after a backfill."""
+    job = BatchJob(lake)
+    job.build_gold(*job.stored("cleaned"))
+    return catalog.table_inventory(lake, ["gold"])
 
 
 def gate(lake: Lake, args: Namespace) -> DataFrame:
@@ -202,6 +207,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--month", type=int, required=True)
     parser.add_argument("--preview", action="store_true", help="only show what would change")
     command(deliver, _delivery_options)
+    command(gold)
     command(gate, _threshold_options)
     command(facts)
 

@@ -12,7 +12,7 @@ from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans import gold
 from flightlake.plans.cleaning import clean_flights
 from flightlake.plans.measures import TOTALS, is_cancelled, kpis, merge_totals, totals_by
-from flightlake.schemas import FLIGHTS
+from flightlake.schemas import AIRPORTS, FLIGHTS
 from flightlake.sources import csv
 from flightlake.sources.tables import Lake, RunningTable
 from flightlake.sources.workspace import materialize
@@ -75,11 +75,12 @@ class IncrementalAirportGold:
     """The gold airport table, brought up to date delivery by delivery.
 
     Its ledger holds a row of totals per airport and a row per counted file. Both change in one
-    write, so no stop can leave a file counted but unrecorded, or the other way round.
+    write, so no stop can leave a file counted but unrecorded, or recorded but uncounted.
+    ``basis`` names the flights that it starts from; a new basis gets a new ledger.
     """
 
-    def __init__(self, lake: Lake, airports: DataFrame):
-        self._ledger = RunningTable(lake.table("state", "airport_ledger"))
+    def __init__(self, lake: Lake, airports: DataFrame, basis: str = "first"):
+        self._ledger = RunningTable(lake.table("state", f"airport_ledger_{basis}"))
         self._gold = lake.table("gold", gold.AIRPORT_DELAY_SUMMARY)
         self._airports = airports
 
@@ -88,7 +89,7 @@ class IncrementalAirportGold:
         if self._ledger.current() is None:
             totals = totals_by(flights, "origin_airport")
             no_file = F.lit(None).cast("string")
-            self._ledger.apply("start", lambda _: totals.withColumn("file_name", no_file))
+            self._record(totals.withColumn("file_name", no_file))
         return self._refresh_gold()
 
     def deliver(self, lines: DataFrame) -> DataFrame:
@@ -104,10 +105,12 @@ class IncrementalAirportGold:
             arrived = totals_by(_cleaned(new_lines), "origin_airport")
             totals = merge_totals(self._totals(ledger).unionByName(arrived), "origin_airport")
             all_files = counted.select("file_name").unionByName(new_files)
-            updated = totals.unionByName(all_files, allowMissingColumns=True)
-            self._ledger.apply(f"delivery {uuid4().hex}", lambda _: updated)
+            self._record(totals.unionByName(all_files, allowMissingColumns=True))
         return self._refresh_gold()
 
+    def _record(self, ledger: DataFrame) -> None:
+        self._ledger.apply(f"entry {uuid4().hex}", lambda _: ledger)
+
     @staticmethod
     def _totals(ledger: DataFrame) -> DataFrame:
         return ledger.where(F.col("file_name").isNull()).drop("file_name")
@@ -118,3 +121,14 @@ class IncrementalAirportGold:
             return self._gold.read()
         table = gold.label_airport_totals(self._totals(ledger.read()), self._airports)
         return self._gold.replace(gold.as_stored(table), label=ledger.label())
+
+
+def deliver_to_lake(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Add CSV files to the gold airport table, on top of the lake's cleaned flights.
+
+    Once those have been refreshed or backfilled, earlier deliveries are taken to be part of them.
+    """
+    flights = lake.table("cleaned", FLIGHTS.name)
+    job = IncrementalAirportGold(lake, lake.read("cleaned", AIRPORTS.name), flights.version())
+    job.start(flights.read())
+    return job.deliver(lines)

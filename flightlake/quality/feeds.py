@@ -9,15 +9,12 @@ from flightlake.functions.numbers import floor_div, rounded_percent
 from flightlake.operators.filters import all_of, drop_incomplete
 from flightlake.operators.quantiles import percentiles
 from flightlake.operators.sequences import with_previous
-from flightlake.schemas import FLIGHT_KEY, MESSAGE_ORDER, Dataset
+from flightlake.schemas import FLIGHT_KEY, MESSAGE_ORDER, OUTCOME, Dataset
 from flightlake.sources.messages import decode_text, field_names
 from flightlake.streaming.reports import flight_reports, timed_reports
 
 OFFSETS_PER_BLOCK = 100_000
 
-# What a revised report may change about a flight.
-OUTCOME = ("departure_delay", "arrival_delay", "cancelled")
-
 
 def offset_gaps(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """The stretches of offsets that are missing inside each partition of a topic."""
@@ -97,13 +94,17 @@ def report_latency(messages: DataFrame) -> DataFrame:
 
 
 def flight_revisions(messages: DataFrame) -> DataFrame:
-    """Each report that changes a flight's outcome, beside what the report before it said.
+    """Each report that gives a known flight a new outcome, beside the outcome before it.
 
-    Reports are ordered hour by hour, so a flight that is republished without end is spread out.
+    A republished report is no revision, so reports are first reduced to the earliest per outcome.
     """
-    reports = drop_incomplete(flight_reports(messages, FLIGHT_KEY + OUTCOME), FLIGHT_KEY)
+    versions = (
+        drop_incomplete(flight_reports(messages, FLIGHT_KEY + OUTCOME), FLIGHT_KEY)
+        .groupBy(*FLIGHT_KEY, *OUTCOME)
+        .agg(F.min(F.struct(*MESSAGE_ORDER)).alias("earliest"))
+    )
     pairs = with_previous(
-        reports.select(*FLIGHT_KEY, *MESSAGE_ORDER, *OUTCOME),
+        versions.select(*FLIGHT_KEY, *OUTCOME, "earliest.*"),
         keys=FLIGHT_KEY,
         order=MESSAGE_ORDER,
         block=floor_div(timestamp_minute(F.col("published_at")), 60),

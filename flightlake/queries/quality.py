@@ -117,7 +117,7 @@ def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that changed a flight's delays or its cancellation."""
+    """The reports that revised a flight's delays or its cancellation."""
     return feeds.flight_revisions(DataFolder(spark, data_dir).topics.read(FLIGHTS))
 
 

@@ -121,6 +121,9 @@ FLIGHT_KEY = ("flight_date", "airline", "flight_number", "origin_airport")
 
 ROUTE = ("origin_airport", "destination_airport")
 
+# How a flight turned out. The KPIs rest on these columns, and a revised report may change them.
+OUTCOME = ("departure_delay", "arrival_delay", "cancelled")
+
 # CSV files as one row per line; line 1 of a file is its header.
 LINE_SCHEMA = StructType(
     [

@@ -127,15 +127,12 @@ def load_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
     An empty field is '' if quoted, else null. Lines with a ``line_fault`` are left out.
     """
-    values = [
-        f"CASE WHEN quoted OR fields[{n}] != '' THEN fields[{n}] END AS {name}"
-        for n, name in enumerate(dataset.columns)
-    ]
+    columns = enumerate(dataset.columns)
     return (
         lines.where(~is_header() & _has_fields(len(dataset.columns)))
-        .withColumn("quoted", _has_quotes())
+        .withColumn("absent", F.when(~_has_quotes(), ""))
         .transform(evaluate_once, "fields", _fields(bare_empty=None))
-        .selectExpr(*values)
+        .selectExpr(*(f"nullif(get(fields, {n}), absent) AS {name}" for n, name in columns))
     )
 
 

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,6 +36,10 @@ class Table:
         manifest = self._manifest()
         return manifest["label"] if manifest.get("complete") else None
 
+    def version(self) -> str:
+        """Letters and digits that change whenever the table, or a part of it, is replaced."""
+        return self._finished_manifest()["version"]
+
     def read(self) -> DataFrame:
         return self._scan(self._finished_manifest())
 
@@ -85,7 +90,7 @@ class Table:
         return self._finish(manifest)
 
     def _finish(self, manifest: dict) -> DataFrame:
-        self._save_manifest(manifest | {"complete": True})
+        self._save_manifest(manifest | {"complete": True, "version": uuid4().hex})
         return self._scan(manifest)
 
     def _scan(self, manifest: dict) -> DataFrame:

@@ -13,6 +13,7 @@ from flightlake.functions.numbers import floor_div
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.operators.sequences import with_earlier_max
 from flightlake.plans.measures import is_cancelled, is_operated
+from flightlake.schemas import FLIGHT_KEY, OUTCOME
 from flightlake.sources.tables import Lake, RunningTable
 from flightlake.sources.workspace import materialize
 from flightlake.streaming.reports import timed_reports
@@ -27,8 +28,9 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
     """Keep ``live.daily_figures``, and append the late reports to ``live.late_reports``.
 
     A report is late if it is due more than ``grace_minutes`` before an earlier report of its
-    partition. The table has a row per partition and day, and so also holds how far each
-    partition has come; the result adds up the partitions.
+    partition. It is set aside with its flight, its outcome and its place in the topic. The table
+    has a row per partition and day, and so also holds how far each partition has come; the
+    result adds up the partitions.
     """
     table, side_table = live_table(lake, "daily_figures"), live_table(lake, "late_reports")
 
@@ -42,7 +44,7 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
 
         RunningTable(table).apply(f"batch {batch_id}", totalled)
 
-    stored = for_each_batch(timed_reports(messages), table, store)
+    stored = for_each_batch(timed_reports(messages, FLIGHT_KEY + OUTCOME), table, store)
     return (
         stored.groupBy("flight_date")
         .agg(*add_up(*COUNTS, *DELAY))

@@ -9,7 +9,7 @@ from flightlake.functions.numbers import rounded_percent
 from flightlake.plans.gold import label_airline_totals
 from flightlake.plans.measures import totals_by
 from flightlake.quality.rejects import reject_reason
-from flightlake.schemas import FLIGHTS, MANDATORY_COLUMNS
+from flightlake.schemas import FLIGHTS, MANDATORY_COLUMNS, OUTCOME
 from flightlake.session import setting
 from flightlake.sources.messages import decode_text
 from flightlake.sources.tables import Lake, Table
@@ -22,9 +22,8 @@ STATE_PARTITIONS = 2
 
 def keep_airline_kpis(messages: DataFrame, airlines: DataFrame, lake: Lake) -> DataFrame:
     """Keep ``live.airline_kpis`` current. Every report counts, republished or revised."""
-    reports = flight_reports(messages, ["cancelled", "departure_delay", "arrival_delay"])
     return _keep_totals(
-        totals_by(reports, "airline"),
+        totals_by(flight_reports(messages, OUTCOME), "airline"),
         live_table(lake, "airline_kpis"),
         lambda totals: label_airline_totals(totals, airlines),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.dates import month_start
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS
+from flightlake.schemas import FLIGHTS
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import materialize
 from flightlake.streaming.reports import flight_reports
@@ -31,7 +32,7 @@ def keep_distinct_flights(
         else:
             table.replace(batch.distinct(), ["period"])
 
-    reports = flight_reports(messages).select(*CLEANED_COLUMNS)
+    reports = flight_reports(messages, FLIGHTS.columns).select(*CLEANED_COLUMNS)
     stored = for_each_batch(reports.withColumn("period", period("flight_date")), table, store)
     return stored.drop("period")
 

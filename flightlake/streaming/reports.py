@@ -9,7 +9,7 @@ from flightlake.schemas import FLIGHTS, MANDATORY_COLUMNS
 from flightlake.sources.messages import decode_text
 
 
-def flight_reports(messages: DataFrame, columns: Iterable[str] = FLIGHTS.columns) -> DataFrame:
+def flight_reports(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The messages that hold a usable flight, cleaned, with their place and time in the topic.
 
     Only ``columns`` and the mandatory ones are decoded. Spark cannot leave out the others by
@@ -20,6 +20,6 @@ def flight_reports(messages: DataFrame, columns: Iterable[str] = FLIGHTS.columns
     return clean_flights(decoded).drop("msg_key", "msg_value", "is_object")
 
 
-def timed_reports(messages: DataFrame, columns: Iterable[str] = FLIGHTS.columns) -> DataFrame:
+def timed_reports(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``flight_reports`` that have a valid scheduled departure, with its minute as ``due``."""
     return with_due_minute(flight_reports(messages, [*columns, "scheduled_departure"]))

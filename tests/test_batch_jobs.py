@@ -121,6 +121,14 @@ def test_a_delivered_file_counts_once(spark, lake):
     assert found == Counter([("AAA", 3, 20), ("NEW", 1, 0)])
 
 
+def test_deliveries_start_anew_after_a_refresh(spark, lake):
+    BatchJob(lake).clean_airports(raw(spark, AIRPORTS, [FIRST_FIELD]))
+    for stored, name in [(1, "first"), (10, "second")]:
+        BatchJob(lake).clean_flights(raw(spark, FLIGHTS, [flight()] * stored))
+        table = incremental.deliver_to_lake(lake, delivery(spark, **{name: [flight()]}))
+        assert table.first().total_departures == stored + 1
+
+
 def test_the_gate_holds_back_only_the_failing_months(spark, lake):
     flights = [*SOME_FLIGHTS, flight(month=2, origin_airport="10397"), flight(month="x")]
     marts.publish_passing_months(lake, raw(spark, FLIGHTS, flights))

@@ -40,6 +40,7 @@ def test_every_analysis_runs_on_the_stored_layer(refreshed):
     ("words", "shown"),
     [
         (["tables"], "delay_by_month_weekday"),
+        (["gold"], "airport_delay_summary"),
         (["gate"], "published"),
         (["facts"], "great_circle_miles"),
         (["train", "daily_delay"], "error_of_constant"),

@@ -23,7 +23,7 @@ LONGEST_COMPILED_METHOD = 8000
 def explain(capsys):
     def plan(df, mode: str = "simple") -> str:
         df.explain(mode)
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        return capsys.readouterr().out
 
     return plan
 
@@ -43,13 +43,12 @@ def explain(capsys):
         quality.unmatched_codes,
     ],
 )
-def test_flights_are_scanned_once_narrowly_and_never_paired(spark, odd_dir, capsys, query):
+def test_flights_are_scanned_once_narrowly_and_never_paired(spark, odd_dir, explain, query):
     with (
         setting(spark, "spark.sql.adaptive.enabled", "false"),
         setting(spark, "spark.sql.maxMetadataStringLength", "2000"),
     ):
-        query(spark, odd_dir).explain()
-    plan = capsys.readouterr().out
+        plan = explain(query(spark, odd_dir))
     [scan] = re.findall(r"FileScan.*/flights\.parquet.*", plan)
     assert "wheels_off" not in scan
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
@@ -70,11 +69,12 @@ def test_silver_is_labelled_without_a_shuffle_by_carrier_or_airport(spark, odd_d
 
 def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, explain):
     folder = DataFolder(spark, odd_dir)
+    messages = folder.topics.read(FLIGHTS)
     steps = [
         csv.load_by_position(folder.lines(FLIGHTS), FLIGHTS),
         cleaning.clean_flights(folder.raw(FLIGHTS)),
-        decode_typed(folder.topics.read(FLIGHTS), FLIGHTS),
-        flight_reports(folder.topics.read(FLIGHTS)),
+        decode_typed(messages, FLIGHTS),
+        flight_reports(messages, FLIGHTS.columns).select(*cleaning.CLEANED_COLUMNS),
     ]
     assert not any("Exchange" in explain(step) for step in steps)
     generated = "".join(explain(step, "codegen") for step in steps)
