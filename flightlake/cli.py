@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from flightlake.errors import JobError
-from flightlake.jobs import incremental, marts
+from flightlake.jobs import audits, incremental, marts
 from flightlake.jobs.analyses import ANALYSES, store_analyses
 from flightlake.jobs.batch import BatchJob
 from flightlake.jobs.live import LIVE_JOBS
@@ -79,6 +79,21 @@ def gold(lake: Lake, _args: Namespace) -> DataFrame:
     return catalog.table_inventory(lake, ["gold"])
 
 
+def audit_files(lake: Lake, args: Namespace) -> DataFrame:
+    """Check the CSV sources for changed headers and malformed lines, without loading them."""
+    return audits.audit_files(_sources(args), lake)
+
+
+def audit_raw(lake: Lake, _args: Namespace) -> DataFrame:
+    """Profile the raw flights, and list what cleaning drops or cannot read."""
+    return audits.audit_raw_layer(lake)
+
+
+def audit_topics(lake: Lake, args: Namespace) -> DataFrame:
+    """Check the topics for lost, late and revised messages, new fields and uneven partitions."""
+    return audits.audit_topics(_topics(lake, args), lake, consecutive_offsets=bool(args.kafka))
+
+
 def gate(lake: Lake, args: Namespace) -> DataFrame:
     """Publish the months of the raw flights that meet the quality thresholds."""
     raw = lake.read("raw", "flights")
@@ -106,6 +121,11 @@ def train(lake: Lake, args: Namespace) -> DataFrame:
     return lake.read("models", f"{args.name}_quality")
 
 
+def export(lake: Lake, args: Namespace) -> None:
+    """Replace database tables named <layer>_<table> with the tables of the given layers."""
+    catalog.export_tables(lake, args.layers, _database(lake, args))
+
+
 def tables(lake: Lake, _args: Namespace) -> DataFrame:
     """List the finished tables with their row counts."""
     return catalog.table_inventory(lake)
@@ -127,9 +147,13 @@ def _topics(lake: Lake, args: Namespace) -> Topics:
     return FolderTopics.under(lake.spark, args.topics, args.topic_options)
 
 
+def _database(lake: Lake, args: Namespace) -> Database | None:
+    return Database(lake.spark, args.jdbc_url, args.jdbc_options) if args.jdbc_url else None
+
+
 def _topic_job(lake: Lake, args: Namespace) -> TopicJob:
-    database = Database(lake.spark, args.jdbc_url, args.jdbc_options) if args.jdbc_url else None
-    return TopicJob(lake, SILVER_COLUMNS if args.complete_rows else MANDATORY_COLUMNS, database)
+    required = SILVER_COLUMNS if args.complete_rows else MANDATORY_COLUMNS
+    return TopicJob(lake, required, _database(lake, args))
 
 
 def _threshold(text: str) -> tuple[str, Threshold]:
@@ -167,7 +191,11 @@ def _topic_options(parser: ArgumentParser) -> None:
 
 def _silver_options(parser: ArgumentParser) -> None:
     parser.add_argument("--complete-rows", action="store_true", help="drop rows with any null")
-    parser.add_argument("--jdbc-url", help="also publish silver and gold to this database")
+    _database_options(parser, required=False)
+
+
+def _database_options(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--jdbc-url", required=required, help="database to publish tables to")
     parser.add_argument("--jdbc-options", metavar="FILE", type=_options_file, default={})
 
 
@@ -208,9 +236,13 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--preview", action="store_true", help="only show what would change")
     command(deliver, _delivery_options)
     command(gold)
+
+    command(audit_files, _source_options)
+    command(audit_raw)
+    command(audit_topics, _topic_options)
     command(gate, _threshold_options)
-    command(facts)
 
+    command(facts)
     parser = command(analyse)
     parser.add_argument("names", metavar="NAME", nargs="+", choices=ANALYSES, help="%(choices)s")
     parser = command(train)
@@ -219,6 +251,7 @@ def build_parser() -> ArgumentParser:
         "--first-test-day", type=date.fromisoformat, default=flight_models.FIRST_TEST_DAY
     )
 
+    command(export, _database_options).add_argument("layers", metavar="LAYER", nargs="+")
     command(tables)
     parser = command(sql)
     parser.add_argument("query")

@@ -41,7 +41,7 @@ def airport_delay_clusters(flights: DataFrame, groups: int = 5, min_flights: int
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
     points = airports.withColumn("features", array_to_vector(F.array(*scaled)))
-    learner = partial(KMeans, k=groups, maxIter=100, predictionCol="cluster_id")
+    learner = partial(KMeans, k=groups, initSteps=groups, maxIter=100, predictionCol="cluster_id")
     starts = [partial(learner(seed=seed).fit, points) for seed in range(STARTS)]
     models = run_together(flights.sparkSession, starts)
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -44,13 +44,15 @@ def daily_delay_forecast(
     is_earlier = F.col("flight_date") < F.lit(first_test_day)
     earlier, later = days.where(is_earlier), days.where(~is_earlier)
 
-    constant = earlier.agg(F.try_divide(F.sum("late"), F.sum("flights"))).first()[0]
-    if constant is None:
-        corrected = later.withColumn("prediction", F.lit(0.0))
-    else:
+    excess = F.col("late_share") - F.col("network_usual")
+    constant, varies = earlier.agg(
+        F.try_divide(F.sum("late"), F.sum("flights")), F.stddev_pop(excess) > 1e-6
+    ).first()
+    if varies:
         learner = LinearRegression(weightCol="flights", fitIntercept=False, regParam=1e-4)
-        excess = F.col("late_share") - F.col("network_usual")
         corrected = learner.fit(earlier.withColumn("label", excess)).transform(later)
+    else:
+        corrected = later.withColumn("prediction", F.lit(0.0))
     share = clip(F.col("network_usual") + F.col("prediction"), 0.0, 1.0)
     forecast = corrected.select(
         "origin_airport", "flight_date", "flights", "late_share", share.alias("forecast_share")

@@ -7,6 +7,7 @@ from flightlake.operators.counts import group_count
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.cleaning import clean_flights, type_flights
 from flightlake.schemas import ROUTE
+from flightlake.sources.workspace import materialize
 
 SERVICE = ["airline", "flight_number", "scheduled_departure"]
 
@@ -26,7 +27,7 @@ def recover_numeric_airport_codes(raw_flights: DataFrame) -> DataFrame:
         .withColumn("numeric_code", F.trim("numeric_code"))
         .where(F.col("numeric_code").rlike(r"\A[0-9]{5}\z"))
     )
-    voters = group_count(numeric, ["numeric_code", *SERVICE, "end"], "uses")
+    voters = materialize(group_count(numeric, ["numeric_code", *SERVICE, "end"], "uses"))
     known = drop_incomplete(ends(clean_flights(raw_flights), "iata_code"), SERVICE).distinct()
     votes = voters.join(known, [*SERVICE, "end"])
     tally = group_count(votes, ["numeric_code", "iata_code"], "votes")

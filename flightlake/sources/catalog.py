@@ -1,4 +1,4 @@
-"""What a lake holds: listing its tables, and naming them for Spark SQL."""
+"""What a lake holds: listing its tables, and offering them to SQL and to other databases."""
 
 from collections.abc import Iterable
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.errors import MissingSourceError
 from flightlake.operators.counts import row_counts
+from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import Lake, Table
 
 
@@ -34,6 +35,12 @@ def register_views(lake: Lake, layers: Iterable[str] | None = None) -> list[str]
     return list(tables)
 
 
+def export_tables(lake: Lake, layers: Iterable[str], database: Database) -> None:
+    """Replace ``<layer>_<table>`` in the database with each finished table of the ``layers``."""
+    for name, table in _tables(lake, layers).items():
+        database.replace(name.replace(".", "_"), table.read())
+
+
 def _tables(lake: Lake, layers: Iterable[str] | None) -> dict[str, Table]:
     tables = lake.tables(layers)
     if not tables:

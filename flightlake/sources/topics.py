@@ -29,8 +29,9 @@ class Topics(Protocol):
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs the spark-sql-kafka package and existing topics.
 
-    ``options`` go to the connector as they are: security settings, ``maxOffsetsPerTrigger``, or
-    ``minPartitions`` to read few partitions with many tasks. Delivery is at least once.
+    ``options`` go to the connector as they are, such as security settings or
+    ``maxOffsetsPerTrigger``. Delivery is at least once. However few partitions a topic has, it is
+    read in enough offset ranges to keep every core busy.
     """
 
     spark: SparkSession
@@ -53,10 +54,13 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
     def _subscribe(self, reader, dataset: Dataset) -> DataFrame:
-        options = self._options(
-            {"subscribe": dataset.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        )
-        records = reader.format("kafka").options(**options).load()
+        defaults = {
+            "subscribe": dataset.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        records = reader.format("kafka").options(**self._options(defaults)).load()
         return records.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("long").alias("msg_partition"),

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlake.functions.numbers import rounded_percent
 from flightlake.plans.gold import label_airline_totals
@@ -14,7 +15,7 @@ from flightlake.session import setting
 from flightlake.sources.messages import decode_text
 from flightlake.sources.tables import Lake, Table
 from flightlake.streaming.reports import flight_reports
-from flightlake.streaming.runs import for_each_batch, live_table
+from flightlake.streaming.runs import for_each_batch, live_table, start
 
 # Tasks total their own messages first, so the state needs few partitions at any volume.
 STATE_PARTITIONS = 2
@@ -53,5 +54,9 @@ def _keep_totals(
     def store(batch: DataFrame, _batch_id: int) -> None:
         table.replace(present(batch))
 
-    with setting(table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return for_each_batch(totals, table, store, mode="complete")
+    def start_complete(writer: DataStreamWriter, progress: str) -> StreamingQuery:
+        # A stream keeps the settings that it starts with.
+        with setting(table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+            return start(writer.outputMode("complete"), progress)
+
+    return for_each_batch(totals, table, store, start_complete)

@@ -14,15 +14,16 @@ from flightlake.streaming.runs import drain, start_appending
 def dead_letters(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """The unusable messages of a topic, unchanged, with a ``reason``."""
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
+    first = dataset.columns[0]
     has_known_key = F.arrays_overlap(field_names(), F.lit(dataset.field_names))
-    # Only an object without any value is parsed a second time, to look at its keys.
-    unknown = F.coalesce(*dataset.columns).isNull() & ~has_known_key
+    # Only an object without the first field is parsed a second time, to look at its keys.
+    unknown = F.col(first).isNull() & ~has_known_key
     reason = (
         F.when(size == 0, "no_value")
         .when(~F.col("is_object"), "not_object")
         .when(unknown, "no_known_field")
     )
-    judged = decode_text(messages, dataset).select(
+    judged = decode_text(messages, dataset, [first]).select(
         F.lit(dataset.name).alias("topic"),
         *MESSAGE_SCHEMA.names,
         reason.alias("reason"),

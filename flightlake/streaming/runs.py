@@ -40,15 +40,17 @@ def live_table(lake: Lake, name: str) -> Table:
 
 
 def for_each_batch(
-    stream: DataFrame, table: Table, store: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    store: Callable[[DataFrame, int], None],
+    starter: Callable[[DataStreamWriter, str], StreamingQuery] = start,
 ) -> DataFrame:
     """Drain ``stream`` through ``store``, which writes ``table``, and return that table.
 
     Batch numbers mean something only with the progress that issued them, so the two lie side by
     side. A topic that never held a message still leaves an empty table.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
-    drain([start(writer, f"{table.path}.progress")])
+    drain([starter(stream.writeStream.foreachBatch(store), f"{table.path}.progress")])
     if not table.is_complete():
         store(table.spark.createDataFrame([], stream.schema), -1)
     return table.read()

@@ -5,8 +5,9 @@ import pytest
 from flightlake.cli import main
 from flightlake.jobs.analyses import ANALYSES
 from flightlake.sources.inputs import DataFolder
+from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import Lake
-from tests.rows import flight, write_sources
+from tests.rows import bag, flight, write_sources
 
 
 def flags(sources: dict[str, str]) -> list[str]:
@@ -41,6 +42,7 @@ def test_every_analysis_runs_on_the_stored_layer(refreshed):
     [
         (["tables"], "delay_by_month_weekday"),
         (["gold"], "airport_delay_summary"),
+        (["audit-raw"], "reports.cast_errors"),
         (["gate"], "published"),
         (["facts"], "great_circle_miles"),
         (["train", "daily_delay"], "error_of_constant"),
@@ -71,6 +73,23 @@ def test_the_halves_of_the_topic_flow_run_alone(lake, tmp_path, capsys):
     assert "|N1 " in capsys.readouterr().out
 
 
+def test_sound_sources_pass_their_audits(lake, tmp_path):
+    sources = flags(write_sources(tmp_path, [flight(flight_number=n) for n in range(40)]))
+    topics = f"--topics={tmp_path}/topics"
+    assert run(lake, "audit-files", *sources) == 0
+    assert bag(lake.read("reports", "csv_files"), "header_ok") == {(True,): 3}
+    assert run(lake, "publish", topics, *sources) == run(lake, "audit-topics", topics) == 0
+    assert lake.read("reports", "field_usage").where("NOT is_known").isEmpty()
+    assert "reports.offset_gaps" not in lake.tables()
+
+
+def test_gold_can_be_exported_to_a_database(spark, refreshed):
+    database = Database.embedded(spark)
+    assert run(refreshed, "export", "gold", "--jdbc-url", database.url) == 0
+    exported = database.read("gold_airline_performance")
+    assert bag(exported) == bag(refreshed.read("gold", "airline_performance"))
+
+
 def test_a_job_that_stops_says_why(lake, tmp_path, capsys):
     assert run(lake, "process", "--topics", str(tmp_path)) == 1
     assert "Nothing lies at" in capsys.readouterr().err

@@ -87,6 +87,12 @@ def test_forecast_beats_a_constant_and_cannot_see_ahead(lake, flights):
     assert not unchanged[days.flight_date > storm].all()
 
 
+@pytest.mark.parametrize("history", [[], [flight()]])
+def test_forecast_needs_no_history(spark, lake, history):
+    [day] = forecast.daily_delay_forecast(cleaned(spark, [*history, UNSEEN]), lake).collect()
+    assert day.forecast_share == pytest.approx(forecast.FIRST_GUESS, abs=0.01)
+
+
 def test_airports_lie_nearest_to_their_own_group(flights):
     airports = clusters.airport_delay_clusters(flights).toPandas()
     features = airports[clusters.FEATURES]
