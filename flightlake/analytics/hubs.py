@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up, sum_and_count
 from flightlake.functions.dates import MINUTES_PER_DAY
+from flightlake.operators.columns import spread_rows
 from flightlake.operators.pairs import count_pairs_in_range
 from flightlake.operators.sequences import with_nearby_sum
 from flightlake.plans.cleaning import with_due_minute
@@ -61,22 +62,23 @@ def missed_connection_risk(flights: DataFrame) -> DataFrame:
     )
     arrives = F.col("due") + F.col("scheduled_time")
     ready = arrives + F.col("arrival_delay") + SHORTEST_ACTUAL_GAP
-    inbound = scheduled.where(F.col("scheduled_time") > 0).select(
-        F.col("destination_airport").alias("airport"),
-        "airline",
-        (arrives + SHORTEST_PLANNED_GAP).alias("time"),
-        F.when(~is_cancelled() & ~F.col("diverted"), ready).alias("level"),
-    )
-    outbound = scheduled.select(
-        F.col("origin_airport").alias("airport"),
-        "airline",
-        F.col("due").alias("time"),
-        F.when(~is_cancelled(), F.col("due") + F.col("departure_delay")).alias("level"),
-    )
+    inbound = {
+        "is_event": F.lit(False),
+        "airport": F.col("destination_airport"),
+        "time": F.when(F.col("scheduled_time") > 0, arrives + SHORTEST_PLANNED_GAP),
+        "level": F.when(~is_cancelled() & ~F.col("diverted"), ready),
+    }
+    outbound = {
+        "is_event": F.lit(True),
+        "airport": F.col("origin_airport"),
+        "time": F.col("due"),
+        "level": F.when(~is_cancelled(), F.col("due") + F.col("departure_delay")),
+    }
+    ends = spread_rows(scheduled, ["airline"], [inbound, outbound]).where(F.col("time").isNotNull())
     keys = ["airport", "airline"]
     width = LONGEST_PLANNED_GAP - SHORTEST_PLANNED_GAP + 1
     missed = F.col("pairs") - F.col("reached")
-    return count_pairs_in_range(inbound, outbound, keys, width).select(
+    return count_pairs_in_range(ends, keys, width).select(
         *keys,
         F.col("pairs").alias("connections"),
         missed.alias("missed_connections"),

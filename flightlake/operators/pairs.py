@@ -7,42 +7,40 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import floor_div
+from flightlake.operators.counts import group_count
 from flightlake.operators.sequences import rows_so_far
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def count_pairs_in_range(
-    ranges: DataFrame, events: DataFrame, keys: Sequence[str], width: int
-) -> DataFrame:
+def count_pairs_in_range(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Count, per key, the pairs of a range and an event whose time lies in it.
 
-    ``ranges`` has the keys, an integer ``time`` and a ``level``, and covers ``width`` time
-    units from there. ``events`` has the same columns. The result has ``pairs`` and, of those,
-    ``reached``: the ones whose event level is at least the range's. A null level reaches nothing
-    and is never reached. Keys without a pair are left out.
+    Each row has the keys, an integer ``time`` and a ``level``. It is an event if ``is_event``, and
+    otherwise a range that covers ``width`` time units from its time. The result has ``pairs`` and,
+    of those, ``reached``: the ones whose event level is at least the range's. A null level reaches
+    nothing and is never reached. Keys without a pair are left out.
 
     Equal rows are merged into a weight, and time is cut into blocks of ``width``. A range then
-    is the end of one block and the start of the next, cut at the same offset, so running sums
-    within a block answer it. One shuffle by key and block serves all of them.
+    is the end of one block and the start of the next, cut at the same offset, so it becomes a
+    probe in each, and running sums within a block answer all its probes.
     """
-    block, offset = floor_div(F.col("time"), width), F.pmod("time", F.lit(width))
-    marks = _weighted(events, keys, LOWEST).select(
-        *keys, block.alias("block"), offset.alias("offset"), "level", F.col("weight").alias("event")
-    )
-    probes = (
-        _weighted(ranges, keys, HIGHEST)
-        .withColumn("step", F.explode(F.lit([0, 1])))
+    is_event, time, weight, step = map(F.col, ["is_event", "time", "weight", "step"])
+    level = F.coalesce("level", F.when(is_event, LOWEST).otherwise(HIGHEST)).alias("level")
+    in_blocks = (
+        group_count(rows, [*keys, is_event, time, level], "weight")
+        .withColumn("step", F.explode(F.when(is_event, F.lit([0])).otherwise(F.lit([0, 1]))))
         .select(
             *keys,
-            (block + F.col("step")).alias("block"),
-            offset.alias("offset"),
+            (floor_div(time, width) + step).alias("block"),
+            F.pmod(time, F.lit(width)).alias("offset"),
             "level",
-            F.col("weight").alias("probe"),
-            (F.col("step") == 0).alias("from_offset"),
+            F.when(is_event, weight).alias("event"),
+            F.when(~is_event, weight).alias("probe"),
+            (step == 0).alias("from_offset"),
         )
     )
-    counted = _count_events(marks.unionByName(probes, allowMissingColumns=True), keys, width)
+    counted = _count_events(in_blocks, keys, width)
 
     def covered(before: str, whole: str) -> Column:
         inside = F.when(F.col("from_offset"), F.col(whole) - F.col(before)).otherwise(F.col(before))
@@ -58,11 +56,6 @@ def count_pairs_in_range(
     )
 
 
-def _weighted(df: DataFrame, keys: Sequence[str], null_level: int) -> DataFrame:
-    level = F.coalesce(F.col("level").cast("long"), F.lit(null_level)).alias("level")
-    return df.groupBy(*keys, "time", level).agg(F.count("*").alias("weight"))
-
-
 def _count_events(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """For each probe, the events in its block and before its offset: all, and the high enough.
 

@@ -40,6 +40,7 @@ def explain(capsys):
         analytics.aircraft_turnarounds,
         analytics.knock_on_delay_chains,
         analytics.departure_congestion,
+        analytics.missed_connection_risk,
         quality.unmatched_codes,
     ],
 )

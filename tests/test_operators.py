@@ -89,8 +89,9 @@ def test_pairs_in_range_are_counted_exactly(spark, width):
             pairs[key] += 1
             reached[key] += None not in (needed, level) and level >= needed
 
-    tables = (small_table(spark, r, "key string, time long, level long") for r in (ranges, events))
-    found = count_pairs_in_range(*tables, ["key"], width)
+    rows = [(False, *row) for row in ranges] + [(True, *row) for row in events]
+    table = small_table(spark, rows, "is_event boolean, key string, time long, level long")
+    found = count_pairs_in_range(table, ["key"], width)
     assert bag(found) == Counter((key, pairs[key], reached[key]) for key in pairs)
 
 
