@@ -156,8 +156,15 @@ def _topic_job(lake: Lake, args: Namespace) -> TopicJob:
     return TopicJob(lake, required, _database(lake, args))
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected key=value")
+    return key.strip(), value.strip()
+
+
 def _threshold(text: str) -> tuple[str, Threshold]:
-    metric, _, value = text.partition("=")
+    metric, value = _pair(text)
     if metric not in THRESHOLDS:
         raise ArgumentTypeError(f"the metrics are {', '.join(THRESHOLDS)}")
     return metric, replace(THRESHOLDS[metric], value=float(value))
@@ -169,8 +176,7 @@ def _options_file(path: str) -> dict[str, str]:
         lines = Path(path).read_text().splitlines()
     except OSError as error:
         raise ArgumentTypeError(str(error)) from error
-    pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    return {key.strip(): value.strip() for key, value in pairs}
+    return dict(_pair(line) for line in lines if line.strip() and not line.startswith("#"))
 
 
 def _source_options(parser: ArgumentParser) -> None:
@@ -215,6 +221,7 @@ def build_parser() -> ArgumentParser:
         parser.set_defaults(run=run)
         parser.add_argument("--lake", required=True, help="folder or URI of the stored tables")
         parser.add_argument("--local", metavar="CORES", type=int, help="run on this machine")
+        parser.add_argument("--conf", metavar="KEY=VALUE", type=_pair, action="append", default=[])
         parser.add_argument("--show", metavar="ROWS", type=int, default=30, help="rows to print")
         for add_options in option_groups:
             add_options(parser)
@@ -264,8 +271,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    lake = Lake(build_session(args.local, dict(args.conf)), args.lake)
     try:
-        result = args.run(Lake(build_session(args.local), args.lake), args)
+        result = args.run(lake, args)
     except JobError as error:
         print(f"flightlake: {error}", file=sys.stderr)
         return 1

@@ -17,6 +17,10 @@ class ForeignFolderError(JobError):
     """A table's place is taken by a folder that this library did not write."""
 
 
+class OutOfStepError(JobError):
+    """A live table and the saved progress of its stream do not belong together."""
+
+
 class DataQualityError(JobError):
     """A strict job met data that a lenient one would repair or set aside."""
 

@@ -1,7 +1,5 @@
 """Changing part of a lake from new CSV files, without a full refresh."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +107,7 @@ class IncrementalAirportGold:
         return self._refresh_gold()
 
     def _record(self, ledger: DataFrame) -> None:
-        self._ledger.apply(f"entry {uuid4().hex}", lambda _: ledger)
+        self._ledger.apply(self._ledger.last_batch() + 1, lambda _: ledger)
 
     @staticmethod
     def _totals(ledger: DataFrame) -> DataFrame:
@@ -117,10 +115,10 @@ class IncrementalAirportGold:
 
     def _refresh_gold(self) -> DataFrame:
         ledger = self._ledger.table
-        if self._gold.label() == ledger.label():
+        if self._gold.label() == ledger.version():
             return self._gold.read()
         table = gold.label_airport_totals(self._totals(ledger.read()), self._airports)
-        return self._gold.replace(gold.as_stored(table), label=ledger.label())
+        return self._gold.replace(gold.as_stored(table), label=ledger.version())
 
 
 def deliver_to_lake(lake: Lake, lines: DataFrame) -> DataFrame:

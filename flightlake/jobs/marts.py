@@ -37,12 +37,12 @@ def publish_passing_months(
     raw_flights: DataFrame,
     thresholds: Mapping[str, contract.Threshold] = contract.THRESHOLDS,
 ) -> DataFrame:
-    """Judge each month, then replace ``published.flights`` and ``quarantine.held_back_flights``.
+    """Check each month, then replace ``published.flights`` and ``quarantine.held_back_flights``.
 
     Returns the verdicts, which are stored before anything is published.
     """
-    judged = gate.monthly_verdicts(raw_flights, thresholds)
-    verdicts = lake.table("reports", "monthly_verdicts").replace(judged)
+    checked = gate.monthly_verdicts(raw_flights, thresholds)
+    verdicts = lake.table("reports", "monthly_verdicts").replace(checked)
     passed, held_back = gate.split_by_verdict(clean_flights(raw_flights), verdicts)
     steps = [
         partial(lake.table("published", "flights").replace, passed),

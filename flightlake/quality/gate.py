@@ -20,7 +20,7 @@ def monthly_verdicts(
 ) -> DataFrame:
     """Per year and month of the raw flights: three metrics, and whether all of them pass."""
     limits = contract.THRESHOLDS | dict(thresholds)
-    judged = raw_flights.withColumns(
+    checked = raw_flights.withColumns(
         {"kept": reject_reason().isNull(), "invalid_code": contract.has_invalid_code()}
     )
     kept = F.col("kept")
@@ -30,7 +30,7 @@ def monthly_verdicts(
         "departure_delay_completeness_pct": contract.delay_completeness(kept),
     }
     months = (
-        type_flights(judged)
+        type_flights(checked)
         .groupBy(*MONTH)
         .agg(
             F.count("*").alias("raw_rows"),

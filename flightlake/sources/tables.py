@@ -9,12 +9,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlake.errors import ForeignFolderError, IncompleteTableError
+from flightlake.errors import ForeignFolderError, IncompleteTableError, OutOfStepError
 from flightlake.sources import files
 from flightlake.sources.workspace import scratch_path
 
 NAME = re.compile(r"[a-z][a-z0-9_]*")
 
+# The batch number of what a running table holds before batch 0.
+START = -1
+
 
 @dataclass(frozen=True)
 class Table:
@@ -143,16 +146,23 @@ class RunningTable:
             self._publish(self.stage.read(), staged)
         return self.table.read() if self.table.is_complete() else None
 
-    def apply(self, batch: str, change: Callable[[DataFrame | None], DataFrame]) -> None:
+    def last_batch(self) -> int:
+        """The number of the batch that the ``current`` rows end with."""
+        return int(self.table.label() or START)
+
+    def apply(self, batch: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
         """Store ``change(current rows)``, unless ``batch`` was the last one applied.
 
-        ``change`` returns the whole new content of each partition that it alters.
+        ``change`` returns the whole new content of each partition that it alters. A batch out of
+        turn means that either the table or its stream's progress was lost, and is refused.
         """
-        stored = self.current()
+        stored, last = self.current(), self.last_batch()
+        if batch not in (last, last + 1):
+            raise OutOfStepError(f"{self.table.path} needs batch {last + 1}, not batch {batch}")
         if stored is None:
-            self.table.replace(change(None), self.partition_by, batch)
-        elif self.table.label() != batch:
-            self._publish(self.stage.replace(change(stored), label=batch), batch)
+            self.table.replace(change(None), self.partition_by, str(batch))
+        elif batch > last:
+            self._publish(self.stage.replace(change(stored), label=str(batch)), str(batch))
 
     def _publish(self, staged: DataFrame, batch: str) -> None:
         if self.partition_by:

@@ -36,13 +36,13 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def totalled(stored: DataFrame | None) -> DataFrame:
-            judged = _mark_late(materialize(batch), stored, grace_minutes)
-            late = judged.where("is_late").drop("is_late")
+            checked = _mark_late(materialize(batch), stored, grace_minutes)
+            late = checked.where("is_late").drop("is_late")
             side_table.replace_touched(late.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-            days = _daily_totals(judged)
+            days = _daily_totals(checked)
             return days if stored is None else _merge(days.unionByName(stored))
 
-        RunningTable(table).apply(f"batch {batch_id}", totalled)
+        RunningTable(table).apply(batch_id, totalled)
 
     stored = for_each_batch(timed_reports(messages, FLIGHT_KEY + OUTCOME), table, store)
     return (
@@ -54,18 +54,18 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
 
 def _mark_late(reports: DataFrame, stored: DataFrame | None, grace_minutes: int) -> DataFrame:
     block = floor_div(F.col("msg_offset"), OFFSETS_PER_BLOCK)
-    judged = with_earlier_max(reports, ["msg_partition"], "msg_offset", block, "due", "horizon")
+    checked = with_earlier_max(reports, ["msg_partition"], "msg_offset", block, "due", "horizon")
     if stored is not None:
         reached = stored.groupBy("msg_partition").agg(F.max("last_due").alias("reached"))
-        judged = judged.join(broadcast_if_small(reached), "msg_partition", "left")
-        judged = judged.withColumn("horizon", F.greatest("horizon", "reached"))
+        checked = checked.join(broadcast_if_small(reached), "msg_partition", "left")
+        checked = checked.withColumn("horizon", F.greatest("horizon", "reached"))
     is_late = F.coalesce(F.col("horizon") - F.col("due") > grace_minutes, F.lit(False))
-    return judged.select(*reports.columns, is_late.alias("is_late"))
+    return checked.select(*reports.columns, is_late.alias("is_late"))
 
 
-def _daily_totals(judged: DataFrame) -> DataFrame:
+def _daily_totals(checked: DataFrame) -> DataFrame:
     accepted = ~F.col("is_late")
-    return judged.groupBy("msg_partition", "flight_date").agg(
+    return checked.groupBy("msg_partition", "flight_date").agg(
         F.max("due").alias("last_due"),
         F.count_if(accepted).alias("accepted_reports"),
         F.count_if(~accepted).alias("late_reports"),

@@ -23,13 +23,13 @@ def dead_letters(messages: DataFrame, dataset: Dataset) -> DataFrame:
         .when(~F.col("is_object"), "not_object")
         .when(unknown, "no_known_field")
     )
-    judged = decode_text(messages, dataset, [first]).select(
+    checked = decode_text(messages, dataset, [first]).select(
         F.lit(dataset.name).alias("topic"),
         *MESSAGE_SCHEMA.names,
         reason.alias("reason"),
         size.alias("value_bytes"),
     )
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())
 
 
 def collect_dead_letters(topics: Topics, lake: Lake) -> DataFrame:

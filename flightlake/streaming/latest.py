@@ -9,7 +9,7 @@ from flightlake.functions.dates import minute_timestamp, month_start
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.measures import operated
 from flightlake.schemas import FLIGHT_KEY, MESSAGE_ORDER
-from flightlake.sources.tables import Lake, RunningTable
+from flightlake.sources.tables import START, Lake, RunningTable
 from flightlake.streaming.reports import flight_reports, timed_reports
 from flightlake.streaming.runs import fold, live_table
 
@@ -72,10 +72,11 @@ def upsert_flight_reports(
 
     reports = drop_incomplete(flight_reports(messages, FLIGHT_KEY + FLIGHT_STATE), FLIGHT_KEY)
     table = live_table(lake, "current_flights")
-    if RunningTable(table, ("period",)).current() is None:
+    running = RunningTable(table, ("period",))
+    if running.current() is None:
         unsent = {name: F.lit(None).cast(reports.schema[name].dataType) for name in MESSAGE_ORDER}
         start = drop_incomplete(flights, FLIGHT_KEY).withColumns(unsent)
-        table.replace(newest(start.withColumn("from_start", F.lit(True))), ["period"], "start")
+        running.apply(START, lambda _: newest(start.withColumn("from_start", F.lit(True))))
     reports = reports.withColumn("from_start", F.lit(False))
     return fold(reports, table, FLIGHT_KEY, newest, newest, partition="period").select(
         *FLIGHT_KEY,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flightlake.sources.tables import Lake, RunningTable, Table
+from flightlake.operators.joins import broadcast_if_small
+from flightlake.sources.tables import START, Lake, RunningTable, Table
 
 LAYER = "live"
 
@@ -52,7 +53,7 @@ def for_each_batch(
     """
     drain([starter(stream.writeStream.foreachBatch(store), f"{table.path}.progress")])
     if not table.is_complete():
-        store(table.spark.createDataFrame([], stream.schema), -1)
+        store(table.spark.createDataFrame([], stream.schema), START)
     return table.read()
 
 
@@ -77,9 +78,9 @@ def fold(
     """Keep a summary of the whole stream in ``table``, and return it.
 
     ``summarise`` reduces a batch to rows of the table; ``combine`` merges such rows when they have
-    equal, non-null ``keys``. The table is the only state. Stored rows that a batch does not touch
-    are not shuffled, and with a ``partition`` column, which must follow from the keys, whole
-    partitions stay as they are.
+    equal, non-null ``keys``. The table is the only state. A small batch shuffles only the stored
+    rows that it touches, and with a ``partition`` column, which must follow from the keys, the
+    other partitions are not even read.
     """
     running = RunningTable(table, (partition,) if partition else ())
 
@@ -89,16 +90,15 @@ def fold(
         def merged(stored: DataFrame | None) -> DataFrame:
             if stored is None:
                 return changes
-            changes.persist().count()
+            changed_keys = broadcast_if_small(changes.persist().select(*keys))
             if partition:
                 stored = in_partitions_of(stored, changes, partition)
-            changed_keys = changes.select(*keys)
             touched = stored.join(changed_keys, list(keys), "left_semi")
             untouched = stored.join(changed_keys, list(keys), "left_anti")
             return combine(touched.unionByName(changes)).unionByName(untouched)
 
         try:
-            running.apply(f"batch {batch_id}", merged)
+            running.apply(batch_id, merged)
         finally:
             changes.unpersist()
 

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.errors import ForeignFolderError, IncompleteTableError, SetupError
+from flightlake.errors import ForeignFolderError, IncompleteTableError, OutOfStepError, SetupError
 from flightlake.sources import catalog, workspace
 from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import RunningTable, Table
@@ -72,7 +72,7 @@ def test_a_table_name_cannot_leave_its_layer(lake, name):
 @pytest.mark.parametrize("stop_in", ["numbers.stage", "numbers"])
 def test_a_batch_counts_once_wherever_it_stops(spark, lake, monkeypatch, partition_by, stop_in):
     running = RunningTable(lake.table("layer", "numbers"), partition_by)
-    running.apply("start", lambda _: parts(spark, (1, 0)))
+    running.apply(0, lambda _: parts(spark, (1, 0)))
     finish = Table._finish
 
     def add_one(stored):
@@ -85,12 +85,20 @@ def test_a_batch_counts_once_wherever_it_stops(spark, lake, monkeypatch, partiti
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_finish", stop_before_finishing)
-        running.apply("next", add_one)
-    running.apply("next", add_one)
-    running.apply("next", add_one)
+        running.apply(1, add_one)
+    running.apply(1, add_one)
+    running.apply(1, add_one)
     assert running.table.read().collect() == [(1, 1)]
 
 
+def test_a_batch_out_of_turn_is_refused(spark, lake):
+    running = RunningTable(lake.table("layer", "numbers"))
+    for out_of_turn, in_turn in [(1, 0), (2, 1), (0, 2)]:
+        with pytest.raises(OutOfStepError):
+            running.apply(out_of_turn, lambda _: parts(spark))
+        running.apply(in_turn, lambda _: parts(spark))
+
+
 def test_sql_sees_the_tables_by_layer_and_name(spark, lake):
     lake.table("shown", "filled").replace(parts(spark, (None, 10), (None, 20)), ["part"])
     lake.table("shown", "vacant").replace(parts(spark), ["part"])
