@@ -22,9 +22,10 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingSourceError(f"Nothing lies at {path}")
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``; None if it is a folder or a pattern."""
     system, location = _locate(spark, path)
-    return system.isFile(location)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:

@@ -11,6 +11,10 @@ from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
 from flightlake.sources import files
 from flightlake.sources.workspace import scratch_path
 
+# Compressed messages that are worth a task of their own, and that Spark gives one by itself.
+BYTES_WORTH_A_TASK = 256 * 1024
+BYTES_PER_SPLIT = 4 * 1024 * 1024
+
 
 class Topics(Protocol):
     """One topic per dataset."""
@@ -110,11 +114,13 @@ class FolderTopics:
 
     def stream(self, dataset: Dataset) -> DataFrame:
         path = self._existing(dataset)
-        if files.is_file(self.spark, path):
-            # A file stream takes folders and patterns only; this pattern matches just the file.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
+        size = files.file_size(self.spark, path)
+        if size is None:
+            return reader.parquet(path)
+        # A file stream takes folders and patterns only; this pattern matches just the file.
+        folder, slash, name = path.rpartition("/")
+        return _spread_if_small(reader.parquet(f"{folder}{slash}{{{name}}}"), size)
 
     def read(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._existing(dataset))
@@ -127,3 +133,12 @@ class FolderTopics:
         if not files.exists(self.spark, self.paths[dataset.name]):
             return 0
         return self.read(dataset).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+
+
+def _spread_if_small(messages: DataFrame, size: int) -> DataFrame:
+    """Share out a file that would leave cores idle: decoding costs far more than moving it."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // BYTES_WORTH_A_TASK, cores)
+    if tasks > 1 and size < cores * BYTES_PER_SPLIT:
+        return messages.repartition(tasks, "msg_partition", "msg_offset")
+    return messages

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
     # The JVM keeps the folder that it starts in, and the embedded database logs there.
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(home)
-        session = build_session(os.cpu_count(), settings)
+        session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

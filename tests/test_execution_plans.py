@@ -10,7 +10,7 @@ from flightlake.plans import cleaning, gold, silver
 from flightlake.queries import analytics, batch, quality
 from flightlake.schemas import DATASETS, FLIGHTS
 from flightlake.session import setting
-from flightlake.sources import csv
+from flightlake.sources import csv, topics
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.messages import decode_typed
 from flightlake.streaming.reports import flight_reports
@@ -83,6 +83,14 @@ def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, e
     assert max(sizes) < LONGEST_COMPILED_METHOD
 
 
+def test_only_a_small_topic_file_is_shuffled_before_decoding(spark, data_dir, explain, monkeypatch):
+    folder = DataFolder(spark, data_dir)
+    monkeypatch.setattr(topics, "BYTES_WORTH_A_TASK", 1000)
+    assert "Exchange" in explain(folder.topics.stream(FLIGHTS))
+    monkeypatch.setattr(topics, "BYTES_PER_SPLIT", 1000)
+    assert "Exchange" not in explain(folder.topics.stream(FLIGHTS))
+
+
 def test_stored_flights_are_read_by_partition_and_column(spark, lake, odd_dir, explain):
     stored = BatchJob(lake).clean_flights(DataFolder(spark, odd_dir).raw(FLIGHTS))
     march = in_partitions_of(stored, stored.where("month = 3"), "month")
