@@ -64,5 +64,11 @@ def distinct_aircraft(sketches: DataFrame) -> DataFrame:
 
 
 def flight_sample(flights: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
-    """A weighted sample of one flight in ``one_in`` that covers every airline and month."""
-    return stratified_sample(flights.select(*SAMPLE_COLUMNS), ["airline", "month"], one_in, seed)
+    """A weighted sample of one flight in ``one_in`` that covers every airline and month.
+
+    ``flights`` must be read from Parquet: only their place in a file tells repeats apart.
+    """
+    # Files in different partitions of a table may share a name.
+    place = F.struct("year", "month", "_metadata.file_name", "_metadata.row_index")
+    rows = flights.select(*SAMPLE_COLUMNS, place.alias("place"))
+    return stratified_sample(rows, ["airline", "month"], "place", one_in, seed).drop("place")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import add_up
-from flightlake.functions.numbers import rounded_percent, rounded_ratio
+from flightlake.functions.numbers import floor_div, rounded_percent, rounded_ratio
 from flightlake.operators.filters import drop_incomplete
 from flightlake.operators.sequences import month_before, number_runs
 from flightlake.plans import measures
@@ -13,6 +13,8 @@ from flightlake.schemas import ROUTE
 
 SERVICE = ["airline", "flight_number", *ROUTE]
 
+DAYS_PER_BITMAP = 63
+
 
 def daily_delay_trend(flights: DataFrame) -> DataFrame:
     """Each airline's daily arrival delay, beside its figures over the last seven calendar days."""
@@ -46,25 +48,47 @@ def monthly_airline_ranking(flights: DataFrame) -> DataFrame:
 
 
 def chronically_late_flights(flights: DataFrame, min_days: int = 10) -> DataFrame:
-    """The services that are late or cancelled on most of their days, with their longest run."""
-    bad = F.col("bad")
-    late_or_cancelled = measures.is_cancelled() | measures.is_late("arrival_delay")
+    """The services that are late or cancelled on most of their days, with their longest run.
+
+    A service's days travel as bitmaps. Only those of the few chronic services are unpacked.
+    """
+    service = Window.partitionBy(*SERVICE)
+    counts = {
+        "service_days": F.sum(F.bit_count("scheduled")).over(service),
+        "bad_days": F.sum(F.bit_count("bad")).over(service),
+    }
+    service_days = F.col("service_days")
     days = (
-        drop_incomplete(flights, ["flight_date", "flight_number"])
-        .groupBy(*SERVICE, "flight_date")
-        .agg((F.count_if(late_or_cancelled) > 0).alias("bad"))
+        _day_bitmaps(flights)
+        .withColumns(counts)
+        .where((service_days >= min_days) & (F.col("bad_days") * 2 > service_days))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BITMAP - 1))))
+        .where(F.bit_get("scheduled", "day") == 1)
     )
     # Every good day starts a run, so a run's bad days are consecutive.
-    runs = (
-        number_runs(days, SERVICE, ["flight_date"], continues=bad)
-        .groupBy(*SERVICE, "run")
-        .agg(F.count("*").alias("service_days"), F.count_if(bad).alias("bad_days"))
+    is_bad = F.bit_get("bad", "day") == 1
+    return (
+        number_runs(days, SERVICE, ["span", "day"], continues=is_bad)
+        .groupBy(*SERVICE, *counts, "run")
+        .agg(F.count_if(is_bad).alias("length"))
+        .groupBy(*SERVICE, *counts)
+        .agg(F.max("length").alias("longest_bad_run"))
     )
-    services = runs.groupBy(*SERVICE).agg(
-        *add_up("service_days", "bad_days"), F.max("bad_days").alias("longest_bad_run")
+
+
+def _day_bitmaps(flights: DataFrame) -> DataFrame:
+    """Per service and span of days, one bit for each ``scheduled`` day and each ``bad`` one."""
+    day = F.unix_date("flight_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(DAYS_PER_BITMAP)))
+    is_bad = measures.is_cancelled() | measures.is_late("arrival_delay")
+    return (
+        drop_incomplete(flights, ["flight_date", "flight_number"])
+        .groupBy(*SERVICE, floor_div(day, DAYS_PER_BITMAP).alias("span"))
+        .agg(
+            F.bit_or(bit).alias("scheduled"),
+            F.bit_or(F.when(is_bad, bit).otherwise(0)).alias("bad"),
+        )
     )
-    service_days = F.col("service_days")
-    return services.where((service_days >= min_days) & (F.col("bad_days") * 2 > service_days))
 
 
 def airport_disruption_spells(flights: DataFrame, min_flights: int = 3) -> DataFrame:

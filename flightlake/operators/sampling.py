@@ -11,28 +11,24 @@ from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
 from flightlake.operators.sequences import rows_so_far
 from flightlake.sources.workspace import materialize
 
-COPIES_PER_TASK = 100_000
 
-
-def stratified_sample(df: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int
+) -> DataFrame:
     """Draw exactly n / ``one_in`` rows, rounded up, from each stratum of n rows.
 
     Adds ``stratum_rows`` (n) and ``weight`` (n per drawn row). Each row gets a ticket between 0
-    and 1 from its content and the seed, so neither row order nor a lost executor changes the
+    and 1 from its ``row_id`` and the seed, so neither partitioning nor a lost executor changes the
     sample, and the lowest tickets win. Tickets are counted in bands that narrow towards the
     expected cut-off; only the band that the cut-off falls in, about the square root of n rows,
-    has to be sorted.
+    is shuffled and sorted.
     """
-    ticket = F.col("_ticket")
-    tickets = (
-        _number_copies(df, seed)
-        .withColumn("_ticket", F.xxhash64("_content", "_copy") / 2.0**64 + 0.5)
-        .withColumn("_band", _band(ticket - 1 / one_in))
-    )
+    ticket = F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5
+    tickets = df.withColumns({"_ticket": ticket, "_band": _band(ticket - 1 / one_in)})
     bands = broadcast_if_small(materialize(_band_quotas(tickets, strata, one_in)))
-    candidates = join_nulls_alike(tickets, bands, [*strata, "_band"])
+    candidates = materialize(join_nulls_alike(tickets, bands, [*strata, "_band"]))
     whole_band = F.col("_quota") >= F.col("_rows")
-    position = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, *df.columns))
+    position = F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket", row_id))
     at_cut_off = candidates.where(~whole_band).withColumn("_position", position)
     result = [*df.columns, "stratum_rows", "weight"]
     return (
@@ -42,21 +38,6 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], one_in: int, seed: i
     )
 
 
-def _number_copies(df: DataFrame, seed: int) -> DataFrame:
-    """Add a hash of each row as ``_content``, and number the rows that are equal as ``_copy``."""
-    copies, first = F.col("_copies"), F.col("_first")
-    content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)))
-    distinct = materialize(group_count(df, df.columns, "_copies").withColumn("_content", content))
-    few = distinct.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(1))
-    many = (
-        distinct.where(copies > COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_content", "_first")
-    )
-    last = F.least(first + (COPIES_PER_TASK - 1), copies)
-    return few.unionByName(many).withColumn("_copy", F.explode(F.sequence(first, last)))
-
-
 def _band(distance: Column) -> Column:
     """A number that rises with ``distance``; each band is half as wide as the next one out."""
     magnitude = F.floor(F.log2(F.abs(distance) + 2.0**-60)) + 61

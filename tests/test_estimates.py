@@ -5,12 +5,15 @@ from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flightlake.analytics import distributions
 from flightlake.queries import analytics
 from flightlake.queries.statements import expand
+from flightlake.session import setting
+from flightlake.sources.workspace import materialize
 from tests.comparison import duckdb_over
 from tests.rows import bag, cleaned, flight
 
@@ -94,6 +97,22 @@ def test_the_sample_represents_every_airline_and_month(spark, folder):
     assert abs(estimate - late) / len(flights) <= 2.5 / sqrt(len(sample))
 
 
+def test_repeats_are_drawn_as_separate_rows(spark):
+    flights = [flight(flight_number=0)] * 2001 + [flight(flight_number=n) for n in range(1, 2001)]
+    sample = distributions.flight_sample(materialize(cleaned(spark, flights)))
+    drawn = bag(sample, "flight_number")
+    assert drawn.total() == ceil(4001 / 20)
+    assert drawn[(0,)] == pytest.approx(100, abs=40)
+
+
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, data_dir, tmp_path):
+    flights = pq.read_table(f"{data_dir}/flights.parquet")
+    pq.write_table(flights, tmp_path / "flights.parquet", row_group_size=1000)
+    whole = bag(analytics.stratified_flight_sample(spark, data_dir))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "50k"):
+        assert bag(analytics.stratified_flight_sample(spark, str(tmp_path))) == whole
+
+
 @pytest.mark.parametrize(
     "query",
     [

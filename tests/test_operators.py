@@ -102,22 +102,21 @@ def test_percentiles_are_values_that_occur(spark):
     assert bag(found) == Counter([("a", 10, 1, 5, 10), (None, 3, -9, 4, 4)])
 
 
-def test_sample_sizes_are_exact_even_among_copies(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "COPIES_PER_TASK", 64)
+def test_sample_sizes_are_exact(spark):
     sizes = {"one": 1, "twenty": 20, "more": 21, None: 999}
-    rows = [(key, n) for key, size in sizes.items() for n in range(size)] + [("copies", 0)] * 1001
+    rows = [(key, n) for key, size in sizes.items() for n in range(size)]
     table = small_table(spark, rows, "key string, id int")
-    sample = sampling.stratified_sample(table, ["key"], one_in=20, seed=3)
+    sample = sampling.stratified_sample(table, ["key"], "id", one_in=20, seed=3)
     assert bag(sample, "key", "id") <= Counter(rows)
     assert bag(sample, "key", "stratum_rows", "weight") == {
-        (key, n, n / ceil(n / 20)): ceil(n / 20) for key, n in (sizes | {"copies": 1001}).items()
+        (key, n, n / ceil(n / 20)): ceil(n / 20) for key, n in sizes.items()
     }
 
 
 def test_sample_depends_on_the_seed_alone(spark):
     table = spark.range(4000).withColumn("key", F.col("id") % 2)
     first, shuffled, other_seed = (
-        bag(sampling.stratified_sample(rows, ["key"], 10, seed), "id")
+        bag(sampling.stratified_sample(rows, ["key"], "id", 10, seed), "id")
         for rows, seed in [(table, 1), (table.repartition(5, "id"), 1), (table, 2)]
     )
     assert first == shuffled != other_seed
