@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, S3 and so on)."""
 
-from pyspark.sql import SparkSession
+from secrets import randbelow
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from flightlake.errors import MissingSourceError
 
@@ -53,3 +55,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def appender(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``df`` to a folder, and nothing else.
+
+    Hadoop commits every finished task that it finds under the job's attempt number, which is
+    normally 0 for all jobs. That would include the tasks of an earlier job that was killed.
+    """
+    attempt = 1 + randbelow(2**31 - 1)
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

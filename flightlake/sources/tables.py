@@ -73,7 +73,7 @@ class Table:
     def append(self, df: DataFrame) -> None:
         """Add rows to a finished table. After a stop, some of them may have been added."""
         partition_by = self._finished_manifest()["partition_by"]
-        df.write.mode("append").parquet(self.path, partitionBy=partition_by or None)
+        files.appender(df).parquet(self.path, partitionBy=partition_by or None)
 
     def _overwrite(
         self, df: DataFrame, scope: str, partition_by: Sequence[str], label: str | None

@@ -109,7 +109,7 @@ class FolderTopics:
             "msg_key",
             "msg_value",
         )
-        records.write.mode("append").parquet(self.paths[dataset.name])
+        files.appender(records).parquet(self.paths[dataset.name])
         return self.read(dataset).where(F.col("msg_offset") >= first_offset).count()
 
     def stream(self, dataset: Dataset) -> DataFrame:

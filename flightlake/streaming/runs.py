@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlake.operators.joins import broadcast_if_small
+from flightlake.sources import files
 from flightlake.sources.tables import START, Lake, RunningTable, Table
 
 LAYER = "live"
@@ -51,8 +52,9 @@ def for_each_batch(
     Batch numbers mean something only with the progress that issued them, so the two lie side by
     side. A topic that never held a message still leaves an empty table.
     """
-    drain([starter(stream.writeStream.foreachBatch(store), f"{table.path}.progress")])
-    if not table.is_complete():
+    progress = f"{table.path}.progress"
+    drain([starter(stream.writeStream.foreachBatch(store), progress)])
+    if not table.is_complete() and not files.exists(table.spark, f"{progress}/commits/[0-9]*"):
         store(table.spark.createDataFrame([], stream.schema), START)
     return table.read()
 

@@ -88,3 +88,8 @@ def write_sources(
 def bag(df: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, in a form that ignores order but not repeats."""
     return Counter(map(tuple, df.select(*columns or df.columns).collect()))
+
+
+def leave_uncommitted(df: DataFrame, folder: str) -> None:
+    """Leave rows in ``folder`` the way a job does that is killed just before its commit."""
+    df.write.parquet(f"{folder}/_temporary/0/task_201501010000_0001_m_000000")

@@ -55,6 +55,15 @@ def test_batches_and_restarts_do_not_matter(spark, lake, tmp_path, odd_dir, name
     assert_matches_sql(result, statement(STATEMENTS[name]), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["feed_monitor", "aircraft_status", "distinct_flights"])
+def test_a_job_can_start_before_the_first_message(spark, lake, tmp_path, name):
+    (tmp_path / FLIGHTS.name).mkdir()
+    topics = FolderTopics.under(spark, str(tmp_path))
+    assert LIVE_JOBS[name](topics, lake).count() == 0
+    topics.publish(FLIGHTS, messages(spark, [as_json(flight())]))
+    assert LIVE_JOBS[name](topics, lake).count() == 1
+
+
 def test_a_report_is_late_only_after_the_whole_grace_period(spark, lake, tmp_path):
     topics = FolderTopics.under(spark, str(tmp_path))
     batches = [

@@ -12,7 +12,7 @@ from flightlake.sources import catalog, workspace
 from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import RunningTable, Table
 from flightlake.sources.workspace import small_table
-from tests.rows import bag
+from tests.rows import bag, leave_uncommitted
 
 
 def parts(spark, *rows):
@@ -53,6 +53,14 @@ def test_a_stopped_partition_must_be_finished_first(spark, lake):
     assert table.replace_partition(parts(spark), {"part": 2}).collect() == [(1, 11)]
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, lake):
+    table = lake.table("layer", "numbers")
+    table.replace(parts(spark, (1, 10)))
+    leave_uncommitted(parts(spark, (2, 20)), table.path)
+    table.append(parts(spark, (2, 20)))
+    assert bag(table.read()) == Counter([(1, 10), (2, 20)])
+
+
 def test_a_foreign_folder_is_not_overwritten(spark, lake):
     theirs = Path(lake.path("layer", "numbers"), "notes.txt")
     theirs.parent.mkdir(parents=True)

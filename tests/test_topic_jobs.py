@@ -14,7 +14,7 @@ from flightlake.sources.jdbc import Database
 from flightlake.sources.topics import FolderTopics, KafkaTopics
 from flightlake.streaming.bronze import Bronze
 from flightlake.streaming.dead_letters import collect_dead_letters
-from tests.rows import as_json, bag, flight, messages, write_sources
+from tests.rows import as_json, bag, flight, leave_uncommitted, messages, write_sources
 
 
 @pytest.fixture
@@ -43,6 +43,13 @@ def test_each_message_lands_once_through_resumes_and_replays(lake, topics):
         assert landed(bronze) == [str(n) for n in range(number + 1)]
 
 
+def test_a_killed_publisher_sends_nothing(topics):
+    send(topics, 1)
+    leave_uncommitted(topics.read(FLIGHTS), topics.paths[FLIGHTS.name])
+    send(topics, 2)
+    assert topics.read(FLIGHTS).count() == 2
+
+
 def test_a_failed_replay_leaves_the_earlier_bronze_in_use(spark, lake, topics, tmp_path):
     send(topics, 1)
     Bronze(lake).ingest(topics)
