@@ -18,9 +18,10 @@ from flightlake.jobs.live import LIVE_JOBS
 from flightlake.jobs.topics import GOLD_LAYER, TopicJob, publish_sources, run_topic_flow
 from flightlake.models import flights as flight_models
 from flightlake.models import forecast
+from flightlake.plans.cleaning import clean_flights
 from flightlake.plans.silver import SILVER_COLUMNS
 from flightlake.quality.contract import THRESHOLDS, Threshold
-from flightlake.schemas import DATASETS, MANDATORY_COLUMNS
+from flightlake.schemas import DATASETS, FLIGHT_KEY, FLIGHTS, MANDATORY_COLUMNS
 from flightlake.session import build_session
 from flightlake.sources import catalog, csv
 from flightlake.sources.jdbc import Database
@@ -121,6 +122,20 @@ def train(lake: Lake, args: Namespace) -> DataFrame:
     return lake.read("models", f"{args.name}_quality")
 
 
+def predict(lake: Lake, args: Namespace) -> DataFrame:
+    """Apply a trained model to the flights in CSV files, whose outcome columns may be missing."""
+    reader = csv.HeaderReader(csv.read_lines(lake.spark, args.flights), FLIGHTS)
+    kind = flight_models.MODELS[args.name]
+    scored = flight_models.score(kind, clean_flights(reader.rows()), lake)
+    return scored.select(*FLIGHT_KEY, scored.columns[-1])
+
+
+def forecast_day(lake: Lake, args: Namespace) -> DataFrame:
+    """Show the share of late departures to expect at each airport on a day, the worst first."""
+    expected = forecast.forecast_day(lake.read("cleaned", "flights"), args.day)
+    return expected.orderBy("forecast_share", ascending=False)
+
+
 def export(lake: Lake, args: Namespace) -> None:
     """Replace database tables named <layer>_<table> with the tables of the given layers."""
     catalog.export_tables(lake, args.layers, _database(lake, args))
@@ -257,6 +272,8 @@ def build_parser() -> ArgumentParser:
     parser.add_argument(
         "--first-test-day", type=date.fromisoformat, default=flight_models.FIRST_TEST_DAY
     )
+    command(predict, _delivery_options).add_argument("name", choices=flight_models.MODELS)
+    command(forecast_day).add_argument("day", type=date.fromisoformat)
 
     command(export, _database_options).add_argument("layers", metavar="LAYER", nargs="+")
     command(tables)

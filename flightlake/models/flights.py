@@ -26,6 +26,7 @@ from flightlake.functions.numbers import clip
 from flightlake.operators.counts import group_count
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.measures import is_late, operated
+from flightlake.schemas import FLIGHT_KEY
 from flightlake.sources import files
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import materialize, small_table
@@ -33,7 +34,6 @@ from flightlake.sources.workspace import materialize, small_table
 log = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2015, 10, 1)
-IDENTITY = ("flight_date", "airline", "flight_number", "origin_airport")
 
 HASH_BUCKETS = 2**14
 MAX_ITERATIONS = 25
@@ -71,7 +71,7 @@ class Classifier:
 
     def test(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         predicted = self.predict(model, self.labelled(flights))
-        return predicted.select(*IDENTITY, self.outcome, self.probability)
+        return predicted.select(*FLIGHT_KEY, self.outcome, self.probability)
 
     def quality(self, tested: DataFrame) -> dict[str, float | None]:
         label = F.col(self.outcome).cast("double").alias("label")
@@ -131,7 +131,7 @@ class ArrivalDelayRegression:
     def test(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         delays = ["departure_delay", "arrival_delay"]
         predicted = self.predict(model, operated(flights, *delays))
-        return predicted.select(*IDENTITY, *delays, "predicted_delay_min")
+        return predicted.select(*FLIGHT_KEY, *delays, "predicted_delay_min")
 
     def quality(self, tested: DataFrame) -> dict[str, float | None]:
         actual = F.col("arrival_delay").cast("double")
@@ -164,6 +164,12 @@ def train_and_test(
     return tested
 
 
+def score(kind: FlightModel, flights: DataFrame, lake: Lake) -> DataFrame:
+    """Replace ``models.<name>_scores`` with the cleaned ``flights`` and their predictions."""
+    scored = kind.predict(load_model(kind, lake), flights)
+    return lake.table("models", f"{kind.name}_scores").replace(scored)
+
+
 def _save_model(kind: FlightModel, model: PipelineModel, lake: Lake) -> None:
     """The version before stays in use until this one is whole."""
     folder, version = lake.path("models", kind.name), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

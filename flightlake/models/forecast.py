@@ -30,45 +30,63 @@ def daily_delay_forecast(
 ) -> DataFrame:
     """Each airport's late share on each day from ``first_test_day``, beside its forecast.
 
-    A forecast is the network's share so far, corrected by signals from strictly earlier days. The
-    weights of the signals are learnt before ``first_test_day``. The squared error, and that of a
+    The result is stored as ``models.daily_delay_predictions``. Its squared error, and that of a
     constant forecast, go to ``models.daily_delay_quality``.
     """
-    counts = materialize(
+    counts = materialize(_daily_counts(flights))
+    table = lake.table("models", f"{NAME}_predictions")
+    forecast = table.replace(_forecast(counts, first_test_day))
+    earlier = counts.where(F.col("flight_date") < F.lit(first_test_day))
+    constant = earlier.agg(F.try_divide(F.sum("late"), F.sum("flights"))).first()[0]
+
+    def error(guess: Column) -> Column:
+        squared = (F.col("late_share") - guess) ** 2
+        return F.try_divide(F.sum(squared * F.col("flights")), F.sum("flights"))
+
+    errors = forecast.agg(
+        error(F.col("forecast_share")).alias("squared_error"),
+        error(F.lit(constant).cast("double")).alias("error_of_constant"),
+    )
+    report_quality(lake, NAME, errors.first().asDict())
+    return forecast
+
+
+def forecast_day(flights: DataFrame, day: date) -> DataFrame:
+    """The late share to expect on ``day`` at each airport that had departures before it."""
+    history = materialize(_daily_counts(flights.where(F.col("flight_date") < F.lit(day))))
+    unknown = {"flight_date": F.lit(day), "flights": F.lit(0), "late": F.lit(0)}
+    ahead = history.select("origin_airport").distinct().withColumns(unknown)
+    return _forecast(history.unionByName(ahead), day).drop("flights", "late_share")
+
+
+def _daily_counts(flights: DataFrame) -> DataFrame:
+    return (
         operated(flights, "flight_date", "departure_delay")
         .groupBy("origin_airport", "flight_date")
         .agg(F.count("*").alias("flights"), F.count_if(is_late("departure_delay")).alias("late"))
     )
+
+
+def _forecast(counts: DataFrame, first_day: date) -> DataFrame:
+    """The network's share so far, corrected by signals from strictly earlier days.
+
+    The weights of the signals are learnt before ``first_day``, and applied from then on.
+    """
     days = materialize(_with_signals(counts))
     days = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(days)
-    is_earlier = F.col("flight_date") < F.lit(first_test_day)
-    earlier, later = days.where(is_earlier), days.where(~is_earlier)
-
+    is_earlier = F.col("flight_date") < F.lit(first_day)
     excess = F.col("late_share") - F.col("network_usual")
-    constant, varies = earlier.agg(
-        F.try_divide(F.sum("late"), F.sum("flights")), F.stddev_pop(excess) > 1e-6
-    ).first()
-    if varies:
+    earlier, later = days.where(is_earlier).withColumn("label", excess), days.where(~is_earlier)
+    if earlier.agg(F.stddev_pop("label") > 1e-6).first()[0]:
         learner = LinearRegression(weightCol="flights", fitIntercept=False, regParam=1e-4)
-        corrected = learner.fit(earlier.withColumn("label", excess)).transform(later)
+        corrected = learner.fit(earlier).transform(later)
     else:
         corrected = later.withColumn("prediction", F.lit(0.0))
     share = clip(F.col("network_usual") + F.col("prediction"), 0.0, 1.0)
-    forecast = corrected.select(
+    return corrected.select(
         "origin_airport", "flight_date", "flights", "late_share", share.alias("forecast_share")
     )
 
-    def error(guess: Column) -> Column:
-        squared = (F.col("late_share") - guess) ** 2
-        return F.try_divide(F.sum(squared * F.col("flights")), F.sum("flights"))
-
-    errors = forecast.agg(
-        error(F.col("forecast_share")).alias("squared_error"),
-        error(F.lit(constant).cast("double")).alias("error_of_constant"),
-    )
-    report_quality(lake, NAME, errors.first().asDict())
-    return forecast
-
 
 def _with_signals(counts: DataFrame) -> DataFrame:
     """Windows hold one row per day, so they are bounded by the calendar."""
@@ -88,7 +106,7 @@ def _with_signals(counts: DataFrame) -> DataFrame:
     own = _share(_earlier(airport), usual)
     return counts.join(network, "flight_date").withColumns(
         {
-            "late_share": F.col("late") / F.col("flights"),
+            "late_share": F.try_divide("late", "flights"),
             "airport_usual": own - usual,
             "airport_recent": _share(_earlier(airport, days=2), own) - own,
         }

@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,10 @@ class Table:
     spark: SparkSession
     path: str
 
+    def beside(self, purpose: str) -> "Table":
+        """A helper table that belongs to this one. The lake does not list it."""
+        return Table(self.spark, f"{self.path}.{purpose}")
+
     def is_complete(self) -> bool:
         return self._manifest().get("complete", False)
 
@@ -137,7 +141,7 @@ class RunningTable:
 
     @property
     def stage(self) -> Table:
-        return replace(self.table, path=f"{self.table.path}.stage")
+        return self.table.beside("stage")
 
     def current(self) -> DataFrame | None:
         """The table after its last staged batch; None before the first."""

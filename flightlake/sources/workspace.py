@@ -5,7 +5,8 @@ Results are read lazily, so nothing is removed here: give that folder an expiry
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -42,6 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for a ``with`` block. It keeps its lineage, and leaves no files behind."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint one step of an iteration, so that a lost executor repeats no earlier step."""
     spark = df.sparkSession

@@ -4,6 +4,8 @@ Spark's watermark moves once per batch and for all partitions together, so what
 on where batches happen to end. Here lateness depends only on a partition's own earlier reports.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from flightlake.operators.sequences import with_earlier_max
 from flightlake.plans.measures import is_cancelled, is_operated
 from flightlake.schemas import FLIGHT_KEY, OUTCOME
 from flightlake.sources.tables import Lake, RunningTable
-from flightlake.sources.workspace import materialize
+from flightlake.sources.workspace import cached
 from flightlake.streaming.reports import timed_reports
 from flightlake.streaming.runs import for_each_batch, live_table
 
@@ -28,28 +30,25 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
     """Keep ``live.daily_figures``, and append the late reports to ``live.late_reports``.
 
     A report is late if it is due more than ``grace_minutes`` before an earlier report of its
-    partition. It is set aside with its flight, its outcome and its place in the topic. The table
-    has a row per partition and day, and so also holds how far each partition has come; the
-    result adds up the partitions.
+    partition. It is set aside with its flight, its outcome and its place in the topic. The state
+    has a row per partition and day, and so also holds how far each partition has come.
     """
     table, side_table = live_table(lake, "daily_figures"), live_table(lake, "late_reports")
+    state = RunningTable(table.beside("state"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        def totalled(stored: DataFrame | None) -> DataFrame:
-            checked = _mark_late(materialize(batch), stored, grace_minutes)
-            late = checked.where("is_late").drop("is_late")
-            side_table.replace_touched(late.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-            days = _daily_totals(checked)
-            return days if stored is None else _merge(days.unionByName(stored))
+    def totalled(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
+        checked = _mark_late(batch, stored, grace_minutes)
+        late = checked.where("is_late").drop("is_late")
+        side_table.replace_touched(late.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        days = _daily_totals(checked)
+        return days if stored is None else _merge(days.unionByName(stored))
 
-        RunningTable(table).apply(batch_id, totalled)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            state.apply(batch_id, partial(totalled, batch, batch_id))
+        table.replace(_daily_figures(state.current()))
 
-    stored = for_each_batch(timed_reports(messages, FLIGHT_KEY + OUTCOME), table, store)
-    return (
-        stored.groupBy("flight_date")
-        .agg(*add_up(*COUNTS, *DELAY))
-        .select("flight_date", *COUNTS, F.try_divide(*DELAY).alias("avg_arrival_delay_min"))
-    )
+    return for_each_batch(timed_reports(messages, FLIGHT_KEY + OUTCOME), table, store)
 
 
 def _mark_late(reports: DataFrame, stored: DataFrame | None, grace_minutes: int) -> DataFrame:
@@ -78,3 +77,11 @@ def _merge(days: DataFrame) -> DataFrame:
     return days.groupBy("msg_partition", "flight_date").agg(
         F.max("last_due").alias("last_due"), *add_up(*COUNTS, *DELAY)
     )
+
+
+def _daily_figures(days: DataFrame) -> DataFrame:
+    return (
+        days.groupBy("flight_date")
+        .agg(*add_up(*COUNTS, *DELAY))
+        .select("flight_date", *COUNTS, F.try_divide(*DELAY).alias("avg_arrival_delay_min"))
+    )

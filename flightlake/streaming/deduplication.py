@@ -10,7 +10,7 @@ from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS
 from flightlake.schemas import FLIGHTS
 from flightlake.sources.tables import Lake
-from flightlake.sources.workspace import materialize
+from flightlake.sources.workspace import cached
 from flightlake.streaming.reports import flight_reports
 from flightlake.streaming.runs import for_each_batch, in_partitions_of, live_table
 
@@ -28,7 +28,8 @@ def keep_distinct_flights(
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         if table.is_complete():
-            table.append(_unseen(materialize(batch.distinct()), table.read()))
+            with cached(batch.distinct()) as arrived:
+                table.append(_unseen(arrived, table.read()))
         else:
             table.replace(batch.distinct(), ["period"])
 

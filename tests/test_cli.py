@@ -46,6 +46,7 @@ def test_every_analysis_runs_on_the_stored_layer(refreshed):
         (["gate"], "published"),
         (["facts"], "great_circle_miles"),
         (["train", "daily_delay"], "error_of_constant"),
+        (["forecast-day", "2016-01-03"], "2016-01-03"),
     ],
 )
 def test_commands_show_their_result(refreshed, capsys, words, shown):
@@ -53,6 +54,17 @@ def test_commands_show_their_result(refreshed, capsys, words, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_trained_model_scores_a_bare_schedule(refreshed, tmp_path):
+    schedule = tmp_path / "schedule.csv"
+    header = "YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT"
+    schedule.write_text(f"{header}\n2016,5,1,AA,HUB,AAA")
+    predict = ["predict", "late_arrival", "--flights", str(schedule)]
+    assert run(refreshed, *predict) == 1
+    assert run(refreshed, "train", "late_arrival") == run(refreshed, *predict) == 0
+    [scored] = refreshed.read("models", "late_arrival_scores").collect()
+    assert 0 < scored.late_probability < 1
+
+
 def test_a_backfill_preview_changes_nothing(refreshed, tmp_path):
     def february() -> int:
         return refreshed.read("cleaned", "flights").where("year = 2015 AND month = 2").count()

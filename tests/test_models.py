@@ -87,6 +87,14 @@ def test_forecast_beats_a_constant_and_cannot_see_ahead(lake, flights):
     assert not unchanged[days.flight_date > storm].all()
 
 
+def test_looking_ahead_gives_the_forecast_that_was_tested(lake, flights):
+    day, columns = date(2015, 11, 2), ["origin_airport", "forecast_share"]
+    tested = forecast.daily_delay_forecast(flights, lake, day).where(F.col("flight_date") == day)
+    expected = dict(tested.select(*columns).collect())
+    ahead = dict(forecast.forecast_day(flights, day).select(*columns).collect())
+    assert expected and {airport: ahead[airport] for airport in expected} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("history", [[], [flight()]])
 def test_forecast_needs_no_history(spark, lake, history):
     [day] = forecast.daily_delay_forecast(cleaned(spark, [*history, UNSEEN]), lake).collect()
