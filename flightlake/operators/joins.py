@@ -9,18 +9,23 @@ from flightlake.functions.aggregates import total
 from flightlake.operators.columns import project_rename
 from flightlake.operators.filters import all_of
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# Enough for a row per file of a source with a million files.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``df`` and mark it for broadcast only if it is within ``max_bytes``.
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df``, measured as JSON text, may be broadcast. This computes it once more."""
+    return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if it ``is_small``.
 
     Spark's own estimate of a filtered or aggregated table is often that of its whole input, so
     it would shuffle the large side before finding out. Above the limit the join stays a shuffle
-    join, whose hot keys adaptive execution splits. Measuring computes ``df`` once more.
+    join, whose hot keys adaptive execution splits.
     """
-    size = df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def join_labels(

@@ -148,23 +148,30 @@ class HeaderReader:
     An empty field is ''; a name that the header lacks or the line does not reach is null. Of a
     name that stands twice, the last counts. Empty and wrongly quoted lines are left out, as are
     files without a readable header.
+
+    Many files share a few headers, so each file carries only a short name for its ``layout``.
     """
 
     def __init__(self, lines: DataFrame, dataset: Dataset):
+        first_lines = lines.where(is_header() & _is_readable())
+        headers = materialize(first_lines.withColumn("layout", F.sha1("line_text")))
         names = F.array_distinct("header")
         layouts = (
-            lines.where(is_header() & _is_readable())
+            headers.select("layout", "line_text")
+            .distinct()
             .withColumn("header", _fields())
             .select(
-                "file_name",
+                "layout",
                 F.transform(F.lit(dataset.field_names), _last_position).alias("column_positions"),
                 names.alias("names"),
                 F.transform(names, _last_position).alias("name_positions"),
                 (F.size(names) == F.size("header")).alias("names_differ"),
             )
         )
+        layout_of_file = broadcast_if_small(headers.select("file_name", "layout"))
         self.dataset = dataset
-        self._lines = lines.join(broadcast_if_small(materialize(layouts)), "file_name", "left")
+        self._lines = lines.join(layout_of_file, "file_name", "left")
+        self._layouts = broadcast_if_small(layouts)
 
     def rows(self) -> DataFrame:
         """The dataset's text columns."""
@@ -182,7 +189,7 @@ class HeaderReader:
 
     def unread_lines(self) -> DataFrame:
         """The lines that are left out, empty ones aside, with a ``reason``."""
-        reason = F.when(~_is_readable(), "bad_quote").when(F.col("names").isNull(), "no_header")
+        reason = F.when(~_is_readable(), "bad_quote").when(F.col("layout").isNull(), "no_header")
         return (
             self._lines.where(F.col("line_text") != "")
             .select(*LINE_SCHEMA.names, reason.alias("reason"))
@@ -190,7 +197,7 @@ class HeaderReader:
         )
 
     def _split_lines(self) -> DataFrame:
-        data = self._lines.where(~is_header() & _is_readable() & F.col("names_differ").isNotNull())
+        data = self._lines.where(~is_header() & _is_readable()).join(self._layouts, "layout")
         return evaluate_once(data, "fields", _fields())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flightlake.operators.joins import broadcast_if_small
+from flightlake.operators.joins import is_small
 from flightlake.sources import files
 from flightlake.sources.tables import START, Lake, RunningTable, Table
 
@@ -92,11 +92,13 @@ def fold(
         def merged(stored: DataFrame | None) -> DataFrame:
             if stored is None:
                 return changes
-            changed_keys = broadcast_if_small(changes.persist().select(*keys))
+            changed_keys = changes.persist().select(*keys)
             if partition:
                 stored = in_partitions_of(stored, changes, partition)
-            touched = stored.join(changed_keys, list(keys), "left_semi")
-            untouched = stored.join(changed_keys, list(keys), "left_anti")
+            if not is_small(changed_keys):
+                return combine(stored.unionByName(changes))
+            touched = stored.join(F.broadcast(changed_keys), list(keys), "left_semi")
+            untouched = stored.join(F.broadcast(changed_keys), list(keys), "left_anti")
             return combine(touched.unionByName(changes)).unionByName(untouched)
 
         try:

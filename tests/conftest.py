@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flightlake.session import build_session
+from flightlake.session import build_session, setting
 from flightlake.sources.tables import Lake
 from tests import odd_tables
 
@@ -31,6 +31,14 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes every table count as too large to broadcast."""
+    monkeypatch.setattr("flightlake.operators.joins.MAX_BROADCAST_BYTES", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A year of about 20,000 flights."""

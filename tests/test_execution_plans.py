@@ -55,11 +55,12 @@ def test_flights_are_scanned_once_narrowly_and_never_paired(spark, odd_dir, expl
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
-def test_only_a_measured_small_table_is_broadcast(spark, explain):
+def test_only_a_measured_small_table_is_broadcast(spark, explain, monkeypatch):
     rows = spark.range(100)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "BroadcastHashJoin" in explain(rows.join(broadcast_if_small(rows), "id"))
-        assert "Broadcast" not in explain(rows.join(broadcast_if_small(rows, max_bytes=99), "id"))
+        monkeypatch.setattr("flightlake.operators.joins.MAX_BROADCAST_BYTES", 99)
+        assert "Broadcast" not in explain(rows.join(broadcast_if_small(rows), "id"))
 
 
 def test_silver_is_labelled_without_a_shuffle_by_carrier_or_airport(spark, odd_dir, explain):

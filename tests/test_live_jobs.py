@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from flightlake.jobs.batch import BatchJob
 from flightlake.jobs.live import LIVE_JOBS
@@ -36,9 +37,10 @@ def forget_commit(lake: Lake, name: str, batch_id: int) -> None:
         checksum.unlink()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_batches_and_restarts_do_not_matter(spark, lake, tmp_path, odd_dir, name):
-    folder = DataFolder(spark, odd_dir)
+def run_in_three_batches(name: str, lake: Lake, tmp_path: Path, data_dir: str) -> DataFrame:
+    """Each batch is a run of its own, and the first two come twice."""
+    spark = lake.spark
+    folder = DataFolder(spark, data_dir)
     if name == "airline_kpis":
         BatchJob(lake).clean_airlines(folder.raw(AIRLINES))
     if name == "current_flights":
@@ -52,6 +54,18 @@ def test_batches_and_restarts_do_not_matter(spark, lake, tmp_path, odd_dir, name
         result = LIVE_JOBS[name](topics, lake)
         if batch_id < 2:
             forget_commit(lake, name, batch_id)
+    return result
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_batches_and_restarts_do_not_matter(lake, tmp_path, odd_dir, name):
+    result = run_in_three_batches(name, lake, tmp_path, odd_dir)
+    assert_matches_sql(result, statement(STATEMENTS[name]), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["current_flights", "distinct_flights"])
+def test_batches_may_be_too_large_to_broadcast(lake, tmp_path, odd_dir, no_broadcasts, name):
+    result = run_in_three_batches(name, lake, tmp_path, odd_dir)
     assert_matches_sql(result, statement(STATEMENTS[name]), odd_dir)
 
 

@@ -23,3 +23,11 @@ def test_query_matches_its_statement(spark, data_dir, odd_dir, empty_dir, name):
         assert_matches_sql(QUERIES[name](spark, folder), statements.statement(name), folder)
 
     run_together(spark, [partial(compare, folder) for folder in (data_dir, odd_dir, empty_dir)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["read_flights_by_header", "bronze_to_silver", "flight_fact_table", "monthly_quality_gate"],
+)
+def test_result_is_the_same_if_nothing_can_be_broadcast(spark, odd_dir, no_broadcasts, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statements.statement(name), odd_dir)
