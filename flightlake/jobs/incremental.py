@@ -124,7 +124,8 @@ class IncrementalAirportGold:
 def deliver_to_lake(lake: Lake, lines: DataFrame) -> DataFrame:
     """Add CSV files to the gold airport table, on top of the lake's cleaned flights.
 
-    Once those have been refreshed or backfilled, earlier deliveries are taken to be part of them.
+    Deliver only files whose flights the cleaned table does not hold. Once that table has been
+    refreshed or backfilled the ledger starts anew, and such files must be delivered again.
     """
     flights = lake.table("cleaned", FLIGHTS.name)
     job = IncrementalAirportGold(lake, lake.read("cleaned", AIRPORTS.name), flights.version())

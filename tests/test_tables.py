@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightlake.errors import ForeignFolderError, IncompleteTableError, OutOfStepError, SetupError
@@ -128,6 +129,21 @@ def test_a_database_returns_every_value_unchanged(spark):
     assert bag(database.read("things", split_by=("day", 1, 31))) == Counter(rows)
 
 
+def test_a_database_write_is_repeated_if_rows_were_doubled(spark, monkeypatch):
+    write, doubled = DataFrameWriter.jdbc, []
+
+    def commit_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not doubled:
+            doubled.append(table)
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_twice_at_first)
+    database = Database.embedded(spark)
+    database.replace("things", parts(spark, (1, 10)))
+    assert doubled and database.read("things").collect() == [(1, 10)]
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     [file] = workspace.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

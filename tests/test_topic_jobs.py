@@ -1,9 +1,11 @@
 """Publishing, bronze and silver across repeated runs. The unreadable messages are made up."""
 
 from collections import Counter
+from datetime import datetime
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake.errors import MissingSourceError
 from flightlake.jobs import topics as jobs
@@ -12,6 +14,7 @@ from flightlake.queries.topics import broker_topic_exchange, publish_topics
 from flightlake.schemas import DATASETS, FLIGHTS
 from flightlake.sources.jdbc import Database
 from flightlake.sources.topics import FolderTopics, KafkaTopics
+from flightlake.sources.workspace import small_table
 from flightlake.streaming.bronze import Bronze
 from flightlake.streaming.dead_letters import collect_dead_letters
 from tests.rows import as_json, bag, flight, leave_uncommitted, messages, write_sources
@@ -118,6 +121,18 @@ def test_kafka_is_read_from_the_earliest_offset_and_past_losses():
     }
 
 
+def test_kafka_records_become_messages(spark):
+    schema = "key binary, value binary, topic string, partition int, offset long"
+    record = small_table(spark, [(b"7", b"{}", "flights", 2, 40)], schema)
+    session = MagicMock()
+    session.read.format().options().load.return_value = record.withColumn(
+        "timestamp", F.lit("2015-01-02 03:04").cast("timestamp")
+    )
+    found = KafkaTopics(session, "broker.invalid:9092").read(FLIGHTS)
+    assert found.dtypes == messages(spark, []).dtypes
+    assert found.collect() == [(40, 2, datetime(2015, 1, 2, 3, 4), b"7", b"{}")]
+
+
 def test_kafka_writes_wait_for_all_replicas(spark):
     outgoing = MagicMock()
     KafkaTopics(spark, "broker.invalid:9092").publish(FLIGHTS, outgoing)
