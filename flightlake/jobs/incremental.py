@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.errors import IncompleteTableError
 from flightlake.functions.aggregates import total
+from flightlake.functions.numbers import parse_int
 from flightlake.operators.columns import spread_rows
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans import gold
@@ -31,8 +32,10 @@ def backfill_month(lake: Lake, lines: DataFrame, year: int, month: int) -> DataF
     """Replace one month of the stored cleaned flights with that month's rows in the CSV ``lines``.
 
     No other month is read or rewritten. If the lines have no such rows, the month ends up empty.
+    The delivery is read to its end before the stored month is touched.
     """
-    rows = _cleaned(lines).where(_in_month(year, month))
+    in_month = (parse_int(F.col("year")) == year) & (parse_int(F.col("month")) == month)
+    rows = clean_flights(materialize(csv.load_by_position(lines, FLIGHTS).where(in_month)))
     table = lake.table("cleaned", FLIGHTS.name)
     return table.replace_partition(rows, {"year": year, "month": month})
 

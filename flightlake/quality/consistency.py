@@ -96,7 +96,7 @@ def flow_reconciliation(raw_flights: DataFrame) -> DataFrame:
             conditional_avg("arrival_delay", flown).alias(f"{name}_arrival_delay_min"),
         )
 
-    bronze = to_bronze_types(raw_flights.fillna(""), FLIGHTS)
+    bronze = to_bronze_types(raw_flights, FLIGHTS).fillna("")
     silver = drop_incomplete(bronze, ["year", "month", "day"]).distinct()
     flag = F.col("cancelled")
     batch = side(clean_flights(raw_flights), "batch", is_cancelled(), is_operated())

@@ -52,14 +52,11 @@ def decode_text(
         STRICT_JSON,
     )
     record = F.when(F.get("_pair", 1)[END_MARK].isNotNull(), F.get("_pair", 0))
+    fields = F.inline_outer(F.array(record)).alias(*columns, END_MARK)
     return (
         evaluate_once(messages, "_pair", pair)
-        .withColumn("_record", record)
-        .selectExpr(
-            *messages.columns,
-            "_record IS NOT NULL AS is_object",
-            *(f"_record.{name.upper()} AS {name}" for name in columns),
-        )
+        .select(*messages.columns, record.isNotNull().alias("is_object"), fields)
+        .drop(END_MARK)
     )
 
 

@@ -76,6 +76,7 @@ def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, e
         csv.load_by_position(folder.lines(FLIGHTS), FLIGHTS),
         cleaning.clean_flights(folder.raw(FLIGHTS)),
         decode_typed(messages, FLIGHTS),
+        flight_reports(messages, FLIGHTS.columns),
         flight_reports(messages, FLIGHTS.columns).select(*cleaning.CLEANED_COLUMNS),
     ]
     assert not any("Exchange" in explain(step) for step in steps)
