@@ -64,6 +64,16 @@ def map_batches(
     return map_tasks(df, lambda batches: map(step, batches), schema)
 
 
+def on_texts(docs: DataFrame, step: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column for ``docs``: ``step`` applied to Arrow batches of its whole ``text``."""
+
+    def apply(batch_texts: pa.Array) -> pa.Array:
+        return step(batch_texts)
+
+    limit_arrow_batches(docs.sparkSession)
+    return F.arrow_udf(apply, result_type)(whole_text("text"))
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that made it."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -78,9 +88,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of ``key`` and so the same in every run."""
-    return df.orderBy(F.xxhash64(key), key).limit(most)
+def sample_rows(df: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of the first column and so the same in every run.
+
+    A filter comes first; a top-k alone would send ``most`` rows from every partition to one place.
+    """
+    ticket = F.xxhash64(df.columns[0]) / 2.0**64 + 0.5
+    share = (1.1 * most + 100) / max(df.count(), 1)
+    return df.where(ticket <= share).orderBy(ticket).limit(most)
 
 
 def block_count(rows: Column, block_rows: int) -> Column:

@@ -1,15 +1,46 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, jaccard
+from flightlake.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    licenses,
+    main_text,
+    neighbours,
+    personal_data,
+    pseudo_likelihood,
+    toxicity,
+    urls,
+)
+from flightlake.llm.license_texts import COMMON_NAMES
+from flightlake.sources.workspace import small_table
+
+# The crawl policy: verdict, host and path.
+SITE_POLICY = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80 % similarity of five-word shingles."""
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("n_rows")
@@ -25,3 +56,86 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences. The base columns cover the four common names, word for word."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("matches", lambda match: match["template"] < len(COMMON_NAMES))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return scanned.select(
+        *("doc_id", "n_words"),
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether and where it holds a passage of the benchmark."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return pseudo_likelihood.score_likelihood(docs, pseudo_likelihood.train_language_model(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.98."""
+    return neighbours.embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the clutter around and within it."""
+    trees = main_text.train_extractor(main_text.generated_examples(spark))
+    extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"), trees)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data. The counts and the digest cover the kinds of fixed form."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_entity_model(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(listed(F.filter("spans", personal_data.has_fixed_form)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's URL under the ``SITE_POLICY``, or else under the patterns of unwanted sites."""
+    policy = small_table(spark, SITE_POLICY, "verdict string, host string, path string")
+    rules = urls.site_rules(policy).unionByName(urls.unwanted_rules(spark))
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), rules).select(
+        "page_id", "host", "path", F.col("site_rule").alias("rule"), "verdict", "pattern_rule"
+    )

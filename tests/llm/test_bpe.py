@@ -33,7 +33,7 @@ def expected_ids():
 
 def awkward_texts() -> list[str | None]:
     random = Random(0)
-    parts = [*"   \n\t\r\0\x1c\x85\xa0 　​'aeé1٣!-日本😀́«", "'s", "'ll", "the"]
+    parts = [*"   \n\t\r\0\x1c\x85\xa0\u2003\u3000\u200b'aeé1٣!-日本😀\u0301«", "'s", "'ll", "the"]
     texts = [None, "", " ", "a ", " a", "<|endoftext|>", "a" * 5_000, prose(random, 20_000)]
     texts += ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(2_000)]
     characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
