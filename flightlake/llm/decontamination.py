@@ -45,7 +45,7 @@ def benchmark_overlaps(
     """
     if min_item_words < SEED_WORDS:
         raise ValueError(f"An item needs at least {SEED_WORDS} words to have a seed")
-    doc_seeds = _seeds(docs.select(row_key().alias("document"), _words().alias("words")))
+    doc_seeds = _seeds(docs.select(row_key().alias("document"), lower_case_words().alias("words")))
     blocks = _blocks(store(_passages(benchmark, min_item_words)), block_words)
     found = reduce(DataFrame.union, (store(_verified(doc_seeds, block)) for block in blocks))
     overlaps = found.groupBy("document", "item_id", "diagonal").agg(
@@ -84,13 +84,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return docs.join(broadcast_if_few(keys), row_key() == keys["document"], "left_anti")
 
 
-def _words() -> Column:
+def lower_case_words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text("text")), F.lit(WORD), 0)
 
 
 def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
     """The items in short pieces that overlap so far that every window lies within one."""
-    items = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
+    items = benchmark.groupBy(lower_case_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     last = F.greatest(F.size("words") - WINDOW, F.lit(0))
     offsets = F.explode(F.sequence(F.lit(0), last, F.lit(PASSAGE_STRIDE)))
     pieces = items.where(F.size("words") >= min_item_words).withColumn("offset", offsets)

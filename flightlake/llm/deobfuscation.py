@@ -63,7 +63,7 @@ class CharacterModel:
         readings = {}
         for first in range(0, len(distinct), _PIECES_AT_ONCE):
             pieces = distinct[first : first + _PIECES_AT_ONCE]
-            readings |= zip(pieces, self._viterbi(pieces), strict=True)
+            readings |= zip(pieces, self.viterbi(pieces), strict=True)
 
         restored, firsts = [], np.searchsorted(starts, text_bounds).tolist()
         for (at, text_end), (first, last) in zip(pairwise(text_bounds), pairwise(firsts)):
@@ -74,10 +74,10 @@ class CharacterModel:
             restored.append("".join(parts) + joined[at : text_end - 1])
         return pa.array(restored, pa.string())
 
-    def _viterbi(self, pieces: list[str]) -> list[str]:
+    def viterbi(self, pieces: list[str]) -> list[str]:
         """Decode all ``pieces`` side by side. A line end after each merges its paths into one."""
         bounds = strings.bounds_of([len(piece) + 1 for piece in pieces])
-        outputs, arc_costs = _lattice(_code_points("\n".join(pieces) + "\n"))
+        outputs, arc_costs = lattice("\n".join(pieces) + "\n")
         at, state, cost = bounds[:-1], np.zeros(len(pieces), np.int64), np.zeros(len(pieces))
         alive, steps = np.arange(len(pieces)), []
         while len(alive):
@@ -129,7 +129,7 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return docs.select("doc_id", on_texts(docs, model.restore, "string").alias("text"))
 
 
-def _symbol(character: str) -> int:
+def symbol_of(character: str) -> int:
     if character in ascii_lowercase:
         return 1 + ascii_lowercase.index(character)
     if character.isspace():
@@ -148,7 +148,7 @@ def _letter_table() -> np.ndarray:
     return table
 
 
-_SYMBOLS = np.array([_symbol(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
+_SYMBOLS = np.array([symbol_of(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
 _LETTERS = _letter_table()
 _LATIN, _LETTER, _DISGUISE, _CLOSING, _SPACER, _BLANK = (1 << bit for bit in range(6))
 _TRAITS = (
@@ -230,8 +230,9 @@ def _ambiguous_stretches(codes: np.ndarray) -> tuple[list[int], list[int]]:
     return starts.tolist(), np.minimum(starts + _PIECE_CHARACTERS, ends[stretch]).tolist()
 
 
-def _lattice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
     """For each character, what its arcs write and cost. An arc that is absent costs infinity."""
+    codes = _code_points(text)
     marks, letters = _Marks(codes), _lookup(_LETTERS, codes)
     dropping = np.select(
         [marks.gap, marks.in_run, marks.spacer, marks.repeat],

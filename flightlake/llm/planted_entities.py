@@ -51,7 +51,9 @@ _FILLER = "the of and to a in is that it was for on with as by at from this be a
 def planted_example(passage: str, seed: int) -> tuple[str, list[Span]]:
     """``passage`` with entities, their later mentions and decoys put in, and the entities' spans."""
     random = Random(seed)
-    pieces = [("{}", word, None) for word in passage.split() or random.choices(_FILLER, k=30)]
+    # A long word with digits may be a real secret, which would count as an example of none.
+    words = [word for word in passage.split() if len(word) < 12 or not set(word) & set(digits)]
+    pieces = [("{}", word, None) for word in words or random.choices(_FILLER, k=30)]
 
     def plant(frames: Sequence[str], value: str, kind: str | None) -> None:
         frame = random.choice(frames)
@@ -66,7 +68,7 @@ def planted_example(passage: str, seed: int) -> tuple[str, list[Span]]:
             kind = "name"
         value, label = _VALUES[kind](random), kind if is_entity else None
         plant(CUES[kind] if is_entity else DECOYS, value, label)
-        for _ in range(random.choice([0, 0, 1, 2])):
+        for _ in range(random.choice([0, 0, 0, 1, 2, 6])):
             plant(DECOYS, random.choice([value, *value.split()]) if kind == "name" else value, label)
     plant(DECOYS, _fill(random, random.choice(["#", "##", "###", "####", "####-##-##"])), None)
     if random.random() < 0.1:
@@ -106,8 +108,8 @@ def _secret(random: Random) -> str:
 
 def _issued_key(random: Random) -> str:
     prefix = random.choice(KEY_PREFIXES)
-    alphabet, size = (ascii_uppercase, 15) if prefix.isupper() else (ascii_letters, 31)
-    return prefix + "".join(random.choices(alphabet + digits, k=size)) + random.choice(digits)
+    alphabet, size = (ascii_uppercase, 16) if prefix.isupper() else (ascii_letters + digits, 32)
+    return prefix + "".join(random.choices(alphabet + digits * random.randrange(2), k=size))
 
 
 def _account(random: Random) -> str:

@@ -1,20 +1,21 @@
 """A skip-chain conditional random field for entities in text (Sutton and McCallum, 2004).
 
-Chain edges join neighbouring tokens. Skip edges join each token to the next similar one in its
-document, however far away: one that is equal but for case and signs. Loopy belief propagation over
-both lets one clear mention, such as "Dr. Okafor", label the mentions that have no cue of their own.
-
-Only tokens that could be part of an entity are variables: those with a capital or a digit, and the
-value after ``:`` or ``=``. All tokens are evidence, but only cues can speak for an entity; the
-other features and all edges can only speak against. So a text without a cue has no entity, however
-unlike the training texts it is. Similar tokens share the evidence against them, which keeps many
-plain mentions from outvoting one cue.
+Chain edges join neighbouring tokens. Skip edges join the tokens of a document that are equal but
+for case and signs, however far apart; they form a binary tree, so n mentions need n - 1 edges and
+hear of each other within 2 log n steps. Loopy belief propagation over both lets one clear mention,
+such as "Dr. Okafor", label the mentions that have no cue of their own.
+
+All tokens are evidence, but only cues can speak for an entity; the other features and the edges
+can only speak against. So the variables are the tokens near a cue that could be part of an entity,
+and those similar to them. A text without a cue has no entity, however unlike the training texts it
+is. Similar tokens share the evidence against them, which keeps many plain mentions from outvoting
+one cue.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ N_WORDS, N_PREFIXES = 600, 16
 L2_PENALTY = 0.05
 # Propagation ends when no message moves by this much. On a loop it need not settle at all, and
 # then ends with the beliefs that it has.
-TOLERANCE, MAX_SWEEPS = 0.05, 50
+TOLERANCE, MAX_SWEEPS = 0.05, 100
 
 _PUNCTUATION = ".,;:!?\"'()[]{}<>=|"
 _TOKEN_KINDS = strings.byte_kinds(punctuation=_PUNCTUATION)
@@ -48,10 +49,12 @@ _BYTE_TRAITS = bytes(_TRAITS.get(byte, 0) for byte in range(256))
 _LENGTH_LIMITS = (1, 2, 3, 4, 5, 8, 11, 15, 24)
 # No feature has more values than this.
 _FEATURE_VALUES = 1024
+# The first features are the words nearby and the token's own prefix.
+_N_LEXICAL = len(WORD_SHIFTS) + 1
 
 
-class _Field:
-    """The variables of a batch of texts, with the edges between them."""
+class _Candidates:
+    """The tokens of a batch that have a capital or a digit, or that follow ``:`` or ``=``."""
 
     def __init__(self, texts: pa.Array):
         self.texts, self.tokens = texts, strings.tokenize(texts, _TOKEN_KINDS)
@@ -72,14 +75,21 @@ class _Field:
         # A form that the document also has as a plain word is a common word, and gets no skip edge.
         plain, own = np.sort(np.append(forms[~is_open], 2**62)), forms[self.at]
         self.is_common = plain[np.searchsorted(plain, own)] == own
-        order = np.flatnonzero(~self.is_common)
-        order = order[np.argsort(own[order], kind="stable")]
-        mentions = np.unique(own[order], return_counts=True)[1]
-        self.shares = np.ones(len(own), np.float32)
-        self.shares[order] = np.repeat(1 / mentions, mentions)
-        similar = np.flatnonzero(np.diff(own[order]) == 0)
-        chain = np.flatnonzero((np.diff(self.at) == 1) & (np.diff(self.rows[self.at]) == 0))
-        self.edges = [(chain, chain + 1), (order[similar], order[similar + 1])]
+        self.groups = np.where(self.is_common, -1 - self.at, own)
+
+    def around_cues(self, features: np.ndarray, is_cue: np.ndarray) -> "_Field":
+        """The field of the groups of similar candidates in which one has a cue."""
+        kept = np.isin(self.groups, self.groups[is_cue[features].any(axis=0)])
+        at, groups, features = self.at[kept], self.groups[kept], features[:, kept]
+        chain = np.flatnonzero((np.diff(at) == 1) & (np.diff(self.rows[at]) == 0))
+        order = np.argsort(groups, kind="stable")
+        first = np.searchsorted(groups[order], groups[order])
+        later = np.flatnonzero(first < np.arange(len(order)))
+        skips = order[(first[later] + later - 1) // 2], order[later]
+        _, group, mentions = np.unique(groups, return_inverse=True, return_counts=True)
+        strengths = np.where(is_cue[features], 1, 1 / mentions[group]).astype(np.float32)
+        edges = [(chain, chain + 1), skips]
+        return _Field(at, np.ascontiguousarray(features), np.ascontiguousarray(strengths), edges)
 
     def _forms(self) -> np.ndarray:
         """A number for each distinct token that similar tokens share."""
@@ -89,8 +99,8 @@ class _Field:
         return forms.dictionary_encode().indices.to_numpy()
 
     def prefixes(self) -> pa.Array:
-        """The first characters of long tokens with digits, as issuers mark their keys; else null."""
-        is_key = (self.shapes & _DIGIT != 0) & (self.lengths > 15)
+        """How a long token that is no word begins, as issuers mark their keys; else null."""
+        is_key = (self.shapes & (_LOWER | _DIGIT | _DASH) != _LOWER) & (self.lengths > 15)
         return pc.if_else(is_key, pc.utf8_slice_codeunits(self.lowered, 0, 3), None)
 
     def features(self, known_words: pa.Array, prefixes: pa.Array) -> np.ndarray:
@@ -112,17 +122,25 @@ class _Field:
         rows += [near(sized_shapes, 0), self.is_common]
         return np.stack(rows) + _FEATURE_VALUES * np.arange(len(rows))[:, None]
 
-    @cached_property
-    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each variable starts and ends within its text."""
+    def code_points(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens ``at`` start and end within their texts."""
         data, bounds = strings.utf8_bytes(self.texts)
-        following = np.flatnonzero(data & 0xC0 == 0x80)
-        starts = self.tokens.starts[self.at]
-        in_bytes = (bounds[self.rows[self.at]], starts, starts + self.lengths[self.tokens.codes[self.at]])
-        text, start, end = (at - np.searchsorted(following, at) for at in in_bytes)
+        following, starts = np.flatnonzero(data & 0xC0 == 0x80), self.tokens.starts[at]
+        in_bytes = bounds[self.rows[at]], starts, starts + self.lengths[self.tokens.codes[at]]
+        text, start, end = (byte - np.searchsorted(following, byte) for byte in in_bytes)
         return start - text, end - text
 
 
+class _Field(NamedTuple):
+    at: np.ndarray  # each variable's token
+    features: np.ndarray
+    strengths: np.ndarray
+    edges: list[tuple[np.ndarray, np.ndarray]]  # earlier and later ends, of chain and of skip edges
+
+    def scores(self, unary: np.ndarray) -> np.ndarray:
+        return sum(unary.take(row, axis=1) * by for row, by in zip(self.features, self.strengths))
+
+
 @dataclass(frozen=True)
 class SkipChainModel:
     """Label 0 is "no entity", and label n is ``kinds[n - 1]``."""
@@ -136,10 +154,9 @@ class SkipChainModel:
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The entities of each text: kind, start and exclusive end in code points."""
-        field = _Field(texts)
-        features = field.features(self.words, self.prefixes)
-        scores = _scores(self.unary, features, np.where(self.is_cue[features], 1, field.shares))
-        beliefs, _ = _propagate(scores, field.edges, self.pairwise)
+        candidates = _Candidates(texts)
+        field = candidates.around_cues(candidates.features(self.words, self.prefixes), self.is_cue)
+        beliefs, _ = propagate(field.scores(self.unary), field.edges, self.pairwise)
         labels = (beliefs > 0.5).argmax(axis=0)
 
         before, after = field.edges[0]
@@ -147,26 +164,27 @@ class SkipChainModel:
         continues[after] = labels[before] == labels[after]
         firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
-        found, (starts, ends) = [[] for _ in range(len(texts))], field.code_points
+        found, (starts, ends) = [[] for _ in range(len(texts))], candidates.code_points(field.at)
         for first, last in zip(firsts, lasts, strict=True):
             span = self.kinds[labels[first] - 1], int(starts[first]), int(ends[last])
-            found[field.rows[field.at[first]]].append(span)
+            found[candidates.rows[field.at[first]]].append(span)
         return found
 
 
 def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SkipChainModel:
     """Maximise the conditional likelihood of ``spans``, with marginals from loopy propagation."""
     kinds = tuple(sorted({kind for of_text in spans for kind, _, _ in of_text}))
-    field, n_labels = _Field(pa.array(texts, pa.string())), len(kinds) + 1
-    labels = _labels(field, spans, kinds)
-    entities = field.at[labels > 0]
-    around = np.clip(entities[:, None] + np.array(WORD_SHIFTS), 0, len(field.rows) - 1)
-    words = _most_common(field.lowered.take(field.tokens.codes[np.unique(around)]), N_WORDS)
-    prefixes = _most_common(field.prefixes().take(field.tokens.codes[entities]), N_PREFIXES)
-    features, truth = field.features(words, prefixes), np.eye(n_labels, dtype=np.float32)[:, labels]
-    n_values = len(features) * _FEATURE_VALUES
+    candidates = _Candidates(pa.array(texts, pa.string()))
+    labels, codes = _labels(candidates, spans, kinds), candidates.tokens.codes
+    entities = candidates.at[labels > 0]
+    around = np.unique(np.clip(entities[:, None] + np.array(WORD_SHIFTS), 0, len(codes) - 1))
+    words = _most_common(candidates.lowered.take(codes[around]), N_WORDS)
+    prefixes = _most_common(candidates.prefixes().take(codes[entities]), N_PREFIXES)
+    features = candidates.features(words, prefixes)
     is_cue = _find_cues(features, labels > 0)
-    strengths = np.where(is_cue[features], 1, field.shares)
+
+    field, n_labels, n_values = candidates.around_cues(features, is_cue), len(kinds) + 1, len(is_cue)
+    truth = np.eye(n_labels, dtype=np.float32)[:, labels[np.searchsorted(candidates.at, field.at)]]
 
     def unpack(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unary, pairwise = np.split(weights, [n_labels * n_values])
@@ -174,11 +192,11 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         unary, pairwise = unpack(weights)
-        beliefs, cavities = _propagate(_scores(unary, features, strengths), field.edges, pairwise)
+        beliefs, cavities = propagate(field.scores(unary), field.edges, pairwise)
         gradient = L2_PENALTY * weights
         of_unary, of_pairwise = unpack(gradient)
         for total, errors in zip(of_unary, beliefs - truth, strict=True):
-            total += np.bincount(features.ravel(), (errors * strengths).ravel(), n_values)
+            total += np.bincount(field.features.ravel(), (errors * field.strengths).ravel(), n_values)
         for kind, ((before, after), (one, other)) in enumerate(zip(field.edges, cavities)):
             potential = np.exp(pairwise[kind])
             expected = potential * (one / np.sum(one * (potential @ other), axis=0) @ other.T)
@@ -190,20 +208,22 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
     start, lower, upper = np.zeros((3, n_labels * n_values + 2 * n_labels**2), np.float32)
     unpack(lower)[0][1:] = unpack(lower)[1][:, ~np.eye(n_labels, dtype=bool)] = -np.inf
     unpack(upper)[0][1:, is_cue] = np.inf
+    # Other words would only learn the accidents of the examples.
+    unpack(lower)[0][:, ~is_cue & (np.arange(n_values) < _N_LEXICAL * _FEATURE_VALUES)] = 0
     weights = minimize(objective, start, lower, upper, tolerance=0.03)
     return SkipChainModel(kinds, words, prefixes, is_cue, *unpack(weights))
 
 
 def _find_cues(features: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
     """Which feature values are words or prefixes that often, and mostly, go with an entity."""
-    lexical, n_values = features[: len(WORD_SHIFTS) + 1], len(features) * _FEATURE_VALUES
+    lexical, n_values = features[:_N_LEXICAL], len(features) * _FEATURE_VALUES
     with_entity = np.bincount(lexical[:, is_entity].ravel(), minlength=n_values)
     return with_entity >= np.maximum(15, 0.7 * np.bincount(lexical.ravel(), minlength=n_values))
 
 
-def _labels(field: _Field, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
-    labels, (starts, _) = np.zeros(len(field.at), np.intp), field.code_points
-    bounds = np.searchsorted(field.at, field.tokens.bounds)
+def _labels(candidates: _Candidates, spans: Sequence[Sequence[Span]], kinds: tuple) -> np.ndarray:
+    starts, _ = candidates.code_points(candidates.at)
+    labels, bounds = np.zeros_like(starts), np.searchsorted(candidates.at, candidates.tokens.bounds)
     for first, last, of_text in zip(bounds, bounds[1:], spans):
         for kind, start, end in of_text:
             inside = first + np.searchsorted(starts[first:last], [start, end])
@@ -218,15 +238,10 @@ def _most_common(values: pa.Array, most: int) -> pa.Array:
     return found.take(best[counts.to_numpy()[best] >= 5])
 
 
-def _scores(unary: np.ndarray, features: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    return sum(unary.take(row, axis=1) * strength for row, strength in zip(features, strengths))
-
-
-def _propagate(scores: np.ndarray, edges: list, pairwise: np.ndarray) -> tuple[np.ndarray, list]:
+def propagate(scores: np.ndarray, edges: list, pairwise: np.ndarray) -> tuple[np.ndarray, list]:
     """Each variable's label probabilities; and at both ends of each edge, those without the edge.
 
-    Labels run down the columns. A variable has at most one edge of a kind on each side, so all the
-    messages of one kind and direction are passed in one step.
+    Labels run down the columns. All messages of one kind of edge and one direction pass at once.
     """
     beliefs = scores.copy()
     arrived = [[np.zeros((len(scores), len(end)), scores.dtype) for end in ends] for ends in edges]
@@ -240,7 +255,8 @@ def _propagate(scores: np.ndarray, edges: list, pairwise: np.ndarray) -> tuple[n
             for side, towards in ((1, potential.T), (0, potential)):
                 message = np.log(towards @ cavity(kind, 1 - side))
                 change = message - arrived[kind][side]
-                beliefs[:, edges[kind][side]] += change
+                for of_label, added in zip(beliefs, change, strict=True):
+                    np.add.at(of_label, edges[kind][side], added)
                 arrived[kind][side], moved = message, np.abs(change).max(initial=moved)
         if moved < TOLERANCE:
             break

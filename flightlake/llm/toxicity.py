@@ -136,7 +136,7 @@ def _design(found: pa.ListArray, n_words: np.ndarray, n_terms: int) -> tuple[np.
     return (
         np.concatenate([found.value_parent_indices().to_numpy(), each, each]),
         np.concatenate([terms, np.full_like(each, n_terms), np.full_like(each, n_terms + 1)]),
-        np.concatenate([np.ones(len(terms)), np.log((n_words + 1) / 400), np.ones(len(each))]),
+        np.concatenate([np.ones(len(terms)), np.log1p(n_words) / 10, np.ones(len(each))]),
     )
 
 
@@ -155,4 +155,6 @@ def _fit(examples: pa.Table, n_terms: int) -> np.ndarray:
         gradient = np.bincount(columns, (sigmoid(scores) - toxic)[rows] * values)
         return loss, gradient + L1_PENALTY * is_term + L2_PENALTY * weights
 
-    return minimize(objective, np.zeros(n_terms + 2), np.where(is_term, 0, -np.inf))
+    # Only terms can speak for toxicity: a text without any stays below the threshold.
+    upper = np.append(np.full(n_terms, np.inf), [0, -1])
+    return minimize(objective, np.zeros(n_terms + 2), np.where(is_term, 0, -np.inf), upper)

@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     own_tokens = F.regexp_extract_all(ascii_lower(target), F.lit("[a-z0-9]+"), 0)
     tokens = parts.withColumn("token", F.explode(F.array_union(own_tokens, F.array(F.lit(_ANY)))))
 
-    index = store(_index(rules, tokens.select("token")))
+    index = store(index_rules(rules, tokens.select("token")))
     candidates = tokens.join(broadcast_if_small(index), "token", "left").where(
         F.col("regex").isNotNull() | (F.col("token") == _ANY)
     )
@@ -113,7 +113,7 @@ def _rules(
     ).dropna()
 
 
-def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
+def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule under the ``token`` of it that the fewest URLs hold; in a tie, the longest."""
     entries = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY))).drop("tokens")
     wanted = broadcast_if_small(entries.select("token").distinct())

@@ -1,7 +1,9 @@
 """Small made-up corpora."""
 
+import re
 from collections.abc import Iterable
 from itertools import product
+from pathlib import Path
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,16 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return rows_frame(spark, enumerate(texts))
 
 
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def runs_python(df: DataFrame) -> bool:
+    return bool(re.search("Python|Arrow|Pandas|RDD", df._jdf.queryExecution().executedPlan().toString()))
+
+
 def by_id(df: DataFrame) -> dict:
     return {row[0]: row for row in df.collect()}
 
