@@ -7,7 +7,7 @@ character. Nothing is shuffled.
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -16,14 +16,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flightlake.llm import strings
-from flightlake.llm.frames import Batches, limit_arrow_batches, map_tasks, texts
+from flightlake.llm.frames import Batches, limit_arrow_batches, map_tasks, texts, whole_text
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+OUTPUTS = {
+    **dict.fromkeys(["ids", "starts", "ends"], "array<int>"),
+    **dict.fromkeys(["packed", "decoded"], "binary"),
+}
 
 # No white space character begins with one of these bytes in UTF-8.
 _OPENS_WORD = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
@@ -60,6 +64,8 @@ class Vocabulary:
 
     def open(self) -> tuple[Tokenizer, pa.Array]:
         """The tokenizer, and the bytes of each id."""
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.description)
         to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
@@ -75,11 +81,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.from_ranks({b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each row's whole text, without special tokens.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("ids", "starts", "ends")
+) -> DataFrame:
+    """``doc_id`` and these ``outputs`` of each row's whole text, encoded without special tokens:
 
-    With ``offsets``, ``starts`` and ``ends`` give the code points that each token covers, end
-    exclusive; the tokens of a split character each cover all of it.
+    - ``ids``: the tokens.
+    - ``starts``, ``ends``: the code points that each token covers, end exclusive. The tokens of a
+      split character each cover all of it.
+    - ``packed``: the ids as little-endian unsigned 32-bit integers, as training shards hold them.
+    - ``decoded``: the bytes that the ids decode to, for a round trip in one pass through Python.
 
     A null or empty text has no tokens. Each row gives one row, whether its id is null or repeated.
     Other columns are ignored; no rows give no rows.
@@ -93,45 +104,39 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
             ids = _encode_bytes(data, text_bounds, tokenizer, widths)
             edges = strings.bounds_of(widths[ids])
             bounds = np.searchsorted(edges, text_bounds)
-            columns = {"ids": ids} | (_code_points(data, edges, bounds) if offsets else {})
-            lists = {name: strings.nest(values, bounds) for name, values in columns.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **lists})
-
-    schema = "doc_id long, ids array<int>" + offsets * ", starts array<int>, ends array<int>"
+            packed = strings.cut(ids.astype("<u4").view(np.uint8), 4 * bounds).cast(pa.binary())
+            columns = {"doc_id": batch["doc_id"], "ids": strings.nest(ids, bounds), "packed": packed}
+            if {"starts", "ends"} & set(outputs):
+                columns |= _code_points(data, edges, bounds)
+            if "decoded" in outputs:
+                columns["decoded"] = _join_pieces(columns["ids"], pieces)
+            yield pa.record_batch(columns).select(["doc_id", *outputs])
+
+    schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     return map_tasks(texts(docs), task, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add, or replace, the ``bytes`` and the ``text`` that the column ``ids`` stands for.
+    """Add, or replace, the ``decoded`` bytes and the ``text`` that the column ``ids`` stands for.
 
     A character that is split over tokens is put together. One that the ids hold only in part, as
-    at the edge of a slice, stays in ``bytes`` and is U+FFFD in ``text``. A null list is empty, and
-    a null id stands for nothing. An id outside the vocabulary is an error.
+    at the edge of a slice, stays in ``decoded`` and is U+FFFD in ``text``. A null list is empty,
+    and a null id stands for nothing. An id outside the vocabulary is an error.
     """
 
-    def join_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, pieces = vocabulary.open()
-        for ids in columns:
-            data, edges = strings.utf8_bytes(pieces.take(ids.flatten()).fill_null(b""))
-            yield strings.cut(data, edges[_list_bounds(ids)]).cast(pa.binary())
+        return (_join_pieces(ids, pieces) for ids in columns)
 
     limit_arrow_batches(tokens.sparkSession)
-    decoded = tokens.withColumn("bytes", F.arrow_udf(join_pieces, "binary")("ids"))
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
-
-
-def packed_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training shards hold."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return strings.cut(data, 4 * _list_bounds(lists)).cast(pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
+    decoded = tokens.withColumn("decoded", F.arrow_udf(task, "binary")("ids"))
+    return decoded.withColumn("text", whole_text("decoded"))
 
 
-def _list_bounds(lists: pa.Array) -> np.ndarray:
-    return strings.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+def _join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    data, edges = strings.utf8_bytes(pieces.take(ids.flatten()).fill_null(b""))
+    bounds = strings.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+    return strings.cut(data, edges[bounds]).cast(pa.binary())
 
 
 def _encode_bytes(
@@ -159,12 +164,12 @@ def _encode_bytes(
     return by_segment.take(segments.indices).flatten().to_numpy()
 
 
-def _code_points(data: np.ndarray, edges: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+def _code_points(data: np.ndarray, edges: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     """Turn the tokens' byte ``edges`` in a batch into code point offsets within their texts."""
     begun = np.zeros(len(data) + 1, np.int32)
     np.cumsum(data & 0xC0 != 0x80, out=begun[1:])
     before_text = np.repeat(begun[edges[bounds[:-1]]], np.diff(bounds))
     return {
-        "starts": begun[edges[:-1] + 1] - 1 - before_text,
-        "ends": begun[edges[1:]] - before_text,
+        "starts": strings.nest(begun[edges[:-1] + 1] - 1 - before_text, bounds),
+        "ends": strings.nest(begun[edges[1:]] - before_text, bounds),
     }

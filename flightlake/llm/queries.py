@@ -48,13 +48,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    tokens = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False)
-    return bpe.decode(tokens, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, bpe.load_vocabulary(), ["packed", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.expr("length(packed) DIV 4").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -42,7 +42,7 @@ def awkward_texts() -> list[str | None]:
 
 def test_ids_equal_an_independent_encoder_and_decode_to_the_text(spark, vocabulary, expected_ids):
     texts = awkward_texts()
-    tokens = bpe.encode(documents(spark, texts), vocabulary, offsets=False)
+    tokens = bpe.encode(documents(spark, texts), vocabulary, ["ids"])
     rows = by_id(bpe.decode(tokens, vocabulary))
     assert [n for n, text in enumerate(texts) if rows[n].ids != expected_ids(text)] == []
     assert [n for n, text in enumerate(texts) if rows[n].text != (text or "")] == []
@@ -62,7 +62,7 @@ def test_decoding_part_of_a_character_and_nulls(spark, vocabulary, expected_ids)
     tokens = with_clashing_columns(small_table(spark, lists, "doc_id long, ids array<int>"))
     rows = by_id(bpe.decode(tokens, vocabulary))
     assert [rows[n].text for n in range(5)] == ["a😀", "a�", "", "", "a"]
-    assert rows[1].bytes == "a😀".encode()[:-1]
+    assert rows[1].decoded == "a😀".encode()[:-1]
 
 
 def test_an_unknown_id_is_an_error(spark, vocabulary):
