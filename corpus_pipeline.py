@@ -36,9 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and the ``text`` they decode to; null is empty."""
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, offsets=False), vocabulary)
-    return decoded.select("doc_id", "text", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    tokens = bpe.encode(docs, bpe.load_vocabulary(), ["ids", "decoded"])
+    text, n_tokens = F.col("decoded").cast("string"), F.size("ids").cast("long")
+    return tokens.select("doc_id", text.alias("text"), n_tokens.alias("n_tokens"), "ids")
 
 
 STAGES = [
