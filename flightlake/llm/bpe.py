@@ -105,7 +105,7 @@ def encode(
             edges = strings.bounds_of(widths[ids])
             bounds = np.searchsorted(edges, text_bounds)
             packed = strings.cut(ids.astype("<u4").view(np.uint8), 4 * bounds).cast(pa.binary())
-            columns = {"doc_id": batch["doc_id"], "ids": strings.nest(ids, bounds), "packed": packed}
+            columns = dict(doc_id=batch["doc_id"], ids=strings.nest(ids, bounds), packed=packed)
             if {"starts", "ends"} & set(outputs):
                 columns |= _code_points(data, edges, bounds)
             if "decoded" in outputs:

@@ -90,7 +90,8 @@ def lower_case_words() -> Column:
 
 def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
     """The items in short pieces that overlap so far that every window lies within one."""
-    items = benchmark.groupBy(lower_case_words().alias("words")).agg(F.min("item_id").alias("item_id"))
+    words = lower_case_words().alias("words")
+    items = benchmark.groupBy(words).agg(F.min("item_id").alias("item_id"))
     last = F.greatest(F.size("words") - WINDOW, F.lit(0))
     offsets = F.explode(F.sequence(F.lit(0), last, F.lit(PASSAGE_STRIDE)))
     pieces = items.where(F.size("words") >= min_item_words).withColumn("offset", offsets)

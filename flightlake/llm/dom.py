@@ -82,7 +82,8 @@ class Nodes:
     def features(self) -> np.ndarray:
         """A row for each feature, with values from 0 to 1."""
         _, parents, depth, kind, by_tag, by_attribute, above, since_content, linked = self._columns
-        each, root = np.arange(len(depth)), np.repeat(self.page_bounds[:-1], np.diff(self.page_bounds))
+        each = np.arange(len(depth))
+        root = np.repeat(self.page_bounds[:-1], np.diff(self.page_bounds))
         size = np.fromiter(map(len, self.texts), np.int64)
         prose, own, is_run = np.maximum(size - linked, 0), by_tag | by_attribute, size > 0
         is_clutter = since_content > _CONTENT | _HEADER

@@ -76,7 +76,8 @@ def on_texts(docs: DataFrame, step: Callable[[pa.Array], pa.Array], result_type:
 
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that made it."""
-    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with setting(df.sparkSession, cleanup, "true"):
         return materialize(df)
 
 

@@ -150,8 +150,9 @@ def _sign_batch(batch: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     rows, signatures, reaches = [], [], []
     for row, (start, end) in enumerate(pairwise(shared.offsets.to_pylist())):
         order = start + np.lexsort([shingles[start:end], frequencies[start:end]])
+        size = batch["size"][row].as_py()
         found = prefix_signatures(
-            batch["size"][row].as_py(), shingles[order].tolist(), frequencies[order].tolist(), percent
+            size, shingles[order].tolist(), frequencies[order].tolist(), percent
         )
         rows += [row] * len(found)
         signatures += found.keys()
@@ -171,9 +172,8 @@ def _link(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = signatures.agg(F.sum(F.col("n_outside").cast("double") * F.col("n"))).first()[0]
         if pairs is None:
             return components
-        members = store(
-            labelled.join(signatures, "signature").where("reach >= least_size AND size <= most_reach")
-        )
+        members = labelled.join(signatures, "signature")
+        members = store(members.where("reach >= least_size AND size <= most_reach"))
         last = turn > 0 and (pairs <= affordable or pairs > 0.75 * pairs_before)
         candidates = _remaining_pairs(members) if last else _hub_pairs(members)
         links = store(_verified(candidates, sets, percent))
@@ -249,7 +249,7 @@ def _remaining_pairs(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` that link. Partners are joined last, when a hot one is large enough to split."""
+    """The ``pairs`` that link. Partners join last, when a hot one is large enough to be split."""
     partners = sets.select(F.col("doc_id").alias("partner"), F.col("shingles").alias("others"))
     both = pairs.join(sets.select("doc_id", "shingles"), "doc_id").join(partners, "partner")
     overlap = F.size(F.array_intersect("shingles", "others")).cast("long")

@@ -39,7 +39,8 @@ def train_extractor(examples: DataFrame, max_nodes: int = 200_000, n_trees: int
     A node counts as main if a block within it is one of the lines of ``text``.
     """
     pages = examples.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
-    with cached(map_batches(pages, _label_nodes, "ticket long, bins binary, main boolean")) as nodes:
+    nodes = map_batches(pages, _label_nodes, "ticket long, bins binary, main boolean")
+    with cached(nodes):
         sample = sample_rows(nodes, max_nodes).toArrow()
     if not len(sample):
         raise ValueError("Training needs at least one example page")

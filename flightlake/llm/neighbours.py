@@ -63,7 +63,8 @@ def embedding_duplicates(
 
     ends = _both_ways(links).join(points.select(F.col("id").alias("target"), "copies"), "target")
     own = points.select("id", (F.col("copies") - 1).alias("copies"))
-    counts = own.union(ends.select("source", "copies")).groupBy("id").agg(F.sum("copies").alias("n"))
+    partners = own.union(ends.select("source", "copies"))
+    counts = partners.groupBy("id").agg(F.sum("copies").alias("n"))
     of_points = store(with_component(counts, "id", connected_components(links)))
     component = F.coalesce("component", "vec_id")
     return members.join(of_points, "id", "left").select(
@@ -84,24 +85,31 @@ def _distinct_points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     value = F.when(is_usable, F.struct("label", vector.alias("vector")))
-    rows = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    rows = store(rows.agg(F.max(value).alias("value")).withColumn("key", F.sha2(F.to_json("value"), 256)))
+    rows = store(
+        embeddings.where("vec_id IS NOT NULL")
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.max(value).alias("value"))
+        .withColumn("key", F.sha2(F.to_json("value"), 256))
+    )
 
     distinct = rows.where("key IS NOT NULL").groupBy("key")
     distinct = distinct.agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("value").alias("value")
     )
-    distinct = store(distinct.select("key", "id", "copies", "value.*", F.size("value.vector").alias("size")))
+    size = F.size("value.vector").alias("size")
+    distinct = store(distinct.select("key", "id", "copies", "value.*", size))
     spaces = distinct.groupBy("label", "size").agg(
         F.min("id").alias("space"), F.count("*").alias("n_space")
     )
     points = distinct.join(store(spaces), ["label", "size"]).drop("key", "label", "size")
-    members = rows.join(distinct, "key", "left").select("vec_id", F.coalesce("id", "vec_id").alias("id"))
+    point = F.coalesce("id", "vec_id").alias("id")
+    members = rows.join(distinct, "key", "left").select("vec_id", point)
     return members, store(points)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.withColumns({"source": edges["target"], "target": edges["source"]}))
+    swapped = {"source": F.col("target"), "target": F.col("source")}
+    return edges.unionByName(edges.withColumns(swapped))
 
 
 @dataclass(frozen=True)
@@ -124,7 +132,8 @@ class _Descent:
         for seed in range(MAX_SEEDINGS):
             graph = self._settle(self._improve(graph, self._buckets(seed), enlarge=False))
             ends = F.least("source", "target"), F.greatest("source", "target")
-            links = store(graph.where(self.is_link).select(*ends).toDF("source", "target").distinct())
+            links = graph.where(self.is_link).select(*ends).toDF("source", "target")
+            links = store(links.distinct())
             found = _both_ways(links).join(F.broadcast(audited.select("id")), F.expr("source = id"))
             recall = min(found.count() / n_true, 1.0) if n_true else 1.0
             if recall >= min_recall:
@@ -135,7 +144,8 @@ class _Descent:
     def _settle(self, graph: DataFrame) -> DataFrame:
         while True:
             graph = self._improve(graph, self._neighbourhoods(graph), enlarge=True)
-            n_new, n_links = graph.where(self.is_link).agg(F.count_if("is_new"), F.count("*")).first()
+            links = graph.where(self.is_link)
+            n_new, n_links = links.agg(F.count_if("is_new"), F.count("*")).first()
             if n_new <= SETTLED_SHARE * n_links:
                 return graph
 
@@ -177,7 +187,8 @@ class _Descent:
             .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
         )
         edges = store(edges)
-        place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("cosine"), "target"))
+        best_first = Window.partitionBy("source").orderBy(F.desc("cosine"), "target")
+        place = F.row_number().over(best_first)
         nearest = edges.withColumn("place", place).where(F.col("place") <= self.list_size)
         return store(nearest.where(~self.is_link).drop("place").union(edges.where(self.is_link)))
 
@@ -187,7 +198,7 @@ class _Descent:
         floors = graph.groupBy(F.col("source").alias("id")).agg(
             F.when(is_full, F.min("cosine")).alias("floor")
         )
-        vectors = self.points.select("id", "vector").join(floors, "id", "left").fillna({"floor": -2})
+        vectors = self.points.select("id", "vector").join(floors, "id", "left").fillna(-2, "floor")
         sizes = pools.groupBy("pool").count().where("count > 1")
         n_blocks = block_count(F.col("count"), TILE_ROWS)
         placed = pools.join(store(sizes), "pool").join(vectors, "id")
@@ -231,7 +242,7 @@ def _hash_points(batches: Batches, threshold: float, miss_rate: float, seed: int
             n_tables = ceil(log(miss_rate) / log(max(1 - same_side**n_bits, 1e-9)))
             planes = np.random.default_rng(seed).normal(size=(n_tables, rows.shape[1], n_bits))
             for table, sides in enumerate(rows @ planes > 0):
-                codes = {"table": np.full(len(rows), table), "code": sides @ (1 << np.arange(n_bits))}
+                codes = {"table": np.full(len(rows), table), "code": sides @ 2 ** np.arange(n_bits)}
                 yield pa.record_batch({"id": points["id"], "space": points["space"], **codes})
 
 
@@ -267,5 +278,6 @@ def _brute_force(batches: Batches, audited: pa.Table, threshold: float) -> Batch
             rows = _unit_rows(points["vector"])
             for queries in (block[space] for block in blocks if space in block):
                 is_other = queries["id"].to_numpy()[:, None] != points["id"].to_numpy()
-                count += int(np.sum(is_other & (_unit_rows(queries["vector"]) @ rows.T >= threshold)))
+                cosines = _unit_rows(queries["vector"]) @ rows.T
+                count += int(np.sum(is_other & (cosines >= threshold)))
         yield pa.record_batch({"n": [count]})

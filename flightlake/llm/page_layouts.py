@@ -10,6 +10,7 @@ from flightlake.llm.dom import CUES
 
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", **{r: r for r in ("header", "footer", "form")}}
 _NEUTRAL_NAMES = ("wrapper", "container", "row", "col-8", "inner", "box", "text", "x7f2")
+_MISLEADING_NAMES = ("has-sidebar", "with-ads", "content-sidebar-wrap", "nav-open")
 
 
 def generated_page(seed: int) -> tuple[str, str]:
@@ -27,11 +28,11 @@ class _Page:
         body = self.some("advert", "menu", "notice", chance=0.15) + self.article()
         body += self.some("comment", "related", "advert", "form", chance=0.25)
         if self.style != "bare" and self.chance(0.35):
-            body = self.random.choice(["<main>{}</main>", '<div id="content">{}</div>']).format(body)
+            body = self.framed(body, "<main>{}</main>", '<div id="content">{}</div>')
         body = self.some("sidebar", "advert") + self.wrapped(body) + self.some("sidebar", "comment")
         body = self.stray() + body + self.stray()
         if self.chance(0.1):
-            name = self.random.choice(["has-sidebar", "with-ads", "content-sidebar-wrap", "nav-open"])
+            name = self.random.choice(_MISLEADING_NAMES)
             body = f'<div class="{name}">{body}</div>'
         body = self.some("notice", "header", "menu", "advert", chance=0.55) + self.wrapped(body)
         body = self.wrapped(body + self.some("form", "notice") + self.some("footer", chance=0.8))
@@ -51,8 +52,8 @@ class _Page:
             body = self.box("content", body)
         body = title + body + self.some("related", "footer", "comment", chance=0.1 * (not is_bare))
         if self.style == "tags":
-            return self.random.choice(["<article>{}</article>"] * 3 + ["<main>{}</main>"]).format(body)
-        return body if is_bare and self.chance(0.2) else self.box("content", body, named=not is_bare)
+            return self.framed(body, *["<article>{}</article>"] * 3, "<main>{}</main>")
+        return body if is_bare and self.chance(0.2) else self.box("content", body, not is_bare)
 
     def article_part(self) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -112,7 +113,8 @@ class _Page:
         return "".join(f"<p>{self.text(1, most_words)}</p>" for _ in range(self.some_number(1, 4)))
 
     def links(self) -> str:
-        outer, item = self.random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("<div>{}</div>", "{} | ")])
+        frames = [("<ul>{}</ul>", "<li>{}</li>"), ("<div>{}</div>", "{} | ")]
+        outer, item = self.random.choice(frames)
         links = (f"<a>{self.text(1, 6)}</a>" for _ in range(self.random.randint(2, 7)))
         return outer.format("".join(map(item.format, links)))
 
@@ -124,6 +126,9 @@ class _Page:
         prefix = self.random.choice(["", "", "", "", "site-", "post-"])
         return f'<div class="{prefix}{self.random.choice(CUES[role].split())}">{inner}</div>'
 
+    def framed(self, inner: str, *frames: str) -> str:
+        return self.random.choice(frames).format(inner)
+
     def wrapped(self, inner: str) -> str:
         while self.chance(0.25):
             inner = f'<div class="{self.random.choice(_NEUTRAL_NAMES)}">{inner}</div>'

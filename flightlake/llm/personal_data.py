@@ -58,7 +58,8 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
     A null or empty text has no spans. Each row gives one row, whether its id is null or repeated.
     Other columns are ignored; no rows give no rows.
     """
-    return docs.select("doc_id", on_texts(docs, partial(_spans, model=model), _SPANS).alias("spans"))
+    spans = on_texts(docs, partial(_spans, model=model), _SPANS)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact(docs: DataFrame, model: SkipChainModel) -> DataFrame:

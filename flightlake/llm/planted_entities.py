@@ -49,7 +49,7 @@ _FILLER = "the of and to a in is that it was for on with as by at from this be a
 
 
 def planted_example(passage: str, seed: int) -> tuple[str, list[Span]]:
-    """``passage`` with entities, their later mentions and decoys put in, and the entities' spans."""
+    """``passage`` with entities, further mentions and decoys put in; and the entities' spans."""
     random = Random(seed)
     # A long word with digits may be a real secret, which would count as an example of none.
     words = [word for word in passage.split() if len(word) < 12 or not set(word) & set(digits)]
@@ -69,7 +69,8 @@ def planted_example(passage: str, seed: int) -> tuple[str, list[Span]]:
         value, label = _VALUES[kind](random), kind if is_entity else None
         plant(CUES[kind] if is_entity else DECOYS, value, label)
         for _ in range(random.choice([0, 0, 0, 1, 2, 6])):
-            plant(DECOYS, random.choice([value, *value.split()]) if kind == "name" else value, label)
+            mention = random.choice([value, *value.split()]) if kind == "name" else value
+            plant(DECOYS, mention, label)
     plant(DECOYS, _fill(random, random.choice(["#", "##", "###", "####", "####-##-##"])), None)
     if random.random() < 0.1:
         plant(HALF_CUES, _name(random), None)
@@ -121,7 +122,8 @@ def _local_phone(random: Random) -> str:
 
 
 def _address(random: Random) -> str:
-    return f"{random.randint(1, 10 ** random.randint(1, 4))} {_name(random)} {random.choice(STREET_WORDS)}"
+    number = random.randint(1, 10 ** random.randint(1, 4))
+    return f"{number} {_name(random)} {random.choice(STREET_WORDS)}"
 
 
 _VALUES: dict[str, Callable[[Random], str]] = {

@@ -113,9 +113,11 @@ def _count_tokens(batches: Batches) -> Batches:
     """Counts are summed over several batches before they are shuffled."""
 
     def summed(parts: list[pa.Table]) -> Batches:
-        totals = pa.concat_tables(parts).group_by("token", use_threads=False).aggregate([("n", "sum")])
+        by_token = pa.concat_tables(parts).group_by("token", use_threads=False)
+        totals = by_token.aggregate([("n", "sum")])
         tokens = totals["token"].combine_chunks().cast(pa.string())
-        yield from pa.table({"token": tokens, "ending": _endings(tokens), "n": totals["n_sum"]}).to_batches()
+        columns = {"token": tokens, "ending": _endings(tokens), "n": totals["n_sum"]}
+        yield from pa.table(columns).to_batches()
 
     pending = []
     for tokens in map(_tokenize, batches):
@@ -168,7 +170,7 @@ def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
     return listed.sort_by([("n", "descending"), ("token", "ascending")])
 
 
-def _lay_out(tokens: strings.Tokens, units: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+def _lay_out(tokens: strings.Tokens, units: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
     """The units of all texts with edges between them, and the position of each token."""
     positions = np.arange(len(tokens.codes)) + reach * (tokens.rows + 1)
     sequence = np.full(len(tokens.codes) + reach * len(tokens.bounds), EDGE, np.int16)

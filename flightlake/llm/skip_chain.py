@@ -183,7 +183,8 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
     features = candidates.features(words, prefixes)
     is_cue = _find_cues(features, labels > 0)
 
-    field, n_labels, n_values = candidates.around_cues(features, is_cue), len(kinds) + 1, len(is_cue)
+    field = candidates.around_cues(features, is_cue)
+    n_labels, n_values = len(kinds) + 1, len(is_cue)
     truth = np.eye(n_labels, dtype=np.float32)[:, labels[np.searchsorted(candidates.at, field.at)]]
 
     def unpack(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +197,8 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
         gradient = L2_PENALTY * weights
         of_unary, of_pairwise = unpack(gradient)
         for total, errors in zip(of_unary, beliefs - truth, strict=True):
-            total += np.bincount(field.features.ravel(), (errors * field.strengths).ravel(), n_values)
+            shares = errors * field.strengths
+            total += np.bincount(field.features.ravel(), shares.ravel(), n_values)
         for kind, ((before, after), (one, other)) in enumerate(zip(field.edges, cavities)):
             potential = np.exp(pairwise[kind])
             expected = potential * (one / np.sum(one * (potential @ other), axis=0) @ other.T)

@@ -20,7 +20,7 @@ EDGE = N_UNITS
 
 
 class WindowNetwork:
-    """All weights are views of the one vector ``weights``, so they are stepped and summed as one."""
+    """All weights are views of the vector ``weights``, so they are stepped and summed as one."""
 
     def __init__(self, reach: int, hidden: int, weights: np.ndarray | None = None):
         shapes = [
@@ -91,7 +91,7 @@ class WindowNetwork:
         return [self._classes, *self._members]
 
     def _decisions(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-        """Each softmax layer, the rows of the sorted ``targets`` that pass it, and their answers."""
+        """Each softmax layer, the rows of the sorted ``targets`` that use it, and their answers."""
         group, member = np.divmod(targets.astype(np.intp) - N_SINGLES, GROUP_SIZE)
         yield self._classes, slice(None), np.where(group < 0, targets, N_SINGLES + group)
         bounds = pairwise(np.searchsorted(group, np.arange(N_GROUPS + 1)).tolist())

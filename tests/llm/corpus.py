@@ -59,7 +59,8 @@ def write_tables(folder: Path, **tables: DataFrame) -> str:
 
 
 def runs_python(df: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas|RDD", df._jdf.queryExecution().executedPlan().toString()))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas|RDD", plan))
 
 
 def by_id(df: DataFrame) -> dict:

@@ -49,7 +49,8 @@ def test_overlaps_equal_brute_force(spark, block_words):
         start = random.choice([0, 0, random.randrange(len(item))])
         piece = item[start : start + random.choice([12, 13, 30, 300])]
         piece = ["other" if random.random() < rate else word for word in piece]
-        texts.append(some_words(random, random.randrange(3)) + piece + ["end"] * random.randrange(2))
+        before = some_words(random, random.randrange(3))
+        texts.append(before + piece + ["end"] * random.randrange(2))
     docs = documents(spark, (", ".join(words).upper() for words in texts))
     items_table = benchmark(spark, enumerate(map(" ".join, items)))
     rows = by_id(contamination_report(docs, items_table, block_words=block_words))
@@ -74,7 +75,7 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
 
 
 def test_empty_tables(spark):
-    assert contamination_report(documents(spark, []), benchmark(spark, [(1, "a " * 9)])).count() == 0
+    assert contamination_report(documents(spark, []), benchmark(spark, [(1, "a " * 9)])).isEmpty()
     assert drop_contaminated(documents(spark, ["a " * 9]), benchmark(spark, [])).count() == 1
 
 

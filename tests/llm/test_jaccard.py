@@ -63,7 +63,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, width, percen
 
 
 def test_stored_documents_equal_all_pairs(spark, data_dir):
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, data_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     assert found(queries.near_duplicate_documents(spark, data_dir)) == brute_force(texts)
 
 

@@ -41,7 +41,8 @@ def test_base_phrases_equal_looking_at_every_place(spark, tmp_path):
     result = queries.document_licenses(spark, folder)
     rows = by_id(result)
     assert [rows[n][1:6] for n in range(len(texts))] == list(map(brute_force, texts))
-    assert all(row.labels == row.base_labels and row.score == (row.n_base > 0) for row in rows.values())
+    for row in rows.values():
+        assert row.labels == row.base_labels and row.score == (row.n_base > 0)
     assert not runs_python(result)
 
 

@@ -6,7 +6,6 @@ from itertools import product
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from flightlake.llm import main_text, queries
 from flightlake.sources.workspace import small_table
@@ -23,7 +22,8 @@ PAGES = {
     <div class="ad">{LONG}</div><p>{LONG} <a href=x>A link</a>.<span hidden>no</span><h2>More</h2>
     <ul><li>First<li>Second</ul><form>Subscribe <input></form><p>&lt;p&gt; &amp;amp;
     <footer>Filed under news</footer></article>
-    <section id="comments"><h3>Comments</h3>{f"<article><p>{LONG}</p></article>" * 9}</section></main>
+    <section id="comments"><h3>Comments</h3>
+    {f"<article><p>{LONG}</p></article>" * 9}</section></main>
     <aside><p>{LONG}</aside><footer>&copy; The Daily</footer>""": (
         f"Fish & chips!\nOne bold word.\n{LONG} A link.\nMore\nFirst\nSecond\n<p> &amp;"
     ),
@@ -68,7 +68,7 @@ def test_very_long_and_very_deep_pages_come_out_whole(spark, trees):
 
 def test_held_out_layouts(spark, trees):
     examples = main_text.generated_examples(spark, 500, first_seed=10**6)
-    pages = examples.select(F.lit(None).cast("long").alias("page_id"), F.col("text").alias("url"), "html")
+    pages = examples.selectExpr("bigint(NULL) AS page_id", "text AS url", "html")
     assert main_text.extract_main_text(pages, trees).where("text = url").count() >= 0.93 * 500
 
 
@@ -83,7 +83,8 @@ def test_stored_pages_give_exactly_their_articles(spark, trees, large_data_dir):
 
 def test_repeated_rows_and_no_rows(spark, trees):
     table = small_table(spark, [(1, "u", "<p>Same.")] * 2, "page_id long, url string, html string")
-    assert [row.text for row in main_text.extract_main_text(table, trees).collect()] == ["Same."] * 2
+    extracted = main_text.extract_main_text(table, trees).collect()
+    assert [row.text for row in extracted] == ["Same."] * 2
     assert extract(spark, trees, []) == []
 
 
@@ -92,7 +93,8 @@ def test_the_decoder_finds_the_best_choice_without_contradictions():
     for _ in range(100):
         parents = [0, *(random.randrange(node) for node in range(1, 8))]
         scores = [random.uniform(-3, 3) for _ in parents]
-        allowed = [c for c in product([False, True], repeat=8) if all(c[p] >= k for k, p in zip(c, parents))]
+        choices = product([False, True], repeat=8)
+        allowed = [c for c in choices if all(c[parent] >= kept for kept, parent in zip(c, parents))]
         best = max(allowed, key=lambda choice: sum(s for s, kept in zip(scores, choice) if kept))
         assert main_text.consistent_choice(scores, parents) == list(best)
     assert main_text.consistent_choice([0.0], [0]) == [False]

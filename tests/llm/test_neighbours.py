@@ -16,7 +16,9 @@ def embeddings(spark, rows):
 def clustered(sizes: list[int], spreads: list[float]) -> tuple[np.ndarray, np.ndarray]:
     """Vectors in groups of the given sizes, and a label that most of a group share."""
     random = np.random.default_rng(0)
-    groups = [random.normal(size=32) + random.normal(0, random.choice(spreads), (n, 32)) for n in sizes]
+    groups = [
+        random.normal(size=32) + random.normal(0, random.choice(spreads), (n, 32)) for n in sizes
+    ]
     labels = np.repeat(np.arange(len(sizes)), sizes) + (random.random(sum(sizes)) < 0.1)
     order = random.permutation(sum(sizes))
     return np.concatenate(groups)[order], labels[order] % 2
@@ -59,7 +61,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     alone = [row[0] for row in rows]
     rows += [(33, [1.0, 2.0], 1), (33, [1.0, 2.0], 1), (33, None, 1), (32, [1.0, 2.0], 1)]
     rows += [(31, [1e300, 2e300], 1), (None, [1.0, 2.0], 1)]
-    result = {n: row[1:4] for n, row in by_id(embedding_duplicates(embeddings(spark, rows))).items()}
+    found = by_id(embedding_duplicates(embeddings(spark, rows)))
+    result = {vec_id: row[1:4] for vec_id, row in found.items()}
     linked = {31: (2, 31, True), 32: (2, 31, False), 33: (2, 31, False)}
     assert result == {n: (0, n, True) for n in alone} | linked
 

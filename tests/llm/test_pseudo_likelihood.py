@@ -67,7 +67,8 @@ def test_every_token_of_the_corpus_is_counted(model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, " "), (3, "W1 w2"), (3, "w1\nw2"), (None, "unseen 日本!?"), (4, "w0 " * 300_000)]
+    rows = [(1, None), (2, " "), (3, "W1 w2"), (3, "w1\nw2"), (None, "unseen 日本!?")]
+    rows.append((4, "w0 " * 300_000))
     scores = sorted(score_likelihood(rows_frame(spark, rows), model).collect(), key=lambda r: r[1])
     assert [row.n_tokens for row in scores] == [0, 0, 2, 2, 3, 300_000]
     assert scores[0][2:] == scores[1][2:] == (0.0, None)

@@ -45,7 +45,8 @@ def test_disguises_are_undone_and_plain_text_stays(spark, model):
     plain = ["", "bane rilu, 2015 – ko 3.14!", prose(Random(1), 50).lower(), "日本語 😀"]
     texts = [f"ba {word} ne" for word in DISGUISED] + plain
     rows = by_id(deobfuscation.restore_texts(documents(spark, texts), model.characters))
-    assert [rows[n].text for n in sorted(rows)] == [f"ba {w} ne" for w in DISGUISED.values()] + plain
+    restored = [f"ba {word} ne" for word in DISGUISED.values()]
+    assert [rows[n].text for n in sorted(rows)] == restored + plain
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
@@ -69,8 +70,10 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 def test_disguised_insults_are_caught_and_odd_rows_stay(spark, model):
     random = Random(3)
     long = prose(random, 20_000)
-    toxic = [(1, f"{prose(random, 2)} {word} ko") for word in DISGUISED] + [(2, f"{long} 1diot loser")]
-    clean = [(1, "ba ne"), (1, "ba ne"), (None, "ko"), (3, None), (4, ""), (5, long), (6, "a" * 99_999)]
+    toxic = [(1, f"{prose(random, 2)} {word} ko") for word in DISGUISED]
+    toxic.append((2, f"{long} 1diot loser"))
+    clean = [(1, "ba ne"), (1, "ba ne"), (None, "ko"), (3, None), (4, ""), (5, long)]
+    clean.append((6, "a" * 99_999))
     docs = rows_frame(spark, toxic + clean)
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
@@ -87,7 +90,8 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
 def test_held_out_accuracy(spark, large_data_dir):
     marks = queries.read_table(spark, large_data_dir, "labels")
     tested = queries.toxicity_scores(spark, large_data_dir).join(marks, "doc_id").where("held_out")
-    hits, flagged, toxic = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    totals = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
+    hits, flagged, toxic = totals.first()
     assert hits / flagged > 0.95 and hits / toxic > 0.85
 
 

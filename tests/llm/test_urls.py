@@ -28,7 +28,8 @@ def brute_force(url: str | None, sites, patterns) -> tuple:
     meaning = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
     for verdict, pattern in patterns:
         regex = "(?isa)" + "".join(meaning.get(sign, re.escape(sign)) for sign in pattern)
-        fits += [(False, len(pattern), verdict, pattern)] * bool(re.search(regex, host + path + query))
+        if re.search(regex, host + path + query):
+            fits.append((False, len(pattern), verdict, pattern))
     is_site, _, verdict, name = max(fits, default=(False, 0, "allow" if host else "block", None))
     return host, path, name if is_site else None, None if is_site else name, verdict
 
@@ -43,7 +44,8 @@ def awkward_urls() -> list[str | None]:
 
 def test_the_policy_equals_trying_every_rule(spark, tmp_path):
     addresses = awkward_urls()
-    result = queries.url_verdicts(spark, write_tables(tmp_path, pages=pages(spark, enumerate(addresses))))
+    folder = write_tables(tmp_path, pages=pages(spark, enumerate(addresses)))
+    result = queries.url_verdicts(spark, folder)
     rows = by_id(result.select("page_id", "host", "path", "rule", "pattern_rule", "verdict"))
     patterns = [("block", pattern) for pattern in urls.UNWANTED_PATTERNS]
     judged = {url: rows[n][1:] for n, url in enumerate(addresses)}
@@ -59,11 +61,14 @@ def test_random_rules_without_broadcasts(spark, no_broadcasts):
     signs = [*"^^**./?", "example", "com", "en", "E", "casino", "net", "a"]
     patterns = [(random.choice(verdicts), "".join(random.choices(signs, k=4))) for _ in range(200)]
     sites = [("allow", "a.net", "/e"), ("block", "a.net", "/e"), ("block", "a.org", "")]
-    site_table = small_table(spark, [*sites, ("block", None, "/")], "verdict string, host string, path string")
-    pattern_table = small_table(spark, [*patterns, (None, "a"), ("block", None)], "verdict string, pattern string")
+    site_rows = [*sites, ("block", None, "/")]
+    site_table = small_table(spark, site_rows, "verdict string, host string, path string")
+    pattern_rows = [*patterns, (None, "a"), ("block", None)]
+    pattern_table = small_table(spark, pattern_rows, "verdict string, pattern string")
     rules = urls.site_rules(site_table).unionByName(urls.pattern_rules(pattern_table))
     rows = by_id(urls.judge_urls(pages(spark, enumerate(addresses)), rules))
-    assert [rows[n][1:] for n in sorted(rows)] == [brute_force(u, sites, patterns) for u in addresses]
+    expected = [brute_force(url, sites, patterns) for url in addresses]
+    assert [rows[n][1:] for n in sorted(rows)] == expected
 
 
 def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
@@ -77,6 +82,7 @@ def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rules = urls.unwanted_rules(spark)
     rows = [(1, "a://poker.org"), (1, "a://poker.org"), (None, "a://b.org")]
-    assert sorted(r.verdict for r in urls.judge_urls(pages(spark, rows), rules).collect()) == ["allow", "block"]
+    judged = urls.judge_urls(pages(spark, rows), rules).collect()
+    assert sorted(row.verdict for row in judged) == ["allow", "block"]
     assert urls.judge_urls(pages(spark, []), rules).collect() == []
     assert urls.judge_urls(pages(spark, rows[:1]), rules.limit(0)).first().verdict == "allow"
