@@ -1,8 +1,8 @@
 """Models of single flights: will it be late, will it be cancelled, how late will it arrive.
 
 Flights with equal features are merged into one weighted row before training, so the iterations
-cost the same however many flights there are. Categories are hashed, which needs no vocabulary
-and gives null or unseen ones no weight.
+cost the same however many flights there are. Each category has a weight of its own, and null or
+unseen ones have none. Training goes on until the loss has settled.
 """
 
 import logging
@@ -14,7 +14,7 @@ from datetime import UTC, date, datetime
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from flightlake.errors import MissingSourceError
 from flightlake.functions.dates import clock_minutes
-from flightlake.functions.numbers import clip
 from flightlake.operators.counts import group_count
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.measures import is_late, operated
@@ -35,12 +34,9 @@ log = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2015, 10, 1)
 
-HASH_BUCKETS = 2**14
-MAX_ITERATIONS = 25
-
-# Training ignores how far beyond this a flight gained or lost time after take-off.
-MAX_MINUTES_ALOFT = 120
-MAX_TAXI_MINUTES = 120
+TOLERANCE = 1e-6
+# Only guards against a fit that never settles; reaching it is logged.
+MAX_ITERATIONS = 2000
 
 
 @dataclass(frozen=True)
@@ -62,7 +58,7 @@ class Classifier:
         label = F.col(self.outcome).cast("double").alias("label")
         cells = group_count(self.labelled(flights), [*_named(features), label], "weight")
         # One featureless flight of each kind keeps the model defined without both outcomes.
-        return _fit(LogisticRegression, cells, [0.0, 1.0], list(features), self.penalty)
+        return _fit(LogisticRegression(), cells, [0.0, 1.0], list(features), self.penalty)
 
     def predict(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         scored = model.transform(flights.withColumns(_schedule_features()))
@@ -104,7 +100,10 @@ CANCELLATION = Classifier(
 
 @dataclass(frozen=True)
 class ArrivalDelayRegression:
-    """Predicts the arrival delay at take-off: the departure delay plus the minutes lost since."""
+    """Predicts the arrival delay at take-off: the departure delay plus the minutes lost since.
+
+    The Huber loss keeps the few flights that lose hours aloft from bending the fit.
+    """
 
     name: str = "arrival_delay"
     penalty: float = 10
@@ -112,16 +111,12 @@ class ArrivalDelayRegression:
     def train(self, flights: DataFrame) -> PipelineModel:
         features = _take_off_features()
         lost = F.col("arrival_delay").cast("long") - F.col("departure_delay")
-        cells = (
-            operated(flights, "departure_delay", "arrival_delay")
-            .groupBy(*_named(features))
-            .agg(
-                F.avg(clip(lost, -MAX_MINUTES_ALOFT, MAX_MINUTES_ALOFT)).alias("label"),
-                F.count("*").alias("weight"),
-            )
-        )
+        known = operated(flights, "departure_delay", "arrival_delay")
+        label = lost.cast("double").alias("label")
+        cells = group_count(known, [*_named(features), label], "weight")
         # Two featureless flights keep the model defined when all others are alike or absent.
-        return _fit(LinearRegression, cells, [-1.0, 1.0], list(features), self.penalty)
+        learner = LinearRegression(loss="huber")
+        return _fit(learner, cells, [-1.0, 1.0], list(features), self.penalty)
 
     def predict(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         scored = model.transform(flights.withColumns(_take_off_features()))
@@ -200,42 +195,59 @@ def _schedule_features() -> dict[str, Column]:
         "carrier": F.col("airline"),
         "origin": F.col("origin_airport"),
         "weekday": F.weekday("flight_date").cast("string"),
-        "hours_from_noon": (F.floor(minutes / 60) - 12) / 6,
-        "winter": winter,
+        "hours_from_noon": _or_typical((F.floor(minutes / 60) - 12) / 6),
+        "winter": _or_typical(winter),
     }
 
 
 def _take_off_features() -> dict[str, Column]:
-    taxi = F.col("taxi_out")
     return {
         "carrier": F.col("airline"),
         "origin": F.col("origin_airport"),
-        "taxi": F.when(taxi.isNotNull(), (clip(taxi, 0, MAX_TAXI_MINUTES) - 15) / 5),
+        "taxi": _or_typical((F.col("taxi_out") - 15.0) / 5),
     }
 
 
+def _or_typical(value: Column) -> Column:
+    """Numeric features are centred, so 0 stands in for an unknown one."""
+    return F.coalesce(value, F.lit(0.0))
+
+
 def _named(features: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in features.items()]
 
 
 def _fit(
-    learner: type[Estimator],
+    learner: Estimator,
     cells: DataFrame,
     prior_labels: list[float],
     features: list[str],
     penalty: float,
 ) -> PipelineModel:
+    categories = [name for name, kind in cells.dtypes if kind == "string"]
+    numbers = [name for name in features if name not in categories]
     prior_rows = [(label, 1) for label in prior_labels]
-    prior = small_table(cells.sparkSession, prior_rows, "label double, weight long")
-    rows = materialize(cells.unionByName(prior.coalesce(1), allowMissingColumns=True))
+    # No cleaned code is a blank, so these rows share no weight with a real flight.
+    prior = small_table(cells.sparkSession, prior_rows, "label double, weight long").withColumns(
+        dict.fromkeys(categories, F.lit(" ")) | dict.fromkeys(numbers, F.lit(0.0))
+    )
+    rows = materialize(cells.unionByName(prior).hint("rebalance"))
     flights = rows.agg(F.sum("weight")).first()[0]
+    indices, vectors = ([f"{name}_{kind}" for name in categories] for kind in ("index", "vector"))
     stages = [
-        FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASH_BUCKETS),
-        learner(
+        StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
+        # The last index is that of null and unseen categories, and gets no element.
+        OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=True),
+        VectorAssembler(inputCols=vectors + numbers, outputCol="features"),
+        learner.setParams(
             weightCol="weight",
             regParam=penalty / flights,
             standardization=False,
+            tol=TOLERANCE,
             maxIter=MAX_ITERATIONS,
         ),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=stages).fit(rows)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The loss had not settled after %d iterations", MAX_ITERATIONS)
+    return model

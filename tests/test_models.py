@@ -63,6 +63,19 @@ def test_regression_beats_the_departure_delay(spark, lake, flights):
     first, second = kind.predict(models.load_model(kind, lake), pair).collect()
     assert first.predicted_delay_min == second.predicted_delay_min
 
+    queued = cleaned(spark, [flight(taxi_out=120), flight(taxi_out=200)])
+    long, longer = kind.predict(models.load_model(kind, lake), queued).collect()
+    assert longer.predicted_delay_min - long.predicted_delay_min == pytest.approx(80, abs=20)
+
+
+@pytest.mark.parametrize("kind", models.MODELS.values(), ids=models.MODELS)
+def test_fits_settle_and_give_each_category_its_own_weight(flights, kind):
+    indexer, *_, fitted = kind.train(flights).stages
+    *_, before, last = fitted.summary.objectiveHistory
+    assert fitted.summary.totalIterations < models.MAX_ITERATIONS
+    assert before == pytest.approx(last, rel=1e-5)
+    assert fitted.numFeatures - sum(map(len, indexer.labelsArray)) in (1, 2)
+
 
 def test_forecast_beats_a_constant_and_cannot_see_ahead(lake, flights):
     def forecasts(rows) -> pd.DataFrame:
