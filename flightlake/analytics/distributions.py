@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.dates import month_start
 from flightlake.operators.quantiles import percentiles
-from flightlake.operators.sampling import stratified_sample
+from flightlake.operators.sampling import number_copies, stratified_sample
 from flightlake.plans.measures import operated
 
 PERCENTILES = {"p50_min": 50, "p90_min": 90, "p99_min": 99}
@@ -66,9 +66,8 @@ def distinct_aircraft(sketches: DataFrame) -> DataFrame:
 def flight_sample(flights: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """A weighted sample of one flight in ``one_in`` that covers every airline and month.
 
-    ``flights`` must be read from Parquet: only their place in a file tells repeats apart.
+    The same flights and seed give the same sample, however they are stored.
     """
-    # Files in different partitions of a table may share a name.
-    place = F.struct("year", "month", "_metadata.file_name", "_metadata.row_index")
-    rows = flights.select(*SAMPLE_COLUMNS, place.alias("place"))
-    return stratified_sample(rows, ["airline", "month"], "place", one_in, seed).drop("place")
+    rows = number_copies(flights.select(*SAMPLE_COLUMNS))
+    rows = rows.select(*SAMPLE_COLUMNS, F.to_json(F.struct("*")).alias("identity"))
+    return stratified_sample(rows, ["airline", "month"], "identity", one_in, seed).drop("identity")

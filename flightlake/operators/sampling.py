@@ -11,6 +11,24 @@ from flightlake.operators.joins import broadcast_if_small, join_nulls_alike
 from flightlake.operators.sequences import rows_so_far
 from flightlake.sources.workspace import materialize
 
+COPIES_PER_BLOCK = 100_000
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts each set of equal rows from 0, whatever order they come in.
+
+    Rows are counted and then repeated. The copies of a very frequent row are made in blocks, by
+    many tasks.
+    """
+    counted = materialize(group_count(df, df.columns, "_copies"))
+    last, is_frequent = F.col("_copies") - 1, F.col("_copies") > COPIES_PER_BLOCK
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK)))
+    blocks = counted.withColumn("_start", starts)
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks.where(~is_frequent).union(blocks.where(is_frequent).repartition(tasks))
+    in_block = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_BLOCK - 1), last))
+    return blocks.select(*df.columns, F.explode(in_block).alias("copy"))
+
 
 def stratified_sample(
     df: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int

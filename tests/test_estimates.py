@@ -105,6 +105,15 @@ def test_repeats_are_drawn_as_separate_rows(spark):
     assert drawn[(0,)] == pytest.approx(100, abs=40)
 
 
+def test_the_same_rows_in_other_files_give_the_same_sample(spark, monkeypatch):
+    flights = [flight(flight_number=n % 700 * (n % 3 > 0)) for n in range(2000)]
+    first = bag(distributions.flight_sample(materialize(cleaned(spark, flights))))
+    monkeypatch.setattr("flightlake.operators.sampling.COPIES_PER_BLOCK", 50)
+    others = materialize(cleaned(spark, reversed(flights)).repartition(5))
+    assert bag(distributions.flight_sample(others)) == first
+    assert bag(distributions.flight_sample(others, seed=1)) != first
+
+
 def test_the_sample_does_not_depend_on_how_files_are_split(spark, data_dir, tmp_path):
     flights = pq.read_table(f"{data_dir}/flights.parquet")
     pq.write_table(flights, tmp_path / "flights.parquet", row_group_size=1000)
