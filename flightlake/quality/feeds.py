@@ -96,15 +96,11 @@ def report_latency(messages: DataFrame) -> DataFrame:
 def flight_revisions(messages: DataFrame) -> DataFrame:
     """Each report that gives a known flight a new outcome, beside the outcome before it.
 
-    A republished report is no revision, so reports are first reduced to the earliest per outcome.
+    A report that repeats the one before it is no revision; one that returns to an older outcome is.
     """
-    versions = (
-        drop_incomplete(flight_reports(messages, FLIGHT_KEY + OUTCOME), FLIGHT_KEY)
-        .groupBy(*FLIGHT_KEY, *OUTCOME)
-        .agg(F.min(F.struct(*MESSAGE_ORDER)).alias("earliest"))
-    )
+    reports = drop_incomplete(flight_reports(messages, FLIGHT_KEY + OUTCOME), FLIGHT_KEY)
     pairs = with_previous(
-        versions.select(*FLIGHT_KEY, *OUTCOME, "earliest.*"),
+        reports.select(*FLIGHT_KEY, *OUTCOME, *MESSAGE_ORDER),
         keys=FLIGHT_KEY,
         order=MESSAGE_ORDER,
         block=floor_div(timestamp_minute(F.col("published_at")), 60),

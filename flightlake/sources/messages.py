@@ -12,6 +12,8 @@ from flightlake.schemas import Dataset, text_schema
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 # A key that no sender can know.
 END_MARK = f"end_{uuid4().hex[:12]}"
 
@@ -45,7 +47,7 @@ def decode_text(
     columns = dataset.columns if columns is None else columns
     # from_json ignores whatever follows the first value. Parsing the text as an array element
     # with a mark right behind it shows whether the object ends where the message ends.
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    text = _quote_numbers(F.try_validate_utf8(F.col("msg_value").cast("string")), dataset)
     pair = F.from_json(
         F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]')),
         ArrayType(text_schema([*map(str.upper, columns), END_MARK])),
@@ -60,6 +62,13 @@ def decode_text(
     )
 
 
+def _quote_numbers(text: Column, dataset: Dataset) -> Column:
+    """Make strings of the fields' bare numbers, which the parser would respell: 1.50 as 1.5."""
+    after_field = rf'(?<="(?:{"|".join(dataset.field_names)})"\s{{0,64}}:)'
+    number = rf":(?=\s*+[-0-9]){after_field}(\s*+)({JSON_NUMBER})(?=\s*+[,}}])"
+    return F.regexp_replace(text, number, ':$1"$2"')
+
+
 def field_names() -> Column:
     """The keys of a message that is a JSON object. This parses the message anew."""
     return F.json_object_keys(F.col("msg_value").cast("string"))
