@@ -7,10 +7,12 @@ from flightlake.functions.aggregates import conditional_avg
 from flightlake.operators.columns import spread_rows
 from flightlake.operators.counts import group_count
 from flightlake.operators.filters import drop_incomplete
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS, clean_flights
 from flightlake.plans.measures import is_cancelled, is_operated
 from flightlake.schemas import DELAY_CAUSES, FLIGHT_KEY, FLIGHTS
 from flightlake.sources.messages import to_bronze_types
+from flightlake.sources.workspace import materialize
 
 
 def _exact_sum(*names: str) -> Column:
@@ -49,17 +51,22 @@ def consistency_checks(flights: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_report(flights: DataFrame) -> DataFrame:
-    """The flights reported more than once; more than one version means the reports conflict."""
-    versions = group_count(drop_incomplete(flights, FLIGHT_KEY), CLEANED_COLUMNS, "copies")
+    """The flights reported more than once; more than one version means the reports conflict.
+
+    Few flights repeat, so keys are counted first and only their whole rows are shuffled.
+    """
+    flights = drop_incomplete(flights, FLIGHT_KEY)
+    repeated = group_count(flights, FLIGHT_KEY).where("row_count > 1").select(*FLIGHT_KEY)
+    repeats = flights.join(broadcast_if_small(materialize(repeated)), list(FLIGHT_KEY), "left_semi")
     return (
-        versions.groupBy(*FLIGHT_KEY)
+        group_count(repeats, CLEANED_COLUMNS, "copies")
+        .groupBy(*FLIGHT_KEY)
         .agg(
             F.sum("copies").alias("reports"),
             F.count("*").alias("versions"),
             F.min("arrival_delay").alias("min_arrival_delay"),
             F.max("arrival_delay").alias("max_arrival_delay"),
         )
-        .where(F.col("reports") > 1)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.counts import group_count
-from flightlake.operators.filters import drop_incomplete
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import clean_flights, type_flights
 from flightlake.schemas import ROUTE
 from flightlake.sources.workspace import materialize
@@ -16,7 +16,9 @@ def recover_numeric_airport_codes(raw_flights: DataFrame) -> DataFrame:
     """Suggest a letter code for each numeric one, by a vote of the services that use it.
 
     A service keeps its airports from day to day, so each service and end that has the numeric
-    code votes once for every letter code that it has there on other days.
+    code votes once for every letter code that it has there on other days. Only the flights of
+    those services are shuffled. A service's letter codes, 26^3 at most, travel as one list, and
+    the ballots of a placeholder service are spread over the tasks before they are opened.
     """
 
     def ends(flights: DataFrame, code: str) -> DataFrame:
@@ -28,8 +30,15 @@ def recover_numeric_airport_codes(raw_flights: DataFrame) -> DataFrame:
         .where(F.col("numeric_code").rlike(r"\A[0-9]{5}\z"))
     )
     voters = materialize(group_count(numeric, ["numeric_code", *SERVICE, "end"], "uses"))
-    known = drop_incomplete(ends(clean_flights(raw_flights), "iata_code"), SERVICE).distinct()
-    votes = voters.join(known, [*SERVICE, "end"])
+    place = [*SERVICE, "end"]
+    known = (
+        ends(clean_flights(raw_flights), "iata_code")
+        .join(broadcast_if_small(voters.select(*place).distinct()), place, "left_semi")
+        .groupBy(*place)
+        .agg(F.collect_set("iata_code").alias("iata_codes"))
+    )
+    ballots = voters.join(materialize(known), place).hint("rebalance")
+    votes = ballots.select("numeric_code", F.explode("iata_codes").alias("iata_code"))
     tally = group_count(votes, ["numeric_code", "iata_code"], "votes")
     winners = tally.groupBy("numeric_code").agg(
         F.min_by("iata_code", F.struct(-F.col("votes"), "iata_code")).alias("iata_code"),
