@@ -14,7 +14,10 @@ from flightlake.errors import JobError
 from flightlake.jobs import audits, incremental, marts
 from flightlake.jobs.analyses import ANALYSES, store_analyses
 from flightlake.jobs.batch import BatchJob
+from flightlake.jobs.gold_runs import GoldRuns
 from flightlake.jobs.live import LIVE_JOBS
+from flightlake.jobs.loading import Loader
+from flightlake.jobs.readmission import readmit_flights
 from flightlake.jobs.topics import GOLD_LAYER, TopicJob, publish_sources, run_topic_flow
 from flightlake.models import flights as flight_models
 from flightlake.models import forecast
@@ -27,18 +30,20 @@ from flightlake.sources import catalog, csv
 from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import Lake
 from flightlake.sources.topics import FolderTopics, KafkaTopics, Topics
+from flightlake.streaming.bronze import Bronze
 
 Command = Callable[[Lake, Namespace], DataFrame | None]
 
 
 def batch(lake: Lake, args: Namespace) -> DataFrame:
     """Refresh the raw, cleaned and gold layers from the CSV sources."""
-    return BatchJob(lake, args.strict, args.run_id, dict(args.threshold)).run(_sources(args))
+    job = BatchJob(lake, args.strict, args.run_id, dict(args.threshold), args.multiline)
+    return job.run(_sources(args))
 
 
 def publish(lake: Lake, args: Namespace) -> None:
     """Publish the rows of the CSV sources to the topics."""
-    publish_sources(_sources(args), _topics(lake, args), lake)
+    publish_sources(_sources(args), _topics(lake, args), lake, args.multiline, args.strict)
 
 
 def process(lake: Lake, args: Namespace) -> DataFrame:
@@ -49,10 +54,16 @@ def process(lake: Lake, args: Namespace) -> DataFrame:
 
 def topic_flow(lake: Lake, args: Namespace) -> DataFrame:
     """Publish, then process."""
-    run_topic_flow(_sources(args), _topics(lake, args), _topic_job(lake, args))
+    reading = {"multiline": args.multiline, "strict": args.strict}
+    run_topic_flow(_sources(args), _topics(lake, args), _topic_job(lake, args), **reading)
     return catalog.table_inventory(lake, ["silver", GOLD_LAYER])
 
 
+def compact(lake: Lake, args: Namespace) -> None:
+    """Merge the small files that repeated runs leave in bronze."""
+    Bronze(lake).compact(args.target_mb * 1024 * 1024)
+
+
 def live(lake: Lake, args: Namespace) -> DataFrame:
     """Bring a live table up to date with the messages that have arrived."""
     return LIVE_JOBS[args.name](_topics(lake, args), lake)
@@ -60,17 +71,17 @@ def live(lake: Lake, args: Namespace) -> DataFrame:
 
 def backfill(lake: Lake, args: Namespace) -> DataFrame:
     """Reload one month of the cleaned flights from CSV files."""
-    lines = csv.read_lines(lake.spark, args.flights)
+    lines, month = _delivery(lake, args), (args.year, args.month)
     if args.preview:
-        flights = lake.read("cleaned", "flights")
-        return incremental.backfill_impact(flights, lines, args.year, args.month)
-    stored = incremental.backfill_month(lake, lines, args.year, args.month)
+        new_month = incremental.load_month(lake, lines, *month, args.strict)
+        return incremental.backfill_impact(lake.read("cleaned", "flights"), new_month, *month)
+    stored = incremental.backfill_month(lake, lines, *month, args.strict)
     return incremental.monthly_summary(stored).orderBy("year", "month")
 
 
 def deliver(lake: Lake, args: Namespace) -> DataFrame:
     """Add new CSV files to the gold airport table, without reading earlier flights again."""
-    return incremental.deliver_to_lake(lake, csv.read_lines(lake.spark, args.flights))
+    return incremental.deliver_to_lake(lake, _delivery(lake, args), args.strict)
 
 
 def gold(lake: Lake, _args: Namespace) -> DataFrame:
@@ -80,9 +91,23 @@ def gold(lake: Lake, _args: Namespace) -> DataFrame:
     return catalog.table_inventory(lake, ["gold"])
 
 
+def gold_runs(lake: Lake, args: Namespace) -> DataFrame:
+    """List the refreshes of gold, after going back to an earlier one if asked to."""
+    runs = GoldRuns(lake)
+    if args.restore is not None:
+        runs.restore(args.restore)
+    return runs.history()
+
+
+def readmit(lake: Lake, _args: Namespace) -> DataFrame:
+    """Mend flights with five-digit airport codes, add them to the cleaned ones and rebuild gold."""
+    airports = readmit_flights(lake, lake.read("raw", "flights"))
+    return airports.orderBy("readmitted_departures", ascending=False)
+
+
 def audit_files(lake: Lake, args: Namespace) -> DataFrame:
     """Check the CSV sources for changed headers and malformed lines, without loading them."""
-    return audits.audit_files(_sources(args), lake)
+    return audits.audit_files(_sources(args), lake, args.multiline)
 
 
 def audit_raw(lake: Lake, _args: Namespace) -> DataFrame:
@@ -92,7 +117,7 @@ def audit_raw(lake: Lake, _args: Namespace) -> DataFrame:
 
 def audit_topics(lake: Lake, args: Namespace) -> DataFrame:
     """Check the topics for lost, late and revised messages, new fields and uneven partitions."""
-    return audits.audit_topics(_topics(lake, args), lake, consecutive_offsets=bool(args.kafka))
+    return audits.audit_topics(_topics(lake, args), lake, consecutive_offsets=not args.compacted)
 
 
 def gate(lake: Lake, args: Namespace) -> DataFrame:
@@ -124,7 +149,7 @@ def train(lake: Lake, args: Namespace) -> DataFrame:
 
 def predict(lake: Lake, args: Namespace) -> DataFrame:
     """Apply a trained model to the flights in CSV files, whose outcome columns may be missing."""
-    reader = csv.HeaderReader(csv.read_lines(lake.spark, args.flights), FLIGHTS)
+    reader = Loader(lake, "prediction_lines", args.strict).by_header(_delivery(lake, args), FLIGHTS)
     kind = flight_models.MODELS[args.name]
     scored = flight_models.score(kind, clean_flights(reader.rows()), lake)
     return scored.select(*FLIGHT_KEY, scored.columns[-1])
@@ -148,8 +173,11 @@ def tables(lake: Lake, _args: Namespace) -> DataFrame:
 
 def sql(lake: Lake, args: Namespace) -> DataFrame:
     """Run a Spark SQL query in which tables are named as in gold.airline_performance."""
-    catalog.register_views(lake, args.layers)
-    return lake.spark.sql(args.query)
+    return catalog.answer_sql(lake, [args.query], args.layers)[0]
+
+
+def _delivery(lake: Lake, args: Namespace) -> DataFrame:
+    return csv.read_lines(lake.spark, args.flights, args.multiline)
 
 
 def _sources(args: Namespace) -> dict[str, str]:
@@ -168,7 +196,7 @@ def _database(lake: Lake, args: Namespace) -> Database | None:
 
 def _topic_job(lake: Lake, args: Namespace) -> TopicJob:
     required = SILVER_COLUMNS if args.complete_rows else MANDATORY_COLUMNS
-    return TopicJob(lake, required, _database(lake, args))
+    return TopicJob(lake, required, _database(lake, args), dict(args.threshold))
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -197,10 +225,21 @@ def _options_file(path: str) -> dict[str, str]:
 def _source_options(parser: ArgumentParser) -> None:
     for dataset in DATASETS:
         parser.add_argument(f"--{dataset.name}", required=True, help="CSV file, folder or glob")
+    _csv_options(parser)
 
 
 def _delivery_options(parser: ArgumentParser) -> None:
     parser.add_argument("--flights", required=True, help="CSV file, folder or glob")
+    _csv_options(parser)
+    _strict_option(parser)
+
+
+def _csv_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--multiline", action="store_true", help="quotes may hold line breaks")
+
+
+def _strict_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="stop on malformed lines")
 
 
 def _topic_options(parser: ArgumentParser) -> None:
@@ -213,6 +252,7 @@ def _topic_options(parser: ArgumentParser) -> None:
 def _silver_options(parser: ArgumentParser) -> None:
     parser.add_argument("--complete-rows", action="store_true", help="drop rows with any null")
     _database_options(parser, required=False)
+    _threshold_options(parser)
 
 
 def _database_options(parser: ArgumentParser, required: bool = True) -> None:
@@ -246,10 +286,11 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--strict", action="store_true", help="stop on bad lines, values or keys")
     parser.add_argument("--run-id", help="start again with the same id to resume")
 
-    command(publish, _source_options, _topic_options)
+    command(publish, _source_options, _strict_option, _topic_options)
     parser = command(process, _topic_options, _silver_options)
     parser.add_argument("--replay", action="store_true", help="land all messages anew")
-    command(topic_flow, _source_options, _topic_options, _silver_options)
+    command(topic_flow, _source_options, _strict_option, _topic_options, _silver_options)
+    command(compact).add_argument("--target-mb", type=int, default=128, help="size of merged files")
     command(live, _topic_options).add_argument("name", choices=LIVE_JOBS)
 
     parser = command(backfill, _delivery_options)
@@ -258,10 +299,13 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--preview", action="store_true", help="only show what would change")
     command(deliver, _delivery_options)
     command(gold)
+    command(gold_runs).add_argument("--restore", metavar="RUN", type=int, help="run to go back to")
+    command(readmit)
 
     command(audit_files, _source_options)
     command(audit_raw)
-    command(audit_topics, _topic_options)
+    parser = command(audit_topics, _topic_options)
+    parser.add_argument("--compacted", action="store_true", help="gaps in offsets are no losses")
     command(gate, _threshold_options)
 
     command(facts)

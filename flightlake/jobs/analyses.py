@@ -11,8 +11,10 @@ from flightlake.analytics import (
     distributions,
     hubs,
     network,
+    rebooking,
     rotations,
     trends,
+    variance,
 )
 from flightlake.models import clusters
 from flightlake.quality import consistency, drift
@@ -43,6 +45,8 @@ LOOKUPS = {
     comparisons.airline_airport_effects: [],
     rotations.aircraft_turnarounds: [],
     rotations.knock_on_delay_chains: [],
+    rebooking.rebook_cancelled_flights: [],
+    variance.delay_variance_by_factor: [],
     hubs.departure_congestion: [],
     hubs.missed_connection_risk: [],
     network.airport_network_rank: [],

@@ -16,9 +16,9 @@ from flightlake.sources.topics import Topics
 LAYER = "reports"
 
 
-def audit_files(sources: Mapping[str, str], lake: Lake) -> DataFrame:
+def audit_files(sources: Mapping[str, str], lake: Lake, multiline: bool = False) -> DataFrame:
     """Store and return each CSV file's header check and its counts of malformed lines."""
-    lines = csv.read_sources(lake.spark, sources)
+    lines = csv.read_sources(lake.spark, sources, multiline)
     files = union_all(deliveries.csv_file_audit(lines[dataset], dataset) for dataset in DATASETS)
     return lake.table(LAYER, "csv_files").replace(files)
 
@@ -41,7 +41,7 @@ def audit_raw_layer(lake: Lake) -> DataFrame:
 def audit_topics(topics: Topics, lake: Lake, consecutive_offsets: bool = True) -> DataFrame:
     """Store how complete, even and timely the topics are; list the stored reports.
 
-    A gap means a loss only if the topic hands out ``consecutive_offsets``, as a broker does.
+    A gap means a loss only with ``consecutive_offsets``; a compacted topic has gaps by design.
     """
     audits = [feeds.partition_load, feeds.field_usage]
     if consecutive_offsets:

@@ -7,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from flightlake.jobs.gold_runs import GoldRuns
+from flightlake.jobs.loading import Loader
 from flightlake.plans import cleaning, gold, reports
 from flightlake.quality import contract, rejects
 from flightlake.schemas import AIRLINES, AIRPORTS, DATASETS, FLIGHTS, Dataset
 from flightlake.session import run_together
 from flightlake.sources import csv
 from flightlake.sources.catalog import table_inventory
-from flightlake.sources.tables import Lake
+from flightlake.sources.tables import Lake, Manifest, Table
 from flightlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,13 +29,15 @@ class BatchJob:
 
     A ``strict`` job stops on a malformed line, an unreadable value or a repeated lookup code
     before it replaces the table concerned; a lenient one sets them aside and goes on. Tables that
-    were finished under the same ``run_id`` are kept, so a restart resumes where it stopped.
+    were finished under the same ``run_id`` are kept, so a restart resumes where it stopped. With
+    ``multiline``, quoted fields of the sources may hold line breaks.
     """
 
     lake: Lake
     strict: bool = False
     run_id: str | None = None
     thresholds: Mapping[str, contract.Threshold] = field(default_factory=dict)
+    multiline: bool = False
 
     def run(self, sources: Mapping[str, str]) -> DataFrame:
         """Refresh all layers from the CSV ``sources``, by dataset name, and list what is stored."""
@@ -48,15 +52,14 @@ class BatchJob:
         return [self.lake.read(layer, dataset.name) for dataset in DATASETS]
 
     def load_raw(self, sources: Mapping[str, str]) -> None:
-        """Replace the raw tables. A missing source stops the job before any is touched."""
-        if all(map(self._has_loaded, DATASETS)):
+        """Replace the raw tables together. A missing source stops the job before any is read."""
+        missing = [d for d in DATASETS if not self._has_finished("raw", d.name)]
+        if not missing:
             log.info("Keeping the raw layer, which run %s has finished", self.run_id)
             return
-        lines = csv.read_sources(self.lake.spark, sources)
-        quarantine = [partial(self._quarantine_lines, *source) for source in lines.items()]
-        load = [partial(self._load, *source) for source in lines.items()]
-        for steps in [quarantine, load] if self.strict else [load + quarantine]:
-            run_together(self.lake.spark, steps)
+        lines = csv.read_sources(self.lake.spark, sources, self.multiline)
+        drafts = run_together(self.lake.spark, [partial(self._load, d, lines[d]) for d in missing])
+        self.lake.publish_together(dict(drafts), self.run_id)
 
     def build_cleaned(self, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> None:
         """Replace the three cleaned tables from the raw ones."""
@@ -87,10 +90,11 @@ class BatchJob:
     def build_gold(
         self, flights: DataFrame, airlines: DataFrame, airports: DataFrame
     ) -> dict[str, DataFrame]:
-        """Replace the three gold tables from the cleaned ones, and return them as stored."""
-        tables = gold.gold_tables(materialize(gold.gold_totals(flights)), airlines, airports)
-        steps = [partial(self.store_gold, *table) for table in tables.items()]
-        return dict(zip(tables, run_together(self.lake.spark, steps), strict=True))
+        """Replace the three gold tables together, as a new run, and return them as stored."""
+        if not all(self._has_finished("gold", name) for name in gold.NAMES):
+            tables = gold.gold_tables(materialize(gold.gold_totals(flights)), airlines, airports)
+            GoldRuns(self.lake).refresh(tables, self.run_id)
+        return {name: self.lake.read("gold", name) for name in gold.NAMES}
 
     def store_gold(self, name: str, table: DataFrame) -> DataFrame:
         return self._store("gold", name, gold.as_stored(table))
@@ -102,9 +106,11 @@ class BatchJob:
         """
         raw, flights = (self.lake.read(layer, FLIGHTS.name) for layer in ("raw", "cleaned"))
         airlines = self.lake.read("gold", gold.AIRLINE_PERFORMANCE)
+        counts, raw = materialize(contract.count_flights(flights)), contract.count_raw(raw)
+        metrics = contract.contract_report(raw, counts, airlines, self.thresholds)
         findings = {
-            "sanity_checks": contract.sanity_checks(flights),
-            "contract_report": contract.contract_report(raw, flights, airlines, self.thresholds),
+            "sanity_checks": contract.sanity_checks(counts),
+            "contract_report": metrics,
             "top_airlines": reports.top_airlines(airlines),
         }
         run_together(self.lake.spark, [partial(self._report, *item) for item in findings.items()])
@@ -112,10 +118,6 @@ class BatchJob:
     def _has_finished(self, layer: str, name: str) -> bool:
         return self.run_id is not None and self.lake.table(layer, name).label() == self.run_id
 
-    def _has_loaded(self, dataset: Dataset) -> bool:
-        tables = [("raw", dataset.name), ("quarantine", f"{dataset.name}_lines")]
-        return all(self._has_finished(*table) for table in tables)
-
     def _store(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -131,24 +133,20 @@ class BatchJob:
         log.info("%s.%s holds %d rows", layer, dataset.name, stored.count())
         return stored
 
-    def _load(self, dataset: Dataset, lines: DataFrame) -> None:
-        self._store_and_count("raw", dataset, csv.load_by_position(lines, dataset))
-
-    def _quarantine_lines(self, dataset: Dataset, lines: DataFrame) -> None:
-        malformed = csv.malformed_by_position(lines, dataset)
-        problem = f"The {dataset.name} source has malformed lines"
-        self._record_faults("quarantine", f"{dataset.name}_lines", malformed, problem)
+    def _load(self, dataset: Dataset, lines: DataFrame) -> tuple[Table, Manifest]:
+        table = self.lake.table("raw", dataset.name)
+        loader = Loader(self.lake, f"{dataset.name}_lines", self.strict)
+        draft = loader.by_position(lines, dataset, table)
+        log.info("raw.%s holds %d rows", dataset.name, table.read(draft).count())
+        return table, draft
 
     def _check_key(self, dataset: Dataset, violations: DataFrame) -> None:
-        problem = f"Codes of {dataset.name} are repeated"
-        self._record_faults("reports", f"{dataset.name}_key_violations", violations, problem)
-
-    def _record_faults(self, layer: str, name: str, faults: DataFrame, problem: str) -> None:
-        stored = self._store(layer, name, faults)
+        name, problem = f"{dataset.name}_key_violations", f"Codes of {dataset.name} are repeated"
+        stored = self._store("reports", name, violations)
         if self.strict:
             rejects.stop_on(stored, problem)
         elif not stored.isEmpty():
-            log.warning("%s; see %s.%s", problem, layer, name)
+            log.warning("%s; see reports.%s", problem, name)
 
     def _report(self, name: str, findings: DataFrame) -> None:
         """No report has more than ten rows."""

@@ -3,51 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.errors import IncompleteTableError
 from flightlake.functions.aggregates import total
 from flightlake.functions.numbers import parse_int
+from flightlake.jobs.loading import load_delivery
 from flightlake.operators.columns import spread_rows
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans import gold
 from flightlake.plans.cleaning import clean_flights
 from flightlake.plans.measures import TOTALS, is_cancelled, kpis, merge_totals, totals_by
 from flightlake.schemas import AIRPORTS, FLIGHTS
-from flightlake.sources import csv
-from flightlake.sources.tables import Lake, RunningTable
-from flightlake.sources.workspace import materialize
+from flightlake.sources.tables import Lake, Table
+from flightlake.sources.workspace import materialize, small_table
 
 STATES = ("before", "after")
 COMPARED_KPIS = ("total_flights", "avg_arrival_delay_min", "cancellation_rate_pct")
-
-
-def _cleaned(lines: DataFrame) -> DataFrame:
-    return clean_flights(csv.load_by_position(lines, FLIGHTS))
+LEDGER_KEY = ("origin_airport", "year", "month")
 
 
 def _in_month(year: int, month: int) -> Column:
     return F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
 
 
-def backfill_month(lake: Lake, lines: DataFrame, year: int, month: int) -> DataFrame:
+def load_month(
+    lake: Lake, lines: DataFrame, year: int, month: int, strict: bool = False
+) -> DataFrame:
+    """One month's cleaned flights in the CSV ``lines``. See ``load_delivery`` for bad lines."""
+    in_month = (parse_int(F.col("year")) == year) & (parse_int(F.col("month")) == month)
+    return clean_flights(load_delivery(lake, lines, strict, in_month))
+
+
+def backfill_month(
+    lake: Lake, lines: DataFrame, year: int, month: int, strict: bool = False
+) -> DataFrame:
     """Replace one month of the stored cleaned flights with that month's rows in the CSV ``lines``.
 
     No other month is read or rewritten. If the lines have no such rows, the month ends up empty.
-    The delivery is read to its end before the stored month is touched.
+    The stored month stays in use until the new one is whole.
     """
-    in_month = (parse_int(F.col("year")) == year) & (parse_int(F.col("month")) == month)
-    rows = clean_flights(materialize(csv.load_by_position(lines, FLIGHTS).where(in_month)))
+    rows = load_month(lake, lines, year, month, strict)
     table = lake.table("cleaned", FLIGHTS.name)
     return table.replace_partition(rows, {"year": year, "month": month})
 
 
-def backfill_impact(flights: DataFrame, lines: DataFrame, year: int, month: int) -> DataFrame:
-    """Each airline's main KPIs before and after ``backfill_month``, without changing anything.
+def backfill_impact(flights: DataFrame, new_month: DataFrame, year: int, month: int) -> DataFrame:
+    """Each airline's main KPIs before and after the month is replaced with ``new_month``.
 
-    This shows an incomplete delivery for what it is while the stored month still exists.
+    This shows an incomplete delivery for what it is while the stored month is still in use.
     """
     in_month = _in_month(year, month)
     stored = totals_by(flights, "airline", F.lit(True).alias("before"), (~in_month).alias("after"))
-    delivered = totals_by(_cleaned(lines).where(in_month), "airline", F.lit(True).alias("after"))
+    delivered = totals_by(new_month, "airline", F.lit(True).alias("after"))
     parts = stored.unionByName(delivered, allowMissingColumns=True)
     states = [
         {"state": F.lit(state)} | {name: F.when(F.col(state), F.col(name)) for name in TOTALS}
@@ -75,62 +80,73 @@ def monthly_summary(flights: DataFrame) -> DataFrame:
 class IncrementalAirportGold:
     """The gold airport table, brought up to date delivery by delivery.
 
-    Its ledger holds a row of totals per airport and a row per counted file. Both change in one
-    write, so no stop can leave a file counted but unrecorded, or recorded but uncounted.
-    ``basis`` names the flights that it starts from; a new basis gets a new ledger.
+    Its ledger holds a row of totals per airport and month, and a row per counted source. Both
+    change in one write, so no stop can leave a source counted but unrecorded, or the other way
+    round. ``basis`` names the flights that it starts from; a new basis gets a new ledger.
     """
 
     def __init__(self, lake: Lake, airports: DataFrame, basis: str = "first"):
-        self._ledger = RunningTable(lake.table("state", f"airport_ledger_{basis}"))
+        self._lake, self._airports = lake, airports
+        self._ledger = lake.table("state", f"airport_ledger_{basis}")
         self._gold = lake.table("gold", gold.AIRPORT_DELAY_SUMMARY)
-        self._airports = airports
 
     def start(self, flights: DataFrame) -> DataFrame:
         """Start from the cleaned ``flights``, unless there is a ledger already."""
-        if self._ledger.current() is None:
-            totals = totals_by(flights, "origin_airport")
-            no_file = F.lit(None).cast("string")
-            self._record(totals.withColumn("file_name", no_file))
+        if not self._ledger.is_complete():
+            no_source = F.lit(None).cast("string")
+            self._ledger.replace(totals_by(flights, *LEDGER_KEY).withColumn("file_name", no_source))
         return self._refresh_gold()
 
-    def deliver(self, lines: DataFrame) -> DataFrame:
+    def deliver(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Add the flights of the files in ``lines`` that have not been counted yet."""
-        ledger = self._ledger.current()
-        if ledger is None:
-            raise IncompleteTableError("Start the ledger before the first delivery")
-        counted = ledger.where(F.col("file_name").isNotNull())
-        delivered = lines.select("file_name").distinct()
-        new_files = materialize(delivered.join(counted, "file_name", "left_anti"))
+        new_files = materialize(self._uncounted(lines.select("file_name").distinct()))
         if not new_files.isEmpty():
             new_lines = lines.join(broadcast_if_small(new_files), "file_name", "left_semi")
-            arrived = totals_by(_cleaned(new_lines), "origin_airport")
-            totals = merge_totals(self._totals(ledger).unionByName(arrived), "origin_airport")
-            all_files = counted.select("file_name").unionByName(new_files)
-            self._record(totals.unionByName(all_files, allowMissingColumns=True))
+            self._record(new_files, clean_flights(load_delivery(self._lake, new_lines, strict)))
         return self._refresh_gold()
 
-    def _record(self, ledger: DataFrame) -> None:
-        self._ledger.apply(self._ledger.last_batch() + 1, lambda _: ledger)
-
-    @staticmethod
-    def _totals(ledger: DataFrame) -> DataFrame:
-        return ledger.where(F.col("file_name").isNull()).drop("file_name")
+    def follow(self, flights: Table) -> None:
+        """Count each backfill of, and each addition to, the stored flights since their refresh."""
+        manifest = flights.manifest()
+        names = [(write["id"],) for write in manifest["writes"][1:]]
+        changes = small_table(flights.spark, names, "file_name string")
+        uncounted = {name for (name,) in self._uncounted(changes).collect()}
+        for write in (write for write in manifest["writes"] if write["id"] in uncounted):
+            source = changes.where(F.col("file_name") == write["id"])
+            rows = flights.read(manifest | {"writes": [write]})
+            self._record(source, rows, write.get("replaces"))
+
+    def _uncounted(self, sources: DataFrame) -> DataFrame:
+        return sources.join(self._ledger.read(), "file_name", "left_anti")
+
+    def _record(self, sources: DataFrame, flights: DataFrame, replaces: dict | None = None) -> None:
+        kept = self._totals().where(~_in_month(**replaces)) if replaces else self._totals()
+        totals = merge_totals(kept.unionByName(totals_by(flights, *LEDGER_KEY)), *LEDGER_KEY)
+        counted = self._ledger.read().select("file_name").dropna().unionByName(sources)
+        self._ledger.replace(totals.unionByName(counted, allowMissingColumns=True))
+
+    def _totals(self) -> DataFrame:
+        return self._ledger.read().where(F.col("file_name").isNull()).drop("file_name")
 
     def _refresh_gold(self) -> DataFrame:
-        ledger = self._ledger.table
-        if self._gold.label() == ledger.version():
+        version = self._ledger.version()
+        if self._gold.label() == version:
             return self._gold.read()
-        table = gold.label_airport_totals(self._totals(ledger.read()), self._airports)
-        return self._gold.replace(gold.as_stored(table), label=ledger.version())
+        totals = merge_totals(self._totals(), "origin_airport")
+        table = gold.label_airport_totals(totals, self._airports)
+        return self._gold.replace(gold.as_stored(table), label=version)
 
 
-def deliver_to_lake(lake: Lake, lines: DataFrame) -> DataFrame:
+def deliver_to_lake(lake: Lake, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add CSV files to the gold airport table, on top of the lake's cleaned flights.
 
-    Deliver only files whose flights the cleaned table does not hold. Once that table has been
-    refreshed or backfilled the ledger starts anew, and such files must be delivered again.
+    Deliver only files whose flights the cleaned table does not hold. A backfill replaces its own
+    month, delivered flights included, and no other. A full refresh replaces everything.
     """
     flights = lake.table("cleaned", FLIGHTS.name)
-    job = IncrementalAirportGold(lake, lake.read("cleaned", AIRPORTS.name), flights.version())
-    job.start(flights.read())
-    return job.deliver(lines)
+    manifest = flights.manifest()
+    refresh = manifest["writes"][0]
+    job = IncrementalAirportGold(lake, lake.read("cleaned", AIRPORTS.name), refresh["id"])
+    job.start(flights.read(manifest | {"writes": [refresh]}))
+    job.follow(flights)
+    return job.deliver(lines, strict)

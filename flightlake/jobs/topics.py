@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flightlake.plans import silver
-from flightlake.schemas import DATASETS, MANDATORY_COLUMNS, Dataset
+from flightlake.jobs.loading import Loader
+from flightlake.operators.columns import derive_date
+from flightlake.plans import gold, silver
+from flightlake.quality import contract
+from flightlake.schemas import DATASETS, FLIGHTS, MANDATORY_COLUMNS, Dataset
 from flightlake.session import run_together
 from flightlake.sources import csv
 from flightlake.sources.jdbc import Database
@@ -28,30 +31,49 @@ DATABASE_SILVER_TABLE = f"silver_{SILVER_TABLE}"
 DATABASE_SPLIT = ("day", 1, 31)
 
 
-def publish_sources(sources: Mapping[str, str], topics: Topics, lake: Lake) -> dict[str, int]:
+def publish_sources(
+    sources: Mapping[str, str],
+    topics: Topics,
+    lake: Lake,
+    multiline: bool = False,
+    strict: bool = False,
+) -> dict[str, int]:
     """Publish every row of the CSV ``sources`` to its topic; return the messages per topic.
 
-    Files are read by their own headers. A missing source stops the job before anything is sent,
-    and lines that cannot be sent go to the lake's quarantine.
+    Files are read by their own headers, and lines that cannot be sent go to the lake's quarantine.
+    A missing source, or such a line if the job is ``strict``, stops it before anything is sent.
     """
-    lines = csv.read_sources(lake.spark, sources)
+    lines = csv.read_sources(lake.spark, sources, multiline)
+    reading = [partial(read_by_header, lake, lines[d], d, strict) for d in DATASETS]
 
-    def publish(dataset: Dataset) -> int:
-        reader = csv.HeaderReader(lines[dataset], dataset)
-        send = partial(topics.publish, dataset, encode_records(reader.records(), dataset))
-        sent, _ = run_together(lake.spark, [send, partial(quarantine_unread_lines, lake, reader)])
-        return sent
+    def publish(reader: csv.HeaderReader) -> int:
+        return topics.publish(reader.dataset, encode_records(reader.records(), reader.dataset))
 
-    sent = run_together(lake.spark, [partial(publish, dataset) for dataset in DATASETS])
+    readers = run_together(lake.spark, reading)
+    sent = run_together(lake.spark, [partial(publish, reader) for reader in readers])
     counts = {dataset.name: count for dataset, count in zip(DATASETS, sent, strict=True)}
     log.info("Published %d messages: %s", sum(counts.values()), counts)
     return counts
 
 
-def quarantine_unread_lines(lake: Lake, reader: csv.HeaderReader) -> DataFrame:
-    """Replace ``quarantine.<dataset>_unread_lines`` with what reading by header loses."""
-    table = lake.table("quarantine", f"{reader.dataset.name}_unread_lines")
-    return table.replace(reader.unread_lines())
+def read_by_header(
+    lake: Lake, lines: DataFrame, dataset: Dataset, strict: bool = False
+) -> csv.HeaderReader:
+    """A reader of ``lines``. What it leaves out replaces ``quarantine.<dataset>_unread_lines``."""
+    return Loader(lake, f"{dataset.name}_unread_lines", strict).by_header(lines, dataset)
+
+
+def load_by_header(
+    sources: Mapping[str, str], lake: Lake, layer: str, multiline: bool = False
+) -> None:
+    """Store the CSV ``sources``, each file read by its own header, as text tables of ``layer``."""
+    lines = csv.read_sources(lake.spark, sources, multiline)
+
+    def store(dataset: Dataset) -> None:
+        reader = read_by_header(lake, lines[dataset], dataset)
+        lake.table(layer, dataset.name).replace(reader.rows())
+
+    run_together(lake.spark, [partial(store, dataset) for dataset in DATASETS])
 
 
 @dataclass(frozen=True)
@@ -65,19 +87,21 @@ class TopicJob:
     lake: Lake
     required: Sequence[str] = MANDATORY_COLUMNS
     database: Database | None = None
+    thresholds: Mapping[str, contract.Threshold] = field(default_factory=dict)
 
     @property
     def bronze(self) -> Bronze:
         return Bronze(self.lake)
 
-    def run(self, topics: Topics, replay: bool = False) -> None:
-        """Land new messages, or with ``replay`` all of them, then rebuild silver and gold."""
+    def run(self, topics: Topics, replay: bool = False) -> DataFrame:
+        """Land new messages, or with ``replay`` all; rebuild silver and gold; and ``report``."""
         if replay:
             self.bronze.replay(topics)
         else:
             self.bronze.ingest(topics)
         self.build_silver()
         self.build_gold()
+        return self.report()
 
     def build_silver(self) -> DataFrame:
         rows = silver.build_silver(*map(self.bronze.read, DATASETS), self.required)
@@ -99,14 +123,34 @@ class TopicJob:
         stored = run_together(self.lake.spark, [partial(build, name) for name in names])
         return dict(zip(names, stored, strict=True))
 
+    def report(self) -> DataFrame:
+        """Replace ``reports.topic_contract_report`` with the metrics of the stored tables.
+
+        A failed metric is logged but stops nothing.
+        """
+        flights = silver.with_cancelled_flag(self.lake.read("silver", SILVER_TABLE))
+        airlines = self.lake.read(GOLD_LAYER, gold.AIRLINE_PERFORMANCE)
+        metrics = contract.contract_report(
+            contract.count_raw(self.bronze.read(FLIGHTS)),
+            contract.count_flights(derive_date(flights, "flight_date", "year", "month", "day")),
+            airlines.withColumnRenamed("airline", "iata_code"),
+            self.thresholds,
+        )
+        stored = self.lake.table("reports", "topic_contract_report").replace(metrics)
+        for row in stored.collect():
+            log.log(logging.INFO if row.passed else logging.WARNING, "Metric: %s", row.asDict())
+        return stored
+
 
 def read_database_silver(database: Database) -> DataFrame:
     """The whole silver table as the database holds it, read over several connections."""
     return database.read(DATABASE_SILVER_TABLE, DATABASE_SPLIT)
 
 
-def run_topic_flow(sources: Mapping[str, str], topics: Topics, job: TopicJob) -> dict[str, int]:
-    """Publish the sources and process the topics. A stage that fails stops the later ones."""
-    counts = publish_sources(sources, topics, job.lake)
+def run_topic_flow(
+    sources: Mapping[str, str], topics: Topics, job: TopicJob, **reading: bool
+) -> dict[str, int]:
+    """``publish_sources``, then process the topics. A stage that fails stops the later ones."""
+    counts = publish_sources(sources, topics, job.lake, **reading)
     job.run(topics)
     return counts

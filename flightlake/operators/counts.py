@@ -1,7 +1,7 @@
 """Row counts, keys and one-row-per-key selection."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all tables, each with its table's name; columns that a table lacks are null."""
+    named = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def group_count(df: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
     """Rows per group; null is a group like any other."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))

@@ -5,7 +5,7 @@ operators cut its sequence into blocks, work inside each block, and then join up
 from one or two rows each. The ``block`` expression must never decrease along the order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,25 +37,31 @@ def with_previous(
     return within_blocks.unionByName(between_blocks).drop("_block", "_last", "previous__block")
 
 
-def with_earlier_max(
-    df: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
+def with_earlier(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    aggregate: Callable[[str], Column],
+    value: str,
+    name: str,
 ) -> DataFrame:
-    """Add, as ``name``, the greatest ``value`` among the key's strictly earlier rows.
+    """Add, as ``name``, the sum, min or max of ``value`` over the key's strictly earlier rows.
 
-    ``df`` is read twice, so it should be cached or stored.
+    ``df`` is read twice, so it should be cached or stored. What the blocks before it come to is put
+    at the head of each block as one further row.
     """
     blocked = df.withColumn("_block", block)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(F.max(value).alias(value))
-        .select(*keys, "_block", F.max(value).over(rows_before(keys, ["_block"])).alias("_carried"))
+        .agg(aggregate(value).alias(value))
+        .withColumn(value, aggregate(value).over(rows_before(keys, ["_block"])))
     )
-    in_block = F.max(value).over(rows_before([*keys, "_block"], [order]))
     return (
-        blocked.withColumn(name, in_block)
-        .join(carried, [*keys, "_block"])
-        .withColumn(name, F.greatest(name, "_carried"))
-        .select(*df.columns, name)
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(value).over(rows_before([*keys, "_block"], [order])))
+        .where(F.col(order).isNotNull())
+        .drop("_block")
     )
 
 

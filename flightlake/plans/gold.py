@@ -17,6 +17,7 @@ from flightlake.plans.measures import AIRLINE_KPIS, AIRPORT_KPIS, CALENDAR_KPIS,
 AIRLINE_PERFORMANCE = "airline_performance"
 AIRPORT_DELAY_SUMMARY = "airport_delay_summary"
 DELAY_BY_MONTH_WEEKDAY = "delay_by_month_weekday"
+NAMES = (AIRLINE_PERFORMANCE, AIRPORT_DELAY_SUMMARY, DELAY_BY_MONTH_WEEKDAY)
 
 # Wide enough for the mean of any 32-bit minutes.
 STORED_KPI_TYPE = "decimal(12,2)"

@@ -5,6 +5,30 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.ranking import sort_by_metric
 
+# Three of the reports as SQL over the gold views, each row with its place in the answer.
+CONSUMER_SQL = {
+    "airline_delay_report": """
+        SELECT row_number() OVER (ORDER BY avg_arrival_delay_min DESC NULLS FIRST, iata_code)
+                   AS row_no,
+               airline_name, avg_arrival_delay_min, on_time_rate_pct, cancellation_rate_pct
+        FROM (
+            SELECT * FROM gold.airline_performance
+            ORDER BY avg_arrival_delay_min DESC NULLS FIRST, iata_code LIMIT 10
+        )""",
+    "worst_airports": """
+        SELECT row_number() OVER (ORDER BY avg_departure_delay_min DESC NULLS FIRST, iata_code)
+                   AS row_no,
+               airport_name, city, state, avg_departure_delay_min, total_departures
+        FROM (
+            SELECT * FROM gold.airport_delay_summary
+            ORDER BY avg_departure_delay_min DESC NULLS FIRST, iata_code LIMIT 20
+        )""",
+    "delay_heatmap": """
+        SELECT row_number() OVER (ORDER BY month NULLS LAST, day_of_week NULLS LAST) row_no,
+               month, day_name, avg_arrival_delay_min, cancellation_rate_pct
+        FROM gold.delay_by_month_weekday""",
+}
+
 
 def airlines_by_delay(airline_performance: DataFrame, nulls_first: bool = False) -> DataFrame:
     return sort_by_metric(airline_performance, "avg_arrival_delay_min", "iata_code", nulls_first)

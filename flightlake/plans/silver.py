@@ -56,11 +56,14 @@ def build_silver(
     return drop_incomplete(enriched, required)
 
 
-def _kpis_by(silver: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+def with_cancelled_flag(silver: DataFrame) -> DataFrame:
     """Only the flags 1 and 0 mean cancelled and operated; others count in the total alone."""
     flag = F.col("cancelled")
-    flights = silver.withColumn("cancelled", F.when(flag.isin(0, 1), flag == 1))
-    return totals_by(flights, *keys).select(*keys, *kpis(names))
+    return silver.withColumn("cancelled", F.when(flag.isin(0, 1), flag == 1))
+
+
+def _kpis_by(silver: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    return totals_by(with_cancelled_flag(silver), *keys).select(*keys, *kpis(names))
 
 
 def airline_performance(silver: DataFrame) -> DataFrame:

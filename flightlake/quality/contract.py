@@ -15,7 +15,9 @@ from flightlake.operators.columns import spread_rows
 from flightlake.operators.counts import union_all
 from flightlake.operators.filters import all_of
 from flightlake.plans import gold
+from flightlake.plans.cleaning import type_flights
 from flightlake.plans.measures import is_operated
+from flightlake.quality.rejects import reject_reason
 
 COMPARATORS = {">": gt, "<": lt, "=": eq}
 
@@ -101,24 +103,60 @@ def delay_completeness(among: Column | None = None) -> Column:
     return rate_pct(F.col("departure_delay").isNotNull(), flown)
 
 
+def _raw_counts() -> list[Column]:
+    return [F.count("*").alias("raw_rows"), F.count_if(has_invalid_code()).alias("invalid_codes")]
+
+
+def _flight_counts(among: Column) -> list[Column]:
+    conditions = {
+        "flights": F.lit(True),
+        "dated": F.col("flight_date").isNotNull(),
+        "odd_origins": F.length("origin_airport") != 3,
+        "flown": is_operated(),
+        "flown_with_delay": is_operated() & F.col("departure_delay").isNotNull(),
+    }
+    return [F.count_if(among & holds).alias(name) for name, holds in conditions.items()]
+
+
+def count_raw(raw_flights: DataFrame) -> DataFrame:
+    """What the reports need to know of the flights as delivered."""
+    return raw_flights.agg(*_raw_counts())
+
+
+def count_flights(flights: DataFrame) -> DataFrame:
+    """What the reports need to know of the cleaned flights."""
+    return flights.agg(*_flight_counts(F.lit(True)))
+
+
+def count_by_airline(raw_flights: DataFrame) -> DataFrame:
+    """Both kinds of counts for each airline, from one scan of flights that are not yet cleaned."""
+    flights = type_flights(raw_flights.withColumn("kept", reject_reason().isNull()))
+    counts = flights.groupBy("airline").agg(*_raw_counts(), *_flight_counts(F.col("kept")))
+    return counts.drop("odd_origins")
+
+
 def contract_report(
-    raw_flights: DataFrame,
-    flights: DataFrame,
+    raw_counts: DataFrame,
+    flight_counts: DataFrame,
     airline_performance: DataFrame,
     thresholds: Mapping[str, Threshold] = THRESHOLDS,
 ) -> DataFrame:
-    """One row per promised metric, with its value and whether it passed; one scan per table.
+    """One row per promised metric, with its value and whether it passed.
 
-    ``thresholds`` may override some or all of the defaults.
+    The counts may come in several rows. ``thresholds`` may override some or all of the defaults.
     """
+
+    def share(part: str, whole: str) -> Column:
+        return rounded_percent(total(part), total(whole))
+
     limits = THRESHOLDS | dict(thresholds)
     uniqueness = rounded_percent(F.count_distinct("iata_code"), F.count("*"))
     measured = [
-        raw_flights.agg(rate_pct(has_invalid_code()).alias("rejection_rate_pct")),
-        flights.agg(
-            F.count("*").cast("double").alias("row_count"),
-            date_completeness().alias("flight_date_completeness_pct"),
-            delay_completeness().alias("departure_delay_completeness_pct"),
+        raw_counts.agg(share("invalid_codes", "raw_rows").alias("rejection_rate_pct")),
+        flight_counts.agg(
+            total("flights").cast("double").alias("row_count"),
+            share("dated", "flights").alias("flight_date_completeness_pct"),
+            share("flown_with_delay", "flown").alias("departure_delay_completeness_pct"),
         ),
         airline_performance.agg(uniqueness.alias("iata_uniqueness_pct")),
     ]
@@ -136,11 +174,11 @@ def contract_report(
     return union_all(spread_rows(row, [], map(verdict, row.columns)) for row in measured)
 
 
-def sanity_checks(flights: DataFrame) -> DataFrame:
+def sanity_checks(flight_counts: DataFrame) -> DataFrame:
     """Counts of cleaned flights without a date or with an origin of the wrong length."""
-    counts = flights.agg(
-        F.count_if(F.col("flight_date").isNull()).alias("flights with NULL flight_date"),
-        F.count_if(F.length("origin_airport") != 3).alias("flights with non-IATA origin_airport"),
+    counts = flight_counts.select(
+        (F.col("flights") - F.col("dated")).alias("flights with NULL flight_date"),
+        F.col("odd_origins").alias("flights with non-IATA origin_airport"),
     )
     return counts.unpivot([], counts.columns, "check_name", "count")
 

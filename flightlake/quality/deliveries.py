@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import union_all
 from flightlake.operators.filters import drop_incomplete
-from flightlake.schemas import FLIGHT_KEY, Dataset
+from flightlake.schemas import FLIGHT_KEY, OUTCOME, Dataset
 from flightlake.sources import csv
 
 
@@ -30,18 +30,20 @@ def csv_file_audit(lines: DataFrame, dataset: Dataset) -> DataFrame:
 def reconcile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per month, which flights each of several cleaned ``sources`` knows, and where they differ.
 
-    A flight is shared if more than one source has it, and conflicting if its reports then give
-    more than one arrival delay. The sources are stacked and grouped, so repeats are never paired.
+    A flight is shared if more than one source has it, and conflicting if one of those reports an
+    outcome that another does not: other delays or another cancellation flag, with null as a value.
+    The sources are stacked and grouped, so repeats are never paired.
     """
     reports = union_all(
         drop_incomplete(flights, FLIGHT_KEY).select(
-            *FLIGHT_KEY, "arrival_delay", F.lit(1 << bit).alias("sources")
+            *FLIGHT_KEY, *OUTCOME, F.lit(1 << bit).alias("sources")
         )
         for bit, flights in enumerate(sources.values())
     )
-    flights = reports.groupBy(*FLIGHT_KEY).agg(
+    outcomes = reports.groupBy(*FLIGHT_KEY, *OUTCOME).agg(F.bit_or("sources").alias("sources"))
+    flights = outcomes.groupBy(*FLIGHT_KEY).agg(
         F.bit_or("sources").alias("sources"),
-        (F.min("arrival_delay") < F.max("arrival_delay")).alias("differs"),
+        (F.bit_and("sources") != F.bit_or("sources")).alias("differs"),
     )
     shared = F.bit_count("sources") > 1
     month = [F.year("flight_date").alias("year"), F.month("flight_date").alias("month")]

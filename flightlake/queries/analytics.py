@@ -8,8 +8,10 @@ from flightlake.analytics import (
     distributions,
     hubs,
     network,
+    rebooking,
     rotations,
     trends,
+    variance,
 )
 from flightlake.jobs import marts
 from flightlake.queries._tables import airports, flights
@@ -140,3 +142,13 @@ def fastest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each airport could be reached from the busiest hub on each day."""
     return network.same_day_reachability(flights(spark, data_dir))
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cancelled flight, the next one that left on its route and the wait for it."""
+    return rebooking.rebook_cancelled_flights(flights(spark, data_dir))
+
+
+def delay_variance_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of delay variation that airline, airport, month and weekday each explain."""
+    return variance.delay_variance_by_factor(flights(spark, data_dir))

@@ -1,11 +1,15 @@
 """The batch flow: raw, cleaned and gold tables, and the reports on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightlake.functions.aggregates import total
 from flightlake.jobs import incremental, marts
 from flightlake.jobs.batch import BatchJob
+from flightlake.jobs.gold_runs import GoldRuns
+from flightlake.jobs.readmission import readmit_flights
 from flightlake.operators.columns import decimals_to_double
-from flightlake.operators.counts import row_counts
+from flightlake.operators.counts import row_counts, stack, union_all
 from flightlake.plans import gold, reports
 from flightlake.queries._tables import (
     airlines,
@@ -16,6 +20,7 @@ from flightlake.queries._tables import (
     raw_flights,
 )
 from flightlake.schemas import DATASETS, FLIGHTS
+from flightlake.sources.catalog import answer_sql
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.tables import Lake
 
@@ -134,4 +139,62 @@ def backfill_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reloading March 2015 from the CSV source would do to each airline's KPIs."""
     lines = DataFolder(spark, data_dir).lines(FLIGHTS)
-    return incremental.backfill_impact(flights(spark, data_dir), lines, year=2015, month=3)
+    march = incremental.load_month(Lake.scratch(spark), lines, year=2015, month=3)
+    return incremental.backfill_impact(flights(spark, data_dir), march, year=2015, month=3)
+
+
+def _with_gold(spark: SparkSession, data_dir: str) -> BatchJob:
+    job = BatchJob(Lake.scratch(spark))
+    job.build_gold(flights(spark, data_dir), airlines(spark, data_dir), airports(spark, data_dir))
+    return job
+
+
+def gold_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold, and answer the three consumer questions as SQL text against ``gold.*``."""
+    answers = answer_sql(_with_gold(spark, data_dir).lake, reports.CONSUMER_SQL.values(), ["gold"])
+    stacked = stack(dict(zip(reports.CONSUMER_SQL, answers, strict=True)), "question")
+    return decimals_to_double(stacked).select(
+        *("question", "row_no", "airline_name", "airport_name", "city", "state", "month"),
+        *("day_name", "total_departures", "avg_arrival_delay_min", "avg_departure_delay_min"),
+        *("on_time_rate_pct", "cancellation_rate_pct"),
+    )
+
+
+def gold_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consumers see of gold after a run, a stopped one, a finished one and going back."""
+    job = _with_gold(spark, data_dir)
+    runs, seen = GoldRuns(job.lake), []
+
+    def look(step: int) -> None:
+        for name in gold.NAMES:
+            table = job.lake.read("gold", name)
+            counted = next(column for column in table.columns if column.startswith("total_"))
+            summary = table.agg(
+                F.lit(step).alias("step_no"),
+                F.lit(name).alias("table_name"),
+                F.lit(runs.visible_run(name)).alias("visible_run"),
+                F.count("*").alias("row_count"),
+                total(counted).alias("flight_total"),
+                F.max("avg_arrival_delay_min").cast("double").alias("worst_arrival_delay_min"),
+            )
+            seen.append(summary)
+
+    look(1)
+    job.load_raw(DataFolder(spark, data_dir).csv_paths)
+    job.build_cleaned(*job.stored("raw"))
+    cleaned = job.stored("cleaned")
+    runs.write(runs.start(), gold.AIRLINE_PERFORMANCE, gold.airline_performance(*cleaned[:2]))
+    look(2)
+    job.build_gold(*cleaned)
+    look(3)
+    runs.restore(1)
+    look(4)
+    return union_all(seen)
+
+
+def readmit_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend and readmit flights with numeric airport codes, twice over; return the gold airports."""
+    lake, folder = Lake.scratch(spark), DataFolder(spark, data_dir)
+    BatchJob(lake).build_cleaned(*map(folder.raw, DATASETS))
+    readmit_flights(lake, folder.raw(FLIGHTS))
+    return decimals_to_double(readmit_flights(lake, folder.raw(FLIGHTS)))

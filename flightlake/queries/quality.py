@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.jobs import marts
 from flightlake.jobs.batch import BatchJob
 from flightlake.operators.counts import union_all
-from flightlake.plans import cleaning, gold
+from flightlake.plans import cleaning
 from flightlake.quality import (
     consistency,
     contract,
@@ -24,18 +24,20 @@ from flightlake.queries._tables import (
     raw_airports,
     raw_flights,
 )
-from flightlake.schemas import DATASETS, FLIGHTS
+from flightlake.schemas import DATASETS, FLIGHT_KEY, FLIGHTS, OUTCOME
 from flightlake.sources.csv import HeaderReader
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.tables import Lake
+from flightlake.sources.workspace import materialize
 from flightlake.streaming.reports import flight_reports
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five promised quality metrics, each against its threshold."""
-    cleaned = flights(spark, data_dir)
-    performance = gold.airline_performance(cleaned, airlines(spark, data_dir))
-    return contract.contract_report(raw_flights(spark, data_dir), cleaned, performance)
+    counts = materialize(contract.count_by_airline(raw_flights(spark, data_dir)))
+    flying = counts.where("flights > 0").selectExpr("airline AS iata_code")
+    labelled = flying.join(airlines(spark, data_dir), "iata_code", "left")
+    return contract.contract_report(counts, counts, labelled)
 
 
 def contract_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def contract_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned flights and count those without a date or with a malformed origin."""
     stored = BatchJob(Lake.scratch(spark)).clean_flights(raw_flights(spark, data_dir))
-    return contract.sanity_checks(stored)
+    return contract.sanity_checks(contract.count_flights(stored))
 
 
 def monthly_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "table": flights(spark, data_dir),
         "csv": cleaning.clean_flights(HeaderReader(folder.lines(FLIGHTS), FLIGHTS).rows()),
-        "topic": flight_reports(folder.topics.read(FLIGHTS), ["flight_number", "arrival_delay"]),
+        "topic": flight_reports(folder.topics.read(FLIGHTS), FLIGHT_KEY + OUTCOME),
     }
     return deliveries.reconcile_sources(sources)
 

@@ -1,15 +1,13 @@
 WITH cleaned AS ${clean_flights},
-measured(metric, metric_value, comparator, threshold) AS (
-    SELECT 'row_count', count(*)::DOUBLE, '>', 5000000::DOUBLE FROM cleaned
+measured(metric, metric_value) AS (
+    SELECT 'row_count', count(*)::DOUBLE FROM cleaned
     UNION ALL SELECT 'flight_date_completeness_pct',
-        round(10000 * count(flight_date) / nullif(count(*), 0)) / 100, '>', 99.9 FROM cleaned
+        round(10000 * count(flight_date) / nullif(count(*), 0)) / 100 FROM cleaned
     UNION ALL SELECT 'iata_uniqueness_pct',
-        round(10000 * count(DISTINCT iata_code) / nullif(count(*), 0)) / 100, '=', 100 FROM ${airline_performance}
+        round(10000 * count(DISTINCT iata_code) / nullif(count(*), 0)) / 100 FROM ${airline_performance}
     UNION ALL SELECT 'rejection_rate_pct',
-        round(10000 * count(*) FILTER (invalid_code) / nullif(count(*), 0)) / 100, '<', 1 FROM ${typed_flights}
+        round(10000 * count(*) FILTER (invalid_code) / nullif(count(*), 0)) / 100 FROM ${typed_flights}
     UNION ALL SELECT 'departure_delay_completeness_pct',
-        round(10000 * count(departure_delay) / nullif(count(*), 0)) / 100, '>', 99 FROM cleaned WHERE NOT cancelled
+        round(10000 * count(departure_delay) / nullif(count(*), 0)) / 100 FROM cleaned WHERE NOT cancelled
 )
-SELECT *, coalesce(CASE comparator WHEN '>' THEN metric_value > threshold WHEN '<' THEN metric_value < threshold
-                                   ELSE metric_value = threshold END, false) AS passed
-FROM measured
+SELECT * FROM ${judged_metrics}

@@ -5,10 +5,16 @@ WITH reports AS (
     UNION ALL BY NAME
     SELECT 'topic' AS source, * FROM (WITH flights AS ${streamed_flights} FROM ${clean_flights})
 ),
-compared AS (
-    SELECT year, month, list(DISTINCT source) AS sources, count(DISTINCT arrival_delay) AS delays
+per_source AS (
+    SELECT year, month, flight_date, airline, flight_number, origin_airport, source,
+           list_sort(list(DISTINCT [departure_delay, arrival_delay, cancelled::INT]::VARCHAR)) AS outcomes
     FROM reports
     WHERE flight_date IS NOT NULL AND flight_number IS NOT NULL
+    GROUP BY ALL
+),
+compared AS (
+    SELECT year, month, list(source) AS sources, count(DISTINCT outcomes) AS accounts
+    FROM per_source
     GROUP BY year, month, flight_date, airline, flight_number, origin_airport
 )
 SELECT year, month, count(*) AS flights,
@@ -16,6 +22,6 @@ SELECT year, month, count(*) AS flights,
        count(*) FILTER ('csv' IN sources) AS in_csv,
        count(*) FILTER ('topic' IN sources) AS in_topic,
        count(*) FILTER (len(sources) > 1) AS shared_flights,
-       count(*) FILTER (len(sources) > 1 AND delays > 1) AS conflicting_flights
+       count(*) FILTER (accounts > 1) AS conflicting_flights
 FROM compared
 GROUP BY year, month

@@ -12,14 +12,13 @@ from flightlake.jobs.topics import (
     SILVER_TABLE,
     TopicJob,
     publish_sources,
-    quarantine_unread_lines,
+    read_by_header,
     read_database_silver,
     run_topic_flow,
 )
-from flightlake.operators.counts import row_counts, union_all
+from flightlake.operators.counts import row_counts, stack, union_all
 from flightlake.plans import gold, silver
 from flightlake.schemas import DATASETS, FLIGHTS, MANDATORY_COLUMNS
-from flightlake.sources import csv
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.jdbc import Database
 from flightlake.sources.messages import encode_rows
@@ -34,9 +33,8 @@ JDBC_URL_SETTING = "spark.flightlake.jdbc.url"
 
 def read_flights_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the flight CSV files by their own headers, and quarantine unreadable lines."""
-    reader = csv.HeaderReader(DataFolder(spark, data_dir).lines(FLIGHTS), FLIGHTS)
-    quarantine_unread_lines(Lake.scratch(spark), reader)
-    return reader.rows()
+    lines = DataFolder(spark, data_dir).lines(FLIGHTS)
+    return read_by_header(Lake.scratch(spark), lines, FLIGHTS).rows()
 
 
 def encode_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +124,46 @@ def silver_month_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_from_silver(spark, data_dir, gold.DELAY_BY_MONTH_WEEKDAY)
 
 
+def _database(spark: SparkSession) -> Database:
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return Database(spark, url) if url else Database.embedded(spark)
+
+
 def silver_database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver to a database, replace it there with itself, and read it back.
 
     This uses the database at ``spark.flightlake.jdbc.url``, or else an embedded one.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = _database(spark)
     rows = _landed(spark, data_dir).build_silver()
     database.replace(DATABASE_SILVER_TABLE, rows)
     database.replace(DATABASE_SILVER_TABLE, rows)
     return read_database_silver(database)
 
 
+def gold_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gold tables of one stored silver to a database twice, and read them back whole.
+
+    This uses the database at ``spark.flightlake.jdbc.url``, or else an embedded one.
+    """
+    database, job = _database(spark), _landed(spark, data_dir)
+    job.build_silver()
+    for _ in range(2):
+        TopicJob(job.lake, database=database).build_gold()
+    tables = {f"gold_{name}": database.read(f"gold_{name}") for name in gold.NAMES}
+    return stack(tables, "table_name").select(
+        *("table_name", "airline", "airline_name", "origin_airport", "origin_airport_name"),
+        *("origin_city", "origin_state", "month", "day_of_week", "total_flights"),
+        *("total_departures", "cancelled_flights", "cancellation_rate_pct", "operated_flights"),
+        *("avg_arrival_delay_min", "avg_departure_delay_min", "on_time_rate_pct"),
+    )
+
+
+def topic_flow_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the topics through to gold, and return the stored report that ends the run."""
+    return TopicJob(Lake.scratch(spark)).run(DataFolder(spark, data_dir).topics)
+
+
 def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the topics into silver and gold twice over, and total each table's flights."""
     job, topics = TopicJob(Lake.scratch(spark)), DataFolder(spark, data_dir).topics

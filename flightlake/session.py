@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load writes sound and malformed lines side by side, which would otherwise take a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # The JVM does not compile longer methods, and parsing 31 columns can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column operation slows down building wide plans.
@@ -53,12 +55,15 @@ def is_local(spark: SparkSession) -> bool:
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the length of a ``with`` block, one thread at a time."""
     with _CHANGING_SETTINGS:
-        before = spark.conf.get(key)
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

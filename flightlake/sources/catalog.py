@@ -1,6 +1,7 @@
 """What a lake holds: listing its tables, and offering them to SQL and to other databases."""
 
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from flightlake.operators.counts import row_counts
 from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import Lake, Table
 
+_NAMING_VIEWS = Lock()
+
 
 def table_inventory(lake: Lake, layers: Iterable[str] | None = None) -> DataFrame:
     """The exact row count of every finished table in the ``layers``, sorted by name."""
@@ -28,13 +31,20 @@ def register_views(lake: Lake, layers: Iterable[str] | None = None) -> list[str]
     Returns their names.
     """
     tables = _tables(lake, layers)
-    for layer in {name.split(".")[0] for name in tables}:
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    for name, table in tables.items():
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_all(table)}")
+    for table in tables.values():
+        table.create_view()
     return list(tables)
 
 
+def answer_sql(
+    lake: Lake, queries: Iterable[str], layers: Iterable[str] | None = None
+) -> list[DataFrame]:
+    """The answers to SQL texts over the lake's tables, even while other lakes share the session."""
+    with _NAMING_VIEWS:
+        register_views(lake, layers)
+        return [lake.spark.sql(query) for query in queries]
+
+
 def export_tables(lake: Lake, layers: Iterable[str], database: Database) -> None:
     """Replace ``<layer>_<table>`` in the database with each finished table of the ``layers``."""
     for name, table in _tables(lake, layers).items():
@@ -46,13 +56,3 @@ def _tables(lake: Lake, layers: Iterable[str] | None) -> dict[str, Table]:
     if not tables:
         raise MissingSourceError(f"No finished table lies in {lake.root}")
     return tables
-
-
-def _select_all(table: Table) -> str:
-    """Types are spelt out because folder names do not carry those of partition columns."""
-    stored = table.read()
-    if stored.isEmpty():
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.dtypes)
-        return f"SELECT {columns} WHERE false"
-    columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in stored.dtypes)
-    return f"SELECT {columns} FROM parquet.`{table.path.replace('`', '``')}`"

@@ -13,68 +13,41 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.columns import evaluate_once
 from flightlake.operators.joins import broadcast_if_small
-from flightlake.operators.sequences import rows_before
 from flightlake.schemas import DATASETS, LINE_SCHEMA, Dataset
 from flightlake.session import run_together
-from flightlake.sources import files
-from flightlake.sources.workspace import materialize
-
-# One field. Possessive quantifiers keep matching linear however long the text is.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
+from flightlake.sources import files, splits
+from flightlake.sources.records import FIELD, WELL_QUOTED, join_broken_records
 
 LINE_FAULTS = ("empty", "bad_quote", "short", "long")
 
 
-def read_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[Dataset, DataFrame]:
+def read_sources(
+    spark: SparkSession, paths: Mapping[str, str], multiline: bool = False
+) -> dict[Dataset, DataFrame]:
     """The lines of all three sources, from their paths by name. None is read if one is missing."""
     for dataset in DATASETS:
         files.require(spark, paths[dataset.name])
-    lines = run_together(spark, [partial(read_lines, spark, paths[d.name]) for d in DATASETS])
-    return dict(zip(DATASETS, lines, strict=True))
+    steps = [partial(read_lines, spark, paths[d.name], multiline) for d in DATASETS]
+    return dict(zip(DATASETS, run_together(spark, steps), strict=True))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV source as (file_name, line_no, line_text).
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The records of a CSV source, with the columns of ``splits.read_splits``.
 
-    ``path`` is a text file, a folder or glob of them, or a ``.parquet`` table of such lines.
-    Text files hold one record per line and are named by their full path.
+    ``path`` is a text file, a folder or glob of them, or a ``.parquet`` table of numbered lines.
+    A record is one line, so that a stray quote harms no other. With ``multiline``, a quoted field
+    of a text file may hold line breaks.
     """
     files.require(spark, path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _number_lines(spark.read.text(path))
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from the line counts of its splits, without a shuffle.
-
-    The text is read once and kept as Parquet. How files are split depends on the number of
-    executors at that moment, so a second scan might not agree with the first.
-    """
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    earlier = F.coalesce(F.sum("lines").over(rows_before(["file_name"], ["split"])), F.lit(0))
-    splits = (
-        lines.groupBy("file_name", "split")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .select("file_name", "split", (earlier + 1 - F.col("first_id")).alias("shift"))
-    )
-    return (
-        lines.join(broadcast_if_small(materialize(splits)), ["file_name", "split"])
-        .withColumn("line_no", F.col("id") + F.col("shift"))
-        .select(*LINE_SCHEMA.names)
-    )
+        return spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("split", F.lit(0))
+    if multiline:
+        return join_broken_records(splits.read_splits(spark, path, line_end="\n"))
+    return splits.read_splits(spark, path)
 
 
 def is_header() -> Column:
-    return F.col("line_no") == 1
+    return (F.col("split") == 0) & (F.col("line_no") == 1)
 
 
 def _has_quotes() -> Column:
@@ -112,36 +85,34 @@ def _fields(bare_empty: str | None = "") -> Column:
 
 def line_fault(dataset: Dataset) -> Column:
     """Which of the ``LINE_FAULTS`` keeps a line from being loaded by position; null if none."""
-    expected = len(dataset.columns)
+    return F.when(~_has_fields(len(dataset.columns)), _reason(dataset))
+
+
+def _reason(dataset: Dataset) -> Column:
     return (
-        F.when(_has_fields(expected), F.lit(None))
-        .when(F.col("line_text") == "", "empty")
+        F.when(F.col("line_text") == "", "empty")
         .when(~_is_readable(), "bad_quote")
-        .when(F.size(_fields()) < expected, "short")
-        .otherwise("long")
+        .when(F.col("line_text").rlike(rf"\A(?:{FIELD},){{{len(dataset.columns)}}}"), "long")
+        .otherwise("short")
     )
 
 
-def load_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Bind fields to the dataset's text columns in order, whatever the headers say.
 
-    An empty field is '' if quoted, else null. Lines with a ``line_fault`` are left out.
+    An empty field is '' if quoted, else null. A line with a ``line_fault`` has only nulls, and is
+    itself in the struct ``fault`` with its ``reason``.
     """
-    columns = enumerate(dataset.columns)
+    fits, columns = F.col("fits"), enumerate(dataset.columns)
+    fault = F.when(~fits, F.struct(*LINE_SCHEMA.names, "split", _reason(dataset).alias("reason")))
     return (
-        lines.where(~is_header() & _has_fields(len(dataset.columns)))
-        .withColumn("absent", F.when(~_has_quotes(), ""))
-        .transform(evaluate_once, "fields", _fields(bare_empty=None))
-        .selectExpr(*(f"nullif(get(fields, {n}), absent) AS {name}" for n, name in columns))
+        evaluate_once(lines.where(~is_header()), "fits", _has_fields(len(dataset.columns)))
+        .withColumns({"absent": F.when(~_has_quotes(), ""), "fault": fault})
+        .transform(evaluate_once, "fields", F.when(fits, _fields(bare_empty=None)))
+        .selectExpr(*(f"nullif(get(fields, {n}), absent) AS {c}" for n, c in columns), "fault")
     )
 
 
-def malformed_by_position(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines that ``load_by_position`` leaves out, with a ``reason``."""
-    malformed = lines.where(~is_header() & ~_has_fields(len(dataset.columns)))
-    return malformed.withColumn("reason", line_fault(dataset))
-
-
 class HeaderReader:
     """Reads each file by the upper-case names in its own header.
 
@@ -149,12 +120,14 @@ class HeaderReader:
     name that stands twice, the last counts. Empty and wrongly quoted lines are left out, as are
     files without a readable header.
 
-    Many files share a few headers, so each file carries only a short name for its ``layout``.
+    One scan finds the headers and the unreadable lines, and a second one reads the rows. Many files
+    share a few headers, so each file carries only a short name for its ``layout``.
     """
 
     def __init__(self, lines: DataFrame, dataset: Dataset):
-        first_lines = lines.where(is_header() & _is_readable())
-        headers = materialize(first_lines.withColumn("layout", F.sha1("line_text")))
+        self._splits, self._notable = splits.survey(lines, is_header() | ~_is_readable())
+        headers = self._notable.where(is_header() & _is_readable())
+        headers = headers.withColumn("layout", F.sha1("line_text"))
         names = F.array_distinct("header")
         layouts = (
             headers.select("layout", "line_text")
@@ -170,6 +143,7 @@ class HeaderReader:
         )
         layout_of_file = broadcast_if_small(headers.select("file_name", "layout"))
         self.dataset = dataset
+        self._headless = self._splits.join(layout_of_file, "file_name", "left_anti")
         self._lines = lines.join(layout_of_file, "file_name", "left")
         self._layouts = broadcast_if_small(layouts)
 
@@ -189,12 +163,13 @@ class HeaderReader:
 
     def unread_lines(self) -> DataFrame:
         """The lines that are left out, empty ones aside, with a ``reason``."""
-        reason = F.when(~_is_readable(), "bad_quote").when(F.col("layout").isNull(), "no_header")
-        return (
-            self._lines.where(F.col("line_text") != "")
-            .select(*LINE_SCHEMA.names, reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
+        unread = self._notable.where(~_is_readable() & (F.col("line_text") != ""))
+        unread = unread.select(*LINE_SCHEMA.names, F.lit("bad_quote").alias("reason"))
+        if self._headless.isEmpty():
+            return unread
+        orphans = self._lines.where(F.col("layout").isNull() & _is_readable())
+        orphans = splits.number_in_file(orphans, self._splits)
+        return unread.union(orphans.select(*LINE_SCHEMA.names, F.lit("no_header")))
 
     def _split_lines(self) -> DataFrame:
         data = self._lines.where(~is_header() & _is_readable()).join(self._layouts, "layout")

@@ -1,7 +1,9 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, S3 and so on)."""
 
+import json
 from secrets import randbelow
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from flightlake.errors import MissingSourceError
@@ -24,10 +26,16 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingSourceError(f"Nothing lies at {path}")
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at ``path``; None if it is a folder or a pattern."""
+def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    return system.isFile(location)
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes and the number of files in a folder and all below it."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
@@ -48,6 +56,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """None if the file is absent, or was cut short by a stop."""
+    try:
+        return json.loads(read_text(spark, path) or "null")
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

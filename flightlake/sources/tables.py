@@ -1,4 +1,9 @@
-"""Stored tables: plain Parquet folders, grouped in layers, that know when they are finished."""
+"""Stored tables: Parquet folders that are written once, and a pointer to those in use.
+
+Nothing is overwritten or removed. A write goes to a new folder, and takes effect when the table's
+manifest names it. So a table stays readable during a write and after a failed one. Folders that
+the manifest does not name are earlier versions or failed attempts.
+"""
 
 import json
 import re
@@ -7,6 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlake.errors import ForeignFolderError, IncompleteTableError, OutOfStepError
@@ -15,18 +21,16 @@ from flightlake.sources.workspace import scratch_path
 
 NAME = re.compile(r"[a-z][a-z0-9_]*")
 
-# The batch number of what a running table holds before batch 0.
+# The batch number of what a table holds before batch 0.
 START = -1
 
+# One version of a table: its schema, partition_by, key and label, and its writes in their order.
+type Manifest = dict
+
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a ``Lake``.
-
-    A manifest beside the folder holds the schema and a label that names the run or batch. It is
-    marked unfinished before the data changes, and an unfinished table is never read. A folder
-    without a manifest belongs to someone else and is never overwritten.
-    """
+    """One table of a ``Lake``. It takes one writer at a time."""
 
     spark: SparkSession
     path: str
@@ -36,143 +40,203 @@ class Table:
         return Table(self.spark, f"{self.path}.{purpose}")
 
     def is_complete(self) -> bool:
-        return self._manifest().get("complete", False)
+        return bool(self._newest())
+
+    def manifest(self) -> Manifest:
+        if manifest := self._newest():
+            return manifest
+        raise IncompleteTableError(f"No finished table lies at {self.path}")
 
     def label(self) -> str | None:
-        """What the last finished write was called; None if the table is incomplete."""
-        manifest = self._manifest()
-        return manifest["label"] if manifest.get("complete") else None
+        """What the last change was called; None if there is no table."""
+        return self._newest().get("label")
 
     def version(self) -> str:
-        """Letters and digits that change whenever the table, or a part of it, is replaced."""
-        return self._finished_manifest()["version"]
-
-    def read(self) -> DataFrame:
-        return self._scan(self._finished_manifest())
+        """Letters and digits that change whenever the table does."""
+        return self.manifest()["writes"][-1]["id"]
+
+    def read(self, manifest: Manifest | None = None) -> DataFrame:
+        """The table as it is now, or as any ``manifest`` of it describes it."""
+        manifest = manifest or self.manifest()
+        schema = StructType.fromJson(manifest["schema"]).add("write_id", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self.folder, manifest["writes"]))
+        if len(manifest["writes"]) == 1:
+            return rows.select(*schema.names[:-1])
+        return self.spark.sql(_rows_in_force(manifest, "{rows}"), rows=rows)
+
+    def folder(self, write: dict) -> str:
+        return f"{self.path}/{write['folder']}"
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer reads: earlier versions and failed attempts."""
+        used = {f"write_id={write['id']}" for write in self.manifest()["writes"]}
+        names = files.list_folders(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name not in used]
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
     ) -> DataFrame:
         """Put ``df`` in the place of the whole table, and return it as stored."""
-        return self._overwrite(df, "static", partition_by, label)
-
-    def replace_touched(
-        self, df: DataFrame, partition_by: Sequence[str], label: str | None = None
-    ) -> DataFrame:
-        """Replace just the partitions for which ``df`` has rows."""
-        return self._overwrite(df, "dynamic", partition_by, label)
+        return self.read(self.publish(self.draft(df, partition_by), label))
 
     def replace_partition(self, df: DataFrame, partition: Mapping[str, int]) -> DataFrame:
-        """Replace one partition, with nothing if ``df`` is empty. After a stop, run it again."""
-        manifest = self._manifest()
-        folder = "/".join(f"{name}={value:d}" for name, value in partition.items())
-        if not manifest.get("complete") and manifest.pop("replacing", None) != folder:
-            raise IncompleteTableError(f"First finish the last write to {self.path}")
-        if manifest["partition_by"] != list(partition):
+        """Replace one partition with the rows ``df``, or with nothing if there are none."""
+        if self.manifest()["partition_by"] != list(partition):
             raise ValueError(f"{self.path} is not split by {list(partition)}")
-        self._save_manifest(manifest | {"complete": False, "replacing": folder})
-        df.drop(*partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        return self._finish(manifest | {"label": None})
+        manifest = self.draft_addition(df)
+        manifest["writes"][-1]["replaces"] = dict(partition)
+        return self.read(self.publish(manifest))
+
+    def append(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        label: str | None = None,
+        key: Sequence[str] = (),
+    ) -> None:
+        """Add all rows or, after a stop, none. The first call settles ``partition_by`` and ``key``.
+
+        With a ``key``, the rows take the place of the earlier ones that have the same.
+        """
+        self.publish(self.draft_addition(df, partition_by, key), label)
+
+    def merge_writes(self, writes: Sequence[dict], n_files: int | None = None) -> None:
+        """Rewrite ``writes`` as one. If any write replaces rows, they must be the latest ones."""
+        manifest = self.manifest()
+        if any("replaces" in write for write in writes):
+            raise ValueError("A write that replaces a partition cannot be merged")
+        rows = self.read(manifest | {"writes": writes})
+        if n_files:
+            rows = rows.repartition(n_files)
+        else:
+            rows = rows.hint("rebalance", *manifest["partition_by"])
+        others = [write for write in manifest["writes"] if write not in writes]
+        merged = self.draft(rows, manifest["partition_by"])["writes"]
+        self.publish(manifest | {"writes": others + merged}, manifest["label"])
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows to a finished table. After a stop, some of them may have been added."""
-        partition_by = self._finished_manifest()["partition_by"]
-        files.appender(df).parquet(self.path, partitionBy=partition_by or None)
+    def needs_batch(self, batch: int) -> bool:
+        """For a table labelled with batch numbers: true for the next one, false for its last.
 
-    def _overwrite(
-        self, df: DataFrame, scope: str, partition_by: Sequence[str], label: str | None
-    ) -> DataFrame:
-        is_ours = files.exists(self.spark, self._manifest_path)
-        if not is_ours and files.exists(self.spark, self.path):
+        Any other means that either the table or its stream's progress was lost, and is refused.
+        """
+        label = self.label()
+        last = int(label or START)
+        if batch not in (last, last + 1):
+            raise OutOfStepError(f"{self.path} needs batch {last + 1}, not batch {batch}")
+        return label != str(batch)
+
+    def draft(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
+        """Write ``df`` as a whole new version, which nobody sees until it is published."""
+        if files.exists(self.spark, self.path) and not files.exists(self.spark, self._slot("?")):
             raise ForeignFolderError(f"{self.path} exists but is no table of this lake")
-        manifest = {
-            "complete": False,
-            "label": label,
-            "partition_by": list(partition_by),
+        number = self._newest().get("number", 0) + 1
+        if number == 1:
+            files.write_text(self.spark, self._slot(0), "")
+        write = f"{number:010d}_{uuid4().hex[:8]}"
+        df.write.parquet(f"{self.path}/write_id={write}", partitionBy=list(partition_by) or None)
+        return {
             "schema": df.schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "key": [],
+            "writes": [{"id": write, "folder": f"write_id={write}"}],
         }
-        self._save_manifest(manifest)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(self.path, partitionBy=list(partition_by) or None)
-        return self._finish(manifest)
 
-    def _finish(self, manifest: dict) -> DataFrame:
-        self._save_manifest(manifest | {"complete": True, "version": uuid4().hex})
-        return self._scan(manifest)
+    def draft_addition(
+        self, df: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> Manifest:
+        """Write ``df``, and describe the version that has it after the present rows."""
+        manifest = self._newest()
+        if not manifest:
+            return self.draft(df, partition_by) | {"key": list(key)}
+        added = self.draft(df, manifest["partition_by"])["writes"]
+        return manifest | {"writes": manifest["writes"] + added}
 
-    def _scan(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored.select(*schema.names) if manifest["partition_by"] else stored
+    def draft_sound_rows(self, df: DataFrame, set_aside: Callable[[DataFrame], None]) -> Manifest:
+        """Like ``draft``, for the rows whose struct ``fault`` is null; the faults are set aside.
 
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.path}.manifest.json"
-
-    def _manifest(self) -> dict:
-        """Empty if the folder is gone, or the manifest is absent or was cut short by a stop."""
-        if not files.exists(self.spark, self.path):
-            return {}
-        try:
-            return json.loads(files.read_text(self.spark, self._manifest_path) or "{}")
-        except json.JSONDecodeError:
-            return {}
-
-    def _finished_manifest(self) -> dict:
-        manifest = self._manifest()
-        if not manifest.get("complete"):
-            raise IncompleteTableError(f"No finished table lies at {self.path}")
+        Both kinds leave the same scan, into folders of their own.
+        """
+        both = self.draft(df.withColumn("is_sound", F.col("fault").isNull()), ["is_sound"])
+        set_aside(self.read(both).where("NOT is_sound").select("fault.*"))
+        [write] = both["writes"]
+        write["folder"] += "/is_sound=true"
+        files.write_text(self.spark, f"{self.folder(write)}/_SUCCESS", "")
+        return both | {"schema": df.drop("fault").schema.jsonValue(), "partition_by": []}
+
+    def publish(
+        self, manifest: Manifest, label: str | None = None, awaits: str | None = None
+    ) -> Manifest:
+        """Make ``manifest`` the table: now, or once the lake has the file ``awaits``.
+
+        Two files take turns, so the one in force is never being written.
+        """
+        number = self._newest().get("number", 0) + 1
+        manifest = manifest | {"number": number, "label": label, "awaits": awaits}
+        files.write_text(self.spark, self._slot(number % 2), json.dumps(manifest))
+        self.refresh_view()
         return manifest
 
-    def _save_manifest(self, manifest: dict) -> None:
-        files.write_text(self.spark, self._manifest_path, json.dumps(manifest))
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A table that is changed batch by batch, each batch exactly once.
-
-    A batch's new rows are staged in full beside the table before they overwrite anything.
-    After a stop, a finished stage is published again and an unfinished one is computed again.
-    """
-
-    table: Table
-    partition_by: tuple[str, ...] = ()
+    def create_view(self) -> None:
+        """Offer the table to SQL as ``layer.name``. The view follows this session's changes."""
+        manifest = self.manifest()
+        types = self.read(manifest).dtypes
+
+        def select(write_id: str, value: Callable[[str], str]) -> str:
+            typed = (f"CAST({value(name)} AS {kind}) {_quoted(name)}" for name, kind in types)
+            return f"SELECT {', '.join(typed)}, '{write_id}' write_id"
+
+        sources = [select("", lambda _: "NULL") + " WHERE false"] + [
+            f"{select(write['id'], _quoted)} FROM parquet.{_quoted(self.folder(write))}"
+            for write in manifest["writes"]
+            if files.exists(self.spark, f"{self.folder(write)}/[!_.]*")
+        ]
+        query = _rows_in_force(manifest, f"({' UNION ALL '.join(sources)})")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._view.split('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
+        self.spark.conf.set(f"spark.flightlake.view.{self._view}", self.path)
+
+    def refresh_view(self) -> None:
+        if self.spark.conf.get(f"spark.flightlake.view.{self._view}", None) == self.path:
+            self.create_view()
 
     @property
-    def stage(self) -> Table:
-        return self.table.beside("stage")
-
-    def current(self) -> DataFrame | None:
-        """The table after its last staged batch; None before the first."""
-        staged = self.stage.label()
-        if staged is not None and staged != self.table.label():
-            self._publish(self.stage.read(), staged)
-        return self.table.read() if self.table.is_complete() else None
-
-    def last_batch(self) -> int:
-        """The number of the batch that the ``current`` rows end with."""
-        return int(self.table.label() or START)
-
-    def apply(self, batch: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Store ``change(current rows)``, unless ``batch`` was the last one applied.
-
-        ``change`` returns the whole new content of each partition that it alters. A batch out of
-        turn means that either the table or its stream's progress was lost, and is refused.
-        """
-        stored, last = self.current(), self.last_batch()
-        if batch not in (last, last + 1):
-            raise OutOfStepError(f"{self.table.path} needs batch {last + 1}, not batch {batch}")
-        if stored is None:
-            self.table.replace(change(None), self.partition_by, str(batch))
-        elif batch > last:
-            self._publish(self.stage.replace(change(stored), label=str(batch)), str(batch))
-
-    def _publish(self, staged: DataFrame, batch: str) -> None:
-        if self.partition_by:
-            self.table.replace_touched(staged, self.partition_by, batch)
-        else:
-            self.table.replace(staged, label=batch)
+    def _view(self) -> str:
+        return ".".join(self.path.split("/")[-2:])
+
+    def _slot(self, turn: int | str) -> str:
+        return f"{self.path}/_manifest_{turn}.json"
+
+    def _newest(self) -> Manifest:
+        """The manifest in force; empty if there is none. One cut short by a stop does not count."""
+        root = self.path.rsplit("/", 2)[0]
+        found = filter(None, (files.read_json(self.spark, self._slot(turn)) for turn in (0, 1)))
+        for manifest in sorted(found, key=lambda manifest: -manifest["number"]):
+            if not manifest["awaits"] or files.exists(self.spark, f"{root}/{manifest['awaits']}"):
+                return manifest
+        return {}
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _rows_in_force(manifest: Manifest, source: str) -> str:
+    """SQL for the rows of ``source`` whose key or partition no later write has replaced."""
+    first, *later = manifest["writes"]
+    query = f"SELECT {', '.join(_quoted(f['name']) for f in manifest['schema']['fields'])}"
+    query += f" FROM {source} stored"
+    if manifest["key"] and later:
+        names = manifest["key"] + manifest["partition_by"]
+        query += (
+            f" ANTI JOIN {source} newer ON {' AND '.join(f'stored.{n} = newer.{n}' for n in names)}"
+            f" AND newer.write_id > stored.write_id AND newer.write_id > '{first['id']}'"
+        )
+    conditions = ["true"]
+    for write in (write for write in later if "replaces" in write):
+        inside = " AND ".join(f"{name} <=> {value:d}" for name, value in write["replaces"].items())
+        conditions.append(f"NOT ({inside} AND write_id < '{write['id']}')")
+    return f"{query} WHERE {' AND '.join(conditions)}"
 
 
 @dataclass(frozen=True)
@@ -200,6 +264,17 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
+    def publish_together(
+        self, drafts: Mapping[Table, Manifest], label: str | None = None, mark: str | None = None
+    ) -> None:
+        """Publish all ``drafts`` or none: they take effect when the file ``mark`` appears."""
+        mark = mark or f"_published/{uuid4().hex}"
+        for table, manifest in drafts.items():
+            table.publish(manifest, label, awaits=mark)
+        files.write_text(self.spark, f"{self.root.rstrip('/')}/{mark}", "")
+        for table in drafts:
+            table.refresh_view()
+
     def tables(self, layers: Iterable[str] | None = None) -> dict[str, Table]:
         """The finished tables of the ``layers``, by default of all, as ``layer.name``."""
         found = {

@@ -1,5 +1,6 @@
 """Topics, on a Kafka cluster or in Parquet folders, behind one message schema."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -7,13 +8,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators.counts import group_count
+from flightlake.operators.joins import broadcast_if_small
+from flightlake.operators.sequences import rows_before
 from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
 from flightlake.sources import files
-from flightlake.sources.workspace import scratch_path
+from flightlake.sources.workspace import cached, scratch_path
 
-# Compressed messages that are worth a task of their own, and that Spark gives one by itself.
-BYTES_WORTH_A_TASK = 256 * 1024
-BYTES_PER_SPLIT = 4 * 1024 * 1024
+# In a topic folder; it is empty while messages are being added.
+NEXT_OFFSETS = "_next_offsets.json"
 
 
 class Topics(Protocol):
@@ -45,8 +48,9 @@ class KafkaTopics:
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = self._options({"topic": dataset.name, "kafka.acks": "all", "kafka.retries": "3"})
-        records.write.format("kafka").options(**options).mode("append").save()
-        return messages.count()
+        with cached(records):
+            records.write.format("kafka").options(**options).mode("append").save()
+            return records.count()
 
     def stream(self, dataset: Dataset) -> DataFrame:
         return self._subscribe(self.spark.readStream, dataset)
@@ -78,8 +82,7 @@ class KafkaTopics:
 class FolderTopics:
     """Topics as Parquet tables of messages, for running without a broker or from an archive.
 
-    A topic takes one publisher at a time. The offsets it hands out rise but, as in a compacted
-    topic, are not consecutive; that lets any number of tasks write without a shuffle.
+    A topic takes one publisher at a time, and numbers each partition's messages consecutively.
     ``options`` go to Spark's file stream, for example ``maxBytesPerTrigger``.
     """
 
@@ -100,27 +103,33 @@ class FolderTopics:
         return cls.under(spark, scratch_path(spark))
 
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
-        partition = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), dataset.topic_partitions)
-        first_offset = self._next_offset(dataset)
-        records = messages.select(
-            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-            partition.cast("long").alias("msg_partition"),
-            F.localtimestamp().alias("published_at"),
-            "msg_key",
-            "msg_value",
-        )
-        files.appender(records).parquet(self.paths[dataset.name])
-        return self.read(dataset).where(F.col("msg_offset") >= first_offset).count()
+        """A message's offset is its place in its staged file, after all messages of earlier files.
+
+        So any number of tasks write one partition, and no message is shuffled.
+        """
+        path, offsets = self.paths[dataset.name], self._next_offsets(dataset)
+        staged, place = _stage(messages, dataset), ["msg_partition", "file"]
+        with cached(group_count(staged, place, "messages")) as sizes:
+            added = dict(sizes.groupBy("msg_partition").sum("messages").collect())
+            earlier = F.sum("messages").over(rows_before(["msg_partition"], ["file"]))
+            first = F.lit(offsets)[F.col("msg_partition")] + F.coalesce(earlier, F.lit(0))
+            firsts = broadcast_if_small(sizes.select(*place, first.alias("first")))
+            records = staged.join(firsts, place).withColumns(
+                {"msg_offset": F.col("first") + F.col("row"), "published_at": F.localtimestamp()}
+            )
+            files.write_text(self.spark, f"{path}/{NEXT_OFFSETS}", "")
+            files.appender(records.select(*MESSAGE_SCHEMA.names)).parquet(path)
+        offsets = [offset + added.get(partition, 0) for partition, offset in enumerate(offsets)]
+        files.write_text(self.spark, f"{path}/{NEXT_OFFSETS}", json.dumps({"offsets": offsets}))
+        return sum(added.values())
 
     def stream(self, dataset: Dataset) -> DataFrame:
         path = self._existing(dataset)
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
-        size = files.file_size(self.spark, path)
-        if size is None:
-            return reader.parquet(path)
-        # A file stream takes folders and patterns only; this pattern matches just the file.
-        folder, slash, name = path.rpartition("/")
-        return _spread_if_small(reader.parquet(f"{folder}{slash}{{{name}}}"), size)
+        if files.is_file(self.spark, path):
+            # A file stream takes folders and patterns only; this pattern matches just the file.
+            folder, slash, name = path.rpartition("/")
+            path = f"{folder}{slash}{{{name}}}"
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
 
     def read(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._existing(dataset))
@@ -129,16 +138,23 @@ class FolderTopics:
         files.require(self.spark, self.paths[dataset.name])
         return self.paths[dataset.name]
 
-    def _next_offset(self, dataset: Dataset) -> int:
-        if not files.exists(self.spark, self.paths[dataset.name]):
-            return 0
-        return self.read(dataset).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
-
-
-def _spread_if_small(messages: DataFrame, size: int) -> DataFrame:
-    """Share out a file that would leave cores idle: decoding costs far more than moving it."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // BYTES_WORTH_A_TASK, cores)
-    if tasks > 1 and size < cores * BYTES_PER_SPLIT:
-        return messages.repartition(tasks, "msg_partition", "msg_offset")
-    return messages
+    def _next_offsets(self, dataset: Dataset) -> list[int]:
+        """By partition. Only an archive, or a topic whose publisher was stopped, is scanned."""
+        path, last = self.paths[dataset.name], {}
+        if files.exists(self.spark, path):
+            if noted := files.read_json(self.spark, f"{path}/{NEXT_OFFSETS}"):
+                return noted["offsets"]
+            last = dict(self.read(dataset).groupBy("msg_partition").max("msg_offset").collect())
+        return [last.get(partition, -1) + 1 for partition in range(dataset.topic_partitions)]
+
+
+def _stage(messages: DataFrame, dataset: Dataset) -> DataFrame:
+    """The messages in files by task and partition, each with its ``file`` and its ``row`` there."""
+    spark, path = messages.sparkSession, scratch_path(messages.sparkSession)
+    partition = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), dataset.topic_partitions)
+    rows = messages.select("msg_key", "msg_value", partition.cast("long").alias("msg_partition"))
+    in_order = rows.withColumn("turn", F.monotonically_increasing_id())
+    in_order = in_order.sortWithinPartitions("msg_partition", "turn")
+    in_order.write.parquet(path, partitionBy="msg_partition")
+    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
+    return spark.read.schema(rows.schema).parquet(path).select("*", *place)

@@ -1,26 +1,32 @@
 """Bronze: every message of every topic, typed but not cleaned, exactly once."""
 
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.operators.counts import group_count
+from flightlake.functions.aggregates import total
+from flightlake.operators.counts import group_count, union_all
 from flightlake.schemas import DATASETS, Dataset
+from flightlake.session import run_together
 from flightlake.sources import files
 from flightlake.sources.messages import decode_typed
-from flightlake.sources.tables import Lake
+from flightlake.sources.tables import Lake, Table
 from flightlake.sources.topics import Topics
-from flightlake.streaming.runs import drain, start_appending
+from flightlake.streaming.runs import for_each_batch
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Bronze:
     """One append-only Parquet folder per topic, each with its own saved progress.
 
-    Spark's file sink skips batch numbers that it has seen, so new progress over an old folder
-    would silently lose messages. Folders and progress therefore come as one numbered generation.
-    A replay fills the next generation, which takes over once all its topics are drained.
+    A batch's number says whether it has landed, and means something only with the progress that
+    issued it. Folders and progress therefore come as one numbered generation. A replay fills the
+    next generation, which takes over once all its topics are drained.
     """
 
     lake: Lake
@@ -34,9 +40,33 @@ class Bronze:
         self._land(topics, self.generation() + 1)
 
     def read(self, dataset: Dataset) -> DataFrame:
-        folder = f"{self._folder(self.generation())}/{dataset.name}"
-        files.require(self.lake.spark, folder)
-        return self.lake.spark.read.schema(dataset.bronze_schema).parquet(folder)
+        table = self._table(self.generation(), dataset)
+        files.require(self.lake.spark, table.path)
+        return table.read()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge each topic's batches of small files into files of about ``target_bytes``.
+
+        Batches whose files average half that size stay as they are. Rows and progress do not
+        change, and readers see the old files until the new ones are whole.
+        """
+        generation = self.generation()
+        steps = [partial(_compact, self._table(generation, d), target_bytes) for d in DATASETS]
+        run_together(self.lake.spark, steps)
+
+    def inventory(self) -> DataFrame:
+        """Each topic's rows, its different rows and the files that hold them."""
+
+        def measure(dataset: Dataset) -> DataFrame:
+            rows = self.read(dataset)
+            return group_count(rows, rows.columns, "copies").agg(
+                F.lit(dataset.name).alias("topic"),
+                total("copies").alias("bronze_rows"),
+                F.count("*").alias("distinct_rows"),
+                F.lit(len(rows.inputFiles())).cast("long").alias("data_files"),
+            )
+
+        return union_all(map(measure, DATASETS))
 
     def generation(self) -> int:
         """The number of the generation in use; earlier ones may be removed."""
@@ -49,11 +79,35 @@ class Bronze:
     def _folder(self, generation: int) -> str:
         return self.lake.path("bronze", f"generation_{generation}")
 
+    def _table(self, generation: int, dataset: Dataset) -> Table:
+        return Table(self.lake.spark, f"{self._folder(generation)}/{dataset.name}")
+
     def _land(self, topics: Topics, generation: int) -> None:
-        folder = self._folder(generation)
-        streams = {d.name: decode_typed(topics.stream(d), d) for d in DATASETS}
-        drain(start_appending(stream, f"{folder}/{name}") for name, stream in streams.items())
-        files.write_text(self.lake.spark, f"{folder}/_DRAINED", "")
+        streams = {d: decode_typed(topics.stream(d), d) for d in DATASETS}
+        steps = [partial(_append_all, streams[d], self._table(generation, d)) for d in DATASETS]
+        run_together(self.lake.spark, steps)
+        files.write_text(self.lake.spark, f"{self._folder(generation)}/_DRAINED", "")
+
+
+def _append_all(stream: DataFrame, table: Table) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.needs_batch(batch_id):
+            table.append(batch, label=str(batch_id))
+
+    for_each_batch(stream, table, store)
+
+
+def _compact(table: Table, target_bytes: int) -> None:
+    small, total_bytes = [], 0
+    for write in table.manifest()["writes"]:
+        size, n_files = files.folder_size(table.spark, table.folder(write))
+        # One of the files only marks the write as finished.
+        if size < (n_files - 1) * target_bytes / 2:
+            small.append(write)
+            total_bytes += size
+    n_merged = max(ceil(total_bytes / target_bytes), 1)
+    if small and n_merged < len(table.read(table.manifest() | {"writes": small}).inputFiles()):
+        table.merge_writes(small, n_merged)
 
 
 def monthly_row_counts(flights: DataFrame) -> DataFrame:

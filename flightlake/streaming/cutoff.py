@@ -4,8 +4,6 @@ Spark's watermark moves once per batch and for all partitions together, so what
 on where batches happen to end. Here lateness depends only on a partition's own earlier reports.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from flightlake.functions.aggregates import add_up, sum_and_count
 from flightlake.functions.dates import MINUTES_PER_DAY
 from flightlake.functions.numbers import floor_div
 from flightlake.operators.joins import broadcast_if_small
-from flightlake.operators.sequences import with_earlier_max
+from flightlake.operators.sequences import with_earlier
 from flightlake.plans.measures import is_cancelled, is_operated
-from flightlake.schemas import FLIGHT_KEY, OUTCOME
-from flightlake.sources.tables import Lake, RunningTable
+from flightlake.schemas import FLIGHTS
+from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import cached
 from flightlake.streaming.reports import timed_reports
-from flightlake.streaming.runs import for_each_batch, live_table
+from flightlake.streaming.runs import for_each_batch, live_table, merge_small_writes
 
 OFFSETS_PER_BLOCK = 100_000
 COUNTS = ["accepted_reports", "late_reports", "cancelled_flights"]
@@ -30,30 +28,34 @@ def close_days(messages: DataFrame, lake: Lake, grace_minutes: int = MINUTES_PER
     """Keep ``live.daily_figures``, and append the late reports to ``live.late_reports``.
 
     A report is late if it is due more than ``grace_minutes`` before an earlier report of its
-    partition. It is set aside with its flight, its outcome and its place in the topic. The state
+    partition. It is set aside with all its cleaned columns and its place in the topic. The state
     has a row per partition and day, and so also holds how far each partition has come.
     """
     table, side_table = live_table(lake, "daily_figures"), live_table(lake, "late_reports")
-    state = RunningTable(table.beside("state"))
+    state = table.beside("state")
 
-    def totalled(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored = state.read() if state.is_complete() else None
         checked = _mark_late(batch, stored, grace_minutes)
-        late = checked.where("is_late").drop("is_late")
-        side_table.replace_touched(late.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        if side_table.needs_batch(batch_id):
+            side_table.append(checked.where("is_late").drop("is_late"), label=str(batch_id))
+            merge_small_writes(side_table)
         days = _daily_totals(checked)
-        return days if stored is None else _merge(days.unionByName(stored))
+        days = days if stored is None else _merge(days.unionByName(stored))
+        state.replace(days, label=str(batch_id))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            state.apply(batch_id, partial(totalled, batch, batch_id))
-        table.replace(_daily_figures(state.current()))
+        if state.needs_batch(batch_id):
+            with cached(batch):
+                add(batch, batch_id)
+        table.replace(_daily_figures(state.read()))
 
-    return for_each_batch(timed_reports(messages, FLIGHT_KEY + OUTCOME), table, store)
+    return for_each_batch(timed_reports(messages, FLIGHTS.columns), table, store)
 
 
 def _mark_late(reports: DataFrame, stored: DataFrame | None, grace_minutes: int) -> DataFrame:
     block = floor_div(F.col("msg_offset"), OFFSETS_PER_BLOCK)
-    checked = with_earlier_max(reports, ["msg_partition"], "msg_offset", block, "due", "horizon")
+    checked = with_earlier(reports, ["msg_partition"], "msg_offset", block, F.max, "due", "horizon")
     if stored is not None:
         reached = stored.groupBy("msg_partition").agg(F.max("last_due").alias("reached"))
         checked = checked.join(broadcast_if_small(reached), "msg_partition", "left")

@@ -5,49 +5,49 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.dates import month_start
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS
 from flightlake.schemas import FLIGHTS
 from flightlake.sources.tables import Lake
 from flightlake.sources.workspace import cached
 from flightlake.streaming.reports import flight_reports
-from flightlake.streaming.runs import for_each_batch, in_partitions_of, live_table
+from flightlake.streaming.runs import (
+    for_each_batch,
+    in_partitions_of,
+    live_table,
+    merge_small_writes,
+)
 
 
 def keep_distinct_flights(
-    messages: DataFrame, lake: Lake, period: Callable[[str], Column] = month_start
+    messages: DataFrame, lake: Lake, period: Callable[[str], Column] = F.col
 ) -> DataFrame:
     """Append to ``live.distinct_flights`` the cleaned reports that it does not hold yet.
 
     Without a time limit on copies, a state store would have to hold every row a second time.
-    Each batch is compared with the stored partitions of its own ``period``s instead. That also
-    makes repeating a batch after a stop harmless.
+    Each batch is compared with the stored rows of its own ``period``s instead, by default days.
+    That also makes repeating a batch after a stop harmless.
     """
     table = live_table(lake, "distinct_flights")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        if table.is_complete():
-            with cached(batch.distinct()) as arrived:
-                table.append(_unseen(arrived, table.read()))
-        else:
-            table.replace(batch.distinct(), ["period"])
+        fingerprint = F.xxhash64(*CLEANED_COLUMNS)
+        with cached(batch.distinct().withColumn("fingerprint", fingerprint)) as arrived:
+            unseen = _unseen(arrived, table.read()) if table.is_complete() else arrived
+            table.append(unseen.hint("rebalance", "period"), ["period"])
+        merge_small_writes(table)
 
     reports = flight_reports(messages, FLIGHTS.columns).select(*CLEANED_COLUMNS)
     stored = for_each_batch(reports.withColumn("period", period("flight_date")), table, store)
-    return stored.drop("period")
+    return stored.select(*CLEANED_COLUMNS)
 
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Hashes pick the few stored rows that may be copies; only those are shuffled and compared."""
-    report = F.struct(*CLEANED_COLUMNS).alias("report")
-    fingerprint = F.xxhash64("report").alias("fingerprint")
-    arrived = arrived.select(report, "period")
-    suspects = (
-        in_partitions_of(stored, arrived, "period")
-        .select(report)
-        .select("report", fingerprint)
-        .join(broadcast_if_small(arrived.select(fingerprint)), "fingerprint", "left_semi")
-    )
+    """Fingerprints are read first; whole rows only in the periods where one of them matches."""
+    fingerprints = broadcast_if_small(arrived.select("fingerprint"))
+    suspects = stored.join(fingerprints, "fingerprint", "left_semi")
+    suspects = in_partitions_of(suspects, in_partitions_of(suspects, arrived, "period"), "period")
     # Inside a struct, a null equals a null.
-    return arrived.join(suspects, "report", "left_anti").select("report.*", "period")
+    report = F.struct(*CLEANED_COLUMNS)
+    copies = suspects.select(report.alias("report"))
+    return arrived.join(copies, report == F.col("report"), "left_anti")

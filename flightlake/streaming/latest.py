@@ -5,16 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.dates import minute_timestamp, month_start
+from flightlake.functions.dates import minute_timestamp
 from flightlake.operators.filters import drop_incomplete
 from flightlake.plans.measures import operated
 from flightlake.schemas import FLIGHT_KEY, MESSAGE_ORDER
-from flightlake.sources.tables import START, Lake, RunningTable
+from flightlake.sources.tables import Lake
 from flightlake.streaming.reports import flight_reports, timed_reports
 from flightlake.streaming.runs import fold, live_table
 
 # In the order that picks the starting row of a flight that has several.
 FLIGHT_STATE = ("arrival_delay", "departure_delay", "cancelled", "destination_airport")
+AIRCRAFT_BUCKETS = 16
 
 
 def keep_aircraft_status(messages: DataFrame, lake: Lake) -> DataFrame:
@@ -33,23 +34,25 @@ def keep_aircraft_status(messages: DataFrame, lake: Lake) -> DataFrame:
         aircraft = rows.groupBy("tail_number").agg(
             F.sum("reports").alias("reports"), F.max(F.struct(*status)).alias("status")
         )
-        return aircraft.select("tail_number", "reports", "status.*")
+        bucket = F.pmod(F.hash("tail_number"), F.lit(AIRCRAFT_BUCKETS)).alias("bucket")
+        return aircraft.select("tail_number", "reports", "status.*", bucket)
 
     table = live_table(lake, "aircraft_status")
-    return fold(reports, table, ["tail_number"], newest, newest).drop(*MESSAGE_ORDER)
+    aircraft = fold(reports, table, ["tail_number"], newest, newest, partition="bucket")
+    return aircraft.drop(*MESSAGE_ORDER, "bucket")
 
 
 def upsert_flight_reports(
     flights: DataFrame,
     messages: DataFrame,
     lake: Lake,
-    period: Callable[[str], Column] = month_start,
+    period: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Keep ``live.current_flights``: one row per flight, from ``flights`` or its newest message.
 
     The cleaned ``flights`` are read only when the table does not exist yet. Each row remembers
-    the message it came from, so an older one never overwrites it. A batch rewrites the partitions
-    that it touches; pass ``functions.col`` as ``period`` to make them days instead of months.
+    the message it came from, so an older one never overwrites it. A batch reads the days that it
+    has flights of, and writes those flights; ``dates.month_start`` as ``period`` makes it months.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -72,13 +75,10 @@ def upsert_flight_reports(
 
     reports = drop_incomplete(flight_reports(messages, FLIGHT_KEY + FLIGHT_STATE), FLIGHT_KEY)
     table = live_table(lake, "current_flights")
-    running = RunningTable(table, ("period",))
-    if running.current() is None:
-        unsent = {name: F.lit(None).cast(reports.schema[name].dataType) for name in MESSAGE_ORDER}
-        start = drop_incomplete(flights, FLIGHT_KEY).withColumns(unsent)
-        running.apply(START, lambda _: newest(start.withColumn("from_start", F.lit(True))))
+    unsent = {name: F.lit(None).cast(reports.schema[name].dataType) for name in MESSAGE_ORDER}
+    start = drop_incomplete(flights, FLIGHT_KEY).withColumns(unsent | {"from_start": F.lit(True)})
     reports = reports.withColumn("from_start", F.lit(False))
-    return fold(reports, table, FLIGHT_KEY, newest, newest, partition="period").select(
+    return fold(reports, table, FLIGHT_KEY, newest, newest, "period", initial=start).select(
         *FLIGHT_KEY,
         "destination_airport",
         "departure_delay",

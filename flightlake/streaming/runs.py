@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flightlake.operators.joins import is_small
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.sources import files
-from flightlake.sources.tables import START, Lake, RunningTable, Table
+from flightlake.sources.tables import START, Lake, Table
+from flightlake.sources.workspace import cached
 
 LAYER = "live"
+MAX_WRITES = 30
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -62,13 +64,26 @@ def for_each_batch(
 def in_partitions_of(stored: DataFrame, changes: DataFrame, partition: str) -> DataFrame:
     """The stored rows in the partitions that ``changes`` has rows for; the rest is not read.
 
-    Partitions are days or months, so the list of them is bounded by the calendar.
+    Partitions are days, months or a fixed number of buckets, so the list of them is bounded.
     """
     name = F.coalesce(F.col(partition).cast("string"), F.lit(""))
     touched = [value for (value,) in changes.select(name).distinct().collect()]
     return stored.where(name.isin(touched))
 
 
+def merge_small_writes(table: Table) -> None:
+    """Keep a growing table to ``MAX_WRITES`` folders, by merging the latest ones.
+
+    A write is taken in only if it is no larger than all later ones together. So each row is
+    rewritten a logarithmic number of times, and small batches never rewrite a large table.
+    """
+    writes = table.manifest()["writes"]
+    if len(writes) > MAX_WRITES:
+        sizes = [files.folder_size(table.spark, table.folder(write))[0] for write in writes]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        table.merge_writes(writes[min(len(writes) - 2, next(outweighed, len(writes))) :])
+
+
 def fold(
     stream: DataFrame,
     table: Table,
@@ -76,34 +91,30 @@ def fold(
     summarise: Transform,
     combine: Transform,
     partition: str | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep a summary of the whole stream in ``table``, and return it.
+    """Keep a summary of the ``initial`` rows and the whole stream in ``table``, and return it.
 
     ``summarise`` reduces a batch to rows of the table; ``combine`` merges such rows when they have
-    equal, non-null ``keys``. The table is the only state. A small batch shuffles only the stored
-    rows that it touches, and with a ``partition`` column, which must follow from the keys, the
-    other partitions are not even read.
+    equal, non-null ``keys``. The table is the only state. A batch writes just the rows of its own
+    keys, which hide the earlier ones. With a ``partition`` column, which must follow from the
+    keys, it reads just its own partitions.
     """
-    running = RunningTable(table, (partition,) if partition else ())
+    partition_by = [partition] if partition else []
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changes = summarise(batch)
-
-        def merged(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return changes
-            changed_keys = changes.persist().select(*keys)
-            if partition:
-                stored = in_partitions_of(stored, changes, partition)
-            if not is_small(changed_keys):
-                return combine(stored.unionByName(changes))
-            touched = stored.join(F.broadcast(changed_keys), list(keys), "left_semi")
-            untouched = stored.join(F.broadcast(changed_keys), list(keys), "left_anti")
-            return combine(touched.unionByName(changes)).unionByName(untouched)
-
-        try:
-            running.apply(batch_id, merged)
-        finally:
-            changes.unpersist()
+    def with_stored(changes: DataFrame) -> DataFrame:
+        stored = in_partitions_of(table.read(), changes, partition) if partition else table.read()
+        touched = stored.join(broadcast_if_small(changes.select(*keys)), list(keys), "left_semi")
+        return combine(touched.unionByName(changes))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.needs_batch(batch_id):
+            with cached(summarise(batch)) as changes:
+                rows = with_stored(changes) if table.is_complete() else changes
+                rows = rows.hint("rebalance", *partition_by)
+                table.append(rows, partition_by, str(batch_id), keys)
+            merge_small_writes(table)
+
+    if initial is not None and not table.is_complete():
+        store(initial, START)
     return for_each_batch(stream, table, store)

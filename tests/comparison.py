@@ -28,6 +28,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         raise
 
 
+def assert_in_order_of_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    with duckdb_over(data_dir) as connection:
+        assert list(map(tuple, actual.collect())) == connection.sql(sql).fetchall()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

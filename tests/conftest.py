@@ -42,6 +42,8 @@ def no_broadcasts(spark, monkeypatch):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A year of about 20,000 flights."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -59,7 +59,7 @@ def cleaned(spark: SparkSession, flights: Iterable[Mapping]) -> DataFrame:
 
 def lines(spark: SparkSession, **files: list[str]) -> DataFrame:
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
-    return small_table(spark, rows, LINE_SCHEMA.toDDL())
+    return small_table(spark, rows, LINE_SCHEMA.toDDL()).selectExpr("*", "0 AS split")
 
 
 def as_json(record: Mapping) -> bytes:
@@ -68,7 +68,7 @@ def as_json(record: Mapping) -> bytes:
 
 def messages(spark: SparkSession, values: Iterable[bytes | None], first: int = 0) -> DataFrame:
     """The values as consecutive messages of one partition."""
-    rows = [(n, 0, datetime(2015, 1, 2), None, value) for n, value in enumerate(values, first)]
+    rows = [(n, 0, datetime(2015, 1, 2), b"1", value) for n, value in enumerate(values, first)]
     return small_table(spark, rows, MESSAGE_SCHEMA.toDDL())
 
 

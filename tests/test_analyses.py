@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from flightlake.analytics import hubs, network, rotations, trends
+from flightlake.analytics import hubs, network, rebooking, rotations, trends, variance
 from tests.rows import bag, cleaned, flight
 
 
@@ -76,3 +76,32 @@ def test_a_day_without_flights_ends_a_spell_but_not_a_bad_run(spark):
     assert [row.spell_days for row in spells.collect()] == [2, 1, 1]
     [service] = trends.chronically_late_flights(flights, min_days=5).collect()
     assert service[-3:] == (5, 4, 3)
+
+
+def test_chains_join_across_hours_but_not_across_a_leg_between_them(spark):
+    late = {"arrival_delay": 9, "late_aircraft_delay": 1}
+    day = [leg("AA", clock, **late) for clock in ("0759", "0800", "0820", "0821", "0859", "1000")]
+    day += [leg("CD", "0810"), leg("CD", "0830")]
+    chains = rotations.knock_on_delay_chains(cleaned(spark, day))
+    assert set(bag(chains, "scheduled_departure", "legs")) == {(759, 2), (820, 2), (859, 2)}
+
+
+def test_a_cancelled_flight_takes_the_first_that_really_leaves(spark):
+    flights = [leg("AB", clock, cancelled=1) for clock in ("0800", "0800", "0801")]
+    flights += [leg("BA", cancelled=1), leg("AB", "0900", diverted=1)]
+    flights += [leg("AB", month=3, airline="ZZ")]
+    flights += [leg("AB", "0700", departure_delay=60, flight_number=n) for n in (None, 7, 8)]
+    waits = rebooking.rebook_cancelled_flights(cleaned(spark, flights))
+    assert bag(waits, "next_airline", "next_flight_number", "wait_min") == {
+        ("AA", 7, 0): 2,
+        ("ZZ", 1, 59 * 24 * 60 - 1): 1,
+        (None, None, None): 1,
+    }
+
+
+def test_variance_between_and_within_airlines(spark):
+    # The means are 1 and 7, so the squares come to 36 between the groups and 4 within them.
+    delays = [("AA", 0), ("AA", 2), ("BB", 6), ("BB", 8)]
+    flights = cleaned(spark, [flight(airline=code, arrival_delay=delay) for code, delay in delays])
+    factors = {row.factor: row[1:] for row in variance.delay_variance_by_factor(flights).collect()}
+    assert factors["airline"] == (4, 2, 90, 18) and factors["month"] == (4, 1, 0, None)

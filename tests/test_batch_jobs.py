@@ -6,10 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from flightlake.errors import DataQualityError, MissingSourceError
+from flightlake.errors import DataQualityError, IncompleteTableError, MissingSourceError
 from flightlake.jobs import incremental, marts
 from flightlake.jobs.batch import LAYERS, BatchJob
+from flightlake.jobs.gold_runs import GoldRuns
+from flightlake.jobs.readmission import readmit_flights
 from flightlake.schemas import AIRPORTS, FLIGHTS
+from flightlake.sources.catalog import register_views
 from flightlake.sources.tables import Lake, Table
 from tests.rows import ALPHA, FIRST_FIELD, bag, cleaned, flight, lines, raw, write_sources
 
@@ -52,20 +55,21 @@ def unbroken_run(spark, tmp_path_factory):
 @pytest.mark.parametrize("stop_in", ["raw/flights", "cleaned/flights", "gold/airline_performance"])
 def test_a_restart_keeps_what_is_finished_and_ends_alike(lake, monkeypatch, unbroken_run, stop_in):
     sources, expected = unbroken_run
-    job, finish = BatchJob(lake, run_id="monday"), Table._finish
+    job, finish = BatchJob(lake, run_id="monday"), Table.publish
 
-    def stop_before_finishing(table, manifest):
+    def stop_before_finishing(table, *manifest, **options):
         if table.path.endswith(stop_in):
             raise InterruptedError
-        return finish(table, manifest)
+        return finish(table, *manifest, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_finish", stop_before_finishing)
+        patch.setattr(Table, "publish", stop_before_finishing)
         job.run(sources)
-    finished = lake.read("raw", "airlines").inputFiles()
+    finished = {name: table.version() for name, table in lake.tables(LAYERS).items()}
+    assert len(finished) == {"raw": 0, "cleaned": 5, "gold": 6}[stop_in.split("/")[0]]
     job.run(sources)
     assert contents(lake) == expected
-    assert lake.read("raw", "airlines").inputFiles() == finished
+    assert all(lake.tables()[name].version() == version for name, version in finished.items())
 
 
 def test_a_missing_source_stops_the_job_before_any_write(lake, tmp_path):
@@ -129,6 +133,65 @@ def test_deliveries_start_anew_after_a_refresh(spark, lake):
         assert table.first().total_departures == stored + 1
 
 
+def test_a_backfill_replaces_only_its_own_month_of_the_deliveries(spark, lake):
+    def deliver(**files: list[dict]) -> int:
+        return incremental.deliver_to_lake(lake, delivery(spark, **files)).first().total_departures
+
+    BatchJob(lake).clean_airports(raw(spark, AIRPORTS, [FIRST_FIELD]))
+    BatchJob(lake).clean_flights(raw(spark, FLIGHTS, [flight()]))
+    assert deliver(first=[flight()] * 5) == 6
+    incremental.backfill_month(lake, delivery(spark, march=[flight(month=3)]), 2015, 3)
+    assert deliver(first=[flight()] * 5, second=[flight()]) == 8
+    incremental.backfill_month(lake, delivery(spark, january=[flight()] * 2), 2015, 1)
+    assert deliver(third=[flight()]) == 4
+
+
+def test_backfills_and_deliveries_quarantine_bad_lines_or_stop(spark, lake):
+    BatchJob(lake).clean_airports(raw(spark, AIRPORTS, [FIRST_FIELD]))
+    BatchJob(lake).clean_flights(raw(spark, FLIGHTS, [flight()]))
+    short, empty = lines(spark, short=["header", "2015,1"]), lines(spark, empty=["header", ""])
+    with pytest.raises(DataQualityError):
+        incremental.backfill_month(lake, short, 2015, 1, strict=True)
+    with pytest.raises(DataQualityError):
+        incremental.deliver_to_lake(lake, empty, strict=True)
+    assert lake.read("cleaned", "flights").count() == 1
+    incremental.deliver_to_lake(lake, empty)
+    incremental.backfill_month(lake, short, 2015, 1)
+    quarantined = bag(lake.read("quarantine", "delivery_lines"), "file_name", "line_no", "reason")
+    assert quarantined == {("short", 2, "short"): 1, ("empty", 2, "empty"): 1}
+
+
+def test_gold_goes_back_to_an_earlier_run_and_sql_follows(spark, lake, tmp_path):
+    def seen() -> int:
+        return spark.sql("SELECT total_flights FROM gold.airline_performance").first()[0]
+
+    runs = GoldRuns(lake)
+    BatchJob(lake).run(write_sources(tmp_path, [flight()]))
+    register_views(lake, ["gold"])
+    runs.write(runs.start(), "airline_performance", runs.read(1, "airline_performance").limit(0))
+    assert seen() == 1
+    BatchJob(lake).run(write_sources(tmp_path, SOME_FLIGHTS))
+    assert seen() == 3
+    with pytest.raises(IncompleteTableError):
+        runs.restore(2)
+    runs.restore(1)
+    assert seen() == 1 and runs.read(3, "airline_performance").first().total_flights == 3
+    assert runs.history().collect() == [(1, True, True), (2, False, False), (3, True, False)]
+
+
+def test_mended_flights_are_readmitted_once_after_each_refresh(lake, tmp_path):
+    flights = [flight(), *[flight(origin_airport=" 10001")] * 2]
+    flights.append(flight(origin_airport="10001", day=""))
+    flights.append(flight(origin_airport="10002", flight_number=2))
+    for _ in range(2):
+        BatchJob(lake).run(write_sources(tmp_path, flights))
+        for _ in range(2):
+            airports = readmit_flights(lake, lake.read("raw", "flights"))
+            assert bag(airports, "total_departures", "readmitted_departures") == {(3, 2): 1}
+    left = bag(lake.read("quarantine", "awaiting_repair"), "origin_airport", "reject_reason")
+    assert left == {("10001", "missing_date"): 1, ("10002", "bad_origin"): 1}
+
+
 def test_the_gate_holds_back_only_the_failing_months(spark, lake):
     flights = [*SOME_FLIGHTS, flight(month=2, origin_airport="10397"), flight(month="x")]
     marts.publish_passing_months(lake, raw(spark, FLIGHTS, flights))

@@ -42,6 +42,8 @@ def test_every_analysis_runs_on_the_stored_layer(refreshed):
     [
         (["tables"], "delay_by_month_weekday"),
         (["gold"], "airport_delay_summary"),
+        (["gold-runs", "--restore", "1"], "|1  |true    |true "),
+        (["readmit"], "readmitted_departures"),
         (["audit-raw"], "reports.cast_errors"),
         (["gate"], "published"),
         (["facts"], "great_circle_miles"),
@@ -79,7 +81,7 @@ def test_a_backfill_preview_changes_nothing(refreshed, tmp_path):
 def test_the_halves_of_the_topic_flow_run_alone(lake, tmp_path, capsys):
     topics = f"--topics={tmp_path}/topics"
     assert run(lake, "publish", topics, *flags(write_sources(tmp_path, [flight()]))) == 0
-    assert run(lake, "process", topics) == 0
+    assert run(lake, "process", topics) == run(lake, "compact") == 0
     assert lake.read("topic_gold", "airline_performance").first().airline_name == "Alpha"
     assert run(lake, "live", "aircraft_status", topics) == 0
     assert "|N1 " in capsys.readouterr().out
@@ -92,7 +94,7 @@ def test_sound_sources_pass_their_audits(lake, tmp_path):
     assert bag(lake.read("reports", "csv_files"), "header_ok") == {(True,): 3}
     assert run(lake, "publish", topics, *sources) == run(lake, "audit-topics", topics) == 0
     assert lake.read("reports", "field_usage").where("NOT is_known").isEmpty()
-    assert "reports.offset_gaps" not in lake.tables()
+    assert lake.read("reports", "offset_gaps").isEmpty()
 
 
 def test_gold_can_be_exported_to_a_database(spark, refreshed):

@@ -10,9 +10,10 @@ from flightlake.plans import cleaning, gold, silver
 from flightlake.queries import analytics, batch, quality
 from flightlake.schemas import DATASETS, FLIGHTS
 from flightlake.session import setting
-from flightlake.sources import csv, topics
+from flightlake.sources import csv
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.messages import decode_typed
+from flightlake.sources.workspace import materialize
 from flightlake.streaming.reports import flight_reports
 from flightlake.streaming.runs import in_partitions_of
 
@@ -73,7 +74,7 @@ def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, e
     folder = DataFolder(spark, odd_dir)
     messages = folder.topics.read(FLIGHTS)
     steps = [
-        csv.load_by_position(folder.lines(FLIGHTS), FLIGHTS),
+        csv.parse_by_position(folder.lines(FLIGHTS), FLIGHTS),
         cleaning.clean_flights(folder.raw(FLIGHTS)),
         decode_typed(messages, FLIGHTS),
         flight_reports(messages, FLIGHTS.columns),
@@ -85,12 +86,22 @@ def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, e
     assert max(sizes) < LONGEST_COMPILED_METHOD
 
 
-def test_only_a_small_topic_file_is_shuffled_before_decoding(spark, data_dir, explain, monkeypatch):
-    folder = DataFolder(spark, data_dir)
-    monkeypatch.setattr(topics, "BYTES_WORTH_A_TASK", 1000)
-    assert "Exchange" in explain(folder.topics.stream(FLIGHTS))
-    monkeypatch.setattr(topics, "BYTES_PER_SPLIT", 1000)
-    assert "Exchange" not in explain(folder.topics.stream(FLIGHTS))
+def test_a_topic_is_decoded_where_it_is_read(spark, data_dir, explain):
+    assert "Exchange" not in explain(DataFolder(spark, data_dir).topics.stream(FLIGHTS))
+
+
+def test_the_contract_report_scans_flights_once(spark, odd_dir, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "materialize", lambda df: plans.append(df) or materialize(df))
+    plans.append(quality.contract_report(spark, odd_dir))
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        assert "".join(map(explain, plans)).count("/flights.parquet") == 1
+
+
+def test_an_aircraft_day_is_shuffled_by_the_hour(spark, odd_dir, explain):
+    plan = explain(analytics.knock_on_delay_chains(spark, odd_dir))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and all(re.search("hour|scheduled_departure", key) for key in keys)
 
 
 def test_stored_flights_are_read_by_partition_and_column(spark, lake, odd_dir, explain):

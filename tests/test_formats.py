@@ -3,6 +3,8 @@
 import gzip
 import json
 from collections import Counter
+from csv import writer
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -10,10 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlake.errors import MissingSourceError
+from flightlake.jobs.loading import Loader
 from flightlake.queries.topics import encode_flight_messages
 from flightlake.schemas import AIRLINES, DATASETS
 from flightlake.session import setting
-from flightlake.sources import csv
+from flightlake.sources import csv, splits
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.messages import decode_text, encode_records, encode_rows
 from tests.rows import bag, lines, messages, raw
@@ -23,6 +26,10 @@ TEXT = st.text(st.sampled_from('", \\\t\n{}') | st.characters(codec="utf-8"), ma
 ROWS = st.lists(st.tuples(st.none() | TEXT, st.none() | TEXT), min_size=20, max_size=60)
 
 
+def by_position(source):
+    return csv.parse_by_position(source, AIRLINES).where("fault IS NULL").drop("fault")
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(rows=ROWS)
 def test_any_text_survives_csv(spark, rows):
@@ -32,7 +39,7 @@ def test_any_text_survives_csv(spark, rows):
         return text or ""
 
     source = lines(spark, file=[HEADER, *(",".join(map(field, row)) for row in rows)])
-    assert bag(csv.load_by_position(source, AIRLINES)) == Counter(rows)
+    assert bag(by_position(source)) == Counter(rows)
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -47,15 +54,15 @@ def test_each_malformed_line_gets_its_reason(spark):
     faults = {"": "empty", 'a"b,c': "bad_quote", '"a" ,b': "bad_quote", '"a,b"': "short"}
     faults["a,b,"] = "long"
     source = lines(spark, file=[HEADER, "a,b", *faults])
-    malformed = csv.malformed_by_position(source, AIRLINES)
+    malformed = csv.parse_by_position(source, AIRLINES).select("fault.*").dropna()
     assert dict(malformed.select("line_text", "reason").collect()) == faults
-    assert csv.load_by_position(source, AIRLINES).collect() == [("a", "b")]
+    assert by_position(source).collect() == [("a", "b")]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     text = 'a "b", ' * 100_000
     source = lines(spark, file=[HEADER, 'AA,"' + text.replace('"', '""') + '"'])
-    assert csv.load_by_position(source, AIRLINES).collect() == [("AA", text)]
+    assert by_position(source).collect() == [("AA", text)]
 
 
 def test_each_file_is_read_by_its_own_header(spark):
@@ -81,10 +88,50 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "split.csv").write_bytes("\r\n".join(texts).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        numbered = csv.read_lines(spark, str(tmp_path))
+        source = csv.read_lines(spark, str(tmp_path))
+    assert source.where(csv.is_header()).count() == 2 and source.where("split > 0").count() > 1000
+    numbered = splits.number_in_file(source, splits.count_lines(source))
     assert bag(numbered, "line_no", "line_text") == dict.fromkeys(enumerate(texts, 1), 2)
 
 
+def load_both_ways(lake, folder, multiline: bool) -> list[tuple[Counter, Counter]]:
+    """The rows and the quarantined lines of each reader, with files cut into many splits."""
+    with setting(lake.spark, "spark.sql.files.maxPartitionBytes", "500"):
+        source = csv.read_lines(lake.spark, f"{folder}/*.csv", multiline)
+    table = lake.table("raw", "airlines")
+    rows = {
+        "position": table.read(Loader(lake, "position").by_position(source, AIRLINES, table)),
+        "header": Loader(lake, "header").by_header(source, AIRLINES).rows(),
+    }
+    return [(bag(rows[n]), bag(lake.read("quarantine", n), "line_no", "reason")) for n in rows]
+
+
+def test_a_malformed_line_has_its_number_in_the_file(lake, tmp_path):
+    texts = [HEADER, *["AA,Alpha"] * 300, 'b"ad', *["AA,Alpha"] * 300]
+    (tmp_path / "long.csv").write_text("\n".join(texts))
+    expected = ({("AA", "Alpha"): 600}, {(302, "bad_quote"): 1})
+    assert load_both_ways(lake, tmp_path, multiline=False) == [expected] * 2
+
+
+def test_a_quoted_line_break_invents_no_row_and_a_stray_quote_swallows_none(lake, tmp_path):
+    ghost = "First\nZZ,Ghost Air\r\n\nthird"
+    texts = [HEADER, 'XX,"stray', "BB,Beta", f'AA,"{ghost}"', 'YY,"never closed', "CC,Gamma"]
+    (tmp_path / "broken.csv").write_bytes("\r\n".join(texts).encode())
+    rows = Counter([("AA", ghost), ("BB", "Beta"), ("CC", "Gamma")])
+    expected = (rows, {(2, "bad_quote"): 1, (8, "bad_quote"): 1})
+    assert load_both_ways(lake, tmp_path, multiline=True) == [expected] * 2
+
+
+def test_any_mix_of_quotes_and_line_breaks_survives_across_blocks(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightlake.sources.records.LINES_PER_BLOCK", 7)
+    random = Random(0)
+    texts = ("".join(random.choices('a,""\n\n\r', k=random.randint(1, 5))) for _ in range(1000))
+    rows = list(zip(texts, texts))
+    with open(tmp_path / "mixed.csv", "w", newline="") as file:
+        writer(file).writerows([AIRLINES.field_names, *rows])
+    assert load_both_ways(lake, tmp_path, multiline=True) == [(Counter(rows), {})] * 2
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(MissingSourceError):
         csv.read_lines(spark, f"{tmp_path}/*.csv")
@@ -97,6 +144,10 @@ def test_only_one_whole_json_object_is_a_record(spark, columns):
         b'{"AIRLINE": "first", "AIRLINE": "last"}': "last",
         b'{"AIRLINE": 2015}': "2015",
         b'{"AIRLINE": 7.0}': "7.0",
+        b'{"AIRLINE":1.50}': "1.50",
+        b'{"AIRLINE" : 1e2 ,"B":1}': "1e2",
+        b'{"AIRLINE": -12345678.5E400}': "-12345678.5E400",
+        b'{"AIRLINE": "\\"AIRLINE\\": 1.50}"}': '"AIRLINE": 1.50}',
         b'{"AIRLINE": true}': "true",
         b'{"AIRLINE": [1,{"a":null}]}': '[1,{"a":null}]',
         b'{"AIRLINE": null}': None,

@@ -57,6 +57,11 @@ def test_rankings_differ_in_where_they_put_an_airline_that_never_flew(performanc
     assert [row.airline_name for row in report.collect()] == ["Beta", "Alpha"]
 
 
+def test_the_most_punctual_airline_comes_first(performance):
+    best = reports.most_punctual_airlines(performance, 2).collect()
+    assert best == [(None, "aa", 1, 100.0, 0.0), ("Alpha", "AA", 4, 50.0, 16.67)]
+
+
 def test_every_raw_flight_is_either_cleaned_or_rejected(spark):
     rejected = bag(rejects.rejected_flights(raw(spark, FLIGHTS, RAW_FLIGHTS)), "reject_reason")
     assert rejected == Counter([("bad_origin",), ("missing_airline",)])
@@ -69,7 +74,8 @@ def test_raw_risks_are_counted_without_trimming(spark):
 
 
 def test_contract_metrics_pass_and_fail_by_their_thresholds(spark, performance):
-    tables = raw(spark, FLIGHTS, RAW_FLIGHTS), cleaned(spark, RAW_FLIGHTS), performance
+    counts = contract.count_flights(cleaned(spark, RAW_FLIGHTS))
+    tables = contract.count_raw(raw(spark, FLIGHTS, RAW_FLIGHTS)), counts, performance
     report = contract.contract_report(*tables, {"row_count": contract.Threshold(">", 7)})
     assert set(bag(report, "metric", "metric_value", "passed")) == {
         ("row_count", 8, True),

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from flightlake.jobs.batch import BatchJob
 from flightlake.jobs.live import LIVE_JOBS
+from flightlake.plans.cleaning import CLEANED_COLUMNS
 from flightlake.queries.statements import statement
 from flightlake.schemas import AIRLINES, FLIGHTS
 from flightlake.sources.inputs import DataFolder
-from flightlake.sources.tables import Lake
+from flightlake.sources.tables import Lake, Table
 from flightlake.sources.topics import FolderTopics
-from flightlake.streaming import cutoff, latest
+from flightlake.streaming import cutoff
 from tests.comparison import assert_matches_sql
-from tests.rows import as_json, bag, cleaned, flight, messages
+from tests.rows import as_json, bag, cleaned, flight, messages, raw
 
 STATEMENTS = {
     "airline_kpis": "stream_airline_kpis",
@@ -92,14 +93,54 @@ def test_a_report_is_late_only_after_the_whole_grace_period(spark, lake, tmp_pat
     assert counts.collect() == [(0, 1), (1, 1), (1, 0)]
     late = bag(lake.read("live", "late_reports"), "day", "scheduled_departure")
     assert late == {(2, 759): 1, (1, 900): 1}
-
-
-def test_an_upsert_leaves_other_months_untouched(spark, lake, tmp_path):
-    topics, start = FolderTopics.under(spark, str(tmp_path)), [flight(), flight(month=2)]
-    files = []
-    for delay in (10, 20):
-        topics.publish(FLIGHTS, messages(spark, [as_json(flight(month=2, arrival_delay=delay))]))
-        current = latest.upsert_flight_reports(cleaned(spark, start), topics.stream(FLIGHTS), lake)
-        files.append([name for name in current.inputFiles() if "period=2015-01-01" in name])
-    assert bag(current, "arrival_delay", "last_change") == {(0, "kept"): 1, (20, "updated"): 1}
-    assert files[0] == files[1] != []
+    whole = bag(lake.read("live", "late_reports"), *CLEANED_COLUMNS)
+    assert whole == bag(cleaned(spark, [batches[1][1], batches[2][0]]))
+
+
+@pytest.mark.parametrize("name", ["current_flights", "aircraft_status", "distinct_flights"])
+def test_one_message_writes_one_row_and_reads_no_other_partition(spark, lake, tmp_path, name):
+    topics, table = FolderTopics.under(spark, str(tmp_path)), lake.table("live", name)
+    month = [flight(day=day, tail_number=f"N{day}") for day in range(1, 32)]
+    BatchJob(lake).clean_flights(raw(spark, FLIGHTS, month))
+    topics.publish(FLIGHTS, messages(spark, map(as_json, month)))
+    LIVE_JOBS[name](topics, lake)
+
+    # While the second batch runs, every file but those of its own day or aircraft is unreadable.
+    stored = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
+    for path in stored:
+        rows = pq.ParquetFile(path).read().to_pylist()
+        if "=2015-01-01" not in str(path) and all(row.get("tail_number") != "N1" for row in rows):
+            path.write_text("made-up damage")
+    topics.publish(FLIGHTS, messages(spark, [as_json(flight(arrival_delay=20))]))
+    LIVE_JOBS[name](topics, lake)
+    for path, content in stored.items():
+        path.write_bytes(content)
+
+    [written] = set(Path(table.path).rglob("*.parquet")) - stored.keys()
+    assert pq.ParquetFile(written).metadata.num_rows == 1
+    assert bag(table.read(), "arrival_delay") == {(20,): 1, (0,): 30 + (name == "distinct_flights")}
+
+
+@pytest.mark.parametrize("name", ["aircraft_status", "daily_figures"])
+def test_a_batch_that_stops_before_it_is_published_counts_once(
+    spark, lake, tmp_path, monkeypatch, name
+):
+    topics, publish = FolderTopics.under(spark, str(tmp_path)), Table.publish
+
+    def stop_at_the_totals(table, *manifest):
+        if not table.path.endswith("late_reports"):
+            raise InterruptedError
+        return publish(table, *manifest)
+
+    topics.publish(FLIGHTS, messages(spark, [as_json(flight(day=9))]))
+    LIVE_JOBS[name](topics, lake)
+    topics.publish(FLIGHTS, messages(spark, [as_json(flight(day=1))]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(Table, "publish", stop_at_the_totals)
+        LIVE_JOBS[name](topics, lake)
+    result = LIVE_JOBS[name](topics, lake)
+    if name == "aircraft_status":
+        assert bag(result, "reports") == {(2,): 1}
+    else:
+        assert bag(result, "late_reports") == {(0,): 1, (1,): 1}
+        assert lake.read("live", "late_reports").count() == 1

@@ -52,8 +52,8 @@ def test_earlier_maximum_is_carried_across_blocks(spark, block):
         return max(values, default=None)
 
     blocks = floor_div(F.col("time"), block)
-    found = sequences.with_earlier_max(
-        small_table(spark, rows, TIMELINE), ["key"], "time", blocks, "value", "most"
+    found = sequences.with_earlier(
+        small_table(spark, rows, TIMELINE), ["key"], "time", blocks, F.max, "value", "most"
     )
     assert bag(found) == Counter((*row, earlier_max(*row[:2])) for row in rows)
 

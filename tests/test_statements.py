@@ -7,7 +7,7 @@ import pytest
 
 from flightlake.queries import analytics, batch, quality, statements, streams, topics
 from flightlake.session import run_together
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_in_order_of_sql, assert_matches_sql
 
 QUERIES = {
     name: query
@@ -27,7 +27,23 @@ def test_query_matches_its_statement(spark, data_dir, odd_dir, empty_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["read_flights_by_header", "bronze_to_silver", "flight_fact_table", "monthly_quality_gate"],
+    [
+        *("read_flights_by_header", "bronze_to_silver", "flight_fact_table"),
+        *("monthly_quality_gate", "duplicate_flight_report", "recover_numeric_airport_codes"),
+    ],
 )
 def test_result_is_the_same_if_nothing_can_be_broadcast(spark, odd_dir, no_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), statements.statement(name), odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("airline_performance", "airport_delay_summary", "delay_by_month_weekday", "top_airlines"),
+        *("most_punctual_airlines", "airline_delay_report", "worst_airports", "delay_heatmap"),
+        "reason_frequencies",
+    ],
+)
+def test_rows_come_in_the_promised_order(spark, data_dir, odd_dir, name):
+    for folder in (data_dir, odd_dir):
+        assert_in_order_of_sql(QUERIES[name](spark, folder), statements.statement(name), folder)

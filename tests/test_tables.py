@@ -9,11 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightlake.errors import ForeignFolderError, IncompleteTableError, OutOfStepError, SetupError
-from flightlake.sources import catalog, workspace
+from flightlake.sources import catalog, files, workspace
 from flightlake.sources.jdbc import Database
-from flightlake.sources.tables import RunningTable, Table
 from flightlake.sources.workspace import small_table
-from tests.rows import bag, leave_uncommitted
+from flightlake.streaming import runs
+from tests.rows import bag
 
 
 def parts(spark, *rows):
@@ -32,32 +32,83 @@ def test_replacing_keeps_column_order_and_null_partitions(spark, lake):
     assert bag(table.read()) == Counter([(1, 10), (None, 20)])
 
 
-def test_a_half_written_table_is_never_read(spark, lake):
+def test_the_old_table_is_readable_during_and_after_a_failed_write(spark, lake):
     table = lake.table("layer", "numbers")
-    table.replace(parts(spark, (1, 10)), label="first")
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(failing(spark), label="second")
-    assert table.label() is None and not lake.tables()
+        table.replace(failing(spark))
     with pytest.raises(IncompleteTableError):
         table.read()
+    assert not lake.tables()
+
+    first = table.replace(parts(spark, (1, 10)), label="first")
+    table.draft(parts(spark, (9, 90)))
+    with pytest.raises(Exception, match="made to fail"):
+        table.replace(failing(spark), label="second")
+    assert table.label() == "first" and table.read().collect() == [(1, 10)]
     assert table.replace(parts(spark, (2, 20))).collect() == [(2, 20)]
+    assert first.collect() == [(1, 10)]
+    assert any(folder in first.inputFiles()[0] for folder in table.unused_folders())
+    assert not any(table.version() in folder for folder in table.unused_folders())
+
+
+def test_a_manifest_that_was_cut_short_does_not_count(spark, lake):
+    table = lake.table("layer", "numbers")
+    for value in (10, 20):
+        table.replace(parts(spark, (1, value)))
+    newest = Path(table.path, "_manifest_0.json")
+    newest.write_text(newest.read_text()[:40])
+    assert table.read().collect() == [(1, 10)]
 
 
-def test_a_stopped_partition_must_be_finished_first(spark, lake):
+def test_a_partition_is_replaced_whole_or_not_at_all(spark, lake):
     table = lake.table("layer", "numbers")
-    table.replace(parts(spark, (1, 10), (2, 20)), ["part"])
+    table.replace(parts(spark, (1, 10), (2, 20), (None, 30)), ["part"])
     with pytest.raises(Exception, match="made to fail"):
         table.replace_partition(failing(spark), {"part": 1})
-    with pytest.raises(IncompleteTableError):
-        table.replace_partition(parts(spark), {"part": 2})
+    assert table.read().count() == 3
     table.replace_partition(parts(spark, (1, 11)), {"part": 1})
-    assert table.replace_partition(parts(spark), {"part": 2}).collect() == [(1, 11)]
+    assert bag(table.replace_partition(parts(spark), {"part": 2})) == {(1, 11): 1, (None, 30): 1}
+
+
+def test_tables_are_published_together_or_not_at_all(spark, lake, monkeypatch):
+    tables, write_text = [lake.table("layer", name) for name in "ab"], files.write_text
+
+    def publish(value: int) -> None:
+        lake.publish_together({table: table.draft(parts(spark, (1, value))) for table in tables})
+
+    def stop_at_the_mark(spark, path, text):
+        if "_published" in path:
+            raise InterruptedError
+        write_text(spark, path, text)
+
+    publish(10)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop_at_the_mark)
+        publish(20)
+    assert [table.read().first().value for table in tables] == [10, 10]
+    publish(30)
+    assert [table.read().first().value for table in tables] == [30, 30]
+
+
+def test_later_rows_hide_their_keys_in_sql_too_and_after_merging(spark, lake, monkeypatch):
+    monkeypatch.setattr(runs, "MAX_WRITES", 2)
+    table = lake.table("keyed", "numbers")
+    table.append(parts(spark, *((n, 0) for n in range(9000))), key=["part"])
+    [base] = table.manifest()["writes"]
+    table.create_view()
+    for value in (1, 2, 3):
+        table.append(parts(spark, (0, value), (value, 7)).coalesce(1), label=str(value))
+        runs.merge_small_writes(table)
+    assert table.label() == "3" and table.manifest()["writes"][:-1] == [base]
+    for rows in (table.read(), spark.table("keyed.numbers")):
+        assert rows.count() == 9000
+        assert sorted(rows.where("value > 0").collect()) == [(0, 3), (1, 7), (2, 7), (3, 7)]
 
 
 def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, lake):
     table = lake.table("layer", "numbers")
     table.replace(parts(spark, (1, 10)))
-    leave_uncommitted(parts(spark, (2, 20)), table.path)
+    table.draft_addition(parts(spark, (2, 20)))
     table.append(parts(spark, (2, 20)))
     assert bag(table.read()) == Counter([(1, 10), (2, 20)])
 
@@ -77,35 +128,14 @@ def test_a_table_name_cannot_leave_its_layer(lake, name):
         lake.table("layer", name)
 
 
-@pytest.mark.parametrize("partition_by", [(), ("part",)])
-@pytest.mark.parametrize("stop_in", ["numbers.stage", "numbers"])
-def test_a_batch_counts_once_wherever_it_stops(spark, lake, monkeypatch, partition_by, stop_in):
-    running = RunningTable(lake.table("layer", "numbers"), partition_by)
-    running.apply(0, lambda _: parts(spark, (1, 0)))
-    finish = Table._finish
-
-    def add_one(stored):
-        return stored.withColumn("value", F.col("value") + 1)
-
-    def stop_before_finishing(table, manifest):
-        if table.path.endswith(stop_in):
-            raise InterruptedError
-        return finish(table, manifest)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_finish", stop_before_finishing)
-        running.apply(1, add_one)
-    running.apply(1, add_one)
-    running.apply(1, add_one)
-    assert running.table.read().collect() == [(1, 1)]
-
-
-def test_a_batch_out_of_turn_is_refused(spark, lake):
-    running = RunningTable(lake.table("layer", "numbers"))
+def test_a_batch_is_needed_once_and_refused_out_of_turn(spark, lake):
+    table = lake.table("layer", "numbers")
     for out_of_turn, in_turn in [(1, 0), (2, 1), (0, 2)]:
         with pytest.raises(OutOfStepError):
-            running.apply(out_of_turn, lambda _: parts(spark))
-        running.apply(in_turn, lambda _: parts(spark))
+            table.needs_batch(out_of_turn)
+        assert table.needs_batch(in_turn)
+        table.append(parts(spark), label=str(in_turn))
+        assert not table.needs_batch(in_turn)
 
 
 def test_sql_sees_the_tables_by_layer_and_name(spark, lake):

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from flightlake.errors import MissingSourceError
 from flightlake.jobs import topics as jobs
 from flightlake.plans.silver import GOLD_PLANS
+from flightlake.quality.contract import Threshold
 from flightlake.queries.topics import broker_topic_exchange, publish_topics
 from flightlake.schemas import DATASETS, FLIGHTS
+from flightlake.sources import files
 from flightlake.sources.jdbc import Database
-from flightlake.sources.topics import FolderTopics, KafkaTopics
+from flightlake.sources.tables import Table
+from flightlake.sources.topics import NEXT_OFFSETS, FolderTopics, KafkaTopics
 from flightlake.sources.workspace import small_table
 from flightlake.streaming.bronze import Bronze
 from flightlake.streaming.dead_letters import collect_dead_letters
@@ -53,6 +56,52 @@ def test_a_killed_publisher_sends_nothing(topics):
     assert topics.read(FLIGHTS).count() == 2
 
 
+def test_offsets_are_consecutive_without_reading_earlier_messages(spark, topics, monkeypatch):
+    keyed = spark.range(0, 600, 1, 5).selectExpr("binary(string(id)) msg_key", "X'' msg_value")
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopics, "read")
+        assert [topics.publish(FLIGHTS, keyed) for _ in range(2)] == [600, 600]
+    # A publisher that is stopped after its write leaves the note of the next offsets empty.
+    files.write_text(spark, f"{topics.paths[FLIGHTS.name]}/{NEXT_OFFSETS}", "")
+    topics.publish(FLIGHTS, keyed)
+    places = bag(topics.read(FLIGHTS), "msg_partition", "msg_offset")
+    sizes = Counter(partition for partition, _ in places)
+    assert places == {(partition, n): 1 for partition in range(3) for n in range(sizes[partition])}
+    assert sizes.total() == 1800
+
+
+def test_compaction_merges_only_small_files_and_survives_a_stop(lake, topics, monkeypatch):
+    bronze = Bronze(lake)
+    for number in (1, 1, 2):
+        send(topics, number)
+        bronze.ingest(topics)
+    before = bronze.read(FLIGHTS).inputFiles()
+    bronze.compact(target_bytes=100)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "publish", MagicMock(side_effect=InterruptedError))
+        bronze.compact()
+    assert bronze.read(FLIGHTS).inputFiles() == before
+    bronze.compact()
+    assert len(bronze.read(FLIGHTS).inputFiles()) == 1
+    send(topics, 3)
+    bronze.ingest(topics)
+    assert landed(bronze) == ["1", "1", "2", "3"]
+
+
+def test_a_run_ends_with_a_stored_quality_report(lake, topics, tmp_path):
+    flights = [flight(), flight(), flight(day=32, departure_delay=""), flight(origin_airport="aaa")]
+    job = jobs.TopicJob(lake, thresholds={"row_count": Threshold(">", 2)})
+    jobs.run_topic_flow(write_sources(tmp_path, flights), topics, job)
+    report = lake.read("reports", "topic_contract_report")
+    assert set(bag(report, "metric", "metric_value", "passed")) == {
+        ("row_count", 3, True),
+        ("flight_date_completeness_pct", 66.67, False),
+        ("iata_uniqueness_pct", 100, True),
+        ("rejection_rate_pct", 25, False),
+        ("departure_delay_completeness_pct", 66.67, False),
+    }
+
+
 def test_a_failed_replay_leaves_the_earlier_bronze_in_use(spark, lake, topics, tmp_path):
     send(topics, 1)
     Bronze(lake).ingest(topics)
