@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.frames import on_texts, sample_rows, texts
 from flightlake.llm.planted_entities import planted_example
-from flightlake.llm.skip_chain import SkipChainModel, fit_skip_chain
+from flightlake.llm.skip_chain import SkipChainModel, Span, fit_skip_chain
 
 # The forms of fixed personal data. Where a match fails after the run before (*SKIP), it fails from
 # every later start in that run too; skipping them keeps the search linear.
@@ -27,6 +27,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Those patterns take in a number that stands beside another, and their checks then fail. These
+# narrower ones find it within such a run.
+IN_RUNS = {
+    "card": r"(?<![0-9])[0-9]{14,19}(?![0-9])",
+    "phone": r"\+[0-9](?:[\x20().-]{0,2}[0-9]){9,14}?(?![0-9])",
+}
 PASSAGE_CHARACTERS = 500
 
 # Only a text with this in it can match the pattern.
@@ -53,7 +59,7 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
     """``doc_id`` and the ``spans`` of each row's whole text: ``kind``, ``start`` and ``end``.
 
     Offsets are code points, with the end exclusive. Spans are sorted by start, then in the order
-    of ``PATTERNS``. Those of different patterns may overlap; the model's overlap no other.
+    of ``PATTERNS``. They may overlap, but none is added where those patterns cover all of it.
 
     A null or empty text has no spans. Each row gives one row, whether its id is null or repeated.
     Other columns are ignored; no rows give no rows.
@@ -87,20 +93,28 @@ def _is_valid(kind: str, match: str) -> bool:
     return kind == "email" or 10 <= len(numerals) <= 15
 
 
-def _find(batch_texts: pa.Array, model: SkipChainModel) -> list[list[tuple[str, int, int]]]:
-    found = [[] for _ in range(len(batch_texts))]
+def _within_run(kind: str, run: str, start: int) -> list[Span]:
+    parts = (part for part in regex.finditer(IN_RUNS[kind], run) if _is_valid(kind, part[0]))
+    return [(f"{kind}_in_run", start + part.start(), start + part.end()) for part in parts]
+
+
+def _find(batch_texts: pa.Array, model: SkipChainModel) -> list[list[Span]]:
+    found, further = [[] for _ in range(len(batch_texts))], model.find(batch_texts)
     for kind, pattern in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(batch_texts, _SIGNS[kind])).tolist():
-            matches = regex.finditer(pattern, batch_texts[row].as_py())
-            found[row] += [(kind, *match.span()) for match in matches if _is_valid(kind, match[0])]
-
-    for spans, learned in zip(found, model.find(batch_texts), strict=True):
-        if spans and learned:
-            taken = np.zeros(max(end for *_, end in spans), bool)
+            for match in regex.finditer(pattern, batch_texts[row].as_py()):
+                if _is_valid(kind, match[0]):
+                    found[row].append((kind, *match.span()))
+                elif kind in IN_RUNS:
+                    further[row] += _within_run(kind, match[0], match.start())
+
+    for spans, added in zip(found, further, strict=True):
+        if spans and added:
+            taken = np.zeros(max(end for *_, end in spans + added), bool)
             for _, start, end in spans:
                 taken[start:end] = True
-            learned = [span for span in learned if not taken[span[1] : span[2]].any()]
-        spans += learned
+            added = [span for span in added if not taken[span[1] : span[2]].all()]
+        spans += added
         spans.sort(key=lambda span: span[1])
     return found
 

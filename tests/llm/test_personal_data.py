@@ -101,10 +101,21 @@ def test_stored_documents_change_only_where_they_hold_personal_data(spark, model
     docs = queries.read_table(spark, large_data_dir, "documents")
     redacted = by_id(personal_data.redact(docs, model))
     for doc in docs.collect():
-        has_data = bool(re.search('(?i)token = "', doc.text) or plain_spans(doc.text))
+        has_data = bool(re.search(r'(?i)token = "|\+1 \(', doc.text) or plain_spans(doc.text))
+        has_data |= any(map(is_card, re.findall("[0-9]+", doc.text)))
         assert (redacted[doc.doc_id].text != doc.text) == has_data
 
 
+def test_numbers_that_run_together_and_secrets_around_a_card_are_redacted(spark, model):
+    texts = {
+        "+1 (202) 555-0143 4111111111111111 10.0.0.1": "[PHONE_IN_RUN] [CARD_IN_RUN] [IP]",
+        'token = "ab4111111111111111cd"': 'token = "[SECRET]"',
+        "1 22 333 4444 55555 666666 7777777": "1 22 333 4444 55555 666666 7777777",
+    }
+    rows = by_id(personal_data.redact(documents(spark, texts), model))
+    assert [rows[n].text for n in range(3)] == list(texts.values())
+
+
 def test_redacting_odd_rows(spark, model):
     long = "x" * 500_000 + " " + "1" * 100_000 + " @ 1.2 "
     rows = [(1, "to a@b.org"), (1, "to a@b.org"), (None, "é me@1.2.3.4 é"), (2, None), (3, "")]
