@@ -26,7 +26,7 @@ class Tree:
     values: np.ndarray
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        leaves = np.zeros(bins.shape[1], np.uint8)
+        leaves = np.zeros(bins.shape[1], np.uint16)
         for feature, limit in self.splits:
             leaves = 2 * leaves + (bins[feature] > limit)
         return self.values[leaves]
@@ -37,7 +37,7 @@ def log_odds(trees: list[Tree], bins: np.ndarray) -> np.ndarray:
     return sum(tree.predict(bins) for tree in trees)
 
 
-def fit_trees(bins: np.ndarray, labels: np.ndarray, n_trees: int, depth: int = 6) -> list[Tree]:
+def fit_trees(bins: np.ndarray, labels: np.ndarray, n_trees: int, depth: int = 8) -> list[Tree]:
     """Newton steps on the logistic loss.
 
     A tree chooses its splits on cases drawn in proportion to their error and weighted back, and

@@ -1,19 +1,15 @@
-"""The block structure of web pages, and the features of each node that tell article from clutter.
+"""The block structure of web pages, with the cues that their markup gives about each block.
 
 The nodes are block elements and the runs of inline text within them. Those of a whole batch of
-pages lie in flat arrays in document order, so a subtree is a range and its totals are differences
-of running sums.
+pages lie in one list in document order, so a subtree is a range of it.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
-import numpy as np
-
-from flightlake.llm.strings import bounds_of
-
 # HTML elements by the part that they play in a layout. All others are inline.
 BLOCK_KINDS = (
     "div section body html center details dialog fieldset hgroup address nav aside footer form",
@@ -34,12 +30,12 @@ NEVER_SHOWN = set(
     "script style title template noscript svg iframe object canvas audio video select textarea"
     " button".split()
 )
-# The open elements, besides a paragraph, whose end a start tag implies.
+# The open elements whose end a start tag implies. Any other block ends just a paragraph.
 IMPLIED_ENDS = {
-    **dict.fromkeys(["td", "th"], {"td", "th"}),
-    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
-    "tr": {"td", "th", "tr"},
-    "li": {"li"},
+    **dict.fromkeys(["td", "th"], {"p", "td", "th"}),
+    **dict.fromkeys(["dt", "dd"], {"p", "dt", "dd"}),
+    "tr": {"p", "td", "th", "tr"},
+    "li": {"p", "li"},
 }
 # Tag names and tokens of class, id and role that authors use for the article, and for all else.
 CUES = {
@@ -55,112 +51,112 @@ CUES = {
     "related": "related recommended teaser trending popular share sharing social",
 }
 
-_KIND_OF = {tag: kind for kind, tags in enumerate(BLOCK_KINDS) for tag in tags.split()}
-_CUE_OF = {token: 1 << bit for bit, tokens in enumerate(CUES.values()) for token in tokens.split()}
-_CONTENT, _HEADER = _CUE_OF["content"], _CUE_OF["header"]
+# Cues that are written into longer tokens, as in "mainnav" and "adslot".
+COMPOUND = re.compile(
+    "(?:comment|footer|sidebar|advert|cookie|newsletter|breadcrumb|menu|nav)(?=s?$|box|bar|area)"
+    "|^ad(?=slot|box|unit)"
+)
+# Classes that describe the page or its subject, as "has-sidebar" and "tag-advertising" do.
+DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|tag|category)-\S+")
+# The whole text of the caption of some kinds of clutter.
+CAPTION = re.compile(
+    r"(?P<comment>(?:\d+ |reader |user )?comments(?: \(\d+\))?|leave a (?:comment|reply))"
+    r"|(?P<related>related (?:articles|posts|stories)|you (?:may|might) also like|share this)"
+    r"|(?P<advert>advertisement|sponsored(?: content)?)",
+    re.IGNORECASE,
+)
+
+KIND_OF = {tag: kind for kind, tags in enumerate(BLOCK_KINDS) for tag in tags.split()}
+CUE_OF = {token: 1 << bit for bit, tokens in enumerate(CUES.values()) for token in tokens.split()}
+
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Nodes:
-    """The nodes of some pages. A page's root is its own parent; only text runs have ``texts``."""
-
-    def __init__(self, pages: Iterable[str]):
-        self.texts, rows, self.page_bounds = [], [], [0]
-        for html in pages:
-            parser = _BlockParser(rows, self.texts)
-            parser.feed(html.removeprefix("\ufeff"))
-            parser.close()
-            self.page_bounds.append(len(rows))
-        self._columns = np.array(rows).T
-        self.ends, self.parents = self._columns[:2]
-
-    def subtree_sum(self, values: np.ndarray) -> np.ndarray:
-        running = bounds_of(values)
-        return running[self.ends] - running[:-1]
-
-    def features(self) -> np.ndarray:
-        """A row for each feature, with values from 0 to 1."""
-        _, parents, depth, kind, by_tag, by_attribute, above, since_content, linked = self._columns
-        each = np.arange(len(depth))
-        root = np.repeat(self.page_bounds[:-1], np.diff(self.page_bounds))
-        size = np.fromiter(map(len, self.texts), np.int64)
-        prose, own, is_run = np.maximum(size - linked, 0), by_tag | by_attribute, size > 0
-        is_clutter = since_content > _CONTENT | _HEADER
-        chars, runs, plain = map(self.subtree_sum, (size, is_run, prose))
-        unmarked = self.subtree_sum(prose * (since_content <= _CONTENT))
-        titles = self.subtree_sum(is_run & (kind == _KIND_OF["h1"]) & ~is_clutter)
-        marked = self.subtree_sum(is_run & (since_content == _CONTENT))
-
-        def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-            return part / np.maximum(whole, 1)
-
-        def scale(count: np.ndarray) -> np.ndarray:
-            return np.minimum(np.log2(1 + count) / 15, 1)
-
-        density = [scale(chars), scale(runs), scale(share(chars, runs)), share(plain, chars)]
-        density += [share(plain, plain[root]), share(unmarked, unmarked[root]), titles > 0]
-        around = [values[parents] for values in density[3:]]
-        around += [values[parents] for values in around]
-        cues = [flags >> bit & 1 for flags in (own, above) for bit in range(len(CUES))]
-        cues += [flags > _CONTENT | _HEADER for flags in (by_tag, by_attribute, above)]
-        cues += [is_clutter, since_content & _HEADER > 0, since_content == _CONTENT, unmarked > 0]
-        cues += [marked > 0, marked[root] > 0, share(marked, marked[root])]
-        family = parents * len(BLOCK_KINDS) + kind
-        siblings = np.bincount(parents)[parents]
-        place = [np.minimum(depth / 15, 1), share(each - root, self.ends[root] - root)]
-        place += [scale(siblings), np.bincount(family)[family] / siblings, each == parents + 1]
-        place += [self.ends == self.ends[parents], share(chars, chars[parents])]
-        kinds = [is_run, *(kind == n for n in range(len(BLOCK_KINDS)))]
-        return np.array([*density, *around, *cues, *place, *kinds], np.float32)
+@dataclass
+class Node:
+    """Cues are sets of the bits of ``CUE_OF``. A page's root is its own parent."""
+
+    parent: int
+    end: int = 0  # of its subtree
+    depth: int = 0
+    kind: int = 0  # a run of text has that of its block
+    tag_cues: int = 0
+    name_cues: int = 0
+    all_cues: int = 0  # its own and those of all its ancestors
+    inner_cues: int = 0  # the same, up to the nearest one that is marked as content
+    linked: int = 0  # characters within links
+    text: str = ""
+
+
+def parse_pages(pages: Iterable[str]) -> tuple[list[Node], list[int]]:
+    """The nodes of all ``pages``, and the bounds of each page among them."""
+    nodes, bounds = [], [0]
+    for html in pages:
+        parser = _BlockParser(nodes)
+        parser.feed(html.removeprefix("\ufeff"))
+        parser.close()
+        bounds.append(len(nodes))
+    return nodes, bounds
+
+
+def _name_cues(attributes: dict[str, str]) -> int:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    tokens = [token.lower() for token in _TOKEN.findall(DESCRIPTION.sub("", names))]
+    tokens += [part for token in tokens for part in COMPOUND.findall(token)]
+    return sum({CUE_OF.get(token, 0) for token in tokens})
+
+
+@dataclass
+class _OpenElement:
+    tag: str
+    node: int  # the block that it is, or lies in
+    is_hidden: bool
 
 
 class _BlockParser(HTMLParser):
-    """Adds the nodes of one page to ``rows`` and ``texts``, closing what the page leaves open."""
+    """Adds the nodes of one page to ``nodes``, closing what the page leaves open."""
 
-    def __init__(self, rows: list[list[int]], texts: list[str]):
+    def __init__(self, nodes: list[Node]):
         super().__init__()
-        self._rows, self._texts, self._run, self._linked = rows, texts, [], 0
-        # For each open element: its tag, the block node that it lies in, and whether it is hidden.
-        self._open, self._places = [("", len(rows), False)], defaultdict(list)
-        rows.append([0, len(rows), *[0] * 7])
-        texts.append("")
+        self._nodes, self._run, self._linked = nodes, [], 0
+        self._open = [_OpenElement("", len(nodes), False)]
+        # Where the blocks, and the elements of each tag, stand among the open ones.
+        self._blocks, self._places = [0], defaultdict(list, {"": [0]})
+        nodes.append(Node(parent=len(nodes)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            if tag in ("br", "hr") and not self._open[-1][2]:
+            if tag in ("br", "hr") and not self._open[-1].is_hidden:
                 self._end_run()
             return
-        if tag in _KIND_OF:
-            while (inner := self._inner_block()) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(inner)
-        _, node, hidden = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
-        hidden |= tag in NEVER_SHOWN or "hidden" in values
-        hidden |= bool(_HIDING_STYLE.search(values.get("style", ""))) and tag != "body"
-        if tag in _KIND_OF:
-            self._places["block"].append(len(self._open))
-            if not hidden:
+        while tag in KIND_OF and self._open[self._blocks[-1]].tag in IMPLIED_ENDS.get(tag, {"p"}):
+            self._close_from(self._blocks[-1])
+
+        attributes = {} if tag in ("html", "body") else {name: text or "" for name, text in attrs}
+        node, cues = self._open[-1].node, _name_cues(attributes) if attributes else 0
+        is_hidden = self._open[-1].is_hidden or tag in NEVER_SHOWN or "hidden" in attributes
+        is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        # Clutter that stands between blocks is a block too, whatever its tag.
+        stands_alone = not self._run and self._nodes[node].kind <= KIND_OF["main"]
+        if tag in KIND_OF or cues > CUE_OF["content"] and stands_alone:
+            self._blocks.append(len(self._open))
+            if not is_hidden:
                 self._end_run()
-                # The classes of these two describe the whole page, as in "has-sidebar".
-                names = () if tag in ("html", "body") else ("class", "id", "role", "itemprop")
-                tokens = _TOKEN.findall(" ".join(values.get(name, "") for name in names))
-                cues = sum({_CUE_OF.get(token.lower(), 0) for token in tokens})
-                node = self._add(node, _KIND_OF[tag], _CUE_OF.get(tag, 0), cues, "")
-        self._places[f"<{tag}"].append(len(self._open))
-        self._open.append((tag, node, hidden))
+                node = self._add(node, KIND_OF.get(tag, 0), CUE_OF.get(tag, 0), cues)
+        self._places[tag].append(len(self._open))
+        self._open.append(_OpenElement(tag, node, is_hidden))
 
     def handle_endtag(self, tag: str) -> None:
-        places, blocks = self._places[f"<{tag}"], self._places["block"]
-        if not places:
-            return
-        if tag in _KIND_OF or self._open[places[-1]][2] or not blocks or blocks[-1] < places[-1]:
-            self._close_from(places[-1])
+        """The end of an inline element closes no block within it, unless that is hidden too."""
+        for place in self._places[tag][-1:]:
+            if tag in KIND_OF or self._open[place].is_hidden or place >= self._blocks[-1]:
+                self._close_from(place)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_hidden and (self._run or not data.isspace()):
             self._run.append(data)
-            self._linked += len(data) if self._places["<a"] else 0
+            self._linked += len(data) if self._places["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment; the base class can raise on it."""
@@ -168,35 +164,43 @@ class _BlockParser(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        self._close_from(1)
-        self._end_run()
-        self._rows[self._open[0][1]][0] = len(self._rows)
-
-    def _inner_block(self) -> str:
-        return self._open[self._places["block"][-1]][0] if self._places["block"] else ""
+        self._close_from(0)
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
-            tag, node, hidden = self._open[-1]
-            if tag in _KIND_OF:
-                self._places["block"].pop()
-                if not hidden:
+            element = self._open[-1]
+            if self._blocks[-1] == len(self._open) - 1:
+                self._blocks.pop()
+                if not element.is_hidden:
                     self._end_run()
-                    self._rows[node][0] = len(self._rows)
-            self._places[f"<{tag}"].pop()
+                    self._nodes[element.node].end = len(self._nodes)
+            self._places[element.tag].pop()
             self._open.pop()
 
     def _end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            parent = self._open[-1][1]
-            self._add(parent, self._rows[parent][3], 0, 0, text)
+            block, caption = self._open[-1].node, CAPTION.fullmatch(text)
+            kind, cue = self._nodes[block].kind, 0
+            if caption and kind != KIND_OF["td"]:
+                cue = CUE_OF[caption.lastgroup]
+                self._name_box(block, cue)
+            run = self._nodes[self._add(block, kind, 0, cue)]
+            run.text, run.linked = text, self._linked
         self._run, self._linked = [], 0
 
-    def _add(self, parent: int, kind: int, by_tag: int, by_attribute: int, text: str) -> int:
-        _, _, depth, _, _, _, above, since_content, _ = self._rows[parent]
-        own, node = by_tag | by_attribute, len(self._rows)
-        since_content = own if own & _CONTENT else own | since_content
-        cues = by_tag, by_attribute, above | own, since_content
-        self._rows.append([node + 1, parent, depth + 1, kind, *cues, self._linked])
-        self._texts.append(text)
-        return node
+    def _name_box(self, block: int, cue: int) -> None:
+        """A caption that is the heading of an unnamed box names that box."""
+        heading = self._nodes[block]
+        box = self._nodes[heading.parent]
+        is_unnamed = not box.tag_cues | box.name_cues
+        if heading.kind == KIND_OF["h2"] and heading.parent == block - 1 and is_unnamed:
+            box.name_cues = cue
+            for node in (box, heading):
+                node.all_cues, node.inner_cues = node.all_cues | cue, node.inner_cues | cue
+
+    def _add(self, parent: int, kind: int, tag_cues: int, name_cues: int) -> int:
+        above, own, number = self._nodes[parent], tag_cues | name_cues, len(self._nodes)
+        inner_cues = own if own & CUE_OF["content"] else own | above.inner_cues
+        cues = tag_cues, name_cues, own | above.all_cues, inner_cues
+        self._nodes.append(Node(parent, number + 1, above.depth + 1, kind, *cues))
+        return number

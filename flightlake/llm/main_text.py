@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh32_intdigest
 
 from flightlake.llm.boosting import Tree, fit_trees, log_odds, to_bins
-from flightlake.llm.dom import Nodes
+from flightlake.llm.dom import parse_pages
 from flightlake.llm.frames import map_batches, sample_rows, whole_text
+from flightlake.llm.node_features import column, node_features, subtree_sums
 from flightlake.llm.page_layouts import generated_page
 from flightlake.sources.workspace import cached
 
 
-def generated_examples(spark: SparkSession, n_pages: int = 1200, first_seed: int = 0) -> DataFrame:
+def generated_examples(spark: SparkSession, n_pages: int = 2000, first_seed: int = 0) -> DataFrame:
     """``html`` and main ``text`` of made-up pages in many layouts."""
 
     def generate(seeds: pa.RecordBatch) -> pa.RecordBatch:
@@ -33,7 +34,9 @@ def generated_examples(spark: SparkSession, n_pages: int = 1200, first_seed: int
     return map_batches(seeds, generate, "html string, text string")
 
 
-def train_extractor(examples: DataFrame, max_nodes: int = 200_000, n_trees: int = 80) -> list[Tree]:
+def train_extractor(
+    examples: DataFrame, max_nodes: int = 200_000, n_trees: int = 120
+) -> list[Tree]:
     """Fit trees on at most ``max_nodes`` nodes of ``examples``: ``html`` with its main ``text``.
 
     A node counts as main if a block within it is one of the lines of ``text``.
@@ -79,22 +82,22 @@ def consistent_choice(scores: Sequence[float], parents: Sequence[int]) -> list[b
 
 def _label_nodes(examples: pa.RecordBatch) -> pa.RecordBatch:
     pages = examples["html"].to_pylist()
-    nodes, is_line, tickets = Nodes(pages), [], []
-    for html, text, (start, end) in zip(pages, examples["text"], pairwise(nodes.page_bounds)):
+    (nodes, bounds), is_line, tickets = parse_pages(pages), [], []
+    for html, text, (start, end) in zip(pages, examples["text"], pairwise(bounds), strict=True):
         lines = set(text.as_py().split("\n")) - {""}
-        is_line += [block in lines for block in nodes.texts[start:end]]
+        is_line += [node.text in lines for node in nodes[start:end]]
         tickets.append((xxh32_intdigest(html.encode()) << 30) + np.arange(end - start))
-    bins = [node.tobytes() for node in to_bins(nodes.features()).T]
-    is_main = nodes.subtree_sum(np.array(is_line)) > 0
+    bins = [node.tobytes() for node in to_bins(node_features(nodes, bounds)).T]
+    is_main = subtree_sums(np.array(is_line), column(nodes, "end")) > 0
     return pa.record_batch({"ticket": np.concatenate(tickets), "bins": bins, "main": is_main})
 
 
 def _extract(pages: pa.RecordBatch, trees: list[Tree]) -> pa.RecordBatch:
-    nodes = Nodes(pages["text"].to_pylist())
-    scores = log_odds(trees, to_bins(nodes.features()))
-    kept = consistent_choice(scores.tolist(), nodes.parents.tolist())
+    nodes, bounds = parse_pages(pages["text"].to_pylist())
+    scores = log_odds(trees, to_bins(node_features(nodes, bounds)))
+    kept = consistent_choice(scores.tolist(), [node.parent for node in nodes])
     texts = [
-        "\n".join(filter(None, compress(nodes.texts[start:end], kept[start:end])))
-        for start, end in pairwise(nodes.page_bounds)
+        "\n".join(node.text for node in compress(nodes[start:end], kept[start:end]) if node.text)
+        for start, end in pairwise(bounds)
     ]
     return pages.set_column(2, "text", pa.array(texts, pa.string()))

@@ -1,7 +1,7 @@
 """Made-up web pages whose article is known, to train main-text extraction without annotated ones.
 
-A page has semantic tags, descriptive classes, or neither. Clutter stands around the article and
-within it, is often longer than the article, and wrappers carry misleading names.
+A page has semantic tags, descriptive classes, or neither, and may name all but its article. Clutter
+stands around the article and within it, and is often longer. Wrappers carry misleading names.
 """
 
 from random import Random
@@ -23,12 +23,17 @@ class _Page:
     def __init__(self, random: Random):
         self.random, self.main_blocks, self.n_blocks = random, [], 0
         self.style = random.choice(["tags", "tags", "classes", "classes", "bare"])
+        self.names_article = self.style != "bare" and self.chance(0.85)
+        self.paragraph_frame = "<div>{}</div>" if self.chance(0.15) else "<p>{}</p>"
 
     def html(self) -> str:
         body = self.some("advert", "menu", "notice", chance=0.15) + self.article()
         body += self.some("comment", "related", "advert", "form", chance=0.25)
-        if self.style != "bare" and self.chance(0.35):
+        if self.names_article and self.chance(0.35):
             body = self.framed(body, "<main>{}</main>", '<div id="content">{}</div>')
+        if self.style == "bare" and self.chance(0.2):
+            cells = f"<td>{self.links()}</td><td>{body}</td><td><a>{self.text(1, 4)}</a></td>"
+            body = f"<table><tr>{cells}</tr><tr><td>{self.text(1, 12)}</td></tr></table>"
         body = self.some("sidebar", "advert") + self.wrapped(body) + self.some("sidebar", "comment")
         body = self.stray() + body + self.stray()
         if self.chance(0.1):
@@ -39,21 +44,21 @@ class _Page:
         return f"<html><body>{f'<form>{body}</form>' if self.chance(0.04) else body}</body></html>"
 
     def article(self) -> str:
-        is_bare = self.style == "bare"
+        is_bare, is_named = self.style == "bare", self.names_article
         title = f"<h1>{self.text(1, 12, main=True)}</h1>" if self.chance(0.85) else ""
-        if title and not is_bare and self.chance(0.2):
+        if title and is_named and self.chance(0.2):
             title = self.box("header", title)
         parts = [self.paragraph(25 if is_bare else 1)]
         for _ in range(self.some_number(1, 40) - (not is_bare)):
             roles = ("advert", "related", "sidebar", "form", "notice", "menu")
             parts += self.some(*roles, chance=0.012), self.article_part()
         body = self.wrapped("".join(parts))
-        if not is_bare and self.chance(0.3):
+        if is_named and self.chance(0.3):
             body = self.box("content", body)
         body = title + body + self.some("related", "footer", "comment", chance=0.1 * (not is_bare))
-        if self.style == "tags":
+        if self.style == "tags" and is_named:
             return self.framed(body, *["<article>{}</article>"] * 3, "<main>{}</main>")
-        return body if is_bare and self.chance(0.2) else self.box("content", body, not is_bare)
+        return body if not is_named and self.chance(0.2) else self.box("content", body, is_named)
 
     def article_part(self) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -79,7 +84,8 @@ class _Page:
         return self.paragraph(1 if self.chance(0.4) else 15)
 
     def paragraph(self, least_words: int) -> str:
-        return f"<p>{self.text(least_words, 2000 if self.chance(0.03) else 150, main=True)}</p>"
+        most_words = 2000 if self.chance(0.03) else 150
+        return self.paragraph_frame.format(self.text(least_words, most_words, main=True))
 
     def some(self, *roles: str, chance: float = 0.3) -> str:
         return "".join(self.clutter(role) for role in roles if self.chance(chance))
@@ -105,7 +111,7 @@ class _Page:
 
     def stray(self) -> str:
         """Unnamed text, which is clutter only because the article is marked elsewhere."""
-        return f"<div>{self.lines(60)}</div>" * (self.style != "bare" and self.chance(0.2))
+        return f"<div>{self.lines(60)}</div>" * (self.names_article and self.chance(0.2))
 
     def lines(self, most_words: int) -> str:
         if self.chance(0.4):

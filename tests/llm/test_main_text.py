@@ -37,6 +37,13 @@ PAGES = {
     ),
     f"<nav>{MENU}</nav><div class=ad>{LONG}</div><article><h1>A</h1><p><b>A<br></article>": "A\nA",
     f"<article><header><h1>Own</h1></header><p>{LONG}<![odd]></i></div>": f"Own\n{LONG}",
+    f"""<div class=mainnav>Home</div><article class="post tag-ads has-comments"><h1>Tagged</h1>
+    <span class=advert>Buy</span><p>{LONG}<p>Advertisement<p>Last.</article>""": (
+        f"Tagged\n{LONG}\nLast."
+    ),
+    f"<div><h1>Told</h1><p>{LONG}</div><div><h3>2 Comments</h3><p>{LONG}<p>{LONG}</div>": (
+        f"Told\n{LONG}"
+    ),
     f"<nav>{MENU}</nav><footer>{LONG}</footer>": "",
     f"<p>{LONG}</p>": LONG,
     "Only text.": "Only text.",
