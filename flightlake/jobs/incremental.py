@@ -115,6 +115,7 @@ class IncrementalAirportGold:
             source = changes.where(F.col("file_name") == write["id"])
             rows = flights.read(manifest | {"writes": [write]})
             self._record(source, rows, write.get("replaces"))
+        self._refresh_gold()
 
     def _uncounted(self, sources: DataFrame) -> DataFrame:
         return sources.join(self._ledger.read(), "file_name", "left_anti")
