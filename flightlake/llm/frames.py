@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlake.session import setting
 from flightlake.sources.workspace import materialize
 
-ARROW_BATCH_BYTES = 4 * 1024 * 1024
+ARROW_BATCH_BYTES = 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,7 +42,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Give Python workers a few megabytes at a time, unless the session has chosen a size.
+    """Give Python workers little text at a time, unless the session has chosen a size.
 
     Their working arrays take many times the size of the text. Spark reads the setting when a
     result is computed, so it has to stay set.
@@ -51,10 +52,23 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(ARROW_BATCH_BYTES))
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Workers are reused, and would otherwise keep the working memory of every task they ran."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def map_tasks(df: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` over the Arrow batches of each partition."""
+
+    def run(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from task(batches)
+
     limit_arrow_batches(df.sparkSession)
-    return df.mapInArrow(task, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_batches(
@@ -67,11 +81,12 @@ def map_batches(
 def on_texts(docs: DataFrame, step: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column for ``docs``: ``step`` applied to Arrow batches of its whole ``text``."""
 
-    def apply(batch_texts: pa.Array) -> pa.Array:
-        return step(batch_texts)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _returning_memory():
+            yield from map(step, batches)
 
     limit_arrow_batches(docs.sparkSession)
-    return F.arrow_udf(apply, result_type)(whole_text("text"))
+    return F.arrow_udf(run, result_type)(whole_text("text"))
 
 
 def store(df: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from flightlake.llm import strings
 from flightlake.llm.frames import map_batches
 
-# One task compares the shingles of about this much text at a time: some four million.
-TEXT_BYTES_PER_BUCKET = 24 * 1024 * 1024
+# One task compares the shingles of about this much text at a time: some two million.
+TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 
 _WORD_KINDS = strings.byte_kinds()
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
