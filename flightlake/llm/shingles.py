@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm import strings
-from flightlake.llm.frames import map_batches
+from flightlake.llm.frames import Batches, map_batches, map_tasks
 
 # One task compares the shingles of about this much text at a time: some two million.
 TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
@@ -44,7 +44,8 @@ def sharing_bounds(docs: DataFrame, width: int) -> DataFrame:
         partial(_parcels, width=width, n_buckets=n_buckets),
         "bucket long, tallies binary, marks binary, owners binary",
     )
-    tallies = parcels.groupBy("bucket").applyInArrow(_settle, "doc_id long, size long, shared long")
+    buckets = parcels.repartitionById(n_buckets, F.col("bucket").cast("int"))
+    tallies = map_tasks(buckets.drop("bucket"), _settle, "doc_id long, size long, shared long")
     return tallies.groupBy("doc_id").agg(
         F.max("size").alias("n_shingles"), F.sum("shared").alias("most_shared")
     )
@@ -114,16 +115,16 @@ def _parcels(batch: pa.RecordBatch, width: int, n_buckets: int) -> pa.RecordBatc
     )
 
 
-def _settle(parcels: pa.Table) -> pa.Table:
+def _settle(parcels: Batches) -> Batches:
     """The tallies of one bucket, and a further one for each mark that it holds more than once."""
-
-    def unpack(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parcels[name].to_pylist()), dtype)
-
-    sharers = unpack("owners", np.int64)[_is_repeated(unpack("marks", np.int32))]
+    tallies, marks, owners = packed = bytearray(), bytearray(), bytearray()
+    for batch in parcels:
+        for so_far, column in zip(packed, batch.columns, strict=True):
+            so_far.extend(strings.utf8_bytes(column)[0])
+    sharers = np.frombuffer(owners, np.int64)[_is_repeated(np.frombuffer(marks, np.int32))]
     further = np.column_stack([sharers, np.zeros_like(sharers), np.ones_like(sharers)])
-    tallies = np.concatenate([unpack("tallies", np.int64).reshape(-1, 3), further])
-    return pa.table(list(tallies.T), names=["doc_id", "size", "shared"])
+    rows = np.concatenate([np.frombuffer(tallies, np.int64).reshape(-1, 3), further])
+    yield pa.record_batch(list(rows.T), names=["doc_id", "size", "shared"])
 
 
 def _is_repeated(values: np.ndarray) -> np.ndarray:
