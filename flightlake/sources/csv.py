@@ -125,7 +125,7 @@ class HeaderReader:
     """
 
     def __init__(self, lines: DataFrame, dataset: Dataset):
-        self._splits, self._notable = splits.survey(lines, is_header() | ~_is_readable())
+        self._splits, self._notable = splits.pick_out(lines, is_header() | ~_is_readable())
         headers = self._notable.where(is_header() & _is_readable())
         headers = headers.withColumn("layout", F.sha1("line_text"))
         names = F.array_distinct("header")

@@ -10,7 +10,7 @@ from flightlake.errors import MissingSourceError
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(hadoop_settings), location
 

@@ -51,7 +51,7 @@ def number_in_file(some_lines: DataFrame, counts: DataFrame) -> DataFrame:
     return some_lines.join(shifts, SPLIT).withColumns(renumbered).select(*some_lines.columns)
 
 
-def survey(lines: DataFrame, is_notable: Column, *notes: Column) -> tuple[DataFrame, DataFrame]:
+def pick_out(lines: DataFrame, is_notable: Column, *notes: Column) -> tuple[DataFrame, DataFrame]:
     """From one scan: ``count_lines``; and the notable lines, numbered in their files.
 
     Those have their text, or only the ``notes`` if any are given.
