@@ -74,6 +74,8 @@ def planted_example(passage: str, seed: int) -> tuple[str, list[Span]]:
     plant(DECOYS, _fill(random, random.choice(["#", "##", "###", "####", "####-##-##"])), None)
     if random.random() < 0.1:
         plant(HALF_CUES, _name(random), None)
+    if random.random() < 0.05:
+        plant(DECOYS, f"{random.choice(['The', 'the'])} {random.choice(STREET_WORDS)}", None)
     if random.random() < 0.15:
         plant(DECOYS, _issued_key(random), "secret")
 

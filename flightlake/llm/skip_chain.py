@@ -26,7 +26,7 @@ from flightlake.llm.learning import minimize, softmax
 
 Span = tuple[str, int, int]
 
-WORD_SHIFTS, SHAPE_SHIFTS = range(-3, 3), range(-2, 3)
+WORD_SHIFTS, SHAPE_SHIFTS = range(-3, 4), range(-2, 3)
 N_WORDS, N_PREFIXES = 600, 16
 L2_PENALTY = 0.05
 # Propagation ends when no message moves by this much. On a loop it need not settle at all, and
@@ -177,8 +177,7 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
     candidates = _Candidates(pa.array(texts, pa.string()))
     labels, codes = _labels(candidates, spans, kinds), candidates.tokens.codes
     entities = candidates.at[labels > 0]
-    around = np.unique(np.clip(entities[:, None] + np.array(WORD_SHIFTS), 0, len(codes) - 1))
-    words = _most_common(candidates.lowered.take(codes[around]), N_WORDS)
+    words = _telling_words(candidates, entities)
     prefixes = _most_common(candidates.prefixes().take(codes[entities]), N_PREFIXES)
     features = candidates.features(words, prefixes)
     is_cue = _find_cues(features, labels > 0)
@@ -216,6 +215,16 @@ def fit_skip_chain(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Ski
     return SkipChainModel(kinds, words, prefixes, is_cue, *unpack(weights))
 
 
+def _telling_words(candidates: _Candidates, entities: np.ndarray) -> pa.Array:
+    """The words that mostly stand near an entity. Numbers and signs are no cues."""
+    encoded = candidates.lowered.dictionary_encode()
+    words = encoded.indices.to_numpy()[candidates.tokens.codes]
+    near = words[np.unique(np.clip(entities[:, None] + np.array(WORD_SHIFTS), 0, len(words) - 1))]
+    is_telling = np.bincount(near, minlength=len(encoded.dictionary)) > 0.7 * np.bincount(words)
+    telling = encoded.dictionary.take(near[is_telling[near]])
+    return _most_common(telling.filter(pc.utf8_is_alpha(telling)), N_WORDS)
+
+
 def _find_cues(features: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
     """Which feature values are words or prefixes that often, and mostly, go with an entity."""
     lexical, n_values = features[:_N_LEXICAL], len(features) * _FEATURE_VALUES

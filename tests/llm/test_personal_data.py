@@ -78,6 +78,11 @@ def test_skip_edges_carry_one_cue_to_distant_similar_mentions(model):
     assert model.find(pa.array(["ask Dr. Okafor", "Okafor left."]))[1] == []
 
 
+def test_capitals_numbers_and_stutters_without_a_cue_are_no_entities(model):
+    text = "See Chapter 3 Early Years, version 7. My Lagos is 10 Times Larger. " + "Sur, " * 300
+    assert mentions(model, text + "To " * 300 + "commit 9f8e7d6c5b4a39281706f5e4d3c2b1a0") == []
+
+
 def test_propagation_is_close_to_exact_marginals_on_a_loop():
     random = np.random.default_rng(0)
     scores, pairwise = random.normal(size=(3, 5)), random.normal(0, 0.6, (2, 3, 3))
