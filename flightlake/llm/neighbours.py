@@ -7,8 +7,9 @@ it holds every such neighbour found. When links stop appearing, recall is audite
 force, and fresh buckets are added while it is too low.
 
 Equal vectors are one point, so a group of copies of any size costs nothing. The members of a group
-of near copies all have the same neighbourhood; they hand it to one leader, who compares it once, in
-tiles. Counting every member's links is still quadratic in the size of such a group.
+of near copies all have the same neighbourhood; they follow one leader, who compares it once, in
+tiles. Followers of one leader are connected already, so the links among them are counted and not
+listed. Only the arithmetic for that count is quadratic in the size of the group.
 """
 
 import logging
@@ -16,12 +17,14 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import acos, ceil, log, pi
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.functions.aggregates import add_up, total
 from flightlake.llm.components import connected_components, with_component
 from flightlake.llm.frames import Batches, block_count, each_block, map_tasks, sample_rows, store
 from flightlake.sources.workspace import small_table
@@ -59,12 +62,10 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     members, points = _distinct_points(embeddings)
-    links, recall = _Descent(points, threshold, list_size).run(min_recall, audit_rows)
+    links, degrees, recall = _Descent(points, threshold, list_size).run(min_recall, audit_rows)
 
-    ends = _both_ways(links).join(points.select(F.col("id").alias("target"), "copies"), "target")
-    own = points.select("id", (F.col("copies") - 1).alias("copies"))
-    partners = own.union(ends.select("source", "copies"))
-    counts = partners.groupBy("id").agg(F.sum("copies").alias("n"))
+    partners = degrees.union(points.select("id", F.col("copies") - 1))
+    counts = partners.groupBy("id").agg(F.sum("n").alias("n"))
     of_points = store(with_component(counts, "id", connected_components(links)))
     component = F.coalesce("component", "vec_id")
     return members.join(of_points, "id", "left").select(
@@ -112,10 +113,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns(swapped))
 
 
+def _greatest_degrees(degrees: DataFrame, others: DataFrame) -> DataFrame:
+    """Every count is of true links, so the greatest is the nearest to the truth."""
+    return store(degrees.union(others).groupBy("id").agg(F.max("n").alias("n")))
+
+
+class _Graph(NamedTuple):
+    edges: DataFrame  # source, target, cosine, and is_new for the latest finds
+    degrees: DataFrame  # id and n, the most vectors that the point has been seen to link with
+
+
 @dataclass(frozen=True)
 class _Descent:
-    """A graph has ``source``, ``target`` and ``cosine``, and ``is_new`` for the latest finds."""
-
     points: DataFrame
     threshold: float
     list_size: int
@@ -124,27 +133,36 @@ class _Descent:
     def is_link(self) -> Column:
         return F.col("cosine") >= self.threshold
 
-    def run(self, min_recall: float, audit_rows: int) -> tuple[DataFrame, float]:
-        """The links, each once, and their audited recall."""
+    def run(self, min_recall: float, audit_rows: int) -> tuple[DataFrame, DataFrame, float]:
+        """The listed links, each once; the degrees; and their audited recall."""
+        spark = self.points.sparkSession
         audited = store(sample_rows(self.points.select("id", "space", "vector"), audit_rows))
         n_true = self._count_true_links(audited)
-        graph = small_table(self.points.sparkSession, [], f"{_EDGES}, is_new boolean")
+        no_edges = small_table(spark, [], f"{_EDGES}, is_new boolean")
+        graph = _Graph(no_edges, small_table(spark, [], "id long, n long"))
         for seed in range(MAX_SEEDINGS):
             graph = self._settle(self._improve(graph, self._buckets(seed), enlarge=False))
-            ends = F.least("source", "target"), F.greatest("source", "target")
-            links = graph.where(self.is_link).select(*ends).toDF("source", "target")
-            links = store(links.distinct())
-            found = _both_ways(links).join(F.broadcast(audited.select("id")), F.expr("source = id"))
-            recall = min(found.count() / n_true, 1.0) if n_true else 1.0
+            links, degrees = self._results(graph)
+            found = degrees.join(F.broadcast(audited.select("id")), "id").agg(total("n")).first()[0]
+            recall = min(found / n_true, 1.0) if n_true else 1.0
             if recall >= min_recall:
-                return links, recall
-        _log.warning("The audited recall is only %.3f after %d seedings", recall, MAX_SEEDINGS)
-        return links, recall
-
-    def _settle(self, graph: DataFrame) -> DataFrame:
+                break
+        else:
+            _log.warning("The audited recall is only %.3f after %d seedings", recall, MAX_SEEDINGS)
+        return links, degrees, recall
+
+    def _results(self, graph: _Graph) -> tuple[DataFrame, DataFrame]:
+        ends = F.least("source", "target"), F.greatest("source", "target")
+        links = graph.edges.where(self.is_link).select(*ends).toDF("source", "target")
+        links = store(links.distinct())
+        partners = _both_ways(links).join(self.points, F.expr("target = id"))
+        listed = partners.groupBy("source").sum("copies")
+        return links, _greatest_degrees(graph.degrees, listed)
+
+    def _settle(self, graph: _Graph) -> _Graph:
         while True:
-            graph = self._improve(graph, self._neighbourhoods(graph), enlarge=True)
-            links = graph.where(self.is_link)
+            graph = self._improve(graph, self._neighbourhoods(graph.edges), enlarge=True)
+            links = graph.edges.where(self.is_link)
             n_new, n_links = links.agg(F.count_if("is_new"), F.count("*")).first()
             if n_new <= SETTLED_SHARE * n_links:
                 return graph
@@ -152,19 +170,20 @@ class _Descent:
     def _buckets(self, seed: int) -> DataFrame:
         task = partial(_hash_points, threshold=self.threshold, miss_rate=SEED_MISS_RATE, seed=seed)
         buckets = map_tasks(self.points, task, "id long, space long, table long, code long")
-        return buckets.select(F.xxhash64("space", "table", "code").alias("pool"), "id")
+        pool = F.xxhash64("space", "table", "code").alias("pool")
+        return buckets.select(pool, "id", F.lit(False).alias("follows"))
 
-    def _neighbourhoods(self, graph: DataFrame) -> DataFrame:
+    def _neighbourhoods(self, edges: DataFrame) -> DataFrame:
         """The ``pool`` of each leader that has a new edge: its followers and their neighbours."""
-        edges = _both_ways(graph)
-        led = edges.join(self._leaders(edges.where(self.is_link)), "source", "left").select(
-            F.coalesce("leader", "source").alias("pool"),
-            F.explode(F.array("source", "target")).alias("id"),
-            "is_new",
+        edges = _both_ways(edges)
+        led = edges.join(self._leaders(edges.where(self.is_link)), "source", "left")
+        pools = store(
+            led.withColumn("id", F.explode(F.array("source", "target")))
+            .groupBy(F.coalesce("leader", "source").alias("pool"), "id")
+            .agg(F.max(F.expr("id = source")).alias("follows"), F.max("is_new").alias("is_new"))
         )
-        pools = store(led.groupBy("pool", "id").agg(F.max("is_new").alias("is_new")))
         changed = pools.where("is_new").select("pool").distinct()
-        return pools.join(changed, "pool", "left_semi").drop("is_new")
+        return pools.join(store(changed), "pool", "left_semi").drop("is_new")
 
     @staticmethod
     def _leaders(links: DataFrame) -> DataFrame:
@@ -174,39 +193,41 @@ class _Descent:
         steps = store(offers.groupBy("source").agg(F.max("rank")["target"].alias("step")))
         return steps.join(steps.toDF("step", "leader"), "step").drop("step")
 
-    def _improve(self, graph: DataFrame, pools: DataFrame, enlarge: bool) -> DataFrame:
+    def _improve(self, graph: _Graph, pools: DataFrame, enlarge: bool) -> _Graph:
         """Compare the points within each pool, and merge what is found into the lists."""
         task = partial(
             _compare_tiles, list_size=self.list_size, threshold=self.threshold, enlarge=enlarge
         )
-        found = map_tasks(self._tiles(graph, store(pools)), task, _EDGES)
-        edges = (
-            graph.withColumn("is_new", F.lit(False))
-            .unionByName(found.withColumn("is_new", F.lit(True)))
+        found = map_tasks(self._tiles(graph.edges, store(pools)), task, f"{_EDGES}, n long")
+        merged = store(
+            graph.edges.withColumn("is_new", F.lit(False))
+            .unionByName(found.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             .groupBy("source", "target")
-            .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
+            .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"), *add_up("n"))
         )
-        edges = store(edges)
+        edges, counts = merged.where("target IS NOT NULL").drop("n"), merged.where("target IS NULL")
         best_first = Window.partitionBy("source").orderBy(F.desc("cosine"), "target")
-        place = F.row_number().over(best_first)
-        nearest = edges.withColumn("place", place).where(F.col("place") <= self.list_size)
-        return store(nearest.where(~self.is_link).drop("place").union(edges.where(self.is_link)))
+        ranked = edges.withColumn("place", F.row_number().over(best_first))
+        nearest = ranked.where((F.col("place") <= self.list_size) & ~self.is_link).drop("place")
+        degrees = _greatest_degrees(graph.degrees, counts.select("source", "n"))
+        return _Graph(store(nearest.union(edges.where(self.is_link))), degrees)
 
-    def _tiles(self, graph: DataFrame, pools: DataFrame) -> DataFrame:
+    def _tiles(self, edges: DataFrame, pools: DataFrame) -> DataFrame:
         """The ``members`` of each pair of blocks of a pool. ``floor`` is the cosine to beat."""
         is_full = F.count("*") >= self.list_size
-        floors = graph.groupBy(F.col("source").alias("id")).agg(
+        floors = edges.groupBy(F.col("source").alias("id")).agg(
             F.when(is_full, F.min("cosine")).alias("floor")
         )
-        vectors = self.points.select("id", "vector").join(floors, "id", "left").fillna(-2, "floor")
+        vectors = self.points.join(floors, "id", "left").fillna(-2, "floor")
         sizes = pools.groupBy("pool").count().where("count > 1")
         n_blocks = block_count(F.col("count"), TILE_ROWS)
         placed = pools.join(store(sizes), "pool").join(vectors, "id")
         placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
         tile = F.struct("pool", F.least("block", "other"), F.greatest("block", "other"))
+        member = F.struct("id", "copies", "follows", "block", "floor", "vector").alias("member")
         return (
             placed.withColumn("other", each_block(n_blocks))
-            .select(tile.alias("tile"), F.struct("id", "block", "floor", "vector").alias("member"))
+            .select(tile.alias("tile"), member)
             .repartition("tile")
             .groupBy("tile")
             .agg(F.collect_list("member").alias("members"))
@@ -247,30 +268,38 @@ def _hash_points(batches: Batches, threshold: float, miss_rate: float, seed: int
 
 
 def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge: bool) -> Batches:
-    """Each member's best partners in its tile, where they improve its list."""
+    """Each member's best partners in its tile, where they improve its list.
+
+    A follower also gets a row without a target, with the number of vectors that it links with.
+    """
     for batch in batches:
         *numbers, vectors = batch["members"].values.flatten()
-        ids, blocks, floors = (column.to_numpy() for column in numbers)
+        numbers = [column.to_numpy(zero_copy_only=False) for column in numbers]
         found = []
         for start, end in pairwise(batch["members"].offsets.to_pylist()):
-            rows, block = _unit_rows(vectors[start:end]), blocks[start:end]
+            ids, copies, follows, block, floor = (column[start:end] for column in numbers)
+            rows = _unit_rows(vectors[start:end])
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, -np.inf)
             if block.min() != block.max():
                 cosines[block[:, None] == block] = -np.inf
             worst_place = max(len(rows) - list_size, 0)
             is_kept = cosines >= np.partition(cosines, worst_place)[:, worst_place, None]
-            is_kept &= cosines > floors[start:end, None]
-            if enlarge:
-                is_kept |= cosines >= threshold
+            is_kept &= cosines > floor[:, None]
+            if enlarge and (is_link := cosines >= threshold).any():
+                is_kept = np.where(is_link, ~np.outer(follows, follows), is_kept)
+                degrees = follows * (is_link @ copies)
+                linked = np.flatnonzero(degrees)
+                found.append((ids[linked], ids[linked], np.ones(len(linked)), degrees[linked]))
             sources, targets = np.nonzero(is_kept)
-            found.append((ids[start + sources], ids[start + targets], cosines[is_kept]))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        yield from pa.table(columns, names=["source", "target", "cosine"]).to_batches(100_000)
+            found.append((ids[sources], ids[targets], cosines[is_kept], np.zeros_like(sources)))
+        source, target, cosine, n = map(np.concatenate, zip(*found, strict=True))
+        target = pa.array(target, mask=n > 0)
+        yield pa.record_batch({"source": source, "target": target, "cosine": cosine, "n": n})
 
 
 def _brute_force(batches: Batches, audited: pa.Table, threshold: float) -> Batches:
-    """How many links the ``audited`` points have with the points of each batch."""
+    """How many links the ``audited`` points have with the vectors of each batch."""
     blocks = [_by_space(block) for block in audited.sort_by("space").to_batches(TILE_ROWS)]
     for batch in batches:
         count = 0
@@ -279,5 +308,6 @@ def _brute_force(batches: Batches, audited: pa.Table, threshold: float) -> Batch
             for queries in (block[space] for block in blocks if space in block):
                 is_other = queries["id"].to_numpy()[:, None] != points["id"].to_numpy()
                 cosines = _unit_rows(queries["vector"]) @ rows.T
-                count += int(np.sum(is_other & (cosines >= threshold)))
+                links = np.sum(is_other & (cosines >= threshold), axis=0)
+                count += int(links @ points["copies"].to_numpy())
         yield pa.record_batch({"n": [count]})
