@@ -32,7 +32,7 @@ SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 # Channel costs, as negative log-probabilities.
 SUBSTITUTION = 2.0
-DROP_FROM_RUN, DROP_FROM_PAIR = 0.3, 7.0
+DROP_FROM_RUN, DROP_FROM_PAIR = 0.3, 11.0
 DROP_GAP, KEEP_GAP, DROP_SPACER = 0.2, 1.5, 6.0
 
 # The model's symbols: white space, a to z, and one each for digits, signs and other letters.
