@@ -40,10 +40,10 @@ _MAX_PENDING_COUNTS = 1_000_000
 class Lexicon:
     """The frequent tokens with their units, and the log-probabilities within the units."""
 
-    tokens: pa.Array
+    hashes: np.ndarray  # of the tokens, in rising order
     units: np.ndarray
     in_unit: np.ndarray
-    unlisted: np.ndarray  # of all the tokens of each unit that are not in ``tokens``
+    unlisted: np.ndarray  # of all the tokens of each unit that are not listed
     spelling: np.ndarray  # of each byte, and last of a token's end
     unit_counts: np.ndarray
 
@@ -53,9 +53,11 @@ class Lexicon:
         units = N_OWN_UNITS + _endings(tokens)
         spelled = np.add.reduceat(self.spelling[data], bounds[:-1]) + self.spelling[-1]
         in_unit = self.unlisted[units] + spelled
-        ranks = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        listed = ranks >= 0
-        units[listed], in_unit[listed] = self.units[ranks[listed]], self.in_unit[ranks[listed]]
+        hashes = strings.hashes_of(tokens)
+        order = np.argsort(hashes)
+        at, end = (np.searchsorted(self.hashes, hashes[order], side) for side in ("left", "right"))
+        listed, entries = order[at < end], at[at < end]
+        units[listed], in_unit[listed] = self.units[entries], self.in_unit[entries]
         return units, in_unit
 
 
@@ -143,10 +145,12 @@ def _count_lexicon(docs: DataFrame, size: int) -> Lexicon:
         unlisted[ending] += total
     unit_counts = np.bincount(units, n, N_UNITS) + np.pad(unlisted, (N_OWN_UNITS, 0))
     letters = np.append(np.bincount(strings.utf8_bytes(tokens)[0], minlength=256), len(tokens)) + 1
+    hashes = strings.hashes_of(tokens)
+    order = np.argsort(hashes)
     return Lexicon(
-        tokens=tokens,
-        units=units,
-        in_unit=np.log(n / unit_counts[units]),
+        hashes=hashes[order],
+        units=units[order],
+        in_unit=np.log(n / unit_counts[units])[order],
         unlisted=np.pad(np.log(unlisted / unit_counts[N_OWN_UNITS:]), (N_OWN_UNITS, 0)),
         spelling=np.log(letters / letters.sum()),
         unit_counts=unit_counts,

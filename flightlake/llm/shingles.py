@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +53,7 @@ def sharing_bounds(docs: DataFrame, width: int) -> DataFrame:
 def _hash_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     tokens = strings.tokenize(pc.ascii_lower(texts), _WORD_KINDS)
-    words = tokens.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    word_hashes = strings.hashes_of(tokens.distinct)
 
     # Zeros after each text keep its shingles from the next, and fill up a text that is too short.
     padded = np.zeros(len(tokens.codes) + width * len(texts), np.uint64)

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 SEPARATOR, WORD, PUNCTUATION = range(3)
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
@@ -63,6 +64,11 @@ def tokenize(texts: pa.Array, kinds: bytes) -> Tokens:
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), starts, bounds)
 
 
+def hashes_of(tokens: pa.Array) -> np.ndarray:
+    as_bytes = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, as_bytes), np.uint64, len(tokens))
+
+
 def bounds_of(sizes) -> np.ndarray:
     """Where consecutive groups of the given sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
