@@ -164,12 +164,13 @@ class HeaderReader:
     def unread_lines(self) -> DataFrame:
         """The lines that are left out, empty ones aside, with a ``reason``."""
         unread = self._notable.where(~_is_readable() & (F.col("line_text") != ""))
-        unread = unread.select(*LINE_SCHEMA.names, F.lit("bad_quote").alias("reason"))
-        if self._headless.isEmpty():
-            return unread
-        orphans = self._lines.where(F.col("layout").isNull() & _is_readable())
-        orphans = splits.number_in_file(orphans, self._splits)
-        return unread.union(orphans.select(*LINE_SCHEMA.names, F.lit("no_header")))
+        if not self._headless.isEmpty():
+            orphans = self._lines.where(F.col("layout").isNull() & _is_readable())
+            unread = unread.unionByName(orphans.drop("layout"))
+        if not unread.where("split > 0").isEmpty():
+            unread = splits.number_in_file(unread, self._splits)
+        reason = F.when(_is_readable(), "no_header").otherwise("bad_quote")
+        return unread.select(*LINE_SCHEMA.names, reason.alias("reason"))
 
     def _split_lines(self) -> DataFrame:
         data = self._lines.where(~is_header() & _is_readable()).join(self._layouts, "layout")

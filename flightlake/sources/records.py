@@ -40,7 +40,7 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     text, place = F.col("line_text"), ["file_name", "line_no"]
     kinds = [text.rlike(pattern).alias(name) for name, pattern in LINE_KINDS.items()]
     counts, quoted = splits.pick_out(lines, text.contains('"'), *kinds)
-    lines = splits.number_in_file(lines, counts)
+    lines, quoted = (splits.number_in_file(some, counts) for some in (lines, quoted))
     members = _broken_records(quoted).withColumn("line_no", F.explode(F.sequence("first", "last")))
     members = broadcast_if_small(materialize(members.select(*place, "first")))
 

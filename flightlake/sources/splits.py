@@ -52,12 +52,11 @@ def number_in_file(some_lines: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def pick_out(lines: DataFrame, is_notable: Column, *notes: Column) -> tuple[DataFrame, DataFrame]:
-    """From one scan: ``count_lines``; and the notable lines, numbered in their files.
+    """From one scan: ``count_lines``; and the notable lines.
 
     Those have their text, or only the ``notes`` if any are given.
     """
     noted = F.when(is_notable, F.struct("line_no", *(notes or ["line_text"]))).alias("noted")
     found = materialize(group_count(lines, [*SPLIT, noted], "lines"))
     counts = found.groupBy(*SPLIT).agg(F.sum("lines").alias("lines"))
-    notable = found.where(F.col("noted").isNotNull()).select(*SPLIT, "noted.*")
-    return counts, number_in_file(notable, counts)
+    return counts, found.where(F.col("noted").isNotNull()).select(*SPLIT, "noted.*")

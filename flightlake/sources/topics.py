@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import group_count
 from flightlake.operators.joins import broadcast_if_small
-from flightlake.operators.sequences import rows_before
 from flightlake.schemas import DATASETS, MESSAGE_SCHEMA, Dataset
 from flightlake.sources import files
-from flightlake.sources.workspace import cached, scratch_path
+from flightlake.sources.workspace import cached, scratch_path, small_table
 
 # In a topic folder; it is empty while messages are being added.
 NEXT_OFFSETS = "_next_offsets.json"
@@ -105,23 +104,23 @@ class FolderTopics:
     def publish(self, dataset: Dataset, messages: DataFrame) -> int:
         """A message's offset is its place in its staged file, after all messages of earlier files.
 
-        So any number of tasks write one partition, and no message is shuffled.
+        So any number of tasks write one partition, and no message is shuffled. Only a count for
+        each file is collected, which is less than Spark's own list of those files.
         """
         path, offsets = self.paths[dataset.name], self._next_offsets(dataset)
         staged, place = _stage(messages, dataset), ["msg_partition", "file"]
-        with cached(group_count(staged, place, "messages")) as sizes:
-            added = dict(sizes.groupBy("msg_partition").sum("messages").collect())
-            earlier = F.sum("messages").over(rows_before(["msg_partition"], ["file"]))
-            first = F.lit(offsets)[F.col("msg_partition")] + F.coalesce(earlier, F.lit(0))
-            firsts = broadcast_if_small(sizes.select(*place, first.alias("first")))
-            records = staged.join(firsts, place).withColumns(
-                {"msg_offset": F.col("first") + F.col("row"), "published_at": F.localtimestamp()}
-            )
-            files.write_text(self.spark, f"{path}/{NEXT_OFFSETS}", "")
-            files.appender(records.select(*MESSAGE_SCHEMA.names)).parquet(path)
-        offsets = [offset + added.get(partition, 0) for partition, offset in enumerate(offsets)]
+        sizes, firsts = sorted(group_count(staged, place).collect()), []
+        for partition, file, size in sizes:
+            firsts.append((partition, file, offsets[partition]))
+            offsets[partition] += size
+        starts = small_table(self.spark, firsts, "msg_partition long, file string, first long")
+        records = staged.join(broadcast_if_small(starts), place).withColumns(
+            {"msg_offset": F.col("first") + F.col("row"), "published_at": F.localtimestamp()}
+        )
+        files.write_text(self.spark, f"{path}/{NEXT_OFFSETS}", "")
+        files.appender(records.select(*MESSAGE_SCHEMA.names)).parquet(path)
         files.write_text(self.spark, f"{path}/{NEXT_OFFSETS}", json.dumps({"offsets": offsets}))
-        return sum(added.values())
+        return sum(size for *_, size in sizes)
 
     def stream(self, dataset: Dataset) -> DataFrame:
         path = self._existing(dataset)
