@@ -35,6 +35,8 @@ SEED_MISS_RATE = 0.002
 # Descent has settled when a round adds no more than this share of the links.
 SETTLED_SHARE = 1e-4
 MAX_SEEDINGS = 8
+# The listed links of a group of near copies span it in this many steps, so it agrees on a leader.
+LEADER_HOPS = 3
 
 _EDGES = "source long, target long, cosine double"
 _log = logging.getLogger(__name__)
@@ -171,27 +173,32 @@ class _Descent:
         task = partial(_hash_points, threshold=self.threshold, miss_rate=SEED_MISS_RATE, seed=seed)
         buckets = map_tasks(self.points, task, "id long, space long, table long, code long")
         pool = F.xxhash64("space", "table", "code").alias("pool")
-        return buckets.select(pool, "id", F.lit(False).alias("follows"))
+        return buckets.select(pool, "id", F.col("id").alias("leader"))
 
     def _neighbourhoods(self, edges: DataFrame) -> DataFrame:
         """The ``pool`` of each leader that has a new edge: its followers and their neighbours."""
         edges = _both_ways(edges)
-        led = edges.join(self._leaders(edges.where(self.is_link)), "source", "left")
+        leaders = self._leaders(edges.where(self.is_link))
         pools = store(
-            led.withColumn("id", F.explode(F.array("source", "target")))
+            edges.join(leaders, "source", "left")
+            .withColumn("id", F.explode(F.array("source", "target")))
             .groupBy(F.coalesce("leader", "source").alias("pool"), "id")
-            .agg(F.max(F.expr("id = source")).alias("follows"), F.max("is_new").alias("is_new"))
+            .agg(F.max("is_new").alias("is_new"))
+        )
+        return (
+            pools.join(store(pools.where("is_new").select("pool").distinct()), "pool", "left_semi")
+            .join(leaders.withColumnRenamed("source", "id"), "id", "left")
+            .select("pool", "id", F.coalesce("leader", "id").alias("leader"))
         )
-        changed = pools.where("is_new").select("pool").distinct()
-        return pools.join(store(changed), "pool", "left_semi").drop("is_new")
 
     @staticmethod
     def _leaders(links: DataFrame) -> DataFrame:
-        """For each linked ``source``, the point reached by twice going to the best-linked one."""
+        """For each linked ``source``, the best-linked point within ``LEADER_HOPS`` links of it."""
         ranks = store(links.groupBy("target").agg(F.struct(F.count("*"), "target").alias("rank")))
-        offers = links.join(ranks, "target").select("source", "rank").union(ranks)
-        steps = store(offers.groupBy("source").agg(F.max("rank")["target"].alias("step")))
-        return steps.join(steps.toDF("step", "leader"), "step").drop("step")
+        for _ in range(LEADER_HOPS):
+            offers = ranks.union(links.join(ranks, "target").select("source", "rank"))
+            ranks = store(offers.groupBy("target").agg(F.max("rank").alias("rank")))
+        return ranks.select("target", "rank.target").toDF("source", "leader")
 
     def _improve(self, graph: _Graph, pools: DataFrame, enlarge: bool) -> _Graph:
         """Compare the points within each pool, and merge what is found into the lists."""
@@ -224,10 +231,11 @@ class _Descent:
         placed = pools.join(store(sizes), "pool").join(vectors, "id")
         placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
         tile = F.struct("pool", F.least("block", "other"), F.greatest("block", "other"))
-        member = F.struct("id", "copies", "follows", "block", "floor", "vector").alias("member")
+        follows = (F.col("leader") == F.col("pool")).alias("follows")
+        member = F.struct("id", "copies", "leader", follows, "block", "floor", "vector")
         return (
             placed.withColumn("other", each_block(n_blocks))
-            .select(tile.alias("tile"), member)
+            .select(tile.alias("tile"), member.alias("member"))
             .repartition("tile")
             .groupBy("tile")
             .agg(F.collect_list("member").alias("members"))
@@ -277,7 +285,7 @@ def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge:
         numbers = [column.to_numpy(zero_copy_only=False) for column in numbers]
         found = []
         for start, end in pairwise(batch["members"].offsets.to_pylist()):
-            ids, copies, follows, block, floor = (column[start:end] for column in numbers)
+            ids, copies, leader, follows, block, floor = (column[start:end] for column in numbers)
             rows = _unit_rows(vectors[start:end])
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, -np.inf)
@@ -287,7 +295,7 @@ def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge:
             is_kept = cosines >= np.partition(cosines, worst_place)[:, worst_place, None]
             is_kept &= cosines > floor[:, None]
             if enlarge and (is_link := cosines >= threshold).any():
-                is_kept = np.where(is_link, ~np.outer(follows, follows), is_kept)
+                is_kept = np.where(is_link, leader[:, None] != leader, is_kept)
                 degrees = follows * (is_link @ copies)
                 linked = np.flatnonzero(degrees)
                 found.append((ids[linked], ids[linked], np.ones(len(linked)), degrees[linked]))
