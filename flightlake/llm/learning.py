@@ -10,10 +10,11 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities down each column; numpy reduces that way fastest when the columns are short."""
-    weights = np.exp(scores - scores.max(axis=0))
-    weights /= weights.sum(axis=0)
-    return weights
+    """Turn each column into probabilities, in place. Short columns reduce faster than rows."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+    return scores
 
 
 class Adam:

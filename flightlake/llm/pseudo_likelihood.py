@@ -182,20 +182,18 @@ def _lay_out(tokens: strings.Tokens, units: np.ndarray, reach: int) -> tuple[np.
     return sequence, positions
 
 
-def _steps(positions: np.ndarray) -> list[np.ndarray]:
-    return np.split(positions, range(TOKENS_PER_STEP, len(positions), TOKENS_PER_STEP))
-
-
 def _descend(batches: Batches, model: LanguageModel) -> Batches:
     """Train on one partition, and return its weights in blocks with the tokens behind them."""
     network = model.network.with_weights(model.network.weights)
-    optimizer, random, n_tokens = Adam(network.weights, LEARNING_RATE), np.random.default_rng(0), 0
+    optimizer, n_tokens = Adam(network.weights, LEARNING_RATE), 0
     for tokens in map(_tokenize, batches):
         units, _ = model.lexicon.look_up(tokens.distinct)
         sequence, positions = _lay_out(tokens, units, network.reach)
         n_tokens += len(positions)
-        for masked in _steps(random.permutation(positions)):
-            optimizer.step(network.gradient(sequence, masked))
+        # Each step takes tokens from all over the batch.
+        n_steps = -(-len(positions) // TOKENS_PER_STEP)
+        for first in range(n_steps):
+            optimizer.step(network.gradient(sequence, positions[first::n_steps]))
     if n_tokens:
         blocks = [block.tobytes() for block in np.array_split(network.weights, _WEIGHT_BLOCKS)]
         yield pa.record_batch(
@@ -225,7 +223,8 @@ def _score_batch(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     tokens = _tokenize(batch)
     units, in_unit = model.lexicon.look_up(tokens.distinct)
     sequence, positions = _lay_out(tokens, units, model.network.reach)
-    of_units = [model.network.log_probabilities(sequence, masked) for masked in _steps(positions)]
+    steps = np.split(positions, range(TOKENS_PER_STEP, len(positions), TOKENS_PER_STEP))
+    of_units = [model.network.log_probabilities(sequence, masked) for masked in steps]
     sums = np.bincount(tokens.rows, np.concatenate(of_units) + in_unit[tokens.codes], len(batch))
     columns = {"n_tokens": np.diff(tokens.bounds), "log_likelihood": sums.astype(np.float64)}
     return pa.record_batch({"doc_id": batch["doc_id"], **columns})

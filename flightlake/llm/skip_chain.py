@@ -271,4 +271,5 @@ def propagate(scores: np.ndarray, edges: list, pairwise: np.ndarray) -> tuple[np
                 arrived[kind][side], moved = message, np.abs(change).max(initial=moved)
         if moved < TOLERANCE:
             break
-    return softmax(beliefs), [(cavity(kind, 0), cavity(kind, 1)) for kind in range(len(edges))]
+    cavities = [(cavity(kind, 0), cavity(kind, 1)) for kind in range(len(edges))]
+    return softmax(beliefs), cavities

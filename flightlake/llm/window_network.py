@@ -37,6 +37,8 @@ class WindowNetwork:
     @classmethod
     def from_counts(cls, unit_counts: np.ndarray, reach: int, hidden: int) -> "WindowNetwork":
         """An untrained network, which predicts about the plain frequency of each unit."""
+        if reach < 1 or hidden < 2 or hidden % 2:
+            raise ValueError("reach must be positive, and hidden positive and even")
         network = cls(reach, hidden)
         network.weights[:] = np.random.default_rng(0).normal(0, 0.05, len(network.weights))
         members = unit_counts[N_SINGLES:].reshape(N_GROUPS, GROUP_SIZE) + 0.01
@@ -71,10 +73,12 @@ class WindowNetwork:
             blame[rows] += errors.T @ layer
         blame *= 1 - activations * activations
 
-        per_unit = np.ascontiguousarray(blame.T[:-1], np.float64)
-        tables = total._embeddings.reshape(len(inputs), N_UNITS + 1, self.hidden)
+        # Seen as complex numbers, two values are scattered for the price of one.
+        pairs = np.ascontiguousarray(blame[:, :-1]).view(np.complex64)
+        cells = np.arange((N_UNITS + 1) * pairs.shape[1]).reshape(N_UNITS + 1, -1)
+        tables = total._embeddings.view(np.complex64).reshape(len(inputs), -1)
         for table, neighbours in zip(tables, inputs, strict=True):
-            table.T[:] = [np.bincount(neighbours, share, N_UNITS + 1) for share in per_unit]
+            np.add.at(table, cells.take(neighbours, axis=0).ravel(), pairs.ravel())
         return total.weights
 
     def _forward(self, units: np.ndarray, masked: np.ndarray) -> tuple[list, np.ndarray]:
