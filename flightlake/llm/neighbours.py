@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Each vector's list starts with the nearest
-ones in a few random-hyperplane buckets. Every round then compares the neighbours of each vector
-with one another. A list whose entries are all at the threshold is saturated, and is enlarged until
-it holds every such neighbour found. When links stop appearing, recall is audited against brute
-force, and fresh buckets are added while it is too low.
+ones in a few random-hyperplane buckets, and with enough further links that any two vectors that
+link in a bucket are neighbours or share one. Every round then compares the neighbours of each
+vector with one another. A list whose entries are all at the threshold is saturated, and is enlarged
+until it holds every such neighbour found. When links stop appearing, recall is audited against
+brute force, and fresh buckets are added while it is too low.
 
 Equal vectors are one point, so a group of copies of any size costs nothing. The members of a group
 of near copies all have the same neighbourhood; they follow one leader, who compares it once, in
@@ -275,10 +276,28 @@ def _hash_points(batches: Batches, threshold: float, miss_rate: float, seed: int
                 yield pa.record_batch({"id": points["id"], "space": points["space"], **codes})
 
 
+def _covering_links(is_link: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of enough links that those of every other link share a neighbour.
+
+    Each member keeps the link to its hub, the best-linked of itself and its partners. A link into
+    another hub's group goes to that hub where it can, so linked groups need few links a member.
+    """
+    members = np.arange(len(ids))
+    is_near = is_link | np.eye(len(ids), dtype=bool)
+    best_first = np.lexsort([ids, -is_link.sum(axis=1)])
+    hubs = best_first[is_near[:, best_first].argmax(axis=1)]
+    sources, targets = np.nonzero(is_link & (hubs[:, None] != hubs))
+    targets = np.where(is_near[sources, hubs[targets]], hubs[targets], targets)
+    is_kept = np.zeros_like(is_link)
+    is_kept[members, hubs] = is_kept[sources, targets] = True
+    return np.nonzero(is_kept & is_link)
+
+
 def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge: bool) -> Batches:
     """Each member's best partners in its tile, where they improve its list.
 
-    A follower also gets a row without a target, with the number of vectors that it links with.
+    A bucket also gives its ``_covering_links``, however full the lists are. A follower also gets a
+    row without a target, with the number of vectors that it links with.
     """
     for batch in batches:
         *numbers, vectors = batch["members"].values.flatten()
@@ -289,6 +308,9 @@ def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge:
             rows = _unit_rows(vectors[start:end])
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, -np.inf)
+            if not enlarge and (is_link := cosines >= threshold).any():
+                sources, targets = ends = _covering_links(is_link, ids)
+                found.append((ids[sources], ids[targets], cosines[ends], np.zeros_like(sources)))
             if block.min() != block.max():
                 cosines[block[:, None] == block] = -np.inf
             worst_place = max(len(rows) - list_size, 0)

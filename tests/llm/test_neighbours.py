@@ -45,6 +45,23 @@ def test_saturated_lists_grow_until_large_groups_have_all_their_links(spark):
     assert max(row.n_links for row in rows) > 300 and rows[0].audit_recall == 1
 
 
+def test_tight_groups_that_fill_their_lists_still_link_with_each_other(spark):
+    def ring(n_groups: int, size: int) -> np.ndarray:
+        """Groups on a circle, each at a cosine of 0.99 from the next."""
+        angles = np.repeat(2 * np.pi * np.arange(n_groups) / n_groups, size)
+        radius = np.sqrt(0.01 / (1 - np.cos(2 * np.pi / n_groups)))
+        vectors = np.random.default_rng(0).normal(0, 5e-4, (len(angles), 32))
+        vectors[:, :2] += radius * np.column_stack([np.cos(angles), np.sin(angles)])
+        vectors[:, 2] += np.sqrt(1 - radius**2)
+        return vectors
+
+    rings = [ring(2, 7), ring(8, 7), ring(2, 300)]
+    vectors, labels = np.concatenate(rings), np.repeat(range(3), list(map(len, rings)))
+    rows = run(spark, vectors, labels, min_recall=0)
+    assert [row[:4] for row in rows] == brute_force(vectors, labels)
+    assert rows[0].n_links == 13 and sum(row.kept for row in rows) == 3
+
+
 def test_descent_and_the_audit_make_up_for_poor_seeds(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SEED_MISS_RATE", 0.2)
     vectors, labels = clustered([2] * 1500, [0.13])
