@@ -55,7 +55,8 @@ def embedding_duplicates(
     Vectors link when their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, is found to be at least ``threshold``. ``component_id`` is the smallest id that links
     lead to, and that vector is ``kept``. ``audit_recall`` is the share of the true links of
-    ``audit_rows`` vectors that were found; one that stays below ``min_recall`` is also logged.
+    ``audit_rows`` vectors that were found: of all together, or the mean over the vectors that have
+    any, whichever is lower. One that stays below ``min_recall`` is also logged.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Rows without an id are left
@@ -121,6 +122,14 @@ def _greatest_degrees(degrees: DataFrame, others: DataFrame) -> DataFrame:
     return store(degrees.union(others).groupBy("id").agg(F.max("n").alias("n")))
 
 
+def _recall(degrees: DataFrame, truth: DataFrame) -> float:
+    """One large group can decide the share of all links, so the mean share counts as well."""
+    n_vectors, n_true = truth.agg(F.count("*"), total("n_true")).first()
+    found = degrees.join(F.broadcast(truth), "id")
+    n_found, shares = found.agg(total("n"), F.sum(F.col("n") / F.col("n_true"))).first()
+    return min(n_found / n_true, (shares or 0) / n_vectors, 1.0) if n_vectors else 1.0
+
+
 class _Graph(NamedTuple):
     edges: DataFrame  # source, target, cosine, and is_new for the latest finds
     degrees: DataFrame  # id and n, the most vectors that the point has been seen to link with
@@ -140,14 +149,13 @@ class _Descent:
         """The listed links, each once; the degrees; and their audited recall."""
         spark = self.points.sparkSession
         audited = store(sample_rows(self.points.select("id", "space", "vector"), audit_rows))
-        n_true = self._count_true_links(audited)
+        truth = self._count_true_links(audited)
         no_edges = small_table(spark, [], f"{_EDGES}, is_new boolean")
         graph = _Graph(no_edges, small_table(spark, [], "id long, n long"))
         for seed in range(MAX_SEEDINGS):
             graph = self._settle(self._improve(graph, self._buckets(seed), enlarge=False))
             links, degrees = self._results(graph)
-            found = degrees.join(F.broadcast(audited.select("id")), "id").agg(total("n")).first()[0]
-            recall = min(found / n_true, 1.0) if n_true else 1.0
+            recall = _recall(degrees, truth)
             if recall >= min_recall:
                 break
         else:
@@ -243,9 +251,11 @@ class _Descent:
             .select("members")
         )
 
-    def _count_true_links(self, audited: DataFrame) -> int:
+    def _count_true_links(self, audited: DataFrame) -> DataFrame:
+        """``id`` and ``n_true`` of the audited points that link with any other."""
         task = partial(_brute_force, audited=audited.toArrow(), threshold=self.threshold)
-        return map_tasks(self.points, task, "n long").agg(F.sum("n")).first()[0] or 0
+        counts = map_tasks(self.points, task, "id long, n long")
+        return store(counts.groupBy("id").agg(F.sum("n").alias("n_true")))
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -329,15 +339,13 @@ def _compare_tiles(batches: Batches, list_size: int, threshold: float, enlarge:
 
 
 def _brute_force(batches: Batches, audited: pa.Table, threshold: float) -> Batches:
-    """How many links the ``audited`` points have with the vectors of each batch."""
+    """How many links each ``audited`` point has with the vectors of each batch, if any."""
     blocks = [_by_space(block) for block in audited.sort_by("space").to_batches(TILE_ROWS)]
     for batch in batches:
-        count = 0
         for space, points in _by_space(batch).items():
             rows = _unit_rows(points["vector"])
             for queries in (block[space] for block in blocks if space in block):
                 is_other = queries["id"].to_numpy()[:, None] != points["id"].to_numpy()
                 cosines = _unit_rows(queries["vector"]) @ rows.T
-                links = np.sum(is_other & (cosines >= threshold), axis=0)
-                count += int(links @ points["copies"].to_numpy())
-        yield pa.record_batch({"n": [count]})
+                n = (is_other & (cosines >= threshold)) @ points["copies"].to_numpy()
+                yield pa.record_batch({"id": queries["id"], "n": n}).filter(n > 0)

@@ -71,6 +71,16 @@ def test_descent_and_the_audit_make_up_for_poor_seeds(spark, monkeypatch):
     assert recall >= 0.99 and rows[0].audit_recall == recall
 
 
+def test_a_large_group_does_not_hide_the_missing_links_of_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SEED_MISS_RATE", 0.4)
+    pairs, _ = clustered([2] * 700, [0.13])
+    vectors = np.concatenate([pairs, np.random.default_rng(1).normal(1, 0.01, (400, 32))])
+    labels = np.zeros(len(vectors), int)
+    rows, truth = run(spark, vectors, labels), brute_force(vectors, labels)
+    shares = [row.n_links / true[1] for row, true in zip(rows, truth, strict=True) if true[1]]
+    assert np.mean(shares) >= 0.99 and np.isclose(rows[0].audit_recall, np.mean(shares))
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
