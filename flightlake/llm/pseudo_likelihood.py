@@ -3,8 +3,9 @@
 Every token is masked in turn and predicted from both sides, and the log-probabilities are summed
 (Salazar et al., "Masked Language Model Scoring", 2020). The network predicts a unit. Frequent
 tokens have a unit each, and the others share one by their ending. Within a shared unit a token gets
-its share of the corpus counts, and one too rare for the lexicon is spelled out byte by byte. So
-any token has a probability.
+its share of the corpus counts, and one that the corpus lacks is spelled out byte by byte. So any
+token has a probability. The counts of frequent tokens go to every task as a lexicon; all others
+are joined from a stored table.
 
 Counts and training cover every token of every document. Each round of training takes a slice of
 the corpus: the tasks descend from the same weights on their own rows, and Spark averages them.
@@ -34,6 +35,10 @@ LEARNING_RATE = 0.02
 _TOKEN_KINDS = strings.byte_kinds(punctuation=punctuation)
 _WEIGHT_BLOCKS = 32
 _MAX_PENDING_COUNTS = 1_000_000
+_PARTIAL_SCORES = (
+    "doc_id long, n_tokens long, partial double, "
+    "unlisted array<struct<token string, times long, spelled double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -43,28 +48,35 @@ class Lexicon:
     hashes: np.ndarray  # of the tokens, in rising order
     units: np.ndarray
     in_unit: np.ndarray
-    unlisted: np.ndarray  # of all the tokens of each unit that are not listed
     spelling: np.ndarray  # of each byte, and last of a token's end
     unit_counts: np.ndarray
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each token, and its log-probability within it."""
-        data, bounds = strings.utf8_bytes(tokens)
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unit of each token, its log-probability within it, and whether it is unlisted.
+
+        An unlisted token gets the log-probability of a single count.
+        """
         units = N_OWN_UNITS + _endings(tokens)
-        spelled = np.add.reduceat(self.spelling[data], bounds[:-1]) + self.spelling[-1]
-        in_unit = self.unlisted[units] + spelled
+        in_unit, is_unlisted = -np.log(self.unit_counts[units]), np.ones(len(tokens), bool)
         hashes = strings.hashes_of(tokens)
         order = np.argsort(hashes)
         at, end = (np.searchsorted(self.hashes, hashes[order], side) for side in ("left", "right"))
         listed, entries = order[at < end], at[at < end]
         units[listed], in_unit[listed] = self.units[entries], self.in_unit[entries]
-        return units, in_unit
+        is_unlisted[listed] = False
+        return units, in_unit, is_unlisted
+
+    def spell(self, tokens: pa.Array) -> np.ndarray:
+        """The log-probability of each token's bytes."""
+        data, bounds = strings.utf8_bytes(tokens)
+        return np.add.reduceat(self.spelling[data], bounds[:-1]) + self.spelling[-1]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     lexicon: Lexicon
     network: WindowNetwork
+    counts: DataFrame  # every token of the corpus, with its ending and its count n
 
 
 def train_language_model(
@@ -78,15 +90,18 @@ def train_language_model(
     """Train on all texts, ``epochs`` times in ``rounds`` slices, seeing ``reach`` tokens each side.
 
     Tokens are runs of ASCII punctuation or of other visible characters, in lower case. Without
-    any token, the result is an untrained model that still scores every text.
+    any token, the result is an untrained model that still scores every text. ``lexicon_size``
+    bounds the counts that are held in memory, not those that are used.
     """
     docs = texts(docs)
-    lexicon = _count_lexicon(docs, lexicon_size)
-    model = LanguageModel(lexicon, WindowNetwork.from_counts(lexicon.unit_counts, reach, hidden))
+    counts = map_tasks(docs.select("text"), _count_tokens, "token string, ending int, n long")
+    counts = store(counts.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+    lexicon = _build_lexicon(counts, lexicon_size)
+    network = WindowNetwork.from_counts(lexicon.unit_counts, reach, hidden)
     for turn in range(epochs * rounds):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn % rounds)
-        model = LanguageModel(lexicon, _train_round(part.select("text"), model))
-    return model
+        network = _train_round(part.select("text"), lexicon, network)
+    return LanguageModel(lexicon, network, counts)
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,8 +110,15 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Each row gives
     one row, whether its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
-    schema = "doc_id long, n_tokens long, log_likelihood double"
-    scores = map_batches(texts(docs), partial(_score_batch, model=model), schema)
+    step = partial(_score_batch, lexicon=model.lexicon, network=model.network)
+    rows = map_batches(texts(docs), step, _PARTIAL_SCORES)
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+    unlisted = rows.select("row", F.inline("unlisted")).join(model.counts, "token", "left")
+    # So far each has a single count. Tokens that the corpus lacks share that one by their spelling.
+    log_count = F.coalesce(F.log("n"), "spelled")
+    rests = unlisted.groupBy("row").agg(F.sum(F.col("times") * log_count).alias("rest"))
+    whole = (F.col("partial") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood")
+    scores = rows.join(rests, "row", "left").select("doc_id", "n_tokens", whole)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -131,9 +153,7 @@ def _count_tokens(batches: Batches) -> Batches:
         yield from summed(pending)
 
 
-def _count_lexicon(docs: DataFrame, size: int) -> Lexicon:
-    counts = map_tasks(docs.select("text"), _count_tokens, "token string, ending int, n long")
-    counts = store(counts.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+def _build_lexicon(counts: DataFrame, size: int) -> Lexicon:
     listed = _most_frequent(counts, size)
     tokens = listed["token"].combine_chunks().cast(pa.large_string())
     n, endings, ranks = listed["n"].to_numpy(), listed["ending"].to_numpy(), np.arange(len(listed))
@@ -151,7 +171,6 @@ def _count_lexicon(docs: DataFrame, size: int) -> Lexicon:
         hashes=hashes[order],
         units=units[order],
         in_unit=np.log(n / unit_counts[units])[order],
-        unlisted=np.pad(np.log(unlisted / unit_counts[N_OWN_UNITS:]), (N_OWN_UNITS, 0)),
         spelling=np.log(letters / letters.sum()),
         unit_counts=unit_counts,
     )
@@ -182,12 +201,12 @@ def _lay_out(tokens: strings.Tokens, units: np.ndarray, reach: int) -> tuple[np.
     return sequence, positions
 
 
-def _descend(batches: Batches, model: LanguageModel) -> Batches:
+def _descend(batches: Batches, lexicon: Lexicon, network: WindowNetwork) -> Batches:
     """Train on one partition, and return its weights in blocks with the tokens behind them."""
-    network = model.network.with_weights(model.network.weights)
+    network = network.with_weights(network.weights)
     optimizer, n_tokens = Adam(network.weights, LEARNING_RATE), 0
     for tokens in map(_tokenize, batches):
-        units, _ = model.lexicon.look_up(tokens.distinct)
+        units, *_ = lexicon.look_up(tokens.distinct)
         sequence, positions = _lay_out(tokens, units, network.reach)
         n_tokens += len(positions)
         # Each step takes tokens from all over the batch.
@@ -211,20 +230,32 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": [row["block"]], "weights": [(total / n_tokens).tobytes()]})
 
 
-def _train_round(docs: DataFrame, model: LanguageModel) -> WindowNetwork:
+def _train_round(docs: DataFrame, lexicon: Lexicon, network: WindowNetwork) -> WindowNetwork:
     schema = "block long, n_tokens long, weights binary"
-    trained = map_tasks(docs, partial(_descend, model=model), schema)
+    trained = map_tasks(docs, partial(_descend, lexicon=lexicon, network=network), schema)
     blocks = trained.groupBy("block").applyInArrow(_average, "block long, weights binary").collect()
     weights = np.frombuffer(b"".join(block.weights for block in sorted(blocks)))
-    return model.network.with_weights(weights) if blocks else model.network
+    return network.with_weights(weights) if blocks else network
+
+
+def _unlisted_tokens(tokens: strings.Tokens, is_unlisted: np.ndarray, lexicon: Lexicon) -> pa.Array:
+    """For each text, its distinct unlisted tokens: how often they occur, and their spelling."""
+    at = np.flatnonzero(is_unlisted[tokens.codes])
+    pairs = tokens.rows[at].astype(np.int64) << 32 | tokens.codes[at]
+    pairs, times = np.unique(pairs, return_counts=True)
+    found = tokens.distinct.take(pairs & 0xFFFFFFFF).cast(pa.string())
+    columns = {"token": found, "times": times, "spelled": lexicon.spell(found)}
+    bounds = np.searchsorted(pairs >> 32, np.arange(len(tokens.bounds)))
+    return strings.nest(pa.record_batch(columns).to_struct_array(), bounds)
 
 
-def _score_batch(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+def _score_batch(batch: pa.RecordBatch, lexicon: Lexicon, network: WindowNetwork) -> pa.RecordBatch:
     tokens = _tokenize(batch)
-    units, in_unit = model.lexicon.look_up(tokens.distinct)
-    sequence, positions = _lay_out(tokens, units, model.network.reach)
+    units, in_unit, is_unlisted = lexicon.look_up(tokens.distinct)
+    sequence, positions = _lay_out(tokens, units, network.reach)
     steps = np.split(positions, range(TOKENS_PER_STEP, len(positions), TOKENS_PER_STEP))
-    of_units = [model.network.log_probabilities(sequence, masked) for masked in steps]
+    of_units = [network.log_probabilities(sequence, masked) for masked in steps]
     sums = np.bincount(tokens.rows, np.concatenate(of_units) + in_unit[tokens.codes], len(batch))
-    columns = {"n_tokens": np.diff(tokens.bounds), "log_likelihood": sums.astype(np.float64)}
-    return pa.record_batch({"doc_id": batch["doc_id"], **columns})
+    columns = {"n_tokens": np.diff(tokens.bounds), "partial": sums.astype(np.float64)}
+    unlisted = _unlisted_tokens(tokens, is_unlisted, lexicon)
+    return pa.record_batch({"doc_id": batch["doc_id"], **columns, "unlisted": unlisted})

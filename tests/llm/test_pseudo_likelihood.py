@@ -1,6 +1,6 @@
 """The window network against direct sums, and the trained model on held-out text."""
 
-from math import exp, isfinite
+from math import exp, isfinite, log
 from random import Random
 
 import numpy as np
@@ -66,6 +66,18 @@ def test_every_token_of_the_corpus_is_counted(model):
     assert model.lexicon.unit_counts.sum() == 3_000_000 + N_ENDINGS
 
 
+def test_rare_and_long_tokens_are_scored_by_their_own_counts(spark):
+    # These share an ending, and so a unit: only their counts tell them apart.
+    counts = {"sing": 1, "ring": 3, "wandering": 7, "x" * 70 + "ing": 40}
+    texts = ["the " * 50, *(f"{token} " * n for token, n in counts.items())]
+    model = train_language_model(documents(spark, texts), lexicon_size=1, rounds=1)
+    probes = [f"the {token} the {token} sing" for token in [*counts, "king"]]
+    rows = sorted(score_likelihood(documents(spark, probes), model).collect())
+    *gains, unseen = (row.log_likelihood - rows[0].log_likelihood for row in rows)
+    assert gains == pytest.approx([2 * log(n) for n in counts.values()], abs=1e-4)
+    assert unseen < 0
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, " "), (3, "W1 w2"), (3, "w1\nw2"), (None, "unseen 日本!?")]
     rows.append((4, "w0 " * 300_000))
