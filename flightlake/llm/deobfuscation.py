@@ -34,6 +34,8 @@ SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 SUBSTITUTION = 2.0
 DROP_FROM_RUN, DROP_FROM_PAIR = 0.3, 11.0
 DROP_GAP, KEEP_GAP, DROP_SPACER = 0.2, 1.5, 6.0
+# For a whole run of spacers between two fragments of up to so many letters.
+DROP_SPLIT, FRAGMENT_LETTERS = 4.0, 3
 
 # The model's symbols: white space, a to z, and one each for digits, signs and other letters.
 SPACE, DIGIT, SIGN, OTHER_LETTER, N_SYMBOLS = 0, 27, 28, 29, 30
@@ -63,7 +65,7 @@ class CharacterModel:
         readings = {}
         for first in range(0, len(distinct), _PIECES_AT_ONCE):
             pieces = distinct[first : first + _PIECES_AT_ONCE]
-            readings |= zip(pieces, self.viterbi(pieces), strict=True)
+            readings |= zip(pieces, self.viterbi(pieces, whole_runs=True), strict=True)
 
         restored, firsts = [], np.searchsorted(starts, text_bounds).tolist()
         for (at, text_end), (first, last) in zip(pairwise(text_bounds), pairwise(firsts)):
@@ -74,8 +76,11 @@ class CharacterModel:
             restored.append("".join(parts) + joined[at : text_end - 1])
         return pa.array(restored, pa.string())
 
-    def viterbi(self, pieces: list[str]) -> list[str]:
-        """Decode all ``pieces`` side by side. A line end after each merges its paths into one."""
+    def viterbi(self, pieces: list[str], whole_runs: bool = False) -> list[str]:
+        """Decode all ``pieces`` side by side. A line end after each merges its paths into one.
+
+        With ``whole_runs``, a run of spacers that still parts two words stays as it was written.
+        """
         bounds = strings.bounds_of([len(piece) + 1 for piece in pieces])
         outputs, arc_costs = lattice("\n".join(pieces) + "\n")
         at, state, cost = bounds[:-1], np.zeros(len(pieces), np.int64), np.zeros(len(pieces))
@@ -101,6 +106,13 @@ class CharacterModel:
             followed = np.concatenate([followed, np.flatnonzero(output == ord("\n"))])
             chosen[at[followed]] = output[followed]
             followed = earlier[followed]
+        if whole_runs:
+            written = outputs[:, 0]
+            marks = _Marks(written)
+            parting = marks.gap | (marks.split > 0)
+            run = np.cumsum(~parting)
+            stays = parting & np.isin(run, run[parting & (chosen == written)])
+            chosen = np.where(stays & (chosen == _NOTHING), written, chosen)
         return chosen[chosen != _NOTHING].tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
@@ -195,7 +207,10 @@ def _count_grams(batches: Batches) -> Batches:
 
 
 class _Marks:
-    """Where a text shows each kind of disguise, as one flag for each character."""
+    """Where a text shows each kind of disguise, as one flag for each character.
+
+    ``split`` is instead the length of the run of spacers, where one parts two short fragments.
+    """
 
     def __init__(self, codes: np.ndarray):
         traits = _lookup(_TRAITS, codes)
@@ -209,9 +224,22 @@ class _Marks:
         self.repeated_letter = self.repeat & latin | self.in_run & letter
 
         readable = letter | disguise & ~spacer
-        single = readable & ~_shifted(readable, -1) & ~_shifted(readable, 1)
-        between = spacer & _shifted(single, -1) & _shifted(single, 1)
-        self.gap = between & (_shifted(between, -2) | _shifted(between, 2))
+        edges = np.flatnonzero(np.diff(readable, prepend=False, append=False))
+        sizes, starts, ends = edges[1::2] - edges[::2], edges[1:-1:2], edges[2::2]
+        n_others = strings.bounds_of(~spacer)
+        parted, longer = n_others[starts] == n_others[ends], np.maximum(sizes[:-1], sizes[1:])
+
+        def spread(of_runs: np.ndarray) -> np.ndarray:
+            values = np.zeros(len(edges) + 1, of_runs.dtype)
+            values[2:-1:2] = of_runs
+            return np.repeat(values, np.diff(edges, prepend=0, append=len(codes)))
+
+        between = parted & (longer == 1)
+        self.gap = spread(between & (_shifted(between, -1) | _shifted(between, 1)))
+        known, lettered = latin | self.substitute, letter | self.substitute
+        is_split = parted & (longer <= FRAGMENT_LETTERS) & lettered[starts - 1] & lettered[ends]
+        is_split &= known[starts - 1] | known[ends]
+        self.split = spread((is_split * (ends - starts)).astype(np.int32))
         self.spaced_letter = self.gap & (_shifted(letter, -1) | _shifted(letter, 1))
         self.spacer = spacer & ~self.blank & _shifted(letter, -1) & _shifted(letter, 1)
 
@@ -220,7 +248,8 @@ def _ambiguous_stretches(codes: np.ndarray) -> tuple[list[int], list[int]]:
     """The starts and ends of the words, and runs of spaced letters, that have several readings."""
     marks = _Marks(codes)
     doubtful = marks.substitute | marks.repeated_letter | marks.spaced_letter | marks.spacer
-    breaks = np.concatenate([[-1], np.flatnonzero(marks.blank & ~marks.gap)])
+    doubtful |= marks.split > 0
+    breaks = np.concatenate([[-1], np.flatnonzero(marks.blank & ~marks.gap & (marks.split == 0))])
     after = np.unique(np.searchsorted(breaks, np.flatnonzero(doubtful)))
     starts, ends = breaks[after - 1] + 1, breaks[after]
 
@@ -235,8 +264,8 @@ def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
     codes = _code_points(text)
     marks, letters = _Marks(codes), _lookup(_LETTERS, codes)
     dropping = np.select(
-        [marks.gap, marks.in_run, marks.spacer, marks.repeat],
-        [DROP_GAP, DROP_FROM_RUN, DROP_SPACER, DROP_FROM_PAIR],
+        [marks.gap, marks.in_run, marks.spacer, marks.split > 0, marks.repeat],
+        [DROP_GAP, DROP_FROM_RUN, DROP_SPACER, DROP_SPLIT / marks.split.clip(1), DROP_FROM_PAIR],
         np.inf,
     )
     substituting = np.where(letters == _NOTHING, np.inf, SUBSTITUTION)

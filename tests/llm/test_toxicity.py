@@ -19,6 +19,9 @@ DISGUISED = {
     "stuuuuupid": "stupid",
     "worthlesssss": "worthless",
     "s t u p i d": "stupid",
+    "s. t. u. p. i. d": "stupid",
+    "s  t  u  p  i  d": "stupid",
+    "st up id": "stupid",
     "l.o.s.e.r": "loser",
     "b l ö d e r": "blöder",
     "1 d 1 0 t": "idiot",
