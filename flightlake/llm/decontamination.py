@@ -10,6 +10,7 @@ of the benchmark are broadcast in blocks of a checked size, and each hit is veri
 that finds it: the training texts are never shuffled.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ SEED_WORDS = 5
 WINDOW = 17
 PASSAGE_STRIDE = 64
 
+_log = logging.getLogger(__name__)
+
 
 def allowed_substitutions(window: Column) -> Column:
     """Four in 17 words, three in 14, two in 11 and one in 8: the most that ``MASKS`` cover."""
@@ -30,7 +33,10 @@ def allowed_substitutions(window: Column) -> Column:
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_item_words: int = 8, block_words: int = 500_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_item_words: int = SEED_WORDS,
+    block_words: int = 500_000,
 ) -> DataFrame:
     """One row for each place where a document overlaps an item (``item_id``, ``text``).
 
@@ -39,7 +45,8 @@ def benchmark_overlaps(
     letters and digits in lower case. The documents are read once for each ``block_words`` of the
     benchmark.
 
-    Items of under ``min_item_words`` would match by chance and match nothing, like null and empty
+    Items of 5 to 7 words match only verbatim. Those of under ``min_item_words`` would match by
+    chance; their number is logged as a warning, and they match nothing, like null and empty
     texts on either side. Items with the same words count as the one with the smallest id. Texts of
     any length count whole. Other columns are ignored; an empty table gives no rows.
     """
@@ -91,7 +98,9 @@ def lower_case_words() -> Column:
 def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
     """The items in short pieces that overlap so far that every window lies within one."""
     words = lower_case_words().alias("words")
-    items = benchmark.groupBy(words).agg(F.min("item_id").alias("item_id"))
+    items = store(benchmark.groupBy(words).agg(F.min("item_id").alias("item_id")))
+    if n_short := items.where(F.size("words").between(1, min_item_words - 1)).count():
+        _log.warning("Skipped %d benchmark items of under %d words", n_short, min_item_words)
     last = F.greatest(F.size("words") - WINDOW, F.lit(0))
     offsets = F.explode(F.sequence(F.lit(0), last, F.lit(PASSAGE_STRIDE)))
     pieces = items.where(F.size("words") >= min_item_words).withColumn("offset", offsets)

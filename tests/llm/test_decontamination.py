@@ -20,7 +20,7 @@ def brute_force(words: list[str], items: list[list[str]]) -> list[tuple]:
     for item_id, item in enumerate(items):
         window = min(len(item), 17)
         needed = window - (window - 5) // 3
-        for shift in range(-len(item), len(words)) if len(item) >= 8 else ():
+        for shift in range(-len(item), len(words)) if len(item) >= 5 else ():
             places = range(max(shift, 0), min(shift + len(item), len(words)))
             equal = [place for place in places if words[place] == item[place - shift]]
             windows = ([p for p in equal if first <= p < first + window] for first in equal)
@@ -74,6 +74,15 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     assert {row[:2] for row in kept.collect()} == {(1, "clean"), (None, "fine"), (2, None), (3, "")}
 
 
+def test_short_items_match_verbatim_and_shorter_ones_are_reported(spark, caplog):
+    items = ["a b c d e", "f g h i j k", "l m n o p q r", "s t u v"]
+    texts = [*(f"so {item}" for item in items), "f g h i j", "l m n o p other r"]
+    report = contamination_report(documents(spark, texts), benchmark(spark, enumerate(items)))
+    found = {row.doc_id: tuple(row.overlaps[0]) for row in report.collect() if row.contaminated}
+    assert found == {0: (1, 6, 0, 5), 1: (1, 7, 1, 6), 2: (1, 8, 2, 7)}
+    assert "Skipped 1 benchmark items of under 5 words" in caplog.text
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "a " * 9)])).isEmpty()
     assert drop_contaminated(documents(spark, ["a " * 9]), benchmark(spark, [])).count() == 1
