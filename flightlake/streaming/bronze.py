@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import total
 from flightlake.operators.counts import group_count, union_all
+from flightlake.operators.shares import aggregate_in_shares
 from flightlake.schemas import DATASETS, Dataset
 from flightlake.session import run_together
 from flightlake.sources import files
@@ -59,7 +60,7 @@ class Bronze:
 
         def measure(dataset: Dataset) -> DataFrame:
             rows = self.read(dataset)
-            return group_count(rows, rows.columns, "copies").agg(
+            return _count_copies(rows).agg(
                 F.lit(dataset.name).alias("topic"),
                 total("copies").alias("bronze_rows"),
                 F.count("*").alias("distinct_rows"),
@@ -110,10 +111,16 @@ def _compact(table: Table, target_bytes: int) -> None:
         table.merge_writes(small, n_merged)
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its ``copies``."""
+    keys = rows.columns
+    return aggregate_in_shares(rows, keys, lambda share: group_count(share, keys, "copies"))
+
+
 def monthly_row_counts(flights: DataFrame) -> DataFrame:
     """Bronze flights per month, all and distinct: the control totals after a replay."""
     return (
-        group_count(flights, flights.columns, "copies")
+        _count_copies(flights)
         .groupBy("year", "month")
         .agg(F.sum("copies").alias("bronze_rows"), F.count("*").alias("distinct_rows"))
     )

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import floor_div
-from flightlake.operators import sampling, sequences
-from flightlake.operators.counts import key_violations
+from flightlake.operators import sampling, sequences, shares
+from flightlake.operators.counts import group_count, key_violations
 from flightlake.operators.joins import join_nulls_alike
 from flightlake.operators.linear import Unknowns, solve
 from flightlake.operators.pairs import count_pairs_in_range
@@ -145,3 +145,21 @@ def test_unknowns_refuse_more_keys_than_their_bound(spark):
     keys = spark.range(4).select(F.col("id").cast("string"))
     with pytest.raises(ValueError, match="more than 3"):
         Unknowns(keys, bound=3)
+
+
+def test_shares_stay_small_beside_a_crowded_key_and_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(shares, "ROWS_PER_SHARE", 100)
+    rows = [(str(n % 900), 1.0) for n in range(1000)] + [(None, None)] * 1000
+    rows += [("rare", 0.0), ("rare", -0.0), *[("common", 0.0), ("common", -0.0)] * 100]
+    df, largest = small_table(spark, rows, "name string, value double").coalesce(1), []
+
+    def count(part):
+        tasks = part.withColumn("task", F.spark_partition_id()).groupBy("task")
+        sizes = tasks.agg(F.count("*"), F.count_distinct(F.struct(*df.columns))).collect()
+        largest.append([max(size[n] for size in sizes) for n in (1, 2)])
+        return group_count(part, df.columns)
+
+    counted = shares.aggregate_in_shares(df, df.columns, count)
+    assert bag(counted) == Counter((*row, copies) for row, copies in Counter(rows).items())
+    (rows_in_share, _), (_, crowded_keys) = largest
+    assert rows_in_share <= 100 and crowded_keys == 2

@@ -13,12 +13,13 @@ from flightlake.plans.silver import GOLD_PLANS
 from flightlake.quality.contract import Threshold
 from flightlake.queries.topics import broker_topic_exchange, publish_topics
 from flightlake.schemas import DATASETS, FLIGHTS
+from flightlake.session import setting
 from flightlake.sources import files
 from flightlake.sources.jdbc import Database
 from flightlake.sources.tables import Table
 from flightlake.sources.topics import NEXT_OFFSETS, FolderTopics, KafkaTopics
 from flightlake.sources.workspace import small_table
-from flightlake.streaming.bronze import Bronze
+from flightlake.streaming.bronze import Bronze, monthly_row_counts
 from flightlake.streaming.dead_letters import collect_dead_letters
 from tests.rows import as_json, bag, flight, leave_uncommitted, messages, write_sources
 
@@ -88,6 +89,22 @@ def test_compaction_merges_only_small_files_and_survives_a_stop(lake, topics, mo
     assert landed(bronze) == ["1", "1", "2", "3"]
 
 
+def test_a_compacted_file_is_counted_in_bounded_shares(lake, topics, monkeypatch, capsys):
+    monkeypatch.setattr("flightlake.operators.shares.ROWS_PER_SHARE", 20)
+    bronze = Bronze(lake)
+    for numbers in (range(100), [*range(40), *[7] * 60]):
+        send(topics, *numbers)
+        bronze.ingest(topics)
+    bronze.compact()
+    inventory, months = bronze.inventory(), monthly_row_counts(bronze.read(FLIGHTS))
+    for counts in (inventory, months):
+        with setting(lake.spark, "spark.sql.debug.maxToStringFields", "100"):
+            counts.explain()
+        assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert ("flights", 200, 100, 1) in inventory.collect()
+    assert months.collect() == [(2015, 1, 200, 100)]
+
+
 def test_a_run_ends_with_a_stored_quality_report(lake, topics, tmp_path):
     flights = [flight(), flight(), flight(day=32, departure_delay=""), flight(origin_airport="aaa")]
     job = jobs.TopicJob(lake, thresholds={"row_count": Threshold(">", 2)})
