@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import union_all
 from flightlake.operators.filters import drop_incomplete
+from flightlake.operators.shares import aggregate_in_shares
 from flightlake.schemas import FLIGHT_KEY, OUTCOME, Dataset
 from flightlake.sources import csv
+from flightlake.sources.workspace import materialize
 
 
 def csv_file_audit(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -40,11 +42,7 @@ def reconcile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         for bit, flights in enumerate(sources.values())
     )
-    outcomes = reports.groupBy(*FLIGHT_KEY, *OUTCOME).agg(F.bit_or("sources").alias("sources"))
-    flights = outcomes.groupBy(*FLIGHT_KEY).agg(
-        F.bit_or("sources").alias("sources"),
-        (F.bit_and("sources") != F.bit_or("sources")).alias("differs"),
-    )
+    flights = aggregate_in_shares(materialize(reports), FLIGHT_KEY, _compare_reports)
     shared = F.bit_count("sources") > 1
     month = [F.year("flight_date").alias("year"), F.month("flight_date").alias("month")]
     return flights.groupBy(*month).agg(
@@ -53,3 +51,12 @@ def reconcile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if(shared).alias("shared_flights"),
         F.count_if(shared & F.col("differs")).alias("conflicting_flights"),
     )
+
+
+def _compare_reports(reports: DataFrame) -> DataFrame:
+    """Per flight, the ``sources`` that have it, as bits, and whether any of them ``differs``."""
+    outcomes = reports.groupBy(*FLIGHT_KEY, *OUTCOME).agg(F.bit_or("sources").alias("sources"))
+    return outcomes.groupBy(*FLIGHT_KEY).agg(
+        F.bit_or("sources").alias("sources"),
+        (F.bit_and("sources") != F.bit_or("sources")).alias("differs"),
+    )

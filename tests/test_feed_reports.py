@@ -1,5 +1,6 @@
 """Reports on sources and topics, for made-up rows whose results were worked out by hand."""
 
+import re
 from datetime import datetime
 from math import log
 
@@ -33,6 +34,18 @@ def test_sources_conflict_only_where_their_outcomes_differ(spark):
     assert compare([cancelled], [flight(arrival_delay=90)]) == (1, 1, 1, 1, 1)
 
 
+def test_many_reports_are_compared_in_bounded_shares(spark, monkeypatch, capsys):
+    monkeypatch.setattr("flightlake.operators.shares.ROWS_PER_SHARE", 20)
+    one = [flight(flight_number=n) for n in range(60)]
+    other = [flight(flight_number=n, arrival_delay=n % 2) for n in range(40, 100)]
+    repeats = [flight(flight_number=1, arrival_delay=n % 2) for n in range(80)]
+    sources = {"one": cleaned(spark, one), "other": cleaned(spark, other + repeats)}
+    report = deliveries.reconcile_sources(sources)
+    report.explain()
+    assert re.search(r"hashpartitioning\(flight_date.*, 10\), REPARTITION", capsys.readouterr().out)
+    assert report.collect() == [(2015, 1, 100, 60, 61, 21, 11)]
+
+
 def test_partition_load_shows_the_hot_key(spark):
     keys = [(0, b"7"), (0, b"7"), (0, b"8"), (1, None)]
     rows = [(n, part, datetime(2015, 1, 1), key, b"{}") for n, (part, key) in enumerate(keys)]
