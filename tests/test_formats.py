@@ -19,6 +19,7 @@ from flightlake.session import setting
 from flightlake.sources import csv, splits
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.messages import decode_text, encode_records, encode_rows
+from flightlake.sources.workspace import materialize
 from tests.rows import bag, lines, messages, raw
 
 HEADER = "IATA_CODE,AIRLINE"
@@ -132,6 +133,31 @@ def test_any_mix_of_quotes_and_line_breaks_survives_across_blocks(lake, tmp_path
     assert load_both_ways(lake, tmp_path, multiline=True) == [(Counter(rows), {})] * 2
 
 
+def test_empty_quoted_fields_and_inner_lines_are_not_tracked(lake, tmp_path, monkeypatch):
+    stored = []
+
+    def count_and_store(df):
+        stored.append(df.count())
+        return materialize(df)
+
+    monkeypatch.setattr("flightlake.sources.records.materialize", count_and_store)
+    long = '"",\n' * 200
+    texts = [HEADER, *['AA,""'] * 100, f'BB,"{long}"', *['AA,""'] * 100]
+    (tmp_path / "sparse.csv").write_text("\n".join(texts))
+    rows = {("AA", ""): 200, ("BB", '",\n' * 200): 1}
+    assert load_both_ways(lake, tmp_path, multiline=True) == [(rows, {})] * 2
+    assert max(stored) <= 4
+
+
+def test_empty_fields_and_fields_of_quotes_stay_apart(lake, tmp_path):
+    texts = [HEADER, '"",', ',""', '"",""', '"""",', '"",""""""', 'a""b,', '",",""']
+    (tmp_path / "empty.csv").write_text("\n".join(texts))
+    rows = [("", None), (None, ""), ("", ""), ('"', None), ("", '""'), (",", "")]
+    filled = [(code or "", name or "") for code, name in rows]
+    expected = [(Counter(loaded), {(7, "bad_quote"): 1}) for loaded in (rows, filled)]
+    assert load_both_ways(lake, tmp_path, multiline=True) == expected
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(MissingSourceError):
         csv.read_lines(spark, f"{tmp_path}/*.csv")
