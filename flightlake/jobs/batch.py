load_multiline_csv: find the CSV records once for both readers

Symptom: Loading multiline CSV files by position and by header scanned every file seven times and repeated many small stages.
Evidence: Each reader made its own two scans to find the records, the header reader a third for headers and bad quotes, and each use of the records added up the line offsets again.
Fix: Both loads accept sources that were read already. That one reading keeps the line offsets, headers and wrongly quoted lines for the rest of the run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2198 -> 1993 s, shuffle 1.50 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 8.11 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8877 -> 8541 s, shuffle 9.27 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 79.29 -> 51.20 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2014 -> 2063 s, shuffle 1.50 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 8.10 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -51,7 +51,7 @@ class BatchJob:
         """The flights, airlines and airports of the raw or the cleaned layer."""
         return [self.lake.read(layer, dataset.name) for dataset in DATASETS]
 
-    def load_raw(self, sources: Mapping[str, str]) -> None:
+    def load_raw(self, sources: csv.Sources) -> None:
         """Replace the raw tables together. A missing source stops the job before any is read."""
         missing = [d for d in DATASETS if not self._has_finished("raw", d.name)]
         if not missing:

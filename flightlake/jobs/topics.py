@@ -63,11 +63,9 @@ def read_by_header(
     return Loader(lake, f"{dataset.name}_unread_lines", strict).by_header(lines, dataset)
 
 
-def load_by_header(
-    sources: Mapping[str, str], lake: Lake, layer: str, multiline: bool = False
-) -> None:
+def load_by_header(sources: csv.Sources, lake: Lake, layer: str, multiline: bool = False) -> None:
     """Store the CSV ``sources``, each file read by its own header, as text tables of ``layer``."""
-    lines = csv.read_sources(lake.spark, sources, multiline)
+    lines = csv.read_sources(lake.spark, sources, multiline, by_header=True)
 
     def store(dataset: Dataset) -> None:
         reader = read_by_header(lake, lines[dataset], dataset)

@@ -20,29 +20,41 @@ from flightlake.sources.records import FIELD, WELL_QUOTED, join_broken_records
 
 LINE_FAULTS = ("empty", "bad_quote", "short", "long")
 
+# The paths of the three sources by name, or what ``read_sources`` has made of them.
+type Sources = Mapping[str, str] | Mapping[Dataset, DataFrame]
+
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], multiline: bool = False
+    spark: SparkSession, sources: Sources, multiline: bool = False, by_header: bool = False
 ) -> dict[Dataset, DataFrame]:
-    """The lines of all three sources, from their paths by name. None is read if one is missing."""
+    """The ``read_lines`` of all three sources. None is read if one is missing.
+
+    Sources that were read already stay as they are, so several loads can share that work.
+    """
+    if all(dataset in sources for dataset in DATASETS):
+        return dict(sources)
     for dataset in DATASETS:
-        files.require(spark, paths[dataset.name])
-    steps = [partial(read_lines, spark, paths[d.name], multiline) for d in DATASETS]
+        files.require(spark, sources[dataset.name])
+    steps = [partial(read_lines, spark, sources[d.name], multiline, by_header) for d in DATASETS]
     return dict(zip(DATASETS, run_together(spark, steps), strict=True))
 
 
-def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, multiline: bool = False, by_header: bool = False
+) -> DataFrame:
     """The records of a CSV source, with the columns of ``splits.read_splits``.
 
     ``path`` is a text file, a folder or glob of them, or a ``.parquet`` table of numbered lines.
     A record is one line, so that a stray quote harms no other. With ``multiline``, a quoted field
-    of a text file may hold line breaks.
+    of a text file may hold line breaks. Finding those records takes two scans; with ``by_header``
+    the second one also finds what a ``HeaderReader`` would otherwise scan for.
     """
     files.require(spark, path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("split", F.lit(0))
     if multiline:
-        return join_broken_records(splits.read_splits(spark, path, line_end="\n"))
+        lines = splits.read_splits(spark, path, line_end="\n")
+        return join_broken_records(lines, (is_header() | _is_misquoted()) if by_header else None)
     return splits.read_splits(spark, path)
 
 
@@ -63,10 +75,13 @@ def _has_quoted_text() -> Column:
     return _has_quotes() & rest.contains('"')
 
 
+def _is_misquoted() -> Column:
+    return _has_quoted_text() & ~F.col("line_text").rlike(WELL_QUOTED)
+
+
 def _is_readable() -> Column:
     """Whether the line is neither empty nor wrongly quoted."""
-    text = F.col("line_text")
-    return (text != "") & (~_has_quoted_text() | text.rlike(WELL_QUOTED))
+    return (F.col("line_text") != "") & ~_is_misquoted()
 
 
 def _has_fields(count: int) -> Column:
@@ -140,12 +155,15 @@ class HeaderReader:
     name that stands twice, the last counts. Empty and wrongly quoted lines are left out, as are
     files without a readable header.
 
-    One scan finds the headers and the unreadable lines, and a second one reads the rows. Many files
-    share a few headers, so each file carries only a short name for its ``layout``.
+    One scan finds the headers and the unreadable lines, passing over those marked ``is_ordinary``,
+    and a second one reads the rows. Many files share a few headers, so each file carries only a
+    short name for its ``layout``.
     """
 
     def __init__(self, lines: DataFrame, dataset: Dataset):
-        self._splits, self._notable = splits.pick_out(lines, is_header() | ~_is_readable())
+        # Marked records are numbered within their file already, so none of them needs counting.
+        unknown = lines.where(~F.col("is_ordinary")) if "is_ordinary" in lines.columns else lines
+        self._splits, self._notable = splits.pick_out(unknown, is_header() | ~_is_readable())
         headers = self._notable.where(is_header() & _is_readable())
         headers = headers.withColumn("layout", F.sha1("line_text"))
         names = F.array_distinct("header")
@@ -164,7 +182,7 @@ class HeaderReader:
         layout_of_file = broadcast_if_small(headers.select("file_name", "layout"))
         self.dataset = dataset
         self._headless = self._splits.join(layout_of_file, "file_name", "left_anti")
-        self._lines = lines.join(layout_of_file, "file_name", "left")
+        self._lines = lines.drop("is_ordinary").join(layout_of_file, "file_name", "left")
         self._layouts = broadcast_if_small(layouts)
 
     def rows(self) -> DataFrame:

@@ -34,16 +34,19 @@ LINES_PER_BLOCK = 1_000_000
 LINES_PER_STRETCH = 64
 
 
-def join_broken_records(lines: DataFrame) -> DataFrame:
+def join_broken_records(lines: DataFrame, is_notable: Column | None = None) -> DataFrame:
     """One row for each record of ``lines``, which must be cut at LF only.
 
     A record has the number of its first line, and ends with LF or CR LF. A quote that is never
     properly closed is a stray one: it leaves its own line malformed and the following ones alone.
+
+    The scan that stores the broken records also stores those that are ``is_notable``, if that is
+    given. All others are then ``is_ordinary``, and a query that leaves them out scans no file.
     """
     text, line_no = F.col("line_text"), F.col("line_no")
     kinds = [text.rlike(pattern).alias(name) for name, pattern in LINE_KINDS.items()]
     has_lone_quote = F.replace(text, F.lit('""')).contains('"')
-    counts, quoted = splits.pick_out(lines, has_lone_quote, *kinds)
+    counts, quoted = splits.pick_out(lines, has_lone_quote, *kinds, store_counts=True)
     lines, quoted = (splits.number_in_file(some, counts) for some in (lines, quoted))
     stretches = F.explode(F.sequence(_stretch("first"), _stretch("last"))).alias("stretch")
     spans = _broken_records(quoted).select("*", stretches).withColumnRenamed("file_name", "file")
@@ -51,12 +54,19 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     is_near = (F.col("file_name") == F.col("file")) & (_stretch("line_no") == F.col("stretch"))
     in_span = is_near & line_no.between(F.col("first"), F.col("last"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = lines.join(spans, in_span).groupBy("file_name", F.col("first").alias("line_no"))
-    joined = materialize(joined.agg(F.array_join(in_order, "\n").alias("line_text")))
-    records = lines.join(spans, in_span, "left_anti").drop("split").unionByName(joined)
     without_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumns({"line_text": without_end, "split": F.lit(0)})
+    lines = lines.withColumns({"as_written": text, "line_text": without_end})
+    is_picked = F.lit(False) if is_notable is None else is_notable
+    picked = lines.join(spans, in_span, "left").where(F.col("first").isNotNull() | is_picked)
+    others = lines.join(spans, in_span, "left_anti").where(~is_picked).drop("as_written")
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "as_written")))["as_written"]
+    joined = picked.groupBy("file_name", F.coalesce("first", line_no).alias("line_no"))
+    joined = materialize(joined.agg(F.array_join(in_order, "\n").alias("line_text")))
+    joined = joined.withColumns(
+        {"line_text": without_end, "split": F.lit(0), "is_ordinary": F.lit(False)}
+    )
+    return others.withColumn("is_ordinary", F.lit(is_notable is not None)).unionByName(joined)
 
 
 def _stretch(line_no: str) -> Column:

@@ -39,24 +39,33 @@ def read_splits(spark: SparkSession, path: str, line_end: str | None = None) ->
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
-    """The number of ``lines`` in each split."""
-    return materialize(group_count(lines, SPLIT, "lines"))
+    """The number of ``lines`` in each split, and of those ``earlier`` in its file."""
+    return _with_earlier_lines(materialize(group_count(lines, SPLIT, "lines")))
+
+
+def _with_earlier_lines(counts: DataFrame) -> DataFrame:
+    earlier = F.coalesce(F.sum("lines").over(rows_before(["file_name"], ["split"])), F.lit(0))
+    return counts.withColumn("earlier", earlier)
 
 
 def number_in_file(some_lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Count ``line_no`` from the start of each file, as if that were one split."""
-    earlier = F.coalesce(F.sum("lines").over(rows_before(["file_name"], ["split"])), F.lit(0))
-    shifts = broadcast_if_small(counts.select(*SPLIT, earlier.alias("earlier")))
+    shifts = broadcast_if_small(counts.select(*SPLIT, "earlier"))
     renumbered = {"line_no": F.col("line_no") + F.col("earlier"), "split": F.lit(0)}
     return some_lines.join(shifts, SPLIT).withColumns(renumbered).select(*some_lines.columns)
 
 
-def pick_out(lines: DataFrame, is_notable: Column, *notes: Column) -> tuple[DataFrame, DataFrame]:
+def pick_out(
+    lines: DataFrame, is_notable: Column, *notes: Column, store_counts: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """From one scan: ``count_lines``; and the notable lines.
 
-    Those have their text, or only the ``notes`` if any are given.
+    Those have their text, or only the ``notes`` if any are given. ``store_counts`` spares a caller
+    that uses the counts often from adding them up each time.
     """
     noted = F.when(is_notable, F.struct("line_no", *(notes or ["line_text"]))).alias("noted")
     found = materialize(group_count(lines, [*SPLIT, noted], "lines"))
-    counts = found.groupBy(*SPLIT).agg(F.sum("lines").alias("lines"))
+    counts = _with_earlier_lines(found.groupBy(*SPLIT).agg(F.sum("lines").alias("lines")))
+    if store_counts:
+        counts = materialize(counts)
     return counts, found.where(F.col("noted").isNotNull()).select(*SPLIT, "noted.*")

@@ -86,6 +86,12 @@ def test_loading_and_cleaning_need_no_shuffle_and_get_compiled(spark, odd_dir, e
     assert max(sizes) < LONGEST_COMPILED_METHOD
 
 
+def test_multiline_records_are_not_numbered_anew_for_each_use(spark, tmp_path, explain):
+    (tmp_path / "airlines.csv").write_text('IATA_CODE,AIRLINE\nAA,"Two\nlines"\n')
+    plan = explain(csv.read_lines(spark, str(tmp_path), multiline=True))
+    assert not re.search("Window|Aggregate|hashpartitioning", plan)
+
+
 def test_a_topic_is_decoded_where_it_is_read(spark, data_dir, explain):
     assert "Exchange" not in explain(DataFolder(spark, data_dir).topics.stream(FLIGHTS))
 

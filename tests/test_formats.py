@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlake.errors import MissingSourceError
+from flightlake.jobs.batch import BatchJob
 from flightlake.jobs.loading import Loader
+from flightlake.jobs.topics import load_by_header
 from flightlake.queries.topics import encode_flight_messages
 from flightlake.schemas import AIRLINES, DATASETS
 from flightlake.session import setting
@@ -20,7 +22,7 @@ from flightlake.sources import csv, splits
 from flightlake.sources.inputs import DataFolder
 from flightlake.sources.messages import decode_text, encode_records, encode_rows
 from flightlake.sources.workspace import materialize
-from tests.rows import bag, lines, messages, raw
+from tests.rows import bag, flight, lines, messages, raw, write_sources
 
 HEADER = "IATA_CODE,AIRLINE"
 TEXT = st.text(st.sampled_from('", \\\t\n{}') | st.characters(codec="utf-8"), max_size=6)
@@ -158,6 +160,49 @@ def test_empty_fields_and_fields_of_quotes_stay_apart(lake, tmp_path):
     assert load_both_ways(lake, tmp_path, multiline=True) == expected
 
 
+def test_two_loads_of_the_same_records_take_four_scans(spark, lake, tmp_path, monkeypatch):
+    lines_read, read_splits = spark.sparkContext.accumulator(0), splits.read_splits
+
+    def read_and_count(spark, path, line_end):
+        source = read_splits(spark, path, line_end)
+        if not path.endswith("airlines.csv"):
+            return source
+        return source.rdd.map(lambda line: lines_read.add(1) or line).toDF(source.schema)
+
+    monkeypatch.setattr(splits, "read_splits", read_and_count)
+    rows = [("AA", "Two\nlines"), ("AA", "Two\nlines"), (None, "No code")]
+    airlines = [dict(zip(AIRLINES.columns, row, strict=True)) for row in rows]
+    paths = write_sources(tmp_path, [flight()], airlines, airports=[])
+    records = csv.read_sources(spark, paths, multiline=True, by_header=True)
+    BatchJob(lake, multiline=True).load_raw(records)
+    load_by_header(records, lake, "by_header", multiline=True)
+    assert lines_read.value == 4 * (tmp_path / "airlines.csv").read_text().count("\n")
+    assert bag(lake.read("raw", "airlines")) == Counter(rows)
+    assert bag(lake.read("by_header", "airlines")) == Counter((a or "", b) for a, b in rows)
+    assert lake.read("raw", "airports").isEmpty() and lake.read("by_header", "airports").isEmpty()
+
+
+@pytest.mark.parametrize("by_header", [False, True])
+def test_odd_files_load_alike_whichever_scan_finds_their_headers(spark, lake, tmp_path, by_header):
+    # Made-up files with odd headers, empty lines, repeats and wrong quotes.
+    files = {
+        "broken": ['"AIR\nLINE",IATA_CODE', "x,AA"],
+        "mixed": [HEADER, "", 'a""b,', 'a""b,', 'BB,"1\r\na""b,\n\n2"', ',""', 'CC,"x"\r', '"'],
+        "headless": ['a"b,c', "DD,Delta"],
+        "blank": ["", "EE,Echo"],
+        "empty": [],
+    }
+    for name, texts in files.items():
+        (tmp_path / f"{name}.csv").write_bytes("".join(f"{text}\r\n" for text in texts).encode())
+    source = csv.read_lines(spark, f"{tmp_path}/*.csv", multiline=True, by_header=by_header)
+    reader, long = csv.HeaderReader(source, AIRLINES), ("BB", '1\r\na"b,\n\n2')
+    assert bag(reader.rows()) == Counter([("AA", None), long, ("", "")])
+    unread = [(n, "bad_quote") for n in (1, 3, 4, 10, 11)] + [(2, "no_header")] * 2
+    assert bag(reader.unread_lines(), "line_no", "reason") == Counter(unread)
+    loaded = [("x", "AA"), long, (None, ""), ("DD", "Delta"), ("EE", "Echo")]
+    assert bag(by_position(source)) == Counter(loaded)
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(MissingSourceError):
         csv.read_lines(spark, f"{tmp_path}/*.csv")
