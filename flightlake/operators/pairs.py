missed_connection_risk: cut ranges into blocks after the shuffle

Symptom: Counting connections shuffled 249 MB for 45 MB of flights.
Evidence: 178 MB of it was one shuffle of 5.9 million rows, because every arrival was doubled and given its working columns before it was sent.
Fix: The merged rows are shuffled as they are, by stretches of four time blocks, so only an arrival that runs into the next stretch is sent twice. The tasks cut them up and count them in two narrow sorts, so the coarser key takes no more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 866 -> 723 s, shuffle 2.79 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1208 -> 470 MB; at 6 GB of input CPU 4394 -> 3704 s, shuffle 15.07 -> 8.98 GB, spill 2.25 -> 2.30 GB, read 0.69 -> 0.69 GB, longest task 70 -> 70 s, peak JVM execution memory of a task 1242 -> 940 MB; with hot keys, at 1 GB of input CPU 869 -> 736 s, shuffle 2.79 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 1208 -> 470 MB.

@@ -12,6 +12,9 @@ from flightlake.operators.sequences import rows_so_far
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
+# Longer stretches send fewer ranges to two tasks; shorter ones spread a busy key more evenly.
+BLOCKS_PER_STRETCH = 4
+
 
 def count_pairs_in_range(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Count, per key, the pairs of a range and an event whose time lies in it.
@@ -22,72 +25,82 @@ def count_pairs_in_range(rows: DataFrame, keys: Sequence[str], width: int) -> Da
     nothing and is never reached. Keys without a pair are left out.
 
     Equal rows are merged into a weight, and time is cut into blocks of ``width``. A range then
-    is the end of one block and the start of the next, cut at the same offset, so it becomes a
-    probe in each, and running sums within a block answer all its probes.
+    is the end of one block (``step`` 0) and the start of the next (``step`` 1), cut at the same
+    offset, so it becomes a probe in each, and sums within a block answer all its probes.
     """
     is_event, time, weight, step = map(F.col, ["is_event", "time", "weight", "step"])
-    level = F.coalesce("level", F.when(is_event, LOWEST).otherwise(HIGHEST)).alias("level")
+    merged = group_count(rows, [*keys, is_event, time, "level"], "weight")
     in_blocks = (
-        group_count(rows, [*keys, is_event, time, level], "weight")
-        .withColumn("step", F.explode(F.when(is_event, F.lit([0])).otherwise(F.lit([0, 1]))))
+        _in_stretches(merged, keys, width)
+        .withColumn("step", F.explode_outer(F.when(~is_event, F.lit([0, 1]))))
         .select(
             *keys,
-            (floor_div(time, width) + step).alias("block"),
+            "stretch",
+            (floor_div(time, width) + F.when(is_event, 0).otherwise(step)).alias("block"),
             F.pmod(time, F.lit(width)).alias("offset"),
-            "level",
-            F.when(is_event, weight).alias("event"),
-            F.when(~is_event, weight).alias("probe"),
-            (step == 0).alias("from_offset"),
+            F.coalesce("level", F.when(is_event, LOWEST).otherwise(HIGHEST)).alias("level"),
+            weight,
+            step,
         )
+        .where(floor_div(F.col("block"), BLOCKS_PER_STRETCH) == F.col("stretch"))
     )
-    counted = _count_events(in_blocks, keys, width)
-
-    def covered(before: str, whole: str) -> Column:
-        inside = F.when(F.col("from_offset"), F.col(whole) - F.col(before)).otherwise(F.col(before))
-        return F.sum(F.col("probe") * inside)
-
     return (
-        counted.groupBy(*keys)
-        .agg(
-            covered("before", "in_block").alias("pairs"),
-            covered("high_before", "high_in_block").alias("reached"),
-        )
+        _count_events(in_blocks, [*keys, "stretch"], width)
+        .groupBy(*keys)
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in ("pairs", "reached")))
         .where(F.col("pairs") > 0)
     )
 
 
+def _in_stretches(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Shuffle the rows by key and ``stretch`` of a few blocks, so that most ranges are sent once.
+
+    Left to itself, Spark would merge tasks by their shuffled bytes, which understate their work.
+    """
+    time, length = F.col("time"), BLOCKS_PER_STRETCH * width
+    runs_over = ~F.col("is_event") & (F.pmod(time, F.lit(length)) + width > length)
+    ahead = F.when(runs_over, F.lit([0, 1])).otherwise(F.lit([0]))
+    sent = rows.withColumn("ahead", F.explode(ahead))
+    stretch = floor_div(time, length) + F.col("ahead")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(tasks, *keys, stretch).withColumn("stretch", stretch)
+
+
 def _count_events(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """For each probe, the events in its block and before its offset: all, and the high enough.
+    """For each probe, the events that it covers: all as ``pairs``, the high enough as ``reached``.
 
     Walking down the levels leaves the offset as a second condition. Splitting it into a coarse
     and a fine digit answers that with about twice the square root of ``width`` running sums.
     """
     base = isqrt(width - 1) + 1
-    event, coarse, fine = F.col("event"), F.col("coarse"), F.col("fine")
-    block = [*keys, "block"]
-    by_offset = rows_so_far(block, ["offset", "event"])
-    downwards = [F.desc("level"), F.asc_nulls_last("event")]
-    by_level = rows_so_far(block, downwards)
+    step, offset, coarse = map(F.col, ["step", "offset", "coarse"])
+    event = F.when(step.isNull(), F.col("weight")).otherwise(0)
+    block, cell = ["block", *keys], ["block", *keys, "coarse"]
+    downwards = [F.desc("level"), F.asc_nulls_first("step")]
+    high_in_block, high_in_cell = rows_so_far(block, downwards), rows_so_far(cell, downwards)
+    in_block, in_cell = (w.rowsBetween(LOWEST, HIGHEST) for w in (high_in_block, high_in_cell))
 
     def below(digit: Column, window: WindowSpec) -> Column:
-        sums = [F.sum(F.when(digit < n, event).otherwise(0)).over(window) for n in range(base)]
-        return F.get(F.array(*sums), digit.cast("int"))
+        """The events with a lower digit, negated for a probe that covers the rest of its block."""
+        sums = [F.sum(F.when(digit < n, event).otherwise(0)).over(window) for n in range(1, base)]
+        sign = F.when(step == 0, -1).otherwise(1)
+        return sign * F.get(F.array(F.lit(0), *sums), digit.cast("int"))
+
+    def by_coarse_digit(window: WindowSpec) -> Column:
+        return F.when(step == 0, F.sum(event).over(window)).otherwise(0) + below(coarse, window)
 
-    weight = F.coalesce(event, F.lit(0))
-    whole_block = by_offset.rowsBetween(LOWEST, HIGHEST)
-    digits = {"coarse": F.floor(F.col("offset") / base), "fine": F.col("offset") % base}
+    rough = {"pairs": by_coarse_digit(in_block), "reached": by_coarse_digit(high_in_block)}
+    exact = {
+        "pairs": F.col("pairs") + below(offset % base, in_cell),
+        "reached": F.col("reached") + below(offset % base, high_in_cell),
+    }
+    # A window's own sort would carry the input of every sum as a further column.
     return (
-        rows.withColumns(digits)
-        .withColumns(
-            {"before": F.sum(weight).over(by_offset), "in_block": F.sum(weight).over(whole_block)}
-        )
-        .where(F.col("in_block") > 0)
-        .withColumns(
-            {"high_before": below(coarse, by_level), "high_in_block": F.sum(weight).over(by_level)}
-        )
-        .withColumn(
-            "high_before",
-            F.col("high_before") + below(fine, rows_so_far([*block, "coarse"], downwards)),
-        )
-        .where(F.col("probe").isNotNull())
+        rows.sortWithinPartitions(*block, *downwards)
+        .withColumn("coarse", F.floor(offset / base))
+        .withColumns(rough | {"events": F.sum(event).over(in_block)})
+        .where(F.col("events") > 0)
+        .sortWithinPartitions(*cell, *downwards)
+        .withColumns(exact)
+        .where(step.isNotNull())
     )

@@ -49,6 +49,14 @@ def test_a_connection_needs_half_an_hour_on_the_day(spark):
     assert risk.collect() == [("HHH", "AA", 5, 2, 40)]
 
 
+def test_connections_need_a_schedule_but_no_known_outcome(spark):
+    unknown = dict.fromkeys(["departure_delay", "arrival_delay", "cancelled", "diverted"])
+    repeated = [leg("AH", "2300", **unknown), leg("HB", "0100", day=2, **unknown)] * 2
+    unscheduled = [leg("AH", None), leg("HB", None), leg("AH", "2300", scheduled_time=None)]
+    risk = hubs.missed_connection_risk(cleaned(spark, repeated + unscheduled))
+    assert risk.collect() == [("HHH", "AA", 4, 0, 0)]
+
+
 def test_a_change_is_made_only_if_it_saves_time(spark):
     times = {"AB": 60, "BC": 60, "AC": 165, "CD": 10, "AD": 221}
     routes = [leg(route, scheduled_time=minutes) for route, minutes in times.items()]

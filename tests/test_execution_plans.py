@@ -56,6 +56,14 @@ def test_flights_are_scanned_once_narrowly_and_never_paired(spark, odd_dir, expl
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
+def test_connections_are_merged_then_shuffled_and_only_then_cut(spark, odd_dir, explain):
+    plan = explain(analytics.missed_connection_risk(spark, odd_dir), "formatted")
+    merged, by_time, _ = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "count" in merged and "weight" in by_time
+    assert "offset" not in by_time and len(by_time.split(",")) <= 7
+    assert plan.count(") Sort\n") == 2 and "Broadcast" not in plan
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, explain, monkeypatch):
     rows = spark.range(100)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

@@ -95,6 +95,14 @@ def test_pairs_in_range_are_counted_exactly(spark, width):
     assert bag(found) == Counter((key, pairs[key], reached[key]) for key in pairs)
 
 
+def test_pairs_are_counted_for_every_copy_and_for_a_null_key(spark):
+    rows = [(False, None, 38, 1)] * 300 + [(True, None, 39, 1), (True, None, 47, None)] * 200
+    rows += [(True, None, 37, 1), (True, None, 48, 1), (None, None, 39, 1), (True, "alone", 39, 1)]
+    table = small_table(spark, rows, "is_event boolean, key string, time long, level long")
+    assert count_pairs_in_range(table, ["key"], 10).collect() == [(None, 120_000, 60_000)]
+    assert count_pairs_in_range(table.limit(0), ["key"], 10).isEmpty()
+
+
 def test_percentiles_are_values_that_occur(spark):
     rows = [("a", v) for v in range(1, 11)] + [("a", None), (None, 4), (None, 4), (None, -9)]
     values = small_table(spark, rows, "key string, value int")
