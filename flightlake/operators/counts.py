flow_reconciliation: drop repeats without shuffling whole rows

Symptom: Comparing the two flows shuffled 192 MB for 45 MB of flights.
Evidence: Nearly all of it came from dropping repeats over 31 columns, of which the report then uses three.
Fix: Only those three columns and a SHA-256 digest of the whole typed row are grouped and shuffled. Nulls, signed zeros and invalid text compare as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 496 s, shuffle 2.02 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2410 -> 1839 s, shuffle 12.57 -> 5.18 GB, spill 11.25 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 84 -> 69 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 493 -> 520 s, shuffle 2.02 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.operators.columns import evaluate_once
 from flightlake.operators.filters import all_of
 
 
@@ -24,6 +25,21 @@ def group_count(df: DataFrame, keys: Sequence[Column | str], name: str = "row_co
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def select_from_distinct(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``df.distinct().select(*keep)`` for text and number columns, without shuffling whole rows.
+
+    Rows are compared by the SHA-256 digest of their JSON text. No collision of it is known.
+    """
+    # As bytes, texts that are not valid UTF-8 stay apart. Adding zero turns -0.0 into 0.0.
+    fields = [
+        (F.col(name).cast("binary") if kind == "string" else F.col(name) + 0).alias(str(position))
+        for position, (name, kind) in enumerate(df.dtypes)
+    ]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    # As a step of its own, the digest does not make the code that parses a row too long to compile.
+    return evaluate_once(df, "_digest", digest).select(*keep, "_digest").distinct().drop("_digest")
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One labelled row count per table, all from a single Spark query."""
     return union_all(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import conditional_avg
 from flightlake.operators.columns import spread_rows
-from flightlake.operators.counts import group_count
+from flightlake.operators.counts import group_count, select_from_distinct
 from flightlake.operators.filters import drop_incomplete
 from flightlake.operators.joins import broadcast_if_small
 from flightlake.plans.cleaning import CLEANED_COLUMNS, clean_flights
@@ -104,7 +104,8 @@ def flow_reconciliation(raw_flights: DataFrame) -> DataFrame:
         )
 
     bronze = to_bronze_types(raw_flights, FLIGHTS).fillna("")
-    silver = drop_incomplete(bronze, ["year", "month", "day"]).distinct()
+    dated = drop_incomplete(bronze, ["year", "month", "day"])
+    silver = select_from_distinct(dated, ["airline", "cancelled", "arrival_delay"])
     flag = F.col("cancelled")
     batch = side(clean_flights(raw_flights), "batch", is_cancelled(), is_operated())
     stream = side(silver, "stream", flag == 1, flag == 0)

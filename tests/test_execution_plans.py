@@ -64,6 +64,13 @@ def test_connections_are_merged_then_shuffled_and_only_then_cut(spark, odd_dir,
     assert plan.count(") Sort\n") == 2 and "Broadcast" not in plan
 
 
+def test_the_flows_are_reconciled_without_shuffling_whole_flights(spark, odd_dir, explain):
+    plan = explain(quality.flow_reconciliation(spark, odd_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("tail_number" in columns for columns in shuffled)
+    assert "Broadcast" not in plan
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, explain, monkeypatch):
     rows = spark.range(100)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

@@ -17,6 +17,14 @@ def sent(spark, flights):
     return messages(spark, map(as_json, flights))
 
 
+def test_only_flights_equal_in_every_typed_column_are_repeats_in_the_topic_flow(spark):
+    alike = [flight(), flight(), flight(month="01", departure_delay="-0", wheels_off="")]
+    others = [flight(weather_delay=0), flight(airline=" AA")]
+    others += [flight(airline=None), flight(day=None)]
+    found = consistency.flow_reconciliation(raw(spark, FLIGHTS, alike + others))
+    assert set(bag(found)) == {("AA", 5, 3, 0, 0, 0, 0), ("", 0, 1, 0, 0, None, 0)}
+
+
 def test_a_return_to_an_older_outcome_is_a_revision_and_a_repeat_is_none(spark):
     reports = sent(spark, [flight(arrival_delay=delay) for delay in (10, 50, 50, 10, 70)])
     changes = bag(feeds.flight_revisions(reports), "previous_arrival_delay", "arrival_delay")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import floor_div
 from flightlake.operators import sampling, sequences, shares
-from flightlake.operators.counts import group_count, key_violations
+from flightlake.operators.counts import group_count, key_violations, select_from_distinct
 from flightlake.operators.joins import join_nulls_alike
 from flightlake.operators.linear import Unknowns, solve
 from flightlake.operators.pairs import count_pairs_in_range
@@ -136,6 +136,18 @@ def test_null_and_repeated_keys_are_violations(spark):
     assert bag(key_violations(codes, ["code"])) == Counter([("b", 2), (None, 1)])
 
 
+def test_rows_are_told_apart_by_columns_that_are_not_kept(spark):
+    # Made-up texts that read alike once joined, and two that are not valid UTF-8.
+    texts = [None, b"", b",", b"a", b"a,", b",a", b"1:a", b"0:,", b"\xfe", b"\xff"]
+    numbers = [None, 0.0, -0.0, 0.3, 0.1 + 0.2, float("nan")]
+    rows = list(product(["a", None], texts, texts, numbers, [None, 0])) * 2
+    table = small_table(spark, rows, "key string, x binary, y binary, real double, whole int")
+    table = table.withColumns({name: F.col(name).cast("string") for name in "xy"})
+    found = bag(select_from_distinct(table, ["key"]))
+    assert found == bag(table.distinct(), "key") == {("a",): 1000, (None,): 1000}
+    assert select_from_distinct(table.limit(0), ["key"]).isEmpty()
+
+
 def test_a_null_key_can_match_a_null(spark):
     left = small_table(spark, [(1, "a"), (None, "b"), (2, "c")], "key int, name string")
     right = small_table(spark, [(1, "x"), (None, "y")], "key int, label string")
